@@ -32,7 +32,7 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unparsed",
 }
-_LOOKS_LIKE_JSON = r"\A(?:[\[{]|(?:true|false|-?Infinity|-?\d[\d.eE+-]*+)\z)"
+_LOOKS_LIKE_JSON = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
 # Up to this amount a double still tells every penny apart, with digits to spare.
 _EXACT_AS_DOUBLE = 1e12

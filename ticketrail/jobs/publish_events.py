@@ -71,13 +71,13 @@ def publish_events(
 ) -> Transfer:
     """Send every line as an event keyed by its restaurant. A failed write fails the job.
 
-    ``jsonl_root`` also gets a copy as JSON lines, and the first ``echo`` events are printed.
+    ``jsonl_root`` also gets a copy as JSON lines in id order, and the first ``echo`` events are printed.
     """
     transfer = Transfer("publish")
-    messages = events.keyed_messages(lines)
-    transfer.add(sink.send(messages))
+    transfer.add(sink.send(events.keyed_messages(lines)))
     if jsonl_root:
-        write_lines(messages.select("payload"), files.join(jsonl_root, JSONL_COPY))
+        in_id_order = events.as_events(lines).orderBy("event_id")
+        write_lines(in_id_order.select(events.event_payload()), files.join(jsonl_root, JSONL_COPY))
     if echo:
         _print_payloads(_first_events(lines, echo))
     return transfer

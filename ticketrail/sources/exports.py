@@ -17,7 +17,7 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     and ``north-1-products-price.csv`` all belong to ``north_1``. A CSV file that is named otherwise
     fails the job rather than be left out unnoticed. Each file must be smaller than 2 GB.
     """
-    what = "the raw order and price files"
+    what = "the folder of raw exports"
     files.require_input(spark, location, what)
     if not (location.endswith(".csv") or files.count_matching(spark, location, "{*.csv,*/*.csv}")):
         return read_table(spark, location, schemas.SOURCE_FILES, what)
