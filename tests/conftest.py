@@ -1,6 +1,8 @@
 """The session and the folders of input tables that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,6 +13,28 @@ from ticketrail.operators import ordering
 from ticketrail.session import build_session
 from ticketrail.sources.catalog import TABLES
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Run all selected cases of a test marked ``concurrent`` at once, and report each on its own.
+
+    Small Spark jobs mostly wait for planning, so this is several times faster. The cases share the
+    fixtures of the first.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.function
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(min(6, os.cpu_count())) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **(fixtures | case.callspec.params))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -55,6 +79,12 @@ def empty_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def folders(sample_dir, large_sample_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    """The folders of tables by name, for tests that run on several."""
+    return {"sample": sample_dir, "large_sample": large_sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Slice even the smallest tables, so that groups cross slice boundaries as they do at scale."""

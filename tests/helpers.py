@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ticketrail import schemas
@@ -139,3 +140,8 @@ def assert_matches_sql(result, data_dir: str, sql: str) -> None:
     for ours, theirs in zip(to_arrow_schema(result.schema), expected.schema):
         assert ours.type == theirs.type or pa.types.is_list(ours.type), f"{ours} is not {theirs}"
     assert_same_rows(result, expected.to_pylist())
+
+
+def on_tables(*names: str):
+    """Run a test for each of the named ``folders``, passing the name as ``tables``."""
+    return lambda test: pytest.mark.concurrent(pytest.mark.parametrize("tables", names)(test))

@@ -91,6 +91,7 @@ def test_a_streaming_job_with_a_static_table(history, root):
     assert served(root) == SERVED
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("command", "tables", "written"),
     [
@@ -103,7 +104,8 @@ def test_a_streaming_job_with_a_static_table(history, root):
         ("preview", {"source": "order_items"}, "first_events_jsonl"),
     ],
 )
-def test_commands_write_their_tables(spark, awkward_dir, root, command, tables, written):
+def test_commands_write_their_tables(spark, awkward_dir, tmp_path, command, tables, written):
+    root = tmp_path / command
     assert run(command, output=root, **{flag: f"{awkward_dir}/{name}.parquet" for flag, name in tables.items()}) == 0
     assert list(Path(root, written).rglob("part-*"))
 

@@ -6,17 +6,12 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import line, rows_of, run_sql, write_table
+from tests.helpers import line, on_tables, rows_of, run_sql, write_table
 from ticketrail import schemas
 from ticketrail.plans import live, predictions
 from ticketrail.plans.shared_sql import EVENT_RECORDS, FEED
 
 
-@pytest.fixture(params=["awkward_dir", "large_sample_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def exact(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
 
@@ -40,7 +35,9 @@ def assert_popular_items(result, counts: dict[tuple, int]) -> None:
         assert abs(row["approx_lines"] - counts[key]) <= 0.005 * totals[key[0]] <= counts[key]
 
 
-def test_distinct_counts(spark, data_dir):
+@on_tables("awkward", "large_sample", "empty")
+def test_distinct_counts(spark, folders, tables):
+    data_dir = folders[tables]
     estimates = {row[0]: row[1:] for row in predictions.approx_distinct_profile(spark, data_dir).collect()}
     truths = exact(
         data_dir,
@@ -53,7 +50,9 @@ def test_distinct_counts(spark, data_dir):
         assert list(estimates[restaurant][1:]) == pytest.approx(distinct, rel=0.04)
 
 
-def test_order_value_quantiles(spark, data_dir):
+@on_tables("awkward", "large_sample", "empty")
+def test_order_value_quantiles(spark, folders, tables):
+    data_dir = folders[tables]
     estimates = {row[0]: row[1:] for row in predictions.approx_order_value_quantiles(spark, data_dir).collect()}
     truths = exact(
         data_dir,
@@ -68,7 +67,9 @@ def test_order_value_quantiles(spark, data_dir):
         assert_quantiles(quantiles, [0.5, 0.9, 0.99], values)
 
 
-def test_delivery_lag(spark, data_dir):
+@on_tables("awkward", "large_sample", "empty")
+def test_delivery_lag(spark, folders, tables):
+    data_dir = folders[tables]
     estimates = {row[:2]: row[2:] for row in predictions.approx_delivery_lag(spark, data_dir).collect()}
     truths = exact(
         data_dir,
@@ -82,7 +83,9 @@ def test_delivery_lag(spark, data_dir):
         assert_quantiles(quantiles, [0.5, 0.95, 0.99], lags)
 
 
-def test_popular_items(spark, data_dir):
+@on_tables("awkward", "large_sample", "empty")
+def test_popular_items(spark, folders, tables):
+    data_dir = folders[tables]
     truths = exact(data_dir, f"SELECT kitchen_station, item_name, count(item_name) FROM {FEED} GROUP BY ALL")
     counts = {(station, item): count for station, item, count in truths if item is not None}
     assert_popular_items(live.approx_popular_items(spark, data_dir), counts)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegerType
 
 from tests.awkward_tables import event_document
-from tests.helpers import assert_same_rows, frame, input_rows, line, rows_of, text_lines, tuples_of
+from tests.helpers import assert_same_rows, frame, input_rows, line, on_tables, rows_of, text_lines, tuples_of
 from ticketrail import schemas
 from ticketrail.jobs.publish_events import (
     JSONL_COPY,
@@ -27,12 +27,9 @@ from ticketrail.plans import transport
 from ticketrail.sources.brokers import as_stream_records
 from ticketrail.sources.catalog import load
 
-NOT_JSON = object()
-
+pytestmark = pytest.mark.usefixtures("tiny_slices")
 
-@pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
-def data_dir(request, tiny_slices) -> str:
-    return request.getfixturevalue(request.param)
+NOT_JSON = object()
 
 
 def parsed(payload: bytes):
@@ -78,7 +75,9 @@ def in_field_order(payload: str) -> list:
     return list(json.loads(payload).items())
 
 
-def test_decoding_every_record(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_decoding_every_record(spark, folders, tables):
+    data_dir = folders[tables]
     expected = [record | decoded(record["payload"]) for record in input_rows(data_dir, "stream_records")]
     assert_same_rows(transport.decode_stream_records(spark, data_dir), expected)
 
@@ -101,7 +100,10 @@ def test_every_json_type_in_every_field_spoils_no_other(spark):
     assert_same_rows(events.decode_events(records), [decoded(payload) | {"payload": payload} for payload in payloads])
 
 
-def test_the_archive_keeps_every_record(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_the_archive_keeps_every_record(spark, folders, tables):
+    data_dir = folders[tables]
+
     def archived(record):
         text, wrapped = record["payload"].decode(errors="replace"), parsed(record["payload"]) is NOT_JSON
         return record | {"wrapped": wrapped, "content": text if wrapped else re.sub("[\r\n]", " ", text)}
@@ -110,7 +112,9 @@ def test_the_archive_keeps_every_record(spark, data_dir):
     assert_same_rows(transport.archive_stream(spark, data_dir), expected)
 
 
-def test_peeking_at_the_oldest_records(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_peeking_at_the_oldest_records(spark, folders, tables):
+    data_dir = folders[tables]
     expected, seen = [], Counter()
     for record in sorted(input_rows(data_dir, "stream_records"), key=lambda record: record["sequence_number"]):
         seen[record["shard_id"]] += 1
@@ -120,7 +124,9 @@ def test_peeking_at_the_oldest_records(spark, data_dir):
     assert_same_rows(transport.peek_stream_shards(spark, data_dir), oldest)
 
 
-def test_published_events_parse_back_and_count_up_per_restaurant(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_published_events_parse_back_and_count_up_per_restaurant(spark, folders, tables):
+    data_dir = folders[tables]
     expected, seen = [], Counter()
     for row in history_by_id(data_dir):
         key = row["restaurant_id"]
@@ -130,7 +136,9 @@ def test_published_events_parse_back_and_count_up_per_restaurant(spark, data_dir
     assert [(*message, in_field_order(payload)) for *message, payload in published] == expected
 
 
-def test_compact_events_parse_back(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_compact_events_parse_back(spark, folders, tables):
+    data_dir = folders[tables]
     names = ["event_id", "restaurant_id", "order_id", "event_time", "item_name"]
     names += ["quantity", "product_price", "order_item_value", "kitchen_station"]
     expected = [
@@ -141,13 +149,17 @@ def test_compact_events_parse_back(spark, data_dir):
     assert [(*keys, in_field_order(payload)) for *keys, payload in encoded] == expected
 
 
-def test_the_preview_has_the_earliest_events(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_the_preview_has_the_earliest_events(spark, folders, tables):
+    data_dir = folders[tables]
     expected = [(n, row["event_id"], event_document(row)) for n, row in enumerate(history_by_id(data_dir)[:50], 1)]
     preview = tuples_of(transport.export_first_events(spark, data_dir))
     assert [(*keys, json.loads(payload)) for *keys, payload in preview] == expected
 
 
-def test_rates_count_what_each_run_moved(spark, data_dir):
+@on_tables("awkward", "sample", "empty")
+def test_rates_count_what_each_run_moved(spark, folders, tables):
+    data_dir = folders[tables]
     records = [decoded(record["payload"]) for record in input_rows(data_dir, "stream_records")]
     malformed = sum(record["status"] == "malformed" for record in records)
     distinct_events = {tuple(record.values()) for record in records if record["status"] == "event"}

@@ -7,9 +7,10 @@ from collections import Counter
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, input_rows, line, tuples_of
-from ticketrail.operators.baskets import frequent_item_sets, item_pairs
+from tests.helpers import assert_same_rows, frame, input_rows, line, on_tables, tuples_of
+from ticketrail.operators.baskets import item_pairs
 from ticketrail.operators.components import connected_components
+from ticketrail.operators.item_sets import frequent_item_sets
 from ticketrail.operators.names import name_groups
 from ticketrail.plans.sales import item_name_groups
 from ticketrail.schemas import LONG, struct
@@ -46,9 +47,9 @@ def expected_groups(rows: list[dict]) -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_name_groups_of_a_history(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_tables("awkward", "sample", "empty")
+def test_name_groups_of_a_history(spark, folders, tables):
+    data_dir = folders[tables]
     assert_same_rows(item_name_groups(spark, data_dir), expected_groups(input_rows(data_dir, "order_items")))
 
 
@@ -86,6 +87,7 @@ def counted_sets(baskets, sizes) -> Counter:
     )
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(("min_orders", "max_basket"), [(5, 4), (5, 1), (1, 4)])
 def test_large_orders_count_exactly_in_pairs(spark, baskets, min_orders, max_basket):
     expected = sorted((*pair, orders) for pair, orders in counted_sets(baskets, [2]).items() if orders >= min_orders)
@@ -95,7 +97,7 @@ def test_large_orders_count_exactly_in_pairs(spark, baskets, min_orders, max_bas
 
 def test_frequent_sets_of_every_size(spark, baskets):
     expected = sorted((list(items), orders) for items, orders in counted_sets(baskets, range(2, 15)).items() if orders > 3)
-    sets = frequent_item_sets(order_lines(spark, baskets), min_support=0.05, min_orders=2)
+    sets = frequent_item_sets(order_lines(spark, baskets), min_support=0.05, min_orders=2, max_candidates=300)
     assert tuples_of(sets, "item_names", "set_orders") == expected
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NOON, assert_same_rows, frame, input_rows, line, rows_of, tuples_of
+from tests.helpers import NOON, assert_same_rows, frame, input_rows, line, on_tables, rows_of, tuples_of
 from ticketrail.models import demand, load_shapes, overload_risk, routing
 from ticketrail.plans import predictions
 from ticketrail.sources.catalog import load
@@ -21,14 +21,15 @@ MODELS = [
 ]
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("query", MODELS)
 def test_no_history_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "large_sample_dir"])
-def test_the_forecast_beats_the_weekday_mean(spark, request, tables):
-    rows = rows_of(predictions.station_demand_forecast(spark, request.getfixturevalue(tables)))
+@on_tables("sample", "large_sample")
+def test_the_forecast_beats_the_weekday_mean(spark, folders, tables):
+    rows = rows_of(predictions.station_demand_forecast(spark, folders[tables]))
 
     def error(column):
         return math.dist([row[column] for row in rows], [row["actual_count"] for row in rows])
@@ -63,9 +64,10 @@ def test_a_feast_day_does_not_raise_the_forecast(spark):
     assert predicted == pytest.approx([1, 2, 3, 4, 5, 6, 7, 1, 2])
 
 
-@pytest.mark.parametrize(("tables", "accuracy"), [("sample_dir", 0.85), ("large_sample_dir", 0.95)])
-def test_held_out_names_are_routed_well(spark, request, tables, accuracy):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("tables", "accuracy"), [("sample", 0.85), ("large_sample", 0.95)])
+def test_held_out_names_are_routed_well(spark, folders, tables, accuracy):
+    data_dir = folders[tables]
     stations = defaultdict(Counter)
     for row in input_rows(data_dir, "order_items"):
         stations[row["item_name"]][row["kitchen_station"]] += 1
@@ -89,9 +91,9 @@ def test_routing_ignores_case_and_the_stations_of_held_out_names(spark):
         assert set(tuples_of(few, "predicted_station")) == {(fallback,)}
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "large_sample_dir"])
-def test_every_restaurant_is_nearest_to_its_own_centre(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@on_tables("awkward", "large_sample")
+def test_every_restaurant_is_nearest_to_its_own_centre(spark, folders, tables):
+    data_dir = folders[tables]
     hours = defaultdict(lambda: np.zeros(24))
     for row in input_rows(data_dir, "order_items"):
         hours[row["restaurant_id"]][row["event_time"].hour] += 1

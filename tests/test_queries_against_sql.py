@@ -10,16 +10,19 @@ every_stated_query = pytest.mark.parametrize(
 )
 
 
+@pytest.mark.concurrent
 @every_stated_query
 def test_on_awkward_tables(spark, awkward_dir, tiny_slices, query):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql_of(query))
 
 
+@pytest.mark.concurrent
 @every_stated_query
 def test_on_sample_tables(spark, sample_dir, query):
     assert_matches_sql(query(spark, sample_dir), sample_dir, sql_of(query))
 
 
+@pytest.mark.concurrent
 @every_stated_query
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, sql_of(query))

@@ -76,6 +76,7 @@ def event_record(sequence_number: int, event_id: int, quantity: int = 1) -> dict
     return record(sequence_number, json.dumps(document).encode())
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("job_type", "settings", "sql"),
     [
@@ -97,11 +98,13 @@ def event_record(sequence_number: int, event_id: int, quantity: int = 1) -> dict
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_batches_a_crash_and_compaction_change_nothing(
-    spark, awkward_dir, tiny_slices, tmp_path, root, job_type, settings, sql
+    spark, awkward_dir, tiny_slices, tmp_path_factory, job_type, settings, sql
 ):
+    tmp_path = tmp_path_factory.mktemp("stream")
+
     def new_job():
         tables = {name: load(spark, awkward_dir, value) for name, value in settings.items() if value in TABLES}
-        return job_type(spark, root, **(settings | tables))
+        return job_type(spark, str(tmp_path / "job"), **(settings | tables))
 
     rows, landing = input_rows(awkward_dir, job_type.source_table), Landing(spark, tmp_path, job_type.source_table)
     new_job().catch_up(landing.land(rows[:60], rows[60:250]))
@@ -181,7 +184,7 @@ def test_the_lowest_sequence_number_wins_even_if_it_comes_last(spark, tmp_path,
     assert tuples_of(job.quarantine.read(), "sequence_number", "payload", "status") == [(6, b"\xff", "malformed")]
 
 
-def test_lateness_is_not_judged_on_a_shard_that_is_out_of_order(spark, tmp_path, root):
+def test_lateness_is_not_reported_for_a_shard_that_is_out_of_order(spark, tmp_path, root):
     stream = Landing(spark, tmp_path, "stream_records").land([event_record(5, 1)], [event_record(4, 2)])
     with pytest.raises(StreamingQueryException, match="delivered record 4 after record 5"):
         LateEvents(spark, root).catch_up(stream)

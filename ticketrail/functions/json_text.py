@@ -1,7 +1,6 @@
 """Writing rows as JSON, and reading typed fields from text that may be anything."""
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -64,31 +63,32 @@ def is_json(payload: Column) -> Column:
     return F.array_size(pair).eqNullSafe(2)
 
 
-def json_fields(payload: Column, schema: StructType) -> Column:
-    """A struct of the payload's top-level fields; null if the payload is not JSON.
+def quick_parse(payload: Column, schema: StructType) -> Column:
+    """What Spark's typed parser makes of a payload; :func:`json_fields` decides whether to trust it."""
+    values = schemas.struct(**{field.name: _quick_type(field.dataType) for field in schema})
+    framed = F.concat(F.lit('{"pair":'), _as_pair(payload), F.lit("}"))
+    return F.from_json(framed, schemas.struct(pair=ArrayType(values), unparsed=schemas.TEXT), _STANDARD_JSON)
 
-    A field that is absent or has another JSON type is null and spoils no other. The typed parser
-    is three times as fast as reading variants, but takes ``7`` for a name, so its result is used
-    only where nothing can have been coerced.
+
+@cache
+def json_fields(payload_column: str, quick_column: str, schema: StructType) -> Column:
+    """A struct of a payload's top-level fields, given its :func:`quick_parse`; null if it is not JSON.
+
+    A field that is absent or has another JSON type is null and spoils no other. The typed parser is
+    about twice as fast as reading variants, but takes ``7`` for a name, so its result is used only
+    where nothing can have been coerced.
     """
-    quick_schema = schemas.struct(**{field.name: _quick_type(field.dataType) for field in schema})
-    quick = F.from_json(
-        F.concat(F.lit('{"pair":'), _as_pair(payload), F.lit("}")),
-        schemas.struct(pair=ArrayType(quick_schema), unparsed=schemas.TEXT),
-        _STANDARD_JSON,
-    )
+    payload, quick = F.col(payload_column), F.col(quick_column)
+    first = F.get(quick["pair"], 0)
+    values = [(first[field.name], field) for field in schema]
+    doubts = F.greatest(*[_may_be_coerced(value, field.dataType) for value, field in values], F.lit(False))
+    is_sound = quick["unparsed"].isNull() & (F.array_size(quick["pair"]) == 2) & ~doubts
+    typed = F.struct(*[_converted(value, field.dataType).alias(field.name) for value, field in values])
 
     def from_variants(pair: Column) -> Column:
         return F.struct(*[_strictly_typed(pair, field.name, field.dataType) for field in schema])
 
-    def quick_or_careful(parsed: Column) -> Column:
-        values = F.get(parsed["pair"], 0)
-        doubts = reduce(or_, [_may_be_coerced(values[field.name], field.dataType) for field in schema])
-        sound = parsed["unparsed"].isNull() & (F.array_size(parsed["pair"]) == 2) & ~doubts.eqNullSafe(True)
-        typed = F.struct(*[_converted(values[field.name], field.dataType).alias(field.name) for field in schema])
-        return F.when(sound, typed).when(is_json(payload), let(F.try_parse_json(_as_pair(payload)), from_variants))
-
-    return let(quick, quick_or_careful)
+    return F.when(is_sound, typed).when(is_json(payload), let(F.try_parse_json(_as_pair(payload)), from_variants))
 
 
 def _quick_type(kind: DataType) -> DataType:

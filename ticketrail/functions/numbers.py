@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ticketrail import schemas
+from ticketrail.functions.reuse import let
 
 _PLAIN_NUMBER = r"\A[+-]?\d++(?:\.\d++)?\z"
 _ANY_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
@@ -12,19 +13,22 @@ _ANY_NUMBER = r"\A([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\z"
 _PADDING = "0" * 20
 
 
-def _without_exponent(text: Column) -> Column:
-    """The number in ``text`` as plain decimal digits, or null if there is none.
+def _spelled_out(number: Column) -> Column:
+    """A number with any exponent applied.
 
     The point is moved in the text itself: a detour over ``double`` would lose digits, and a cast
     to ``decimal`` fails the task on absurd exponents.
     """
-    number = F.trim(text)
     sign, whole, fraction, exponent = (F.regexp_extract(number, _ANY_NUMBER, part) for part in (1, 2, 3, 4))
     digits = F.concat(F.lit(_PADDING), whole, fraction, F.lit(_PADDING))
     shifted = F.length(whole) + len(_PADDING) + F.coalesce(exponent.try_cast("double"), F.lit(0))
     point = F.least(F.greatest(shifted, F.lit(1)), F.length(number) + 2 * len(_PADDING)).cast("int")
-    spelled_out = F.concat(sign, F.overlay(digits, F.lit("."), point + 1, F.lit(0)))
-    return F.when(number.rlike(_PLAIN_NUMBER), number).when(number.rlike(_ANY_NUMBER), spelled_out)
+    return F.when(number.rlike(_ANY_NUMBER), F.concat(sign, F.overlay(digits, F.lit("."), point + 1, F.lit(0))))
+
+
+def _without_exponent(text: Column) -> Column:
+    """The number in ``text`` as plain decimal digits, or null if there is none."""
+    return F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(let(F.trim(text), _spelled_out))
 
 
 def parse_count(text: Column) -> Column:

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it."""
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it.
+
+    ``use`` is interpreted rather than compiled. That suits a long expression for rare cases, which would
+    otherwise make the generated code for all rows too large for the JVM to optimise.
+    """
     return F.transform(F.array(value), use)[0]
 
 

@@ -10,7 +10,8 @@ from pyspark.sql.types import DateType
 from ticketrail import schemas
 from ticketrail.jobs.support import observed
 from ticketrail.operators import cleaning, history, pricing, stations
-from ticketrail.operators.partitioning import spread
+from ticketrail.operators.joins import look_up
+from ticketrail.operators.partitioning import shuffle_partitions, spread
 from ticketrail.operators.preparation import enrich_lines, number_lines
 from ticketrail.operators.reports import line_totals
 from ticketrail.sources import files, zones
@@ -59,16 +60,16 @@ def append_new_orders(raw_lines: DataFrame, price_lists: DataFrame, table: Appen
     """
     stored = table.read()
     # The history is narrowed to the delivery's orders first, so that the lines meet only those.
-    delivered = raw_lines.select(cleaning.order_key().alias("known_order")).distinct()
-    known = stored.select(F.col("order_id").alias("known_order")).distinct().join(delivered, "known_order", "left_semi")
+    delivered = raw_lines.select(cleaning.order_key().alias("order_id")).distinct()
+    known = stored.select("order_id").distinct().join(delivered, "order_id", "left_semi")
     reason = (
         F.when(F.col("event_time").isNull(), "invalid_date")
         .when(F.col("order_id").isNull(), "missing_order_id")
-        .when(F.col("known_order").isNotNull(), "known_order")
+        .when(F.col("is_known"), "known_order")
     )
     typed = cleaning.type_lines(spread(raw_lines, "line_id"))
-    judged = typed.join(known, F.col("order_id").eqNullSafe(F.col("known_order")), "left")
-    lines = stage(enrich_lines(judged.withColumn("reason", reason), pricing.distinct_prices(price_lists)), "delivery")
+    checked = look_up(typed, known.withColumn("is_known", F.lit(True)), ["order_id"])
+    lines = stage(enrich_lines(checked.withColumn("reason", reason), pricing.distinct_prices(price_lists)), "delivery")
 
     refused = lines.where(F.col("reason").isNotNull())
     left_out = dict(refused.groupBy("reason").agg(F.count_distinct("line_id")).collect())
@@ -126,8 +127,8 @@ def refresh_daily_workload(stored: DataFrame, events: DataFrame, root: str) -> D
 
 def _daily_totals(lines: DataFrame) -> DataFrame:
     totals = lines.groupBy(_STATION_DAY).agg(*line_totals(), F.count_if("is_new").alias("new_lines"))
-    # Rebalancing gives a small day one file and splits a large one over several tasks.
-    return conform(totals, _DAILY_WORKLOAD).hint("rebalance", "order_date")
+    # Ranges give a small day one file and split a large one over several tasks.
+    return conform(totals, _DAILY_WORKLOAD).repartitionByRange(shuffle_partitions(lines), *_STATION_DAY)
 
 
 def merge_price_lists(stored_lists: DataFrame, received_lists: DataFrame, root: str) -> DataFrame:

@@ -18,6 +18,9 @@ WEEK = 7
 # A day is exceptional if the chain's lines are this many median deviations from its weekday's median.
 _EXCEPTIONAL_DEVIATIONS = 6
 
+# On a short history the pooled mean is noisy too, so a station's own always keeps some weight.
+_MIN_TRUST = 0.25
+
 
 def daily_counts(lines: DataFrame) -> DataFrame:
     """Each station's ``lines`` on each ``order_date`` on which it had any."""
@@ -71,7 +74,8 @@ def _weekday_means(past: DataFrame, calendar: DataFrame) -> DataFrame:
         F.avg(F.when(ordinary, F.col("chain_lines"))).alias("rhythm"),
     )
     lines = F.when(ordinary, F.col("lines").cast("double"))
-    sums = past.join(calendar, "order_date").groupBy(*STATION, "weekday").agg(
+    # The two broadcast tables have a row per calendar day and per weekday.
+    sums = past.join(F.broadcast(calendar), "order_date").groupBy(*STATION, "weekday").agg(
         F.sum("lines").alias("all_lines"), F.sum(lines).alias("total"), F.sum(lines * lines).alias("squares")
     )
     station = Window.partitionBy(*STATION)
@@ -83,7 +87,7 @@ def _weekday_means(past: DataFrame, calendar: DataFrame) -> DataFrame:
         .withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
         .join(sums, [*STATION, "weekday"], "left")
         .fillna(0)
-        .join(weekdays, "weekday", "left")
+        .join(F.broadcast(weekdays), "weekday", "left")
         .withColumns(
             {
                 "own": mean,
@@ -108,7 +112,7 @@ def _trust_in_own_mean(means: DataFrame) -> Column:
         F.try_divide(F.sum(unexplained), F.sum(pooled * pooled)),
     ).first()
     real = pooled * max(individuality or 0.0, 0.0)
-    return F.coalesce(F.try_divide(real, real + (dispersion or 0.0) / F.col("days")), F.lit(0.0))
+    return F.greatest(F.try_divide(real, real + (dispersion or 0.0) / F.col("days")), F.lit(_MIN_TRUST))
 
 
 def _predict(daily: DataFrame, first: Column, last: Column, days: int) -> DataFrame:

@@ -64,8 +64,8 @@ def window_signs(lines: DataFrame, size: int = WINDOW_SIZE, threshold: int = OVE
         F.bool_or("is_full").alias("is_decided"),
     )
     outcome = F.when(F.array_contains("overloaded", F.col("kitchen_station")), True).when(F.col("is_decided"), False)
-    judged = signs.where("is_full").join(outcomes, _WINDOW, "left")
-    return judged.select(*_STATION_WINDOW, *_SIGNS, outcome.alias("overloaded_next"))
+    closed = signs.where("is_full").join(outcomes, _WINDOW, "left")
+    return closed.select(*_STATION_WINDOW, *_SIGNS, outcome.alias("overloaded_next"))
 
 
 @dataclass(frozen=True)

@@ -48,8 +48,11 @@ class StationClassifier:
     @classmethod
     def fit(cls, names: DataFrame) -> "StationClassifier":
         """Learn from rows of ``item_name`` and ``recorded_station``."""
-        indexer = StringIndexer(inputCol="recorded_station", outputCol="label", stringOrderType="alphabetAsc")
-        labeller = indexer.fit(names)
+        # "keep" adds a class that never occurs. Spark would treat two stations as a binary model, which
+        # holds on to its session and then cannot be sent to tasks.
+        labeller = StringIndexer(
+            inputCol="recorded_station", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
+        ).fit(names)
         if len(labeller.labels) < 2:
             return cls(labeller.labels or [DEFAULT_STATION])
         steps = [

@@ -1,115 +1,101 @@
-"""Dishes that are ordered together."""
+"""Pairs of dishes that are ordered together."""
 
-import math
-from fractions import Fraction
-
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import require_positive
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.operators.ranking import descending, first_rows
 from ticketrail.operators.sales import ORDER
-from ticketrail.sources.scratch import checkpoint
+from ticketrail.sources.scratch import checkpoint, stage
 
 MAX_BASKET = 64
 
-_PAIR = ["item_a", "item_b"]
+_MASK_BITS = 64
+
 
+def order_contents(lines: DataFrame) -> DataFrame:
+    """Each order's distinct item names, one per row."""
+    return checkpoint(lines.select(*ORDER, "item_name").dropna(subset=["order_id", "item_name"]).distinct())
 
-def _order_contents(lines: DataFrame) -> tuple[DataFrame, int]:
-    """Each order's distinct item names, one per row, and the number of orders that have any."""
-    contents = checkpoint(lines.select(*ORDER, "item_name").dropna(subset=["order_id", "item_name"]).distinct())
-    return contents, contents.select(ORDER).distinct().count()
 
+def frequent_items(contents: DataFrame, min_orders: int) -> DataFrame:
+    """The names in at least ``min_orders`` orders, each with its ``orders`` and a number, ``item``.
 
-def _frequent_items(contents: DataFrame, min_orders: int) -> DataFrame:
-    """The items in at least ``min_orders`` orders. No combination is more frequent than its items."""
-    return contents.groupBy("item_name").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    No combination is more frequent than its items, so only these can be part of a frequent one.
+    """
+    counts = contents.groupBy("item_name").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
+    # Storing the table fixes the generated numbers, and tells Spark whether it is small enough to broadcast.
+    return stage(counts.withColumn("item", F.monotonically_increasing_id()), "frequent-items")
 
 
 def item_pairs(lines: DataFrame, min_orders: int = 5, max_basket: int = MAX_BASKET) -> DataFrame:
     """The pairs of items that at least ``min_orders`` orders hold together, with their lift.
 
-    Rare items are dropped first. Orders with at most ``max_basket`` of the others are counted where
-    they are, and only their partial counts are shuffled. Larger orders count just as exactly, but by
-    a way that does not pair up their whole contents.
+    The counts are exact for orders of any size, but three things keep a huge order from being paired up
+    in one place or at all:
+
+    - Rare items are dropped first.
+    - The ``min_orders - 1`` largest orders are set aside. They cannot make a pair frequent on their own,
+      so they only add to pairs found elsewhere, through one bit per order on each item.
+    - Any other order with more than ``max_basket`` items is cut into pieces that go to different tasks.
     """
     require_positive(min_orders=min_orders, max_basket=max_basket)
-    contents, all_orders = _order_contents(lines)
-    items = checkpoint(_frequent_items(contents, min_orders))
-    held = contents.join(items, "item_name", "left_semi")
-    large_orders = checkpoint(held.groupBy(ORDER).agg(F.count("*").alias("size")).where(F.col("size") > max_basket))
-
-    baskets = held.join(large_orders, ORDER, "left_anti").groupBy(ORDER).agg(F.sort_array(F.collect_list("item_name")).alias("items"))
+    contents = order_contents(lines)
+    items = frequent_items(contents, min_orders)
+    held = look_up(contents, items, ["item_name"], "inner").select(*ORDER, "item")
+    sizes = stage(contents.groupBy(ORDER).agg(F.count("*").alias("size")), "order-sizes")
+    is_large = F.col("size") > max_basket
+    all_orders, any_large = sizes.agg(F.count("*"), F.bool_or(is_large)).first()
+
+    if any_large:
+        large = stage(sizes.where(is_large), "large-orders")
+        in_large = checkpoint(look_up(held, large, ORDER, "inner"))
+        aside = first_rows(large, [descending("size"), *ORDER], _MASK_BITS).where(F.col("position") < min_orders)
+        bits = F.bit_or(F.expr("shiftleft(1L, position - 1)")).alias("mask")
+        items = items.join(in_large.join(aside, ORDER).groupBy("item").agg(bits), "item", "left").fillna({"mask": 0})
+        partners = _partners_within(_baskets(look_up(held, large, ORDER, "left_anti"))).union(
+            _partners_in_pieces(in_large.join(aside, ORDER, "left_anti"), max_basket)
+        )
+    else:
+        items, partners = items.withColumn("mask", F.lit(0)), _partners_within(_baskets(held))
+
+    # Tasks add up their own meetings, and only those counts are shuffled.
     counts = (
-        baskets.select("items", F.posexplode("items").alias("place", "item_a"))
-        .select("item_a", F.explode(F.slice("items", F.col("place") + 2, max_basket)).alias("item_b"))
-        .groupBy(_PAIR)
-        .agg(F.count("*").alias("pair_orders"))
+        partners.withColumn("other", F.explode("partners"))
+        .groupBy(F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
+        .agg(F.count("*").alias("meetings"))
     )
-    if not large_orders.isEmpty():
-        counts = _add_large_orders(counts, checkpoint(held.join(large_orders, ORDER)), min_orders, max_basket)
-
-    pairs = (
-        counts.where(F.col("pair_orders") >= min_orders)
-        .join(items.toDF("item_a", "orders_a"), "item_a")
-        .join(items.toDF("item_b", "orders_b"), "item_b")
+    described = items.select("item", F.struct("item_name", "orders", "mask"))
+    a, b = F.least("low_item", "high_item"), F.greatest("low_item", "high_item")
+    pairs = counts.join(described.toDF("low", "low_item"), "low").join(described.toDF("high", "high_item"), "high")
+    pair_orders = F.col("meetings") + F.bit_count(F.col("low_item.mask").bitwiseAND(F.col("high_item.mask")))
+    return pairs.where(pair_orders >= min_orders).select(
+        a["item_name"].alias("item_a"),
+        b["item_name"].alias("item_b"),
+        pair_orders.alias("pair_orders"),
+        a["orders"].alias("orders_a"),
+        b["orders"].alias("orders_b"),
+        (pair_orders * float(all_orders) / (a["orders"].cast("double") * b["orders"])).alias("lift"),
     )
-    lift = F.col("pair_orders").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
-    return pairs.select(*_PAIR, "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 
-def _add_large_orders(counts: DataFrame, held: DataFrame, min_orders: int, max_basket: int) -> DataFrame:
-    """Complete the pair counts of the small orders with the large ones, by prefix filtering.
+def _baskets(held: DataFrame, *piece: Column) -> DataFrame:
+    return held.groupBy(*ORDER, *piece).agg(F.collect_list("item").alias("items"))
 
-    Every item sets aside its ``min_orders - 1`` largest orders. A frequent pair shares more orders than
-    that, so the smallest of them is set aside by neither item and the pair still comes up. Only pairs
-    that came up are then looked up in the few orders that their items set aside. An order that holds
-    the whole menu is set aside by all its items and yields no pairs at all.
-    """
-    order_item = [*ORDER, "item_name"]
-    largest = first_rows(held, [descending("size"), *ORDER], min_orders, ["item_name"])
-    aside = checkpoint(largest.where(F.col("position") < min_orders).select(order_item))
-
-    # What is left of a large order is split into pieces, each of which goes to a task of its own.
-    rest = held.join(aside, order_item, "left_anti")
-    pieces = F.ceil(F.col("size") / max_basket)
-    firsts = rest.select(*ORDER, F.col("item_name").alias("item_a"), F.pmod(F.xxhash64("item_name"), pieces).alias("piece"))
-    seconds = rest.select(*ORDER, F.col("item_name").alias("item_b"), F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece"))
-    met = firsts.join(seconds, [*ORDER, "piece"]).where(F.col("item_a") < F.col("item_b"))
-    candidates = checkpoint(_with_more_orders(counts, met))
-
-    offered = candidates.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item_name")).join(aside, "item_name")
-    partner = F.when(F.col("item_name") == F.col("item_a"), F.col("item_b")).otherwise(F.col("item_a"))
-    found = offered.withColumn("item_name", partner).join(held, order_item, "left_semi").select(*_PAIR, *ORDER).distinct()
-    return _with_more_orders(candidates, found)
 
+def _partners_within(baskets: DataFrame) -> DataFrame:
+    """Each item of a basket, as ``one``, with the ``partners`` that come before it."""
+    placed = baskets.select("items", F.posexplode("items").alias("place", "one"))
+    return placed.select("one", F.slice("items", F.lit(1), F.col("place")).alias("partners"))
 
-def _with_more_orders(counts: DataFrame, occurrences: DataFrame) -> DataFrame:
-    stacked = counts.unionByName(occurrences.select(*_PAIR, F.lit(1).alias("pair_orders")))
-    return stacked.groupBy(_PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
 
-
-def frequent_item_sets(lines: DataFrame, min_support: float = 0.002, min_orders: int = 10) -> DataFrame:
-    """The sets of two or more items that at least ``min_support`` of all orders, and ``min_orders``, hold.
-
-    The sets are mined by parallel FP-growth. Baskets are built from frequent items only, of which there
-    are at most the mean order size divided by ``min_support``, so no order can make one large.
-    """
-    require_positive(min_orders=min_orders)
-    contents, all_orders = _order_contents(lines)
-    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * all_orders))
-    held = contents.join(_frequent_items(contents, needed), "item_name", "left_semi")
-    baskets = checkpoint(held.groupBy(ORDER).agg(F.collect_list("item_name").alias("items")).where(F.size("items") > 1))
-
-    # The miner takes a share and rounds the count up; half an order less keeps that free of float error.
-    share = min(1.0, (needed - 0.5) / max(1, baskets.count()))
-    sets = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets)).fit(baskets).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.sort_array("items").alias("item_names"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("set_orders"),
-        (F.col("freq") / all_orders).alias("support"),
+def _partners_in_pieces(held: DataFrame, max_basket: int) -> DataFrame:
+    """The same for large orders: two items meet within their piece, or in the task that gets both pieces."""
+    pieces = _baskets(held, F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / max_basket)).alias("piece"))
+    visits = pieces.where(F.col("piece") > 0).select(
+        *ORDER, F.explode(F.sequence(F.lit(0), F.col("piece") - 1)).alias("piece"), F.col("items").alias("partners")
     )
+    across = visits.repartition(shuffle_partitions(held), *ORDER, "piece").join(pieces, [*ORDER, "piece"])
+    return _partners_within(pieces).union(across.select(F.explode("items").alias("one"), "partners"))

@@ -8,6 +8,7 @@ a node's neighbours are only ever aggregated, never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.operators.joins import look_up
 from ticketrail.sources.scratch import checkpoint
 
 
@@ -17,28 +18,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     The node with that lowest id has no row, just like a node without links.
     """
     one, other = links.columns
-    edges = links.where(F.col(one) != F.col(other)).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
-    edges = checkpoint(edges.distinct())
+    edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    edges = checkpoint(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``lowest``, the lowest id among one end of each edge and its neighbours."""
+    neighbours = edges.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
+    return look_up(edges, neighbours, [end]).withColumn("lowest", F.coalesce("lowest", end))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's higher neighbours on its lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return moved.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return _with_lowest_neighbour(edges, "low").select("high", "lowest").toDF("high", "low").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node and its lower neighbours on its lowest neighbour."""
-    moved = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
-    end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(end.alias("high"), F.col("lowest").alias("low")).distinct()
+    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
+    return _with_lowest_neighbour(edges, "high").select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

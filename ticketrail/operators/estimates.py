@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.clock import seconds_between
+from ticketrail.sources.scratch import checkpoint
 
 # 2^14 registers give a standard error of 0.8%, so that even among millions of restaurants none is 8% off.
 _REGISTER_BITS = 14
@@ -23,12 +24,10 @@ def distinct_profile(lines: DataFrame) -> DataFrame:
         # The sketch skips empty text, but not its hash.
         return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _REGISTER_BITS)
 
-    restaurants = lines.groupBy("restaurant_id").agg(
-        F.count("*").alias("total_rows"), *[sketch(column).alias(name) for name, column in counted.items()]
-    )
-    overall = restaurants.agg(
-        F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"), *[F.hll_union_agg(name).alias(name) for name in counted]
-    )
+    sketches = [sketch(column).alias(name) for name, column in counted.items()]
+    restaurants = checkpoint(lines.groupBy("restaurant_id").agg(F.count("*").alias("total_rows"), *sketches))
+    merged = [F.hll_union_agg(name).alias(name) for name in counted]
+    overall = restaurants.agg(F.coalesce(F.sum("total_rows"), F.lit(0)).alias("total_rows"), *merged)
     both = restaurants.unionByName(overall, allowMissingColumns=True)
     return both.withColumns({name: F.hll_sketch_estimate(name) for name in counted})
 

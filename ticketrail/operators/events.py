@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, StructField
 
 from ticketrail import schemas
-from ticketrail.functions.json_text import is_json, json_fields, json_object, readable_text
+from ticketrail.functions.json_text import is_json, json_fields, json_object, quick_parse, readable_text
 from ticketrail.functions.reuse import once_per_row
 from ticketrail.operators.ordering import with_position
 from ticketrail.operators.ranking import first_rows
@@ -58,10 +58,10 @@ def decode_events(messages: DataFrame, column: str = "payload") -> DataFrame:
     fields = F.col("_fields")
     identified = fields["event_id"].isNotNull() & fields["event_time"].isNotNull()
     status = F.when(identified, "event").when(fields.isNotNull(), "other_json").otherwise("malformed")
-    parsed = messages.withColumn("_fields", once_per_row(json_fields(F.col(column), schemas.ORDER_EVENTS)))
-    return parsed.select(
-        *messages.columns, status.alias("status"), *[F.when(identified, fields[name]).alias(name) for name in EVENT_COLUMNS]
-    )
+    parsed = messages.withColumn("_quick", once_per_row(quick_parse(F.col(column), schemas.ORDER_EVENTS)))
+    parsed = parsed.withColumn("_fields", once_per_row(json_fields(column, "_quick", schemas.ORDER_EVENTS)))
+    event = F.when(identified, fields).alias("_event")
+    return parsed.select("*", event).select(*messages.columns, status.alias("status"), "_event.*")
 
 
 def is_event() -> Column:

@@ -1,5 +1,7 @@
 """From whole CSV files to rows, reading every file under its own header."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ HEADER_PHRASES = {
 }
 
 
+@cache
 def _standard_header(kind: str) -> Column:
     """For each header field of a file, the standard column that it names, or empty text."""
 

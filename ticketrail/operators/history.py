@@ -63,8 +63,8 @@ def reconcile(history: DataFrame, events: DataFrame) -> DataFrame:
         (fed["order_item_value"] - stored["order_item_value"]).alias("difference"),
     )
     outside = history.where(~overlaps).select(*day, F.lit("history_only").alias("outcome"))
-    judged = inside.unionByName(outside, allowMissingColumns=True)
-    return judged.groupBy(day).agg(
+    compared = inside.unionByName(outside, allowMissingColumns=True)
+    return compared.groupBy(day).agg(
         *[F.count_if(F.col("outcome") == name).alias(name) for name in ("matching", "differing", "history_only", "feed_only")],
         F.coalesce(F.sum("difference"), F.lit(0)).cast("double").alias("value_difference"),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.operators.components import connected_components
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.operators.ranking import descending
 from ticketrail.sources.scratch import checkpoint
@@ -32,17 +33,14 @@ def name_groups(lines: DataFrame, min_typo_length: int = MIN_TYPO_LENGTH) -> Dat
     # The checkpoint fixes the generated ids, so a retried task cannot hand out different ones.
     forms = checkpoint(names.select("form").distinct().withColumn("node", F.monotonically_increasing_id()))
     components = connected_components(one_edit_links(forms.where(F.length("form") >= min_typo_length)))
-    members = (
-        names.join(forms, "form")
-        .join(components, "node", "left")
-        .select("item_name", "order_count", "quantity", F.coalesce("component", "node").alias("group"))
-    )
+    grouped = forms.join(components, "node", "left").select("form", F.coalesce("component", "node").alias("group"))
+    members = look_up(names, grouped, ["form"]).drop("form")
     groups = members.groupBy("group").agg(
         F.min(F.struct(descending("order_count"), "item_name"))["item_name"].alias("canonical_name"),
         F.count("*").alias("group_size"),
         F.sum("quantity").alias("group_quantity"),
     )
-    return members.join(groups, "group").select("item_name", "order_count", "canonical_name", "group_size", "group_quantity")
+    return look_up(members, groups, ["group"]).drop("quantity", "group")
 
 
 def one_edit_links(forms: DataFrame) -> DataFrame:

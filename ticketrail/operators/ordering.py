@@ -14,7 +14,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 
 SLICE = "_slice"
@@ -24,6 +26,8 @@ MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 65_536
 _DRAWS_PER_SLICE = 32
 _MIN_DRAWS = 4_096
+_KEY = "_sort_key"
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 Order = Sequence[Column | str]
 
@@ -42,7 +46,8 @@ class Slices:
         sort_key = F.struct(*[column.alias(f"key{index}") for index, column in enumerate(columns)])
         row_count = rows.count()
         slice_count = _slice_count(rows, row_count)
-        self.labelled = rows.withColumn(SLICE, _slice_number(rows, sort_key, row_count, slice_count))
+        keyed = rows.withColumn(_KEY, sort_key)
+        self.labelled = _with_slice(keyed, _quantiles(keyed.select(_KEY), row_count, slice_count))
         self.rows = self.labelled.repartitionById(slice_count, SLICE)
         self.within = Window.partitionBy(SLICE, *keys).orderBy(*order)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -60,10 +65,8 @@ class Slices:
         are carried, whatever the data. That bound is what allows the broadcast.
         """
         shared = [SLICE, *self.keys]
-        carried = summaries.select(*[F.col(key).alias(f"_of{key}") for key in shared], value.alias(name))
-        carried = carried.limit(0) if self._is_single else carried.where(F.col(name).isNotNull())
-        same_part = [F.col(key).eqNullSafe(F.col(f"_of{key}")) for key in shared]
-        return rows.join(F.broadcast(carried), same_part, "left").select(*rows.columns, name)
+        carried = summaries.select(*shared, value.alias(name)).where(F.col(name).isNotNull())
+        return look_up(rows, F.broadcast(carried.limit(0) if self._is_single else carried), shared)
 
 
 def _slice_count(rows: DataFrame, row_count: int) -> int:
@@ -71,33 +74,31 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
     return max(1, min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES))
 
 
-def _slice_number(rows: DataFrame, sort_key: Column, row_count: int, slice_count: int) -> Column:
-    """The quantile bucket of ``sort_key``.
+def _quantiles(keys: DataFrame, row_count: int, slice_count: int) -> list[str]:
+    """Estimates of the sort keys at which the slices after the first begin, each as JSON.
 
-    The quantiles are estimates, which only affects how even the slices are. They enter the plan as
-    constants, so every pass over the rows and every retried task puts a row in the same slice;
-    ``repartitionByRange`` would choose new bounds for each pass.
+    Their error only affects how even the slices are. They enter the plan as constants, so every pass
+    over the rows and every retried task puts a row in the same slice; ``repartitionByRange`` would
+    choose new bounds for each pass.
     """
     if slice_count == 1:
-        return F.lit(0)
+        return []
     share = min(1.0, max(_MIN_DRAWS, _DRAWS_PER_SLICE * slice_count) / row_count)
-    drawn = rows.select(sort_key.alias("key")).sample(share, seed=1).agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    quantiles = drawn.select(
-        F.transform(
-            F.sequence(F.lit(1), F.lit(slice_count - 1)),
-            lambda cut: F.get("keys", (cut / slice_count * F.size("keys")).cast("int")),
-        ).alias("bounds")
-    )
-    precise = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    as_text = quantiles.select(F.to_json("bounds", precise)).first()[0]
-    bounds = F.sort_array(F.from_json(F.lit(as_text), quantiles.schema["bounds"].dataType, precise))
-
-    halving_steps = [2**power for power in reversed(range((slice_count - 1).bit_length()))]
-    return F.aggregate(
-        F.lit(halving_steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= sort_key, passed + step).otherwise(passed),
-    )
+    drawn = keys.sample(share, seed=1).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
+    places = F.transform(F.sequence(F.lit(1), F.lit(slice_count - 1)), lambda cut: cut / slice_count * F.size("keys"))
+    bounds = F.transform(places, lambda place: F.to_json(F.get("keys", place.cast("int")), _EXACT_TIMES))
+    return drawn.select(F.array_compact(bounds)).first()[0]
+
+
+def _with_slice(keyed: DataFrame, bounds: list[str]) -> DataFrame:
+    """Replace the sort key by the number of bounds that it has reached, found by halving."""
+    bounds_type = ArrayType(keyed.schema[_KEY].dataType)
+    rows = keyed.withColumn(SLICE, F.lit(0))
+    for power in reversed(range(len(bounds).bit_length())):
+        pivots = ",".join(bounds[2**power - 1 :: 2 ** (power + 1)])
+        pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), bounds_type, _EXACT_TIMES), SLICE)
+        rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(pivot <= F.col(_KEY), 1).otherwise(0))
+    return rows.drop(_KEY)
 
 
 def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position") -> DataFrame:

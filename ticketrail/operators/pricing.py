@@ -1,9 +1,4 @@
-"""Price lists: filling in missing prices from them, checking them and merging them.
-
-The lists grow with the number of restaurants, so no join here asks for a broadcast. Adaptive
-execution broadcasts a list that it has measured to be small, and otherwise splits the partition of
-a dish that dominates the orders.
-"""
+"""Price lists: filling in missing prices from them, checking them and merging them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +6,7 @@ from pyspark.sql import functions as F
 from ticketrail import schemas
 from ticketrail.functions.numbers import price_or_zero
 from ticketrail.functions.reuse import once_per_row
+from ticketrail.operators.joins import look_up
 
 ITEM = ["restaurant_id", "item_name"]
 LISTED = "lookup_product_price"
@@ -30,22 +26,16 @@ def highest_prices(price_lists: DataFrame) -> DataFrame:
     return _typed_prices(price_lists).groupBy(ITEM).agg(F.max(LISTED).alias(LISTED))
 
 
-def _look_up(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Left join on the restaurant and the exact name, a missing name matching a missing name."""
-    other = items.withColumnsRenamed({"restaurant_id": "_restaurant", "item_name": "_item"})
-    same_item = (F.col("restaurant_id") == F.col("_restaurant")) & F.col("item_name").eqNullSafe(F.col("_item"))
-    return rows.join(other, same_item, "left").drop("_restaurant", "_item")
-
-
 def backfill_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Give lines priced 0 their restaurant's listed price, if positive, and add the line value.
 
-    A line appears once for each price that ``prices`` has for its item, even if it needs none. Pass
-    :func:`highest_prices` to rule that out. A value too large for its column is null.
+    Names match exactly, a missing name matching a missing name. A line appears once for each price that
+    ``prices`` has for its item, even if it needs none; pass :func:`highest_prices` to rule that out.
+    A value too large for its column is null.
     """
     needs_price = (F.col("product_price") == 0) & (F.col(LISTED) > 0)
     return (
-        _look_up(lines, prices)
+        look_up(lines, prices, ITEM)
         .withColumn("backfilled", F.coalesce(needs_price, F.lit(False)))
         .withColumn("product_price", F.when(F.col("backfilled"), F.col(LISTED)).otherwise(F.col("product_price")))
         .withColumn("order_item_value", (F.col("quantity") * F.col("product_price")).try_cast(schemas.LINE_VALUE))
@@ -61,7 +51,7 @@ def price_conflicts(price_lists: DataFrame, lines: DataFrame) -> DataFrame:
         .where(F.col("price_count") > 1)
     )
     sold = lines.groupBy(ITEM).agg(F.count("*").alias("order_lines"))
-    counted = _look_up(conflicts, sold).fillna({"order_lines": 0})
+    counted = look_up(conflicts, sold, ITEM).fillna({"order_lines": 0})
     return counted.withColumn("extra_lines", F.col("order_lines") * (F.col("price_count") - 1))
 
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketrail.operators.joins import look_up
+
 # The built-in routing: stations in order of priority, each with the keywords that send a dish to it.
 STATION_KEYWORDS = {
     "Bread Station": ["naan", "roti", "paratha", "chapati", "puree", "kulcha"],
@@ -61,8 +63,7 @@ def apply_rules(lines: DataFrame, rules: DataFrame, max_inline_rules: int = MAX_
         )
     else:
         winners = _winning_rules(lines.select("item_name").distinct(), usable)
-        same_name = F.col("item_name").eqNullSafe(F.col("_name"))
-        matched = lines.drop("kitchen_station").join(winners, same_name, "left").drop("_name")
+        matched = look_up(lines.drop("kitchen_station"), winners, ["item_name"])
     return matched.withColumn("kitchen_station", F.coalesce("kitchen_station", F.lit(DEFAULT_STATION)))
 
 
@@ -74,12 +75,12 @@ def _winning_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     """
     lengths = F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH)))
     pieces = F.transform(F.sequence(F.lit(1), F.length("lower")), lambda start: F.substring("lower", start, F.col("length")))
-    anchors = names.select(F.col("item_name").alias("_name"), F.lower("item_name").alias("lower"), lengths.alias("length"))
+    anchors = names.select("item_name", F.lower("item_name").alias("lower"), lengths.alias("length"))
     return (
         anchors.withColumn("anchor", F.explode(F.array_distinct(pieces)))
         .join(rules.withColumn("anchor", F.substring("keyword", 1, _ANCHOR_LENGTH)), "anchor")
         .where(F.col("lower").contains(F.col("keyword")))
-        .groupBy("_name")
+        .groupBy("item_name")
         .agg(F.min("rule_id").alias("rule_id"), F.min_by("kitchen_station", "rule_id").alias("kitchen_station"))
     )
 

@@ -69,7 +69,7 @@ def workload_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_serving_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A serving view for each restaurant, with its stations judged against each other."""
+    """A serving view for each restaurant, with its stations measured against each other."""
     lines = load(spark, data_dir, "order_items")
     workload, speed = reports.kitchen_workload(lines, _PER_RESTAURANT), windows.speed_view(lines, keys=_PER_RESTAURANT)
     return with_plain_totals(serving.serving_view(workload, speed, keys=_PER_RESTAURANT))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketrail.operators import baskets, names, pricing, sales
+from ticketrail.operators import baskets, item_sets, names, pricing, sales
 from ticketrail.sources.catalog import load
 
 
@@ -43,7 +43,7 @@ def item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of dishes, of any size, that are often ordered together."""
-    return baskets.frequent_item_sets(load(spark, data_dir, "order_items"))
+    return item_sets.frequent_item_sets(load(spark, data_dir, "order_items"))
 
 
 def item_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:

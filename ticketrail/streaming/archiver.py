@@ -8,6 +8,7 @@ from pyspark.sql.types import BinaryType, BooleanType
 from ticketrail.jobs.support import observed
 from ticketrail.jobs.transfers import Transfer
 from ticketrail.operators.events import archived_content, with_archive_line
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.schemas import LONG, TEXT, struct
 from ticketrail.sources import files
@@ -59,7 +60,7 @@ class Archiver(StreamJob):
         return self.spark.read.text(self.raw).where(F.col("batch") <= finished[-1]).select(F.col("value").alias("line"))
 
     def result(self) -> DataFrame:
-        archived = self.receipts.read().join(self.lines().distinct().select("line", _digest()), "digest")
+        archived = look_up(self.receipts.read(), self.lines().distinct().select("line", _digest()), ["digest"])
         return archived.select("sequence_number", "wrapped", archived_content().alias("content"))
 
     def _folder_of(self, number: int) -> str:

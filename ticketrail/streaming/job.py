@@ -1,5 +1,6 @@
 """The frame of every streaming job: a checkpoint, a trigger and tables written batch by batch."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -61,7 +63,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", files.join(self.root, "checkpoint"))
             .foreachBatch(self.store)
         )
-        with _default_settings(stream.sparkSession, STATE_SETTINGS):
+        with _STARTING, _default_settings(stream.sparkSession, STATE_SETTINGS):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -101,9 +101,9 @@ class LateEvents(StreamJob):
             records = events.unionByName(progress, allowMissingColumns=True)
             if number:
                 _require_sequence_order(records)
-            judged = with_earlier_max(records, ["sequence_number"], "event_time", "newest_seen", ["shard_id"])
-            judged = judged.withColumn("seconds_behind", seconds_between(F.col("event_time"), F.col("newest_seen")))
-            self.late.write(judged.where(F.col("seconds_behind") > self.allowed_seconds), number)
+            compared = with_earlier_max(records, ["sequence_number"], "event_time", "newest_seen", ["shard_id"])
+            compared = compared.withColumn("seconds_behind", seconds_between(F.col("event_time"), F.col("newest_seen")))
+            self.late.write(compared.where(F.col("seconds_behind") > self.allowed_seconds), number)
             newest = [F.max(name).alias(name) for name in ("sequence_number", "event_time")]
             self.progress.write(records.groupBy("shard_id").agg(*newest), number)
 
@@ -112,7 +112,7 @@ class LateEvents(StreamJob):
 
 
 def _require_sequence_order(records: DataFrame) -> None:
-    """Stop rather than misjudge events if a shard delivers a record from before its progress."""
+    """Stop rather than report wrong lateness if a shard delivers a record from before its progress."""
     is_progress, sequence = F.col("event_id").isNull(), F.col("sequence_number")
     shards = records.groupBy("shard_id").agg(
         F.max(F.when(is_progress, sequence)).alias("reached"), F.min(F.when(~is_progress, sequence)).alias("next")

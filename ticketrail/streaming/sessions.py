@@ -7,6 +7,7 @@ from ticketrail import schemas
 from ticketrail.errors import require_positive
 from ticketrail.functions.clock import MINUTE, clock_seconds, duration, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.reports import line_totals, summed_totals
 from ticketrail.schemas import LONG, TEXT, TIME, combined, struct
 from ticketrail.sources.scratch import checkpoint
@@ -65,7 +66,7 @@ class RushSessions(FeedJob):
             .select("restaurant_id", "slot", F.count_if("after_gap").over(by_time).alias("session"))
         )
         return (
-            slots.join(numbered, ["restaurant_id", "slot"])
+            look_up(slots, numbered, ["restaurant_id", "slot"])
             .groupBy("restaurant_id", "session")
             .agg(*_span(), *summed_totals(), F.count_distinct("order_id").alias("unique_orders"))
             .drop("session")
@@ -91,6 +92,6 @@ def _span() -> list[Column]:
 
 def _overlapping(rows: DataFrame, others: DataFrame, margin: Column) -> DataFrame:
     """The rows that come within ``margin`` of the time that ``others`` cover in the same restaurant."""
-    covered = others.groupBy("restaurant_id").agg(*_span()).toDF("restaurant", "start", "end")
+    covered = others.groupBy("restaurant_id").agg(*_span()).toDF("restaurant_id", "start", "end")
     overlap = (F.col("session_end") >= F.col("start") - margin) & (F.col("session_start") <= F.col("end") + margin)
-    return rows.join(covered, (F.col("restaurant_id") == F.col("restaurant")) & overlap, "left_semi")
+    return look_up(rows, covered, ["restaurant_id"], "inner").where(overlap).drop("start", "end")

@@ -11,6 +11,7 @@ from ticketrail.errors import InvalidInputError, require_positive
 from ticketrail.functions.clock import MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.operators import serving
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import in_range_of
 from ticketrail.operators.reports import kitchen_workload
 from ticketrail.operators.windows import (
@@ -158,7 +159,7 @@ class TimeWindows(FeedJob):
         fresh = self.tallies.write(tally(batch, ["pane"]), number)
         nearby = self.tallies.read(before=number).where(in_range_of(fresh, "pane", margin=self.duration))
         touched = self._in_windows(fresh.select("pane").distinct()).select("start").distinct()
-        tallies = self._in_windows(fresh).unionByName(self._in_windows(nearby).join(touched, "start", "left_semi"))
+        tallies = self._in_windows(fresh).unionByName(look_up(self._in_windows(nearby), touched, ["start"], "inner"))
 
         windows = summarise(merge_tallies(tallies, ["start"]), ["start"], self.threshold)
         start = F.col("start")
