@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NOON, assert_same_rows, frame, input_rows, line, on_tables, rows_of, tuples_of
+from tests.helpers import NOON, assert_same_rows, frame, input_rows, line, on_tables, rows_of, tuples_of, write_table
 from ticketrail.models import demand, load_shapes, overload_risk, routing
 from ticketrail.plans import predictions
+from ticketrail.schemas import ORDER_ITEMS
 from ticketrail.sources.catalog import load
 
 MODELS = [
     predictions.station_demand_forecast,
+    predictions.next_week_demand,
     predictions.learned_station_classifier,
     predictions.restaurant_load_clusters,
     predictions.overload_risk_model,
@@ -50,6 +52,15 @@ def test_actual_and_baseline_counts(spark, awkward_dir):
     assert_same_rows(result.drop("predicted_count"), [dict(zip(result.columns, row)) for row in expected])
 
 
+def test_next_week_is_forecast_as_the_latest_week_was_tested(spark, sample_dir, tmp_path):
+    history = input_rows(sample_dir, "order_items")
+    last = max(row["order_date"] for row in history)
+    earlier = [row for row in history if (last - row["order_date"]).days >= 7]
+    write_table(tmp_path / "order_items.parquet", earlier, ORDER_ITEMS)
+    tested = rows_of(predictions.station_demand_forecast(spark, sample_dir))
+    assert_same_rows(predictions.next_week_demand(spark, str(tmp_path)), tested)
+
+
 def test_the_test_week_changes_no_prediction(spark):
     past = [line(day, event_time=NOON + timedelta(days=day // 2)) for day in range(6)]
     for test_week in ([9], [3, 3, 4, 9, 9]):

@@ -131,6 +131,31 @@ def daily_queue_wait(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFr
     )
 
 
+def order_bottlenecks(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
+    """For each station, the orders that it finishes last and how long it keeps their other dishes waiting.
+
+    An order can only go out when its slowest station is done. Only orders for several stations count, and
+    of those one that two stations finish together is held up by neither.
+    """
+    waits = line_waits(lines.select(*STATION, "order_id", "event_id", "event_time", "quantity"), seconds_per_unit)
+    finish = clock_seconds(F.col("event_time")) + F.col("wait_seconds") + F.col("work_seconds")
+    parts = waits.where(F.col("order_id").isNotNull()).groupBy(*STATION, "order_id").agg(F.max(finish).alias("done"))
+    # The window has one row for each station of an order.
+    by_finish = Window.partitionBy("restaurant_id", "order_id").orderBy("done")
+    before, after = F.lag("done").over(by_finish), F.lead("done").over(by_finish)
+    shared = parts.select(
+        *STATION,
+        F.coalesce(before, after).isNotNull().alias("is_shared"),
+        F.when(after.isNull() & (F.col("done") > before), F.col("done") - before).alias("held_seconds"),
+    ).where("is_shared")
+    return shared.groupBy(STATION).agg(
+        F.count("*").alias("shared_orders"),
+        F.count("held_seconds").alias("orders_held_up"),
+        F.avg("held_seconds").alias("mean_held_seconds"),
+        F.max("held_seconds").alias("max_held_seconds"),
+    )
+
+
 def _median(values: Column) -> Column:
     """The median of a sorted array."""
     size = F.size(values)

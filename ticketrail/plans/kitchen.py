@@ -36,6 +36,11 @@ def station_queue_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_load.daily_queue_wait(load(spark, data_dir, "order_items"))
 
 
+def order_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stations hold up whole orders by finishing last, and so where another cook would help most."""
+    return station_load.order_bottlenecks(load(spark, data_dir, "order_items"))
+
+
 def unusual_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a station was far busier or quieter than usual for the weekday."""
     return station_load.unusual_days(load(spark, data_dir, "order_items"))

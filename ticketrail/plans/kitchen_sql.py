@@ -64,7 +64,7 @@ STATION_PEAK_LOAD = """
     QUALIFY row_number() OVER (
         PARTITION BY restaurant_id, kitchen_station ORDER BY peak_order_count DESC, peak_time) = 1"""
 
-LINE_WAITS = """(
+_LINE_WAITS = """(
     SELECT *, work_before + max(arrival - work_before) OVER queue - arrival AS wait
     FROM (
         SELECT *, sum(work) OVER (PARTITION BY restaurant_id, kitchen_station ORDER BY arrival, event_id) - work
@@ -78,7 +78,20 @@ STATION_QUEUE_WAIT = f"""
     SELECT restaurant_id, kitchen_station, event_time::DATE AS order_date, count(*) AS order_count,
         count(*) FILTER (wait > 0) AS waiting_lines, avg(wait) AS mean_wait_seconds,
         max(wait)::BIGINT AS max_wait_seconds
-    FROM {LINE_WAITS} GROUP BY 1, 2, 3"""
+    FROM {_LINE_WAITS} GROUP BY 1, 2, 3"""
+
+ORDER_BOTTLENECKS = f"""
+    WITH parts AS (
+        SELECT restaurant_id, kitchen_station, order_id, max(arrival + wait + work)::BIGINT AS done
+        FROM {_LINE_WAITS} GROUP BY ALL)
+    SELECT restaurant_id, kitchen_station, count(*) AS shared_orders, count(*) FILTER (held > 0) AS orders_held_up,
+        avg(held) FILTER (held > 0) AS mean_held_seconds, max(held) FILTER (held > 0) AS max_held_seconds
+    FROM (
+        SELECT restaurant_id, own.kitchen_station, min(own.done - other.done) AS held
+        FROM parts own JOIN parts other USING (restaurant_id, order_id)
+        WHERE own.kitchen_station <> other.kitchen_station
+        GROUP BY restaurant_id, own.kitchen_station, order_id)
+    GROUP BY ALL"""
 
 UNUSUAL_STATION_DAYS = f"""
     WITH days AS (

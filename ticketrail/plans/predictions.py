@@ -29,6 +29,11 @@ def station_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.backtest(load(spark, data_dir, "order_items"))
 
 
+def next_week_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's expected lines on the seven days after the history, for planning the rota."""
+    return demand.forecast(load(spark, data_dir, "order_items"))
+
+
 def learned_station_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station that a model learned from item names gives each name, next to the recorded one."""
     return routing.evaluate_routing(load(spark, data_dir, "order_items"))
