@@ -23,7 +23,8 @@ STATIONS = ["Bread Station"] * 3 + ["Rice Station", "Hot Kitchen", "Fryer", "fry
 NAMES = [
     *["Plain Naan", "Pilau Rice", "Lamb Korma", "Mint Sauce"] * 4,
     *["plain  naan ", "Plain Nan", "Plain Nann", "PILAU RICE", "Half Price Special", "Onion Bhaji", "Crème brûlée"],
-    *["Cre\u0300me bru\u0302le\u0301e", 'Chips, "large"', "Soup\r\nno salt", "w\\o nuts", "पनीर टिक्का", "Hot 🌶", "Hot ～"],
+    *["Cre\u0300me bru\u0302le\u0301e", 'Chips, "large"', "Soup\r\nno salt", "w\\o nuts"],
+    *["पनीर टिक्का", "Hot 🌶", "Hot ～"],
     *["NA", "007", "true", "", " ", None, "Kulfi " + "with a very long note " * 40],
 ]
 COUNTS = ["1"] * 8 + ["2", "3", " 3 ", "2.7", "-2.7", "1e1", "+1", ".5", "0", "two", "NaN", "1,000", "1e30", "", None]

@@ -18,7 +18,8 @@ TEXTS = schemas.struct(text=schemas.TEXT)
 
 
 def evaluated(spark, function, texts) -> dict:
-    return dict(frame(spark, [{"text": text} for text in texts], TEXTS).select("text", function(F.col("text"))).collect())
+    rows = frame(spark, [{"text": text} for text in texts], TEXTS)
+    return dict(rows.select("text", function(F.col("text"))).collect())
 
 
 def exact_number(text) -> Decimal | None:
@@ -70,13 +71,14 @@ def test_times_are_day_first_or_iso(spark):
         "2024-05-07 23:59:59": datetime(2024, 5, 7, 23, 59, 59),
     }
     impossible = ["29/2/2023", "05/13/2024", "1/1/0000", "1/5/2024 24:00", "1/5/2024 10:60", "2024-05-07 10:00:60"]
-    junk = ["1/5/24", "2024-5-7", "2024-05-07 8:04", "2024-05-07T08:04Z", "1/5/2024T10:00", "1/5/2024\n", "now", "", None]
+    junk = ["1/5/24", "2024-5-7", "2024-05-07 8:04", "2024-05-07T08:04Z", "1/5/2024T10:00", "1/5/2024\n"]
+    junk += ["now", "", None]
     expected = readable | dict.fromkeys(impossible + junk)
     assert evaluated(spark, parse_order_time, expected) == expected
 
 
 def test_clock_arithmetic_ignores_summer_time_and_floors_before_1970(spark):
-    times = [datetime(1969, 12, 31, 23, 59, 59, 500_000), datetime(2024, 3, 31, 1, 44, 5), datetime(2024, 10, 27, 1, 30)]
+    times = map(datetime.fromisoformat, ["1969-12-31 23:59:59.500", "2024-03-31 01:44:05", "2024-10-27 01:30:00"])
     rows, time = frame(spark, [{"time": time} for time in times], schemas.struct(time=schemas.TIME)), F.col("time")
     assert tuples_of(rows, from_clock_seconds(clock_seconds(time)), floor_time(time, 900)) == [
         (datetime(1969, 12, 31, 23, 59, 59), datetime(1969, 12, 31, 23, 45)),

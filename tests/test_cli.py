@@ -12,7 +12,7 @@ from ticketrail.sources import zones
 
 EXPORTS = {
     "north-1-orders.csv": (
-        "﻿Order Number,Order Date,Item Name,Quantity,Product Price,Total products\n"
+        "\ufeffOrder Number,Order Date,Item Name,Quantity,Product Price,Total products\n"
         '630,01/09/2015 14:42,"Naan, plain",2,,2\n630,01/09/2015 14:42,Pilau Rice,1,2.95,2\n631,soon,Tea,1,1,1\n'
     ),
     "north-1-products-price.csv": 'Item Name,Product Price\n"Naan, plain",2.60\n',
@@ -77,7 +77,7 @@ def test_through_the_stream_and_the_archive_to_the_same_view(history, tmp_path,
     assert run("archive", source=stream, output=archive) == 0
     assert run("publish", source=history, output=stream) == 0
     assert run("archive", source=stream, output=archive) == 0
-    assert len(text_lines(archive / "raw")) == 5
+    assert len(text_lines(archive / "raw")) == 3
     assert run("serve-archive", source=archive, output=root) == 0
     assert served(root) == SERVED
     assert run("rates", source=archive) == 0

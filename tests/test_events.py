@@ -12,7 +12,17 @@ import pytest
 from pyspark.sql.types import BinaryType, DateType, DecimalType, IntegerType
 
 from tests.awkward_tables import event_document
-from tests.helpers import assert_same_rows, frame, input_rows, line, on_tables, rows_of, text_lines, tuples_of
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    input_rows,
+    line,
+    on_tables,
+    rows_of,
+    text_lines,
+    tuples_of,
+)
 from ticketrail import schemas
 from ticketrail.jobs.publish_events import (
     JSONL_COPY,
@@ -24,8 +34,10 @@ from ticketrail.jobs.publish_events import (
 )
 from ticketrail.operators import events
 from ticketrail.plans import transport
+from ticketrail.plans.transport_sql import EVENT_ROUND_TRIP
 from ticketrail.sources.brokers import as_stream_records
 from ticketrail.sources.catalog import load
+from ticketrail.streaming.archiver import Archiver
 
 pytestmark = pytest.mark.usefixtures("tiny_slices")
 
@@ -183,7 +195,7 @@ def test_the_preview_is_one_file_in_id_order(spark, root, capsys):
 def test_message_files_keep_each_key_in_order(spark, awkward_dir, tiny_slices, root):
     sink = FolderSink(root)
     sent = publish_events(load(spark, awkward_dir, "order_items"), sink, jsonl_root=root)
-    parts = sorted(Path(sink.location).glob("part-*"))
+    parts = sorted(Path(sink.location).rglob("part-*"))
     messages = [message for part in parts for message in pq.read_table(part).to_pylist()]
     order = [(message["partition_key"], message["event_id"]) for message in messages]
     assert len(parts) > 1 and order == sorted(order) and sent.records == len(order)
@@ -191,11 +203,27 @@ def test_message_files_keep_each_key_in_order(spark, awkward_dir, tiny_slices, r
     assert text_lines(Path(root, JSONL_COPY)) == [message["payload"] for message in in_id_order]
 
 
+def test_stopping_the_publisher_half_way_loses_and_repeats_no_event(spark, awkward_dir, tmp_path, root):
+    history, sink = load(spark, awkward_dir, "order_items"), FolderSink(root)
+    archiver = Archiver(spark, str(tmp_path / "archive"))
+    everything = publish_events(history, sink).records
+    for never_committed in sorted(Path(sink.location).rglob("part-*"))[::2]:
+        never_committed.unlink()
+    archiver.catch_up(sink.subscribe(spark))
+
+    assert publish_events(history, sink).records == everything - archiver.transfer.records
+    assert publish_events(history, sink).records == 0
+    archiver.catch_up(sink.subscribe(spark))
+    archived = events.decode_events(archiver.lines(), "line").select(events.EVENT_COLUMNS)
+    assert_matches_sql(archived, awkward_dir, EVENT_ROUND_TRIP)
+
+
 def test_a_connector_gets_keys_and_values_and_its_failure_fails_the_job(spark, root):
     lines = frame(spark, [line(2), line(1)])
     assert publish_events(lines, ConnectorSink("json", {"path": root})).records == 2
     sent = [json.loads(text) for text in text_lines(root)]
-    assert [(message["key"], json.loads(message["value"])["event_id"]) for message in sent] == [("north", 1), ("north", 2)]
+    keyed_ids = [(message["key"], json.loads(message["value"])["event_id"]) for message in sent]
+    assert keyed_ids == [("north", 1), ("north", 2)]
     with pytest.raises(Exception, match="no_such_connector"):
         publish_events(lines, ConnectorSink("no_such_connector"))
 

@@ -96,7 +96,8 @@ def test_large_orders_count_exactly_in_pairs(spark, baskets, min_orders, max_bas
 
 
 def test_frequent_sets_of_every_size(spark, baskets):
-    expected = sorted((list(items), orders) for items, orders in counted_sets(baskets, range(2, 15)).items() if orders > 3)
+    counts = counted_sets(baskets, range(2, 15))
+    expected = sorted((list(items), orders) for items, orders in counts.items() if orders >= 0.05 * len(baskets))
     sets = frequent_item_sets(order_lines(spark, baskets), min_support=0.05, min_orders=2, max_candidates=300)
     assert tuples_of(sets, "item_names", "set_orders") == expected
 

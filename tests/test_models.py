@@ -44,7 +44,8 @@ def test_actual_and_baseline_counts(spark, awkward_dir):
     counts = Counter((row["restaurant_id"], row["kitchen_station"], row["order_date"]) for row in history)
     first, last = min(key[2] for key in counts), max(key[2] for key in counts)
     expected = []
-    for *station, day in {(*key[:2], last - timedelta(n)) for key in counts for n in range(7) if (last - key[2]).days > 6}:
+    stations = {key[:2] for key in counts if (last - key[2]).days >= 7}
+    for *station, day in [(*station, last - timedelta(back)) for station in stations for back in range(7)]:
         earlier = [counts[(*station, day - timedelta(back))] for back in range(7, (day - first).days + 1, 7)]
         expected.append((*station, day, counts[(*station, day)], sum(earlier) / len(earlier)))
     result = predictions.station_demand_forecast(spark, awkward_dir)
@@ -68,6 +69,13 @@ def test_the_test_week_changes_no_prediction(spark):
         assert tuples_of(demand.backtest(frame(spark, rows)), "predicted_count") == [(2.0,)] * 7
 
 
+def test_the_forecast_follows_steady_growth(spark):
+    days = [day for day in range(70) for _ in range(100 + day)]
+    ahead = demand.forecast(frame(spark, [line(0, event_time=NOON + timedelta(days=day)) for day in days]))
+    predicted = [count for _, count in tuples_of(ahead, "order_date", "predicted_count")]
+    assert predicted == pytest.approx(list(range(170, 177)), rel=0.03)
+
+
 def test_a_feast_day_does_not_raise_the_forecast(spark):
     days = [day for day in range(35) for _ in range(200 if day == 14 else 1 + day % 7)]
     ahead = demand.forecast(frame(spark, [line(0, event_time=NOON + timedelta(days=day)) for day in days]), days=9)
@@ -122,11 +130,19 @@ def test_every_restaurant_is_nearest_to_its_own_centre(spark, folders, tables):
 
 def test_there_are_no_more_clusters_than_profiles(spark):
     hours = {"a": 20, "b": 12, "c": 20, "d": 12, "e": 20}
-    lines = frame(spark, [line(0, restaurant_id=name, event_time=NOON.replace(hour=hour)) for name, hour in hours.items()])
+    rows = [line(0, restaurant_id=name, event_time=NOON.replace(hour=hour)) for name, hour in hours.items()]
+    lines = frame(spark, rows)
     clusters = tuples_of(load_shapes.cluster_restaurants(lines), "restaurant_id", "cluster_id", "centre_distance")
     assert clusters == [("a", 1, 0), ("b", 2, 0), ("c", 1, 0), ("d", 2, 0), ("e", 1, 0)]
 
 
+def test_an_empty_cluster_is_refilled_from_the_worst_fit(spark):
+    rows = [line(0, restaurant_id=name, event_time=NOON.replace(hour=9 + (name > "c"))) for name in "abcde"]
+    together = load_shapes.load_profiles(frame(spark, rows)).withColumn("cluster", F.lit(0))
+    refilled = load_shapes.split_off_furthest(together, cluster=7)
+    assert tuples_of(refilled, "restaurant_id", "cluster") == list(zip("abcde", [0, 0, 0, 7, 7]))
+
+
 def test_warnings_catch_most_overloads_of_the_feed(spark, large_sample_dir):
     scored = predictions.overload_risk_model(spark, large_sample_dir)
     outcomes = Counter(tuples_of(scored, "warning", "overloaded_next"))

@@ -43,7 +43,8 @@ def test_positions(spark, rows):
 
 
 def test_previous_rows(spark, rows):
-    expected = [(row["id"], earlier[-1]["id"] if earlier else None) for row, earlier in each_with_its_earlier_rows(rows)]
+    pairs = each_with_its_earlier_rows(rows)
+    expected = [(row["id"], earlier[-1]["id"] if earlier else None) for row, earlier in pairs]
     assert tuples_of(with_previous(table(spark, rows), "id", ["id"], ["key"]), "id", "previous.id") == expected
 
 
@@ -84,7 +85,8 @@ def test_waits_equal_those_of_working_through_each_queue(spark, awkward_dir):
         return row["event_time"].replace(microsecond=0)
 
     expected = {}
-    history = sorted(input_rows(awkward_dir, "order_items"), key=lambda row: (queue(row), arrival(row), row["event_id"]))
+    history = input_rows(awkward_dir, "order_items")
+    history.sort(key=lambda row: (queue(row), arrival(row), row["event_id"]))
     for _, queued in itertools.groupby(history, queue):
         free_at = None
         for row in queued:

@@ -5,17 +5,20 @@ import io
 from decimal import Decimal
 from pathlib import Path
 
+import hypothesis
 import pytest
-from hypothesis import given, settings, strategies
+from hypothesis import given, strategies
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, csv_rows, frame, line, tuples_of
+from tests.helpers import assert_matches_sql, csv_rows, frame, line, settings, tuples_of
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError
 from ticketrail.jobs.prepare import DROPPED_LINES, REJECTED_FILES, prepare_orders
 from ticketrail.operators import exports, pricing, stations
 from ticketrail.plans.maintenance_sql import RECLASSIFY_STATIONS
+from ticketrail.plans.preparation_sql import READ_ORDER_FILES
 from ticketrail.sources.catalog import load
+from ticketrail.sources.exports import read_exports
 
 HEADER = "Order Number,Order Date,Item Name,Quantity,Product Price,Total Products"
 
@@ -25,7 +28,7 @@ def source_files(spark, *files):
     return frame(spark, rows, schemas.SOURCE_FILES)
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@hypothesis.settings(max_examples=8, deadline=None, derandomize=True, database=None)
 @given(strategies.lists(strategies.lists(strategies.text(' ,"\r\n\\a£$\x00'), min_size=2, max_size=8), min_size=20))
 def test_whatever_a_csv_writer_wrote_is_read_back(spark, records):
     text = io.StringIO()
@@ -42,10 +45,33 @@ def test_very_long_files_and_fields_are_read_whole(spark):
     assert tuples_of(lines.groupBy("item_name").count()) == [('12" pizza', 1), ("Tea", 50_000), (note, 1)]
 
 
+def test_large_files_are_shared_out_among_many_small_ones(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 5_000)
+    many_tasks = load(spark, awkward_dir, "source_files").repartition(spark.sparkContext.defaultParallelism)
+    lines = exports.read_order_lines(many_tasks)
+    assert_matches_sql(lines, awkward_dir, READ_ORDER_FILES)
+    tasks = lines.select("file_id", F.spark_partition_id()).distinct().groupBy("file_id").count()
+    assert set(tuples_of(tasks, "count")) == {(1,), (8,)}
+
+
+def test_a_file_too_large_for_one_task_is_cut_between_records(spark, tmp_path):
+    names = ["Naan", 'Tea\r\n"hot",\n\nno milk', "Soup" + "\nnote" * 3_000]
+    records = [(str(number), "1/5/2024", names[number % 2 + (number % 1_000 == 999)]) for number in range(3_500)]
+    with (tmp_path / "a+b bar-orders.csv").open("w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file).writerows([HEADER.split(","), *records])
+    (tmp_path / "small-orders.csv").write_text(f"{HEADER}\n1,,Tea")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        pieces = read_exports(spark, str(tmp_path), max_whole_bytes=1_000)
+        columns = ["restaurant_id", "original_order_id", "order_date_raw", "item_name"]
+        lines = tuples_of(exports.read_order_lines(pieces), *columns)
+        assert pieces.select("file_id").distinct().count() == 5
+    assert lines == sorted(("a+b bar", *record) for record in records) + [("small", "1", None, "Tea")]
+
+
 def test_headers_name_every_missing_and_ambiguous_column(spark):
     files = source_files(
         spark,
-        ("north", "orders", "﻿\r\n" + HEADER.upper()),
+        ("north", "orders", "\ufeff\r\n" + HEADER.upper()),
         ("north", "orders", "Order ID,Order Number,Item Name,Product Price,Total Products"),
         ("north", "prices", "Priced item name,Price,Old price"),
         ("north", "prices", ""),

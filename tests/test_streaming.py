@@ -148,7 +148,8 @@ def test_count_windows_start_at_the_first_id_and_are_stored_while_partial(spark,
 
 def test_limited_lateness_drops_late_events_and_forgets_old_ids(spark, tmp_path, root):
     job = TimeWindows(spark, root, duration_seconds=90, slide_seconds=60, lateness_seconds=600)
-    query = job.start(Landing(spark, tmp_path).land([at(1, 0.25), at(2, 60.75)], [at(2, 60.75)], [at(3, 0), at(4, 55.5)]))
+    batches = [at(1, 0.25), at(2, 60.75)], [at(2, 60.75)], [at(3, 0), at(4, 55.5)]
+    query = job.start(Landing(spark, tmp_path).land(*batches))
     query.awaitTermination()
     starts = [(start - NOON, count) for start, count in tuples_of(job.result(), "window_start", "order_count")]
     assert starts == [(timedelta(minutes=minutes), 1) for minutes in (-1, 0, 55, 60)]

@@ -74,8 +74,9 @@ def _run_stream(
     compact: bool = False,
     **settings: object,
 ) -> DataFrame | None:
-    tables = {name: open_table(spark, settings[name], table) for name, table in _STATIC_TABLES.items() if name in settings}
-    job = job_type(spark, output, **{**settings, **tables})
+    for name in _STATIC_TABLES.keys() & settings:
+        settings[name] = open_table(spark, settings[name], _STATIC_TABLES[name])
+    job = job_type(spark, output, **settings)
     if compact:
         return job.compact()
     job.start(open_stream(spark, job.source_table, source, connector, option), every).awaitTermination()

@@ -183,8 +183,9 @@ def merge_prices(spark: SparkSession, source: str, prices: str, output: str) ->
 
 def reclassify(spark: SparkSession, source: str, rules: str, output: str) -> DataFrame:
     """Write a copy of the history routed by your own keyword rules, and show how many lines move."""
-    moves = maintenance.reclassify_stations(open_table(spark, source), open_table(spark, rules, "station_rules"), output)
-    return moves.where("changed").groupBy("previous_station", "kitchen_station").count().orderBy("count", ascending=False)
+    stored, rule_table = open_table(spark, source), open_table(spark, rules, "station_rules")
+    moved = maintenance.reclassify_stations(stored, rule_table, output).where("changed")
+    return moved.groupBy("previous_station", "kitchen_station").count().orderBy("count", ascending=False)
 
 
 def export_csv(spark: SparkSession, source: str, output: str) -> None:

@@ -13,7 +13,7 @@ from ticketrail.operators.ranking import earliest_lines
 from ticketrail.schemas import PUBLISHED_MESSAGES
 from ticketrail.sources import files
 from ticketrail.sources.scratch import checkpoint
-from ticketrail.sources.tables import read_table, read_table_stream, write_lines, write_parquet
+from ticketrail.sources.tables import read_table, read_table_stream, write_lines
 
 MESSAGES = "messages"
 JSONL_COPY = "events_jsonl"
@@ -22,19 +22,28 @@ PREVIEW = "first_events_jsonl"
 
 @dataclass(frozen=True)
 class FolderSink:
-    """Parquet files below ``root``. A large restaurant spans several files, in the order of their names."""
+    """Parquet files below ``root``, in a new folder for each run.
+
+    A large restaurant spans several files, in the order of their names. A file that consumers may have
+    seen is never rewritten.
+    """
 
     root: str
 
     @property
     def location(self) -> str:
-        """The folder of the message files."""
+        """The folder of the runs."""
         return files.join(self.root, MESSAGES)
 
     def send(self, messages: DataFrame) -> int:
-        """Replace the published messages and return their number."""
+        """Add the messages that no earlier run, finished or not, has published, and return their number."""
+        spark = messages.sparkSession
+        runs = files.count_matching(spark, self.location, "run=*")
+        if runs:
+            published = spark.read.schema(PUBLISHED_MESSAGES).parquet(self.location)
+            messages = messages.join(published, "event_id", "left_anti").orderBy("partition_key", "key_position")
         counted, counts = observed(messages, sent=F.count("*"))
-        write_parquet(counted, self.location)
+        counted.write.parquet(files.join(self.location, f"run={runs}"))
         return counts.get["sent"]
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -3,7 +3,8 @@
 A station's own mean for a weekday rests on a few noisy days, some of them holidays. The model leaves
 out days that were exceptional for the whole chain, and pulls each mean toward what the station's
 overall level and the chain's weekly rhythm suggest. How far is learned from the data (empirical
-Bayes): a busy station with a rhythm of its own keeps it, a quiet one borrows the chain's.
+Bayes): a busy station with a rhythm of its own keeps it, a quiet one borrows the chain's. The result
+then follows the chain's growth.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -115,17 +116,35 @@ def _trust_in_own_mean(means: DataFrame) -> Column:
     return F.greatest(F.try_divide(real, real + (dispersion or 0.0) / F.col("days")), F.lit(_MIN_TRUST))
 
 
+def _growth(calendar: DataFrame, date: Column) -> Column:
+    """The factor by which the chain's straight-line trend has moved its level on ``date``.
+
+    A slope that the noise could explain is damped toward none, and the factor is kept between a half and two.
+    """
+    day = F.unix_date("order_date")
+    level = F.try_divide("chain_lines", F.avg("chain_lines").over(Window.partitionBy("weekday")))
+    days = calendar.where("ordinary").select(day.alias("day"), level.alias("level"))
+    fit = F.regr_r2("level", "day")
+    noise_to_signal = F.try_divide(1 - fit, fit * F.greatest(F.count("level") - WEEK - 1, F.lit(0)))
+    damped_slope = F.regr_slope("level", "day") * F.greatest(1 - noise_to_signal, F.lit(0))
+    slope, centre = days.agg(damped_slope, F.avg("day")).first()
+    return F.least(F.greatest(1 + (slope or 0.0) * (F.unix_date(date) - (centre or 0.0)), F.lit(0.5)), F.lit(2.0))
+
+
 def _predict(daily: DataFrame, first: Column, last: Column, days: int) -> DataFrame:
     """Learn from the days ``first`` to ``last`` and predict the ``days`` days that follow."""
     past = daily.where(F.col("order_date") <= last)
-    means = checkpoint(_weekday_means(past, checkpoint(_calendar(past, first, last))))
-    predicted = F.col("pooled") + _trust_in_own_mean(means) * (F.col("own") - F.col("pooled"))
+    calendar = checkpoint(_calendar(past, first, last))
+    means = checkpoint(_weekday_means(past, calendar))
+    date = F.date_add(last, "offset")
+    usual = F.col("pooled") + _trust_in_own_mean(means) * (F.col("own") - F.col("pooled"))
+    predicted = usual * _growth(calendar, date)
 
     first_offset = F.pmod(F.col("weekday") - F.weekday(last) - 1, F.lit(WEEK)) + 1
     offsets = F.when(first_offset <= days, F.sequence(first_offset, F.lit(days), F.lit(WEEK)))
     return means.withColumn("offset", F.explode(offsets)).select(
         *STATION,
-        F.date_add(last, "offset").alias("order_date"),
+        date.alias("order_date"),
         F.coalesce(F.col("all_lines") / F.col("all_days"), F.lit(0.0)).alias("baseline_count"),
         F.greatest(F.coalesce(predicted, "any_day"), F.lit(0.0)).alias("predicted_count"),
     )

@@ -44,7 +44,7 @@ def cluster_restaurants(lines: DataFrame, clusters: int = 4, seed: int = 1) -> D
         model = k_means.fit(points)
         members = model.transform(points).drop("features")
         for extra in range(sum(size > 0 for size in model.summary.clusterSizes), wanted):
-            members = _split_off_furthest(members, wanted + extra)
+            members = split_off_furthest(members, wanted + extra)
     return _with_centres(members).select("restaurant_id", "order_count", "peak_hour", "cluster_id", "centre_distance")
 
 
@@ -64,7 +64,7 @@ def _with_centres(members: DataFrame) -> DataFrame:
     return placed.withColumn("centre_distance", _distance(F.col("profile"), F.col("centre")))
 
 
-def _split_off_furthest(members: DataFrame, cluster: int) -> DataFrame:
+def split_off_furthest(members: DataFrame, cluster: int) -> DataFrame:
     """Refill a cluster that k-means left empty, around the profile that fits its own cluster worst."""
     placed = _with_centres(members)
     furthest = F.lit(placed.orderBy(F.desc("centre_distance"), "restaurant_id").first().profile)

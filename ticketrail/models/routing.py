@@ -35,7 +35,7 @@ def _terms(name: Column) -> Column:
         ends = F.transform(words, lambda word: F.concat(F.lit("-"), F.substring(word, -4, 4)))
         return F.concat(words, starts, ends, F.lit([""]))
 
-    return let(F.regexp_extract_all(F.lower(F.upper(name)), F.lit(WORD), 0), with_word_parts)
+    return let(F.regexp_extract_all(F.lower(name), F.lit(WORD), 0), with_word_parts)
 
 
 @dataclass(frozen=True)

@@ -76,7 +76,9 @@ def threshold_sweep(lines: DataFrame, size: int = WINDOW_SIZE) -> DataFrame:
         .agg(F.count("*").alias("windows"))
         .withColumn("is_peak", F.col("threshold") == F.max("threshold").over(Window.partitionBy("restaurant_id")))
     )
-    histogram = by_restaurant.groupBy("threshold").agg(F.sum("windows").alias("windows"), F.count_if("is_peak").alias("restaurants"))
+    histogram = by_restaurant.groupBy("threshold").agg(
+        F.sum("windows").alias("windows"), F.count_if("is_peak").alias("restaurants")
+    )
     thresholds = lines.sparkSession.range(1, size + 1, numPartitions=1).toDF("threshold")
 
     # These windows run over the ``size`` rows of the histogram.

@@ -46,7 +46,8 @@ def order_value_quantiles(lines: DataFrame) -> DataFrame:
         .agg(F.sum("order_item_value").cast("double").alias("value"))
     )
     return orders.groupBy("restaurant_id").agg(
-        F.count("*").alias("unique_orders"), *_quantiles("value", {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99})
+        F.count("*").alias("unique_orders"),
+        *_quantiles("value", {"p50_value": 0.5, "p90_value": 0.9, "p99_value": 0.99}),
     )
 
 

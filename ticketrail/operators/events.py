@@ -39,7 +39,8 @@ def event_payload() -> Column:
 
 def compact_payload(lines: DataFrame) -> Column:
     """The JSON text of the nine-field event in a row of ``lines``; an absent column is written as null."""
-    fields = [F.col(name) if name in lines.columns else F.lit(None).cast("string").alias(name) for name in schemas.COMPACT_EVENTS.names]
+    absent = F.lit(None).cast("string")
+    fields = [F.col(name) if name in lines.columns else absent.alias(name) for name in schemas.COMPACT_EVENTS.names]
     return json_object(*fields).alias("payload")
 
 
@@ -82,7 +83,9 @@ def with_archive_line(messages: DataFrame) -> DataFrame:
     JSON is kept as it came, on one line. Anything else is wrapped in an object, so nothing is lost.
     """
     text = readable_text(F.col("payload"))
-    on_one_line = F.replace(F.replace(F.col("payload").cast("string"), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    on_one_line = F.col("payload").cast("string")
+    for line_break in "\r\n":
+        on_one_line = F.replace(on_one_line, F.lit(line_break), F.lit(" "))
     line = F.when(F.col("wrapped"), json_object(text.alias(RAW_FIELD))).otherwise(on_one_line)
     return messages.withColumn("wrapped", ~is_json(F.col("payload"))).withColumn("line", line)
 
@@ -96,6 +99,5 @@ def archived_content() -> Column:
 def peek_shards(records: DataFrame, max_records: int = PEEK_RECORDS) -> DataFrame:
     """The oldest records of every shard, as text. This is a plain read: no consumer's position moves."""
     oldest = first_rows(records, ["sequence_number"], max_records, ["shard_id"], "shard_position")
-    return oldest.select(
-        "shard_id", "shard_position", "sequence_number", "partition_key", readable_text(F.col("payload")).alias("payload_text")
-    )
+    text = readable_text(F.col("payload")).alias("payload_text")
+    return oldest.select("shard_id", "shard_position", "sequence_number", "partition_key", text)

@@ -1,5 +1,6 @@
 """From whole CSV files to rows, reading every file under its own header."""
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.functions.csv_text import field_value, first_record, split_fields, split_records
 from ticketrail.functions.reuse import once_per_row
-from ticketrail.operators.partitioning import spread
+from ticketrail.operators.partitioning import leaves_cores_idle, shuffle_partitions
 
 # For each kind of file, its standard columns and the phrases by which a header field names them.
 # A field belongs to the first column that it names.
@@ -26,6 +27,8 @@ HEADER_PHRASES = {
     },
 }
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 
 @cache
 def _standard_header(kind: str) -> Column:
@@ -46,49 +49,57 @@ def _times_named(column: Column) -> Column:
     return F.size("header") - F.size(F.array_remove("header", column))
 
 
+def _with_header(source_files: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The files of those kinds with their standard ``header`` and the ``wanted`` columns."""
+    kind = F.col("kind")
+    header = F.coalesce(*[F.when(kind == name, _standard_header(name)) for name in kinds])
+    wanted = F.coalesce(*[F.when(kind == name, F.lit(list(HEADER_PHRASES[name]))) for name in kinds])
+    return source_files.where(kind.isin(*kinds)).withColumn("header", once_per_row(header)).withColumn("wanted", wanted)
+
+
+def _is_accepted() -> Column:
+    return F.forall("wanted", lambda column: _times_named(column) == 1)
+
+
 def check_headers(source_files: DataFrame) -> DataFrame:
     """For every order and price file, the standard columns that its header misses or names twice."""
-    kind = F.col("kind")
-    described = source_files.where(kind.isin(*HEADER_PHRASES)).withColumns(
-        {
-            "header": F.coalesce(*[F.when(kind == name, _standard_header(name)) for name in HEADER_PHRASES]),
-            "wanted": F.coalesce(*[F.when(kind == name, F.lit(list(HEADER_PHRASES[name]))) for name in HEADER_PHRASES]),
-        }
-    )
-    verdict = {
+    findings = {
         "missing_columns": F.array_join(F.filter("wanted", lambda column: _times_named(column) == 0), ","),
         "ambiguous_columns": F.array_join(F.filter("wanted", lambda column: _times_named(column) > 1), ","),
-        "accepted": F.forall("wanted", lambda column: _times_named(column) == 1),
+        "accepted": _is_accepted(),
     }
-    return described.withColumn("header", once_per_row(F.col("header"))).withColumns(verdict).drop("content", "header", "wanted")
+    return _with_header(source_files, list(HEADER_PHRASES)).withColumns(findings).drop("content", "header", "wanted")
 
 
 def read_records(source_files: DataFrame, kind: str) -> DataFrame:
     """The records of all accepted files of a kind, as its standard columns of untrimmed text.
 
     ``record_number`` counts from 1 after the header. Empty and absent fields are null and surplus
-    ones are ignored.
+    ones are ignored. The task that reads a large file only cuts it into records; other tasks share the
+    rest of the work. Small files are not shuffled unless they would leave cores idle.
     """
-    columns = list(HEADER_PHRASES[kind])
-    accepted = (
-        source_files.where(F.col("kind") == kind)
-        .withColumn("header", once_per_row(_standard_header(kind)))
-        .where(F.forall(F.lit(columns), lambda column: _times_named(column) == 1))
-        .withColumn("places", F.transform(F.lit(columns), lambda column: F.array_position("header", column).cast("int")))
-    )
-    records = accepted.select(
-        "file_id",
-        "restaurant_id",
-        "places",
-        F.posexplode(split_records(F.col("content"))).alias("record_number", "record"),
-    ).where(F.col("record_number") > 0)
-    split = spread(records, "file_id", "record_number").withColumn("fields", split_fields(F.col("record")))
-    return split.select(
-        "file_id",
-        F.col("record_number").cast("long"),
-        "restaurant_id",
-        *[field_value(F.try_element_at("fields", F.col("places")[index])).alias(name) for index, name in enumerate(columns)],
-    )
+    places = F.transform("wanted", lambda column: F.array_position("header", column).cast("int"))
+    accepted = _with_header(source_files, [kind]).where(_is_accepted()).withColumn("places", places)
+
+    def records_of(files: DataFrame) -> DataFrame:
+        numbered = F.posexplode(split_records(F.col("content"))).alias("record_number", "record")
+        return files.select("file_id", "restaurant_id", "places", numbered).where(F.col("record_number") > 0)
+
+    def shared_records_of(files: DataFrame) -> DataFrame:
+        return records_of(files).repartition(shuffle_partitions(files), "file_id", "record_number")
+
+    if leaves_cores_idle(source_files):
+        records = shared_records_of(accepted)
+    else:
+        is_large = F.octet_length("content") > LARGE_FILE_BYTES
+        records = records_of(accepted.where(~is_large)).union(shared_records_of(accepted.where(is_large)))
+
+    values = [
+        field_value(F.try_element_at("fields", F.col("places")[index])).alias(name)
+        for index, name in enumerate(HEADER_PHRASES[kind])
+    ]
+    split = records.withColumn("fields", split_fields(F.col("record")))
+    return split.select("file_id", F.col("record_number").cast("long"), "restaurant_id", *values)
 
 
 def read_order_lines(source_files: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from ticketrail.operators.stations import assign_stations
 from ticketrail.sources.scratch import checkpoint
 
 _EVENT_VALUES = schemas.without(schemas.ORDER_EVENTS, "event_id").names
+_OUTCOMES = ["matching", "differing", "history_only", "feed_only"]
 
 
 def unique_events(events: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def unique_events(events: DataFrame) -> DataFrame:
 
 def unseen_events(events: DataFrame, known: DataFrame) -> DataFrame:
     """One copy of each event whose id is not in ``known``."""
-    return unique_events(events).join(known.where(in_range_of(events, "event_id")).select("event_id"), "event_id", "left_anti")
+    known_ids = known.where(in_range_of(events, "event_id")).select("event_id")
+    return unique_events(events).join(known_ids, "event_id", "left_anti")
 
 
 def _side_by_side(history: DataFrame, events: DataFrame, how: str) -> DataFrame:
@@ -65,7 +67,7 @@ def reconcile(history: DataFrame, events: DataFrame) -> DataFrame:
     outside = history.where(~overlaps).select(*day, F.lit("history_only").alias("outcome"))
     compared = inside.unionByName(outside, allowMissingColumns=True)
     return compared.groupBy(day).agg(
-        *[F.count_if(F.col("outcome") == name).alias(name) for name in ("matching", "differing", "history_only", "feed_only")],
+        *[F.count_if(F.col("outcome") == name).alias(name) for name in _OUTCOMES],
         F.coalesce(F.sum("difference"), F.lit(0)).cast("double").alias("value_difference"),
     )
 
@@ -77,10 +79,14 @@ def renumber(history: DataFrame, events: DataFrame) -> DataFrame:
     return with_position(everything, order, name="new_event_id").select("event_id", "event_time", "new_event_id")
 
 
+def _follows_gap() -> Column:
+    return F.col("previous.event_id") + 1 < F.col("event_id")
+
+
 def lost_ranges(events: DataFrame) -> DataFrame:
     """The ranges of ids that are absent between two events, with the times of those two."""
     present = checkpoint(unique_events(events.select("event_id", "event_time")))
-    after_gap = with_previous(present, "event_id", present.columns).where(F.col("previous.event_id") + 1 < F.col("event_id"))
+    after_gap = with_previous(present, "event_id", present.columns).where(_follows_gap())
     return after_gap.select(
         (F.col("previous.event_id") + 1).alias("first_missing_id"),
         (F.col("event_id") - 1).alias("last_missing_id"),
@@ -102,7 +108,7 @@ def audit(history: DataFrame) -> DataFrame:
         "price": F.col("product_price") <= 0,
     }
     sequence_checks = {
-        "id_gap": F.col("previous.event_id") + 1 < F.col("event_id"),
+        "id_gap": _follows_gap(),
         "time_order": F.col("previous.event_time") > F.col("event_time"),
     }
     # Only ids and times are shuffled into order; the other checks run on the scan.
@@ -114,8 +120,5 @@ def audit(history: DataFrame) -> DataFrame:
 
 def _failures(rows: DataFrame, checks: dict[str, Column]) -> DataFrame:
     failing_ids = rows.select([F.when(fails, F.col("event_id")).alias(name) for name, fails in checks.items()])
-    results = [
-        F.struct(F.lit(name).alias("check_name"), F.count(name).alias("failing_rows"), F.min(name).alias("first_event_id"))
-        for name in checks
-    ]
-    return failing_ids.agg(F.array(*results).alias("results")).select(F.inline("results"))
+    results = F.array(*[F.struct(F.lit(name), F.count(name), F.min(name)) for name in checks]).alias("results")
+    return failing_ids.agg(results).select(F.inline("results")).toDF("check_name", "failing_rows", "first_event_id")

@@ -75,7 +75,8 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
     before = through.bitwiseXOR(from_start)
     holes = [pattern(before, after), pattern(through, after)]
     leading_gap = pattern(before, after.bitwiseXOR(from_end))
-    patterns = sides.select("node", F.inline(F.when(F.col("place") == 0, F.array(leading_gap, *holes)).otherwise(F.array(*holes))))
+    around = F.when(F.col("place") == 0, F.array(leading_gap, *holes)).otherwise(F.array(*holes))
+    patterns = sides.select("node", F.inline(around))
 
     # Texts that share a pattern differ in one character, so the alphabet bounds this window.
     links = (

@@ -9,15 +9,19 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has fewer tasks than the cluster has cores."""
+    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
     """Share a scan's rows among all cores by ``keys``, ahead of expensive work on each row.
 
     A scan that already has a task for every core is left alone, so a large input is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
-        return rows
-    return rows.repartition(cores, *keys)
+    if not leaves_cores_idle(scan):
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def in_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:

@@ -47,7 +47,11 @@ def price_conflicts(price_lists: DataFrame, lines: DataFrame) -> DataFrame:
     conflicts = (
         distinct_prices(price_lists)
         .groupBy(ITEM)
-        .agg(F.count("*").alias("price_count"), F.min(LISTED).alias("lowest_price"), F.max(LISTED).alias("highest_price"))
+        .agg(
+            F.count("*").alias("price_count"),
+            F.min(LISTED).alias("lowest_price"),
+            F.max(LISTED).alias("highest_price"),
+        )
         .where(F.col("price_count") > 1)
     )
     sold = lines.groupBy(ITEM).agg(F.count("*").alias("order_lines"))
@@ -68,7 +72,8 @@ def merge_prices(stored_lists: DataFrame, received_lists: DataFrame) -> DataFram
         .when(F.col("new_price") != F.col("old_price"), "updated")
         .otherwise("unchanged")
     )
-    return both.select(*ITEM, "old_price", F.coalesce("new_price", "old_price").alias("product_price"), action.alias("merge_action"))
+    price = F.coalesce("new_price", "old_price")
+    return both.select(*ITEM, "old_price", price.alias("product_price"), action.alias("merge_action"))
 
 
 def price_coverage(lines: DataFrame, price_lists: DataFrame) -> DataFrame:

@@ -23,7 +23,9 @@ def _is_cut_before_shuffle(rows: DataFrame, limit: int) -> bool:
     return limit <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING))
 
 
-def first_rows(rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = (), name: str = "position") -> DataFrame:
+def first_rows(
+    rows: DataFrame, order: Order, limit: int, keys: Sequence[str] = (), name: str = "position"
+) -> DataFrame:
     """Each group's first ``limit`` rows in ascending ``order``, numbered from 1 in ``name``.
 
     No group passes through one task whole: a small limit is applied before the shuffle, and for a
@@ -50,7 +52,8 @@ def latest_lines(lines: DataFrame, limit: int, keys: Sequence[str] = ()) -> Data
     latest = first_rows(candidates, [descending("event_id")], limit, keys).drop("position")
     if not _is_cut_before_shuffle(lines, limit):
         return with_position(stage(latest, "latest-lines"), ["event_id"], keys)
-    return latest.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy("event_id")).cast("long"))
+    oldest_first = Window.partitionBy(*keys).orderBy("event_id")
+    return latest.withColumn("position", F.row_number().over(oldest_first).cast("long"))
 
 
 def _end_of_history(lines: DataFrame, limit: int, latest: bool) -> DataFrame:

@@ -42,10 +42,11 @@ def revenue_rollup(lines: DataFrame) -> DataFrame:
 def daily_revenue_trend(lines: DataFrame) -> DataFrame:
     """Each restaurant's revenue on every day from its first to its last, with weekly and running figures."""
     by_day = Window.partitionBy("restaurant_id").orderBy("order_date")
+    days_to_next = F.datediff(F.lead("order_date").over(by_day), "order_date")
     open_days = (
         lines.groupBy("restaurant_id", "order_date")
         .agg(*line_totals())
-        .withColumn("closed_after", F.coalesce(F.datediff(F.lead("order_date").over(by_day), "order_date") - 1, F.lit(0)))
+        .withColumn("closed_after", F.coalesce(days_to_next - 1, F.lit(0)))
     )
     is_open = F.col("offset") == 0
     every_day = open_days.withColumn("offset", F.explode(F.sequence(F.lit(0), "closed_after"))).select(

@@ -73,10 +73,10 @@ def serving_view(
     # The window covers one row per station of a kitchen.
     kitchen = Window.partitionBy(*keys)
     recent = F.col("recent_order_count")
-    percentage = F.bround(F.try_divide(recent * 100, F.sum(recent).over(kitchen)), 2)
+    percentage = F.coalesce(F.bround(F.try_divide(recent * 100, F.sum(recent).over(kitchen)), 2), F.lit(0.0))
     share_of_peak = F.when(recent > 0, F.try_divide(recent, F.max(recent).over(kitchen)))
     status = F.when(share_of_peak >= overloaded, "Overloaded").when(share_of_peak >= busy, "Busy").otherwise("Normal")
-    return stations.withColumns({"recent_workload_percentage": F.coalesce(percentage, F.lit(0.0)), "workload_status": status})
+    return stations.withColumns({"recent_workload_percentage": percentage, "workload_status": status})
 
 
 def busiest_first(view: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def recent_station_load(lines: DataFrame, limit: int = RECENT_LINES) -> DataFram
     station = ["restaurant_id", "kitchen_station"]
     latest = latest_lines(lines.select(*station, "event_id", "quantity", "order_item_value"), limit, ["restaurant_id"])
     history = lines.groupBy(station).agg(F.count("*").alias("all_lines"))
-    both = history.join(kitchen_workload(latest, ["restaurant_id"]), station, "left").fillna(0, schemas.LINE_TOTALS.names)
+    both = history.join(kitchen_workload(latest, ["restaurant_id"]), station, "left").fillna(0)
     restaurant = Window.partitionBy("restaurant_id")
     return both.select(
         *station,

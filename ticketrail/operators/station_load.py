@@ -37,7 +37,8 @@ def hourly_baseline(lines: DataFrame) -> DataFrame:
     """
     date = F.col("event_time").cast("date")
     first, last = date_span(lines, date)
-    hours = lines.groupBy(*STATION, date.alias("date"), F.hour("event_time").alias("order_hour")).agg(F.count("*").alias("lines"))
+    by_hour = lines.groupBy(*STATION, date.alias("date"), F.hour("event_time").alias("order_hour"))
+    hours = by_hour.agg(F.count("*").alias("lines"))
     # A list has at most one number for each week of the history.
     series = hours.groupBy(*STATION, day_name(F.col("date")).alias("day_name"), "order_hour").agg(
         same_weekdays_between(F.min("date"), first, last).alias("day_count"),
@@ -65,7 +66,10 @@ def peak_load(lines: DataFrame, span_seconds: int = 15 * MINUTE) -> DataFrame:
     arrives, leaves = F.col("event_time"), F.col("event_time") + duration(span_seconds)
     seconds, block_seconds = clock_seconds(arrives), span_seconds * _SPANS_PER_BLOCK
     moments = moments.withColumns(
-        {"arrives_in": floor_divide(seconds, block_seconds), "leaves_in": floor_divide(seconds + span_seconds, block_seconds)}
+        {
+            "arrives_in": floor_divide(seconds, block_seconds),
+            "leaves_in": floor_divide(seconds + span_seconds, block_seconds),
+        }
     )
 
     def change(block: str, time: Column, sign: int) -> Column:
@@ -177,7 +181,8 @@ def unusual_days(lines: DataFrame, min_score: float = 5.0) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(date, "lines"))).alias("lines_on"),
     )
     weeks = F.sequence(F.lit(0), F.datediff(last, "start"), F.lit(7))
-    counts = F.transform(weeks, lambda offset: F.coalesce(F.try_element_at("lines_on", F.date_add("start", offset)), F.lit(0)))
+    dates = F.transform(weeks, lambda offset: F.date_add("start", offset))
+    counts = F.transform(dates, lambda day: F.coalesce(F.try_element_at("lines_on", day), F.lit(0)))
     deviations = F.transform("counts", lambda count: F.abs(count - F.col("usual_count")))
     scored = (
         series.withColumn("counts", counts)

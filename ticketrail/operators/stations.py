@@ -74,7 +74,8 @@ def _winning_rules(names: DataFrame, rules: DataFrame) -> DataFrame:
     search into an equi-join. Each candidate is then checked against the whole keyword.
     """
     lengths = F.explode(F.sequence(F.lit(1), F.lit(_ANCHOR_LENGTH)))
-    pieces = F.transform(F.sequence(F.lit(1), F.length("lower")), lambda start: F.substring("lower", start, F.col("length")))
+    starts = F.sequence(F.lit(1), F.length("lower"))
+    pieces = F.transform(starts, lambda start: F.substring("lower", start, F.col("length")))
     anchors = names.select("item_name", F.lower("item_name").alias("lower"), lengths.alias("length"))
     return (
         anchors.withColumn("anchor", F.explode(F.array_distinct(pieces)))

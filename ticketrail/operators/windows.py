@@ -58,7 +58,8 @@ def tally(lines: DataFrame, window: Sequence[str]) -> DataFrame:
 
 def merge_tallies(tallies: DataFrame, window: Sequence[str]) -> DataFrame:
     """Add up the partial tallies of each window."""
-    return tallies.groupBy(*window, "is_station", "label").agg(*summed_totals(), F.min("first_event_id").alias("first_event_id"))
+    first_event_id = F.min("first_event_id").alias("first_event_id")
+    return tallies.groupBy(*window, "is_station", "label").agg(*summed_totals(), first_event_id)
 
 
 def summarise(tallies: DataFrame, window: Sequence[str], threshold: int = OVERLOAD_THRESHOLD) -> DataFrame:
@@ -70,15 +71,16 @@ def summarise(tallies: DataFrame, window: Sequence[str], threshold: int = OVERLO
     is_station = F.col("is_station")
     standing = F.struct("order_count", descending("first_event_id"), "label")
     named = F.col("label").isNotNull()
+    totals = schemas.LINE_TOTALS.names
     windows = tallies.groupBy(*window).agg(
-        *[F.coalesce(F.sum(F.when(is_station, F.col(name))), F.lit(0)).alias(name) for name in schemas.LINE_TOTALS.names],
+        *[F.coalesce(F.sum(F.when(is_station, F.col(name))), F.lit(0)).alias(name) for name in totals],
         F.max(F.when(named & is_station, standing)).alias("station"),
         F.max(F.when(named & ~is_station, standing)).alias("item"),
     )
     station_count = F.coalesce("station.order_count", F.lit(0))
     return windows.select(
         *window,
-        *schemas.LINE_TOTALS.names,
+        *totals,
         F.coalesce("station.label", F.lit(NO_LEADER)).alias("top_kitchen_station"),
         station_count.alias("top_station_count"),
         F.coalesce("item.label", F.lit(NO_LEADER)).alias("top_food_item"),

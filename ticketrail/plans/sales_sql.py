@@ -1,6 +1,6 @@
 """The sales queries in DuckDB SQL, but for the name groups: DuckDB measures edits in bytes."""
 
-from ticketrail.plans.shared_sql import TOTALS, highest_prices, typed_prices
+from ticketrail.plans.shared_sql import highest_prices, typed_prices
 
 _CONTENTS = """
     contents AS (

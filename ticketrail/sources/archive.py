@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ticketrail import schemas
 from ticketrail.operators.ordering import with_position
 from ticketrail.sources import files
-from ticketrail.sources.scratch import checkpoint
+from ticketrail.sources.scratch import checkpoint, stage
 from ticketrail.sources.tables import read_table
+from ticketrail.sources.text_files import ROW_BITS, SPLIT, read_lines
 
 RAW_ZONE = "raw"
 
@@ -17,9 +18,6 @@ RAW_ZONE = "raw"
 _RUN_STAMP_FORMAT = "%Y%m%d_%H%M%S"
 _LAST_RUN_STAMP = r".*(\d{8}_\d{6})"
 
-# ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
-_ROW_BITS = 33
-
 
 def run_stamp() -> str:
     """The label for a run that starts now. It is in UTC, so that later runs always sort later."""
@@ -38,18 +36,13 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     if not files.is_folder(spark, raw):
         return read_table(spark, location, schemas.ARCHIVE_LINES, what)
 
-    lines = spark.read.text(raw, recursiveFileLookup=True).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-    )
-    splits = lines.select("path", "offset").distinct().withColumns(
+    lines = read_lines(spark, raw)
+    splits = lines.select(SPLIT).distinct().withColumns(
         {
             "ingest_run": F.regexp_extract("path", _LAST_RUN_STAMP, 1),
             "batch": F.regexp_extract("path", r"/batch=(\d+)/[^/]*$", 1).try_cast("long"),
         }
     )
     splits = with_position(checkpoint(splits), ["ingest_run", "batch", "path", "offset"])
-    numbered = lines.withColumn("row", F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1))
-    line_id = F.shiftleft("position", _ROW_BITS) + F.col("row")
-    return numbered.join(splits, ["path", "offset"]).select(line_id.alias("line_id"), "ingest_run", "line")
+    line_id = F.shiftleft("position", ROW_BITS) + F.col("row")
+    return lines.join(stage(splits, "archive-splits"), SPLIT).select(line_id.alias("line_id"), "ingest_run", "line")

@@ -4,7 +4,7 @@ Each batch has its own folder, ``batch=<number>``. A batch that is repeated afte
 that folder, and readers take only the folders that Spark has marked as complete.
 """
 
-import re
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +20,8 @@ _SNAPSHOT = "_snapshots/until="
 _VERSION = "written_in_batch"
 
 
-def complete_batches(spark: SparkSession, folder: str, prefix: str = _BATCH) -> dict[int, str]:
-    """The fully written batch folders below ``folder``, by their number."""
-    markers = files.matching(spark, folder, f"{prefix}*/{files.SUCCESS_MARKER}")
-    numbers = sorted(int(re.findall(r"=(\d+)/", marker)[-1]) for marker in markers)
-    return {number: files.join(folder, f"{prefix}{number}") for number in numbers}
+def _numbers(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    return sorted(int(location.rsplit("=", 1)[1]) for location in files.matching(spark, folder, f"{prefix}*"))
 
 
 def batch_folder(folder: str, number: int) -> str:
@@ -42,8 +39,11 @@ class AppendTable:
         self._stored_schema = schema
 
     def batch_numbers(self) -> list[int]:
-        """The numbers of the complete batches, ascending."""
-        return list(complete_batches(self.spark, self.folder))
+        """The numbers of the complete batches, ascending. Only the newest can be unfinished."""
+        numbers = _numbers(self.spark, self.folder, _BATCH)
+        if numbers and not files.is_complete(self.spark, batch_folder(self.folder, numbers[-1])):
+            numbers.pop()
+        return numbers
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as one batch, in place of any earlier attempt, and return them as stored."""
@@ -73,19 +73,25 @@ class AppendTable:
         """
         numbers = self.batch_numbers()
         if numbers and len(folders := self._folders(before=numbers[-1])) > 1:
-            snapshot = files.join(self.folder, f"{_SNAPSHOT}{numbers[-1]}")
+            snapshot = self._snapshot(numbers[-1])
             rows = self._current(self._load(folders)).orderBy(self.schema.names[0])
             replacing(rows, snapshot).parquet(snapshot)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         return stored
 
+    def _snapshot(self, until: int) -> str:
+        return files.join(self.folder, f"{_SNAPSHOT}{until}")
+
     def _folders(self, before: int | None) -> list[str]:
-        end = float("inf") if before is None else before
-        snapshots = complete_batches(self.spark, self.folder, _SNAPSHOT)
-        start = max((until for until in snapshots if until <= end), default=0)
-        later = [folder for number, folder in complete_batches(self.spark, self.folder).items() if start <= number < end]
-        return [snapshots[start], *later] if start else later
+        """The newest usable snapshot, if there is one, and the batches that follow it."""
+        end = math.inf if before is None else before
+        batches = [number for number in self.batch_numbers() if number < end]
+        for until in reversed(_numbers(self.spark, self.folder, _SNAPSHOT)):
+            if until <= end and files.is_complete(self.spark, self._snapshot(until)):
+                later = [batch_folder(self.folder, number) for number in batches if number >= until]
+                return [self._snapshot(until), *later]
+        return [batch_folder(self.folder, number) for number in batches]
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:

@@ -1,34 +1,86 @@
 """The CSV files that restaurants send, as a table with one row per file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketrail import schemas
+from ticketrail.functions.csv_text import first_record
+from ticketrail.operators.joins import look_up
 from ticketrail.sources import files
+from ticketrail.sources.scratch import stage
 from ticketrail.sources.tables import read_table
+from ticketrail.sources.text_files import SPLIT, read_lines
 
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
+RECORDS_PER_PIECE = 1_000
+
+_CSV_FILES = "*.csv"
 _EXPORT_NAME = r"(?i)([^/]+?)[-_/](?:products?[-_])?(order|price)s?(?:[-_.][^/]*)?\.csv\z"
 
 
-def read_exports(spark: SparkSession, location: str) -> DataFrame:
+def read_exports(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
     """Raw exports in the layout of ``source_files``, from CSV files or from such a Parquet table.
 
     A file's path gives its restaurant and kind: ``north-1-orders.csv``, ``north_1/orders-june.csv``
     and ``north-1-products-price.csv`` all belong to ``north_1``. A CSV file that is named otherwise
-    fails the job rather than be left out unnoticed. Each file must be smaller than 2 GB.
+    fails the job rather than be left out unnoticed. A file above ``max_whole_bytes`` is read by many
+    tasks and becomes many rows, each with a copy of the header.
     """
     what = "the folder of raw exports"
     files.require_input(spark, location, what)
-    if not (location.endswith(".csv") or files.count_matching(spark, location, "{*.csv,*/*.csv}")):
+    found = spark.read.format("binaryFile").load(location, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES)
+    largest = found.agg(F.max("length")).first()[0]
+    if largest is None:
         return read_table(spark, location, schemas.SOURCE_FILES, what)
 
-    found = spark.read.format("binaryFile").load(location, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    unnamed = F.raise_error(F.concat(F.lit("cannot tell the restaurant and kind of "), "path"))
-    path = F.when(F.col("path").rlike(_EXPORT_NAME), F.col("path")).otherwise(unnamed)
-    return found.select(
-        F.xxhash64("path").alias("file_id"),
-        F.translate(F.regexp_extract(path, _EXPORT_NAME, 1), "-", "_").alias("restaurant_id"),
-        F.concat(F.lower(F.regexp_extract(path, _EXPORT_NAME, 2)), F.lit("s")).alias("kind"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-        "path",
+    contents = found.where(F.col("length") <= max_whole_bytes).select(
+        F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"), F.lit(0).alias("piece")
+    )
+    if largest > max_whole_bytes:
+        contents = contents.unionByName(_in_pieces(read_lines(spark, location, _CSV_FILES, max_whole_bytes)))
+
+    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+    unnamed = F.raise_error(F.concat(F.lit("cannot tell the restaurant and kind of "), path))
+    named = F.when(path.rlike(_EXPORT_NAME), path).otherwise(unnamed)
+    return contents.select(
+        F.xxhash64("path", "piece").alias("file_id"),
+        F.translate(F.regexp_extract(named, _EXPORT_NAME, 1), "-", "_").alias("restaurant_id"),
+        F.concat(F.lower(F.regexp_extract(named, _EXPORT_NAME, 2)), F.lit("s")).alias("kind"),
+        F.make_valid_utf8("content").alias("content"),
+        path.alias("path"),
+    )
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """The lines of large files as small CSV texts, cut only between records.
+
+    A line break ends a record if an even number of quotes precede it in the file. Each split counts its own
+    quotes, which tells the next whether it begins inside a quoted field. This needs well-formed quoting.
+    """
+    quotes = F.regexp_count("line", F.lit('"'))
+    earlier_splits = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_split = Window.partitionBy(*SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    lines = lines.withColumn("parity", (F.sum(quotes).over(in_split) - quotes) % 2)
+
+    # Records start at the lines whose parity within the split cancels that of the splits before.
+    splits = (
+        lines.groupBy(SPLIT)
+        .agg(F.sum(quotes).alias("quotes"), F.count("*").alias("lines"), F.sum("parity").alias("odd_lines"))
+        .withColumn("starting_parity", F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)) % 2)
+    )
+    records = F.when(F.col("starting_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
+    splits = splits.withColumn("records_before", F.coalesce(F.sum(records).over(earlier_splits), F.lit(0)))
+
+    record = F.col("records_before") + F.count_if(F.col("parity") == F.col("starting_parity")).over(in_split)
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "row", "line")))
+    pieces = (
+        lines.join(splits, SPLIT)
+        .withColumn("piece", F.floor(record / RECORDS_PER_PIECE))
+        .groupBy("path", "piece")
+        .agg(F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n")).alias("content"))
     )
+    pieces = stage(pieces, "export-pieces")
+    is_first = F.col("piece") == 0
+    headers = pieces.where(is_first).select("path", first_record(F.col("content")).alias("header"))
+    headed = F.when(is_first, F.col("content")).otherwise(F.concat("header", F.lit("\n"), "content"))
+    return look_up(pieces, headers, ["path"]).select("path", headed.alias("content"), "piece")

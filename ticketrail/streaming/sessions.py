@@ -10,8 +10,8 @@ from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.reports import line_totals, summed_totals
 from ticketrail.schemas import LONG, TEXT, TIME, combined, struct
-from ticketrail.sources.scratch import checkpoint
 from ticketrail.streaming.feed import FeedJob
+from ticketrail.streaming.job import cached
 
 _SPAN = struct(session_start=TIME, session_end=TIME)
 _SLOTS = combined(struct(slot=LONG, restaurant_id=TEXT, order_id=TEXT), _SPAN, schemas.LINE_TOTALS)
@@ -48,7 +48,11 @@ class RushSessions(FeedJob):
     def store(self, batch: DataFrame, number: int) -> None:
         slots = batch.groupBy("slot", "restaurant_id", "order_id").agg(*_span(), *line_totals())
         fresh = self.slots.write(slots, number)
-        self.sessions.write(self._revised_sessions(fresh, number) if number else self._sessions_of(fresh), number)
+        if number == 0:
+            self.sessions.write(self._sessions_of(fresh), number)
+            return
+        with cached(self._reached_by(fresh, number)) as reached:
+            self.sessions.write(self._revised(reached, fresh, number), number)
 
     def result(self) -> DataFrame:
         return self.sessions.read().where(F.col("order_count") > 0)
@@ -72,13 +76,14 @@ class RushSessions(FeedJob):
             .drop("session")
         )
 
-    def _revised_sessions(self, fresh: DataFrame, number: int) -> DataFrame:
-        """The sessions that new events start or change, and with 0 lines those that they swallow."""
+    def _reached_by(self, fresh: DataFrame, number: int) -> DataFrame:
+        """The stored sessions that lie within a gap of the time that a restaurant's new events cover."""
         gap = duration(self.gap_seconds)
         earliest = from_clock_seconds(F.lit(fresh.agg(F.min("slot")).first()[0]))
-        candidates = self.sessions.read(before=number, where=F.col("session_end") >= earliest - gap)
-        reached = checkpoint(_overlapping(candidates, fresh, gap))
+        return _overlapping(self.sessions.read(before=number, where=F.col("session_end") >= earliest - gap), fresh, gap)
 
+    def _revised(self, reached: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
+        """The sessions that new events start or change, and with 0 lines those that they swallow."""
         first_slot = reached.agg(self._slot(F.min("session_start"))).first()[0]
         stored_slots = self.slots.read(before=number).where(F.col("slot") >= F.lit(first_slot))
         rebuilt = self._sessions_of(fresh.unionByName(_overlapping(stored_slots, reached, duration(0))))
