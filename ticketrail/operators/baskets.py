@@ -23,11 +23,12 @@ def order_contents(lines: DataFrame) -> DataFrame:
 def frequent_items(contents: DataFrame, min_orders: int) -> DataFrame:
     """The names in at least ``min_orders`` orders, each with its ``orders`` and a number, ``item``.
 
-    No combination is more frequent than its items, so only these can be part of a frequent one.
+    No combination is more frequent than its items, so only these can be part of a frequent one. Rarer
+    items get higher numbers.
     """
     counts = contents.groupBy("item_name").agg(F.count("*").alias("orders")).where(F.col("orders") >= min_orders)
     # Storing the table fixes the generated numbers, and tells Spark whether it is small enough to broadcast.
-    return stage(counts.withColumn("item", F.monotonically_increasing_id()), "frequent-items")
+    return stage(counts.orderBy(F.desc("orders")).withColumn("item", F.monotonically_increasing_id()), "frequent-items")
 
 
 def item_pairs(lines: DataFrame, min_orders: int = 5, max_basket: int = MAX_BASKET) -> DataFrame:

@@ -63,7 +63,10 @@ def frequent_item_sets(
 
 
 def _candidates(frequent: DataFrame) -> DataFrame:
-    """The unions of two frequent sets that differ in their last item. No other larger set can be frequent."""
+    """The unions of two frequent sets that differ in their last item. No other larger set can be frequent.
+
+    A set lists its rarest item first, which keeps the number of sets with a common beginning small.
+    """
     last = F.element_at("items", -1)
     siblings = Window.partitionBy(F.slice("items", F.lit(1), F.size("items") - 1)).orderBy(last)
     earlier_siblings = siblings.rowsBetween(Window.unboundedPreceding, -1)

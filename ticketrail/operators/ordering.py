@@ -46,8 +46,7 @@ class Slices:
         sort_key = F.struct(*[column.alias(f"key{index}") for index, column in enumerate(columns)])
         row_count = rows.count()
         slice_count = _slice_count(rows, row_count)
-        keyed = rows.withColumn(_KEY, sort_key)
-        self.labelled = _with_slice(keyed, _quantiles(keyed.select(_KEY), row_count, slice_count))
+        self.labelled = _with_slice(rows, sort_key, _quantiles(rows, sort_key, row_count, slice_count))
         self.rows = self.labelled.repartitionById(slice_count, SLICE)
         self.within = Window.partitionBy(SLICE, *keys).orderBy(*order)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -74,7 +73,7 @@ def _slice_count(rows: DataFrame, row_count: int) -> int:
     return max(1, min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES))
 
 
-def _quantiles(keys: DataFrame, row_count: int, slice_count: int) -> list[str]:
+def _quantiles(rows: DataFrame, sort_key: Column, row_count: int, slice_count: int) -> list[str]:
     """Estimates of the sort keys at which the slices after the first begin, each as JSON.
 
     Their error only affects how even the slices are. They enter the plan as constants, so every pass
@@ -84,16 +83,16 @@ def _quantiles(keys: DataFrame, row_count: int, slice_count: int) -> list[str]:
     if slice_count == 1:
         return []
     share = min(1.0, max(_MIN_DRAWS, _DRAWS_PER_SLICE * slice_count) / row_count)
-    drawn = keys.sample(share, seed=1).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
+    drawn = rows.sample(share, seed=1).agg(F.sort_array(F.collect_list(sort_key)).alias("keys"))
     places = F.transform(F.sequence(F.lit(1), F.lit(slice_count - 1)), lambda cut: cut / slice_count * F.size("keys"))
     bounds = F.transform(places, lambda place: F.to_json(F.get("keys", place.cast("int")), _EXACT_TIMES))
     return drawn.select(F.array_compact(bounds)).first()[0]
 
 
-def _with_slice(keyed: DataFrame, bounds: list[str]) -> DataFrame:
-    """Replace the sort key by the number of bounds that it has reached, found by halving."""
-    bounds_type = ArrayType(keyed.schema[_KEY].dataType)
-    rows = keyed.withColumn(SLICE, F.lit(0))
+def _with_slice(rows: DataFrame, sort_key: Column, bounds: list[str]) -> DataFrame:
+    """Add the number of bounds that the sort key has reached, found one binary digit at a time."""
+    rows = rows.withColumns({_KEY: sort_key, SLICE: F.lit(0)})
+    bounds_type = ArrayType(rows.schema[_KEY].dataType)
     for power in reversed(range(len(bounds).bit_length())):
         pivots = ",".join(bounds[2**power - 1 :: 2 ** (power + 1)])
         pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), bounds_type, _EXACT_TIMES), SLICE)

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.errors import require_positive
-from ticketrail.functions.clock import MINUTE, clock_seconds, day_name, duration, same_weekdays_between
+from ticketrail.functions.clock import (
+    MINUTE,
+    clock_seconds,
+    day_name,
+    duration,
+    from_clock_seconds,
+    same_weekdays_between,
+)
 from ticketrail.functions.numbers import floor_divide
 from ticketrail.operators.ordering import SLICE, Slices
 
@@ -95,7 +102,7 @@ def peak_load(lines: DataFrame, span_seconds: int = 15 * MINUTE) -> DataFrame:
 
 
 def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
-    """Add ``wait_seconds`` and ``work_seconds`` for stations that work through their lines one at a time.
+    """Add ``arrival`` in clock seconds, ``wait_seconds`` and ``work_seconds``; a station does one line at a time.
 
     "Start when the line has arrived and the one before is done" looks sequential, but unrolls to: the
     work before the line, plus the largest lead that any arrival so far had over the work before it.
@@ -103,14 +110,14 @@ def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
     """
     queued = lines.withColumns(
         {
-            "_arrival": clock_seconds(F.col("event_time")),
+            "arrival": clock_seconds(F.col("event_time")),
             "work_seconds": F.greatest("quantity", F.lit(0)) * seconds_per_unit,
         }
     )
-    slices = Slices(queued, STATION, ["_arrival", "event_id"])
+    slices = Slices(queued, STATION, ["arrival", "event_id"])
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, 0)
     in_slice = slices.rows.withColumn("_work_before", F.sum("work_seconds").over(so_far) - F.col("work_seconds"))
-    in_slice = in_slice.withColumn("_lead", F.col("_arrival") - F.col("_work_before"))
+    in_slice = in_slice.withColumn("_lead", F.col("arrival") - F.col("_work_before"))
 
     parts = (
         in_slice.groupBy(SLICE, *STATION)
@@ -121,13 +128,13 @@ def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
     running = in_slice.withColumn("_lead", F.max("_lead").over(so_far))
     running = slices.carry(running, parts, "_busy_until", F.lag("finish").over(slices.across))
     start = F.col("_work_before") + F.greatest("_lead", "_busy_until")
-    return running.select(*lines.columns, (start - F.col("_arrival")).alias("wait_seconds"), "work_seconds")
+    return running.select(*lines.columns, "arrival", (start - F.col("arrival")).alias("wait_seconds"), "work_seconds")
 
 
 def daily_queue_wait(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
     """How long lines wait at each station, by day. Queues carry over midnight."""
     waits = line_waits(lines.select(*STATION, "event_id", "event_time", "quantity"), seconds_per_unit)
-    return waits.groupBy(*STATION, F.col("event_time").cast("date").alias("order_date")).agg(
+    return waits.groupBy(*STATION, from_clock_seconds(F.col("arrival")).cast("date").alias("order_date")).agg(
         F.count("*").alias("order_count"),
         F.count_if(F.col("wait_seconds") > 0).alias("waiting_lines"),
         F.avg("wait_seconds").alias("mean_wait_seconds"),
@@ -142,7 +149,7 @@ def order_bottlenecks(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataF
     of those one that two stations finish together is held up by neither.
     """
     waits = line_waits(lines.select(*STATION, "order_id", "event_id", "event_time", "quantity"), seconds_per_unit)
-    finish = clock_seconds(F.col("event_time")) + F.col("wait_seconds") + F.col("work_seconds")
+    finish = F.col("arrival") + F.col("wait_seconds") + F.col("work_seconds")
     parts = waits.where(F.col("order_id").isNotNull()).groupBy(*STATION, "order_id").agg(F.max(finish).alias("done"))
     # The window has one row for each station of an order.
     by_finish = Window.partitionBy("restaurant_id", "order_id").orderBy("done")
