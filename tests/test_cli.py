@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import csv_rows, text_lines
 from ticketrail.cli import STREAM_JOBS, main
 from ticketrail.commands import COMMANDS
+from ticketrail.plans.directory import QUERIES
 from ticketrail.sources import zones
 
 EXPORTS = {
@@ -84,8 +85,13 @@ def test_through_the_stream_and_the_archive_to_the_same_view(history, tmp_path,
     assert capsys.readouterr().out.count("consume") == 2
 
 
-def test_a_streaming_job_with_a_static_table(history, root):
-    flags = {"source": history, "history": history, "output": root, "recent_windows": 3}
+def test_from_published_events_to_the_live_view(history, tmp_path, root, capsys):
+    stream, unique = tmp_path / "stream", tmp_path / "unique"
+    assert run("publish", source=history, output=stream) == 0
+    assert run("peek", source=stream, max_records=1) == 0
+    assert capsys.readouterr().out.count('{"event_id"') == 2
+    assert run("stream", "unique-events", source=stream, output=unique) == 0
+    flags = {"source": unique / "events", "history": history, "output": root, "recent_windows": 3}
     assert run("stream", "serving-view", **flags) == 0
     assert run("stream", "serving-view", "--compact", **flags) == 0
     assert served(root) == SERVED
@@ -128,6 +134,12 @@ def test_a_file_of_unknown_origin_is_not_skipped_silently(spark, tmp_path, root)
         run("prepare", source=tmp_path, output=root)
 
 
+def test_the_readme_names_every_query_and_command():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*QUERIES, *STREAM_JOBS, *[command.__name__.replace("_", "-") for command in COMMANDS]]
+    assert [name for name in names if f"`{name}" not in readme] == []
+
+
 def test_every_command_has_help(capsys):
     commands = [[command.__name__.replace("_", "-")] for command in COMMANDS]
     for words in [[], ["stream"], *commands, *[["stream", name] for name in STREAM_JOBS]]:

@@ -158,6 +158,14 @@ def test_limited_lateness_drops_late_events_and_forgets_old_ids(spark, tmp_path,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_limited_lateness_clears_finished_hours_from_the_state(spark, empty_dir, tmp_path, root):
+    job = LoadAgainstHistory(spark, root, load(spark, empty_dir, "order_items"), lateness_seconds=600)
+    query = job.start(Landing(spark, tmp_path).land([at(1, 0), at(2, 5), at(3, 200)]))
+    query.awaitTermination()
+    assert tuples_of(job.result(), "hour_start", "order_count") == [(NOON, 2), (NOON + timedelta(hours=3), 1)]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+
+
 def test_a_late_event_joins_two_stored_sessions(spark, tmp_path, root):
     job, landing = RushSessions(spark, root), Landing(spark, tmp_path)
     order = {"original_order_id": "7"}

@@ -140,7 +140,10 @@ def archive(
 
 def peek(spark: SparkSession, source: str, max_records: int = events.PEEK_RECORDS) -> DataFrame:
     """Show the oldest records of every shard without consuming them."""
-    return events.peek_shards(open_table(spark, source, "stream_records"), max_records)
+    sink = FolderSink(source)
+    published = files.is_folder(spark, sink.location)
+    records = sink.records(spark) if published else open_table(spark, source, "stream_records")
+    return events.peek_shards(records, max_records)
 
 
 def rates(spark: SparkSession, source: str) -> DataFrame:

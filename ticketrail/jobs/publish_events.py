@@ -10,15 +10,17 @@ from ticketrail.jobs.support import observed
 from ticketrail.jobs.transfers import Transfer
 from ticketrail.operators import events
 from ticketrail.operators.ranking import earliest_lines
-from ticketrail.schemas import PUBLISHED_MESSAGES
+from ticketrail.schemas import PUBLISHED_MESSAGES, STREAM_RECORDS
 from ticketrail.sources import files
 from ticketrail.sources.scratch import checkpoint
-from ticketrail.sources.tables import read_table, read_table_stream, write_lines
+from ticketrail.sources.tables import conform, read_table, read_table_stream, write_lines
 
 MESSAGES = "messages"
 JSONL_COPY = "events_jsonl"
 PREVIEW = "first_events_jsonl"
 
+_PUBLISHED = "the published events"
+
 
 @dataclass(frozen=True)
 class FolderSink:
@@ -48,12 +50,27 @@ class FolderSink:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages as published."""
-        return read_table(spark, self.location, PUBLISHED_MESSAGES, "the published events")
+        return read_table(spark, self.location, PUBLISHED_MESSAGES, _PUBLISHED)
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        """The messages in the layout of ``stream_records``."""
+        return _as_records(self.read(spark))
 
     def subscribe(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
-        """The messages as a stream of records, with the event's id as the sequence number."""
-        messages = read_table_stream(spark, self.location, PUBLISHED_MESSAGES, "the published events", batch_bytes)
-        return messages.select(F.col("event_id").alias("sequence_number"), "partition_key", "payload")
+        """The same records as a stream."""
+        return _as_records(read_table_stream(spark, self.location, PUBLISHED_MESSAGES, _PUBLISHED, batch_bytes))
+
+
+def _as_records(messages: DataFrame) -> DataFrame:
+    """Each key is a shard, numbered by event id, and a message arrived when its file was written."""
+    records = messages.withColumns(
+        {
+            "sequence_number": F.col("event_id"),
+            "shard_id": F.col("partition_key"),
+            "arrival_time": F.col("_metadata.file_modification_time"),
+        }
+    )
+    return conform(records, STREAM_RECORDS)
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,10 @@ def recorded_stations(lines: DataFrame) -> DataFrame:
 
 
 def _terms(name: Column) -> Column:
-    """The words of a name, and the start and the end of each, one of which survives a typo."""
+    """The words of a name, and the start and the end of each, one of which survives a typo.
+
+    An empty term is always added, so that there is a vocabulary even if no name has a letter.
+    """
 
     def with_word_parts(words: Column) -> Column:
         starts = F.transform(words, lambda word: F.concat(F.substring(word, 1, 4), F.lit("-")))
@@ -59,7 +62,9 @@ class StationClassifier:
             CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True),
             LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30),
         ]
-        examples = labeller.transform(names).withColumn("terms", _terms(F.col("item_name")))
+        # Names that differ only in case, spacing or punctuation are one example.
+        distinct = names.select(_terms(F.col("item_name")).alias("terms"), "recorded_station").distinct()
+        examples = checkpoint(labeller.transform(distinct))
         return cls(labeller.labels, Pipeline(stages=steps).fit(examples))
 
     def predict(self, items: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from ticketrail.streaming.records import IngestCounters, LateEvents, UniqueEvent
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as published: one JSON message per line, keyed by restaurant and in order within a key."""
     sink = publish_events.FolderSink(scratch_folder(spark, "publish"))
-    publish_events.publish_events(load(spark, data_dir, "order_items"), sink)
+    publish_events.publish_events(load(spark, data_dir, "order_items", allow_absent_columns=True), sink)
     return sink.read(spark)
 
 
@@ -28,7 +28,7 @@ def export_first_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the history as a nine-field JSON event."""
-    lines = spread(load(spark, data_dir, "order_items"), "event_id")
+    lines = spread(load(spark, data_dir, "order_items", allow_absent_columns=True), "event_id")
     return lines.select("event_id", "restaurant_id", events.compact_payload(lines))
 
 

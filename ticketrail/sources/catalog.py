@@ -21,9 +21,10 @@ TABLES = {
 BATCH_BYTES = 64 * 2**30
 
 
-def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str, allow_absent_columns: bool = False) -> DataFrame:
     """One of the input tables, with its fixed schema."""
-    return read_table(spark, files.join(data_dir, f"{name}.parquet"), TABLES[name], f"table {name}")
+    location = files.join(data_dir, f"{name}.parquet")
+    return read_table(spark, location, TABLES[name], f"table {name}", allow_absent_columns)
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:

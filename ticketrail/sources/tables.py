@@ -18,6 +18,9 @@ _CSV_READ = {**_CSV, "multiLine": "true", "enforceSchema": "false", "mode": "FAI
 # With a noncharacter standing for null, the reader tells an empty field from a quoted empty text.
 _CSV_KEEP_EMPTY_TEXT = {"nullValue": "\uffff"}
 
+# Reruns and readers depend on both, whatever the cluster's defaults are.
+_REPLACE_WHOLE = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 _WRITTEN_BY_SPARK = "{part-*,_SUCCESS,_temporary,.*.crc,.spark-staging-*,*=*}"
 
 
@@ -96,7 +99,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
         if foreign or not files.is_folder(spark, folder):
             raise InvalidInputError(f"refusing to replace {folder}: it is not a table written by Spark")
         files.require_apart(spark, folder, rows.inputFiles())
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").options(**_REPLACE_WHOLE)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from ticketrail.functions.clock import clock_seconds
 from ticketrail.streaming.job import StreamJob
 
+# Watermarks need an instant rather than a wall-clock time. This column is the event time read as UTC.
+INSTANT = "instant"
+
 
 def first_arrivals(events: DataFrame, columns: Sequence[str], lateness_seconds: int | None = None) -> DataFrame:
     """The given columns of each event of a stream, the first time that its id arrives.
@@ -23,18 +26,15 @@ def first_arrivals(events: DataFrame, columns: Sequence[str], lateness_seconds:
             _, firsts = np.unique(batch["event_id"].to_numpy(zero_copy_only=False), return_index=True)
             yield batch.take(firsts)
 
+    timed = events.withColumn(INSTANT, F.timestamp_seconds(clock_seconds(F.col("event_time"))))
+    identity = ["event_id"] if lateness_seconds is None else ["event_id", INSTANT]
+    needed = timed.select(*dict.fromkeys([*identity, *columns]))
     # Streaming deduplication has no map-side step of its own, so an event that a faulty sender repeats
     # without end would flood the one task that holds its id.
-    needed = events.select(*dict.fromkeys(["event_id", "event_time", *columns]))
     thinned = needed.mapInArrow(drop_nearby_copies, needed.schema)
-    if lateness_seconds is None:
-        return thinned.dropDuplicates(["event_id"]).select(*columns)
-    return (
-        thinned.withColumn("instant", F.timestamp_seconds(clock_seconds(F.col("event_time"))))
-        .withWatermark("instant", f"{lateness_seconds} seconds")
-        .dropDuplicates(["event_id", "instant"])
-        .select(*columns)
-    )
+    if lateness_seconds is not None:
+        thinned = thinned.withWatermark(INSTANT, f"{lateness_seconds} seconds")
+    return thinned.dropDuplicates(identity).select(*columns)
 
 
 class FeedJob(StreamJob):

@@ -9,13 +9,13 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError
-from ticketrail.functions.clock import HOUR, floor_time
+from ticketrail.functions.clock import from_clock_seconds
 from ticketrail.operators.reports import line_totals
 from ticketrail.operators.sales import ORDER
 from ticketrail.operators.station_load import STATION, usual_hourly_load
 from ticketrail.schemas import LONG, MONEY_TOTAL, TEXT, TIME, combined, struct
 from ticketrail.sources.scratch import stage
-from ticketrail.streaming.feed import FeedJob
+from ticketrail.streaming.feed import INSTANT, FeedJob
 
 
 class KitchenWorkload(FeedJob):
@@ -106,9 +106,10 @@ class LoadAgainstHistory(FeedJob):
         return stage(usual_hourly_load(self.history), "usual-load")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = self.unique_events(stream, *STATION, "event_time")
-        hour_start = floor_time(F.col("event_time"), HOUR).alias("hour_start")
-        return events.groupBy(*STATION, hour_start).agg(F.count("*").alias("order_count"))
+        # Grouping by a time window lets a watermark, if there is one, clear the state of finished hours.
+        hours = self.unique_events(stream, *STATION, INSTANT).groupBy(*STATION, F.window(INSTANT, "1 hour")).count()
+        hour_start = from_clock_seconds(F.unix_seconds("window.start"))
+        return hours.select(*STATION, hour_start.alias("hour_start"), F.col("count").alias("order_count"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         start = F.col("hour_start")
