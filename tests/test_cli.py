@@ -1,5 +1,6 @@
 """The command line, from CSV files on disk to the served view."""
 
+import gzip
 import json
 from pathlib import Path
 
@@ -77,8 +78,9 @@ def test_through_the_stream_and_the_archive_to_the_same_view(history, tmp_path,
     assert json.loads(capsys.readouterr().out)["item_name"] == "Naan, plain"
     assert run("archive", source=stream, output=archive) == 0
     assert run("publish", source=history, output=stream) == 0
-    assert run("archive", source=stream, output=archive) == 0
-    assert len(text_lines(archive / "raw")) == 3
+    assert len(text_lines(archive / "raw")) == 2
+    assert run("archive", source=stream, output=archive, compression="gzip") == 0
+    assert sum(gzip.decompress(part.read_bytes()).count(b"\n") for part in archive.rglob("part-*.gz")) == 1
     assert run("serve-archive", source=archive, output=root) == 0
     assert served(root) == SERVED
     assert run("rates", source=archive) == 0

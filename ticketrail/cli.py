@@ -52,6 +52,7 @@ _FLAG_HELP = {
     "connector": "the name of a Spark data source, such as kafka",
     "option": "a setting for the connector; may be repeated",
     "every": "keep running at this interval, such as '30 seconds', instead of stopping when caught up",
+    "compression": "a codec for the archive files, such as gzip",
     "lateness_seconds": "drop events later than this, which bounds the ids that must be remembered",
     "compact": "do not read the stream; merge the batches that the job has stored",
 }

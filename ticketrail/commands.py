@@ -130,9 +130,10 @@ def archive(
     connector: str | None = None,
     option: Options | None = None,
     every: str | None = None,
+    compression: str | None = None,
 ) -> None:
     """Consume the stream's new records into the raw JSONL archive."""
-    archiver = Archiver(spark, output)
+    archiver = Archiver(spark, output, compression)
     archiver.start(open_stream(spark, archiver.source_table, source, connector, option), every).awaitTermination()
     if archiver.transfer.records:
         transfers.record_transfer(spark, archiver.transfer, output)

@@ -107,7 +107,7 @@ def overload_warnings(
 ) -> DataFrame:
     """Learn from the history, and give the risk after every window of the feed's new events."""
     model = RiskModel.fit(window_signs(history, size, threshold))
-    new_events = checkpoint(unseen_events(events.select(_LINE), history))
+    new_events = stage(unseen_events(events.select(_LINE), history), "new-events")
     risk = model.risk()
     return window_signs(new_events, size, threshold).select(
         *_STATION_WINDOW, risk.alias("risk"), (risk >= warning_risk).alias("warning"), "overloaded_next"

@@ -17,7 +17,7 @@ _MASK_BITS = 64
 
 def order_contents(lines: DataFrame) -> DataFrame:
     """Each order's distinct item names, one per row."""
-    return checkpoint(lines.select(*ORDER, "item_name").dropna(subset=["order_id", "item_name"]).distinct())
+    return stage(lines.select(*ORDER, "item_name").dropna(subset=["order_id", "item_name"]).distinct(), "contents")
 
 
 def frequent_items(contents: DataFrame, min_orders: int) -> DataFrame:

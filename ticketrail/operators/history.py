@@ -9,7 +9,7 @@ from ticketrail.operators.cleaning import order_key
 from ticketrail.operators.ordering import with_position, with_previous
 from ticketrail.operators.partitioning import in_range_of
 from ticketrail.operators.stations import assign_stations
-from ticketrail.sources.scratch import checkpoint
+from ticketrail.sources.scratch import stage
 
 _EVENT_VALUES = schemas.without(schemas.ORDER_EVENTS, "event_id").names
 _OUTCOMES = ["matching", "differing", "history_only", "feed_only"]
@@ -17,7 +17,7 @@ _OUTCOMES = ["matching", "differing", "history_only", "feed_only"]
 
 def unique_events(events: DataFrame) -> DataFrame:
     """Each event of the feed once. The feed repeats an event only as an exact copy."""
-    return events.distinct()
+    return events.dropDuplicates(["event_id"])
 
 
 def unseen_events(events: DataFrame, known: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def reconcile(history: DataFrame, events: DataFrame) -> DataFrame:
 def renumber(history: DataFrame, events: DataFrame) -> DataFrame:
     """A map from the ids of history and feed together to fresh ones, 1..N in time order."""
     order = ["event_time", "restaurant_id", "order_id", "event_id"]
-    everything = history.select(order).unionByName(checkpoint(unseen_events(events.select(order), history)))
+    everything = history.select(order).unionByName(stage(unseen_events(events.select(order), history), "new-events"))
     return with_position(everything, order, name="new_event_id").select("event_id", "event_time", "new_event_id")
 
 
@@ -85,7 +85,7 @@ def _follows_gap() -> Column:
 
 def lost_ranges(events: DataFrame) -> DataFrame:
     """The ranges of ids that are absent between two events, with the times of those two."""
-    present = checkpoint(unique_events(events.select("event_id", "event_time")))
+    present = stage(unique_events(events.select("event_id", "event_time")), "present-events")
     after_gap = with_previous(present, "event_id", present.columns).where(_follows_gap())
     return after_gap.select(
         (F.col("previous.event_id") + 1).alias("first_missing_id"),

@@ -43,15 +43,17 @@ def cut_into_windows(lines: DataFrame, size: int = WINDOW_SIZE, keys: Sequence[s
 
 
 def tally(lines: DataFrame, window: Sequence[str]) -> DataFrame:
-    """Totals for each station and for each item of a window.
+    """Lines, units and value for each station of a window, and lines for each of its items.
 
     Tallies can be added up, so a window of any size can be counted in parts: across tasks, across
     micro-batches, or across the steps of a sliding window.
     """
-    label = F.when(F.col("is_station"), F.col("kitchen_station")).otherwise(F.col("item_name"))
+    is_station = F.col("is_station")
+    label = F.when(is_station, F.col("kitchen_station")).otherwise(F.col("item_name"))
     return (
         lines.withColumn("is_station", F.explode(F.lit([True, False])))
-        .groupBy(*window, "is_station", label.alias("label"))
+        .withColumns({name: F.when(is_station, F.col(name)) for name in ("quantity", "order_item_value")})
+        .groupBy(*window, is_station, label.alias("label"))
         .agg(*line_totals(), F.min("event_id").alias("first_event_id"))
     )
 

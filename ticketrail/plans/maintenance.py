@@ -39,7 +39,7 @@ def merge_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def reclassify_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a user's own keyword rules send each line of the history, and whether it moves."""
     stored, rules = load(spark, data_dir, "order_items"), load(spark, data_dir, "station_rules")
-    return maintenance.reclassify_stations(stored, rules, scratch_folder(spark, "reclassify"))
+    return maintenance.reclassify_stations(spread(stored, "event_id"), rules, scratch_folder(spark, "reclassify"))
 
 
 def fact_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,4 +41,5 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for aggregates and the steps of an iteration."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns identities of their own; otherwise a join with their source can fail to resolve.
+    return rows.toDF(*rows.columns).checkpoint()

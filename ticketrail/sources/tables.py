@@ -113,6 +113,6 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     replacing(rows, folder).options(**_CSV_WRITE).csv(folder)
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
+def write_lines(lines: DataFrame, folder: str, compression: str | None = None) -> None:
     """Replace a folder of text files with one line for each value of the only column."""
-    replacing(lines, folder).text(folder)
+    replacing(lines, folder).text(folder, compression)

@@ -29,8 +29,9 @@ class Archiver(StreamJob):
 
     source_table = "stream_records"
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compression: str | None = None):
         super().__init__(spark, root)
+        self.compression = compression
         self.raw = files.join(root, RAW_ZONE)
         self.receipts = self.append_table("receipts", _RECEIPT)
         self.transfer = Transfer("consume")
@@ -47,7 +48,7 @@ class Archiver(StreamJob):
             return
         ranges = batch.repartitionByRange(shuffle_partitions(batch), "sequence_number")
         with cached(with_archive_line(ranges.sortWithinPartitions("sequence_number")).drop("payload")) as lines:
-            write_lines(lines.select("line"), self._folder_of(number))
+            write_lines(lines.select("line"), self._folder_of(number), self.compression)
             counted, counts = observed(lines, records=F.count("*"), failed=F.count_if("wrapped"))
             self.receipts.write(counted.select("*", _digest()), number)
         self.transfer.add(**counts.get)
