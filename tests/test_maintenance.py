@@ -77,6 +77,9 @@ def test_a_refresh_rewrites_only_days_with_new_events_and_repairs_a_lost_one(spa
         part.unlink()
     assert refresh() == complete
 
+    history = history.union(frame(spark, [on_day(3, 2)]))
+    assert refresh(on_day(5, 2)) == [*complete[:2], (9, 2, 2, 2)]
+
 
 def test_exported_csv_suits_a_standard_reader(spark, awkward_dir, root):
     maintenance.export_history_csv(load(spark, awkward_dir, "order_items"), root)

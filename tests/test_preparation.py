@@ -16,7 +16,7 @@ from ticketrail.errors import InvalidInputError
 from ticketrail.jobs.prepare import DROPPED_LINES, REJECTED_FILES, prepare_orders
 from ticketrail.operators import exports, pricing, stations
 from ticketrail.plans.maintenance_sql import RECLASSIFY_STATIONS
-from ticketrail.plans.preparation_sql import READ_ORDER_FILES
+from ticketrail.plans.preparation_sql import PREPARE_ORDERS, READ_ORDER_FILES
 from ticketrail.sources.catalog import load
 from ticketrail.sources.exports import read_exports
 
@@ -45,13 +45,14 @@ def test_very_long_files_and_fields_are_read_whole(spark):
     assert tuples_of(lines.groupBy("item_name").count()) == [('12" pizza', 1), ("Tea", 50_000), (note, 1)]
 
 
-def test_large_files_are_shared_out_among_many_small_ones(spark, awkward_dir, monkeypatch):
+def test_large_files_are_shared_out_among_many_small_ones(spark, awkward_dir, monkeypatch, root):
     monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 5_000)
     many_tasks = load(spark, awkward_dir, "source_files").repartition(spark.sparkContext.defaultParallelism)
     lines = exports.read_order_lines(many_tasks)
     assert_matches_sql(lines, awkward_dir, READ_ORDER_FILES)
     tasks = lines.select("file_id", F.spark_partition_id()).distinct().groupBy("file_id").count()
     assert set(tuples_of(tasks, "count")) == {(1,), (8,)}
+    assert_matches_sql(prepare_orders(many_tasks, root).orders, awkward_dir, PREPARE_ORDERS)
 
 
 def test_a_file_too_large_for_one_task_is_cut_between_records(spark, tmp_path):

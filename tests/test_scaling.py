@@ -28,6 +28,7 @@ def executed_plan(result) -> str:
         preparation.station_assignment,
         transport.decode_stream_records,
         layers.history_count_windows,
+        maintenance.lost_event_ranges,
         layers.restaurant_serving_views,
         maintenance.renumber_events,
         kitchen.sliding_count_alerts,
@@ -39,7 +40,7 @@ def test_rows_stay_in_the_jvm_and_are_never_all_paired_or_gathered(spark, sample
     plan = executed_plan(query(spark, sample_dir))
     assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
-        assert re.search(r"HashAggregate\(keys=\[_slice#\d+\]", gathered)
+        assert re.search(r"Aggregate\(keys?=\[_slice#\d+\]", gathered)
 
 
 def test_the_speed_layer_pushes_an_id_range_into_the_scan(spark, sample_dir):

@@ -89,16 +89,15 @@ def upsert_events(stored: DataFrame, events: DataFrame, root: str) -> DataFrame:
     """
     changes = stage(history.feed_changes(stored, events), "feed-changes")
     zones.PREPARED_ORDERS.write(history.apply_changes(stored, changes), root)
-    merged = zones.PREPARED_ORDERS.read(stored.sparkSession, root)
-    actions = changes.select("event_id", "merge_action")
-    return merged.join(actions, "event_id", "left").fillna({"merge_action": "unchanged"})
+    return history.with_merge_action(zones.PREPARED_ORDERS.read(stored.sparkSession, root), changes)
 
 
 def refresh_daily_workload(stored: DataFrame, events: DataFrame, root: str) -> DataFrame:
     """Bring the daily workload below ``root`` up to date, building it from the history on first use.
 
     New events first go into a ledger, each id once. Then every day whose stored figures lag behind the
-    ledger is rebuilt from its own lines and replaced; no other day's files are touched.
+    ledger is rebuilt from its own lines and replaced; no other day's files are touched. An event in the
+    ledger still counts once after it has been merged into the history.
     """
     spark = stored.sparkSession
     folder = files.join(root, DAILY_WORKLOAD)
@@ -118,8 +117,9 @@ def refresh_daily_workload(stored: DataFrame, events: DataFrame, root: str) -> D
     in_table = read_workload().groupBy("order_date").agg(F.sum("new_lines").alias("new_lines"))
     stale_days = [day.order_date for day in in_ledger.join(in_table, in_ledger.columns, "left_anti").collect()]
     if stale_days:
-        lines = history_lines.unionByName(ledger.read().withColumn("is_new", F.lit(True)))
-        totals = _daily_totals(lines.where(F.col("order_date").isin(stale_days)))
+        is_stale = F.col("order_date").isin(stale_days)
+        fed = ledger.read().where(is_stale).withColumn("is_new", F.lit(True))
+        totals = _daily_totals(history.apply_changes(history_lines.where(is_stale), fed))
         replacing(totals, folder).option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(folder)
     log.info("daily workload: %d days refreshed", len(stale_days))
     return read_workload()

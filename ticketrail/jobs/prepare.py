@@ -76,12 +76,14 @@ def prepare_orders(
     ``one_price_per_item`` makes the highest price the only one.
     """
     spark = source_files.sparkSession
-    rejected_files = report_rejected_files(source_files, root, strict)
+    # Setting these few files apart lets the job read the bulk of the exports just twice.
+    unusual = stage(exports.unusual_files(source_files), "unusual-files")
+    rejected_files = report_rejected_files(unusual, root, strict)
 
     listed = pricing.highest_prices if one_price_per_item else pricing.distinct_prices
-    typed = cleaning.type_lines(exports.read_order_lines(source_files))
+    typed = cleaning.type_lines(exports.read_order_lines(source_files, unusual))
     # Numbering and the report both read the lines again; storing them means that the CSV is parsed once.
-    lines = stage(enrich_lines(typed, listed(exports.read_price_lists(source_files))), "enriched-lines")
+    lines = stage(enrich_lines(typed, listed(exports.read_price_lists(unusual))), "enriched-lines")
     records = lines.select(*_SOURCE_RECORD, "restaurant_id", "event_time").distinct()
     dropped_lines, _ = run_together(
         spark,

@@ -71,29 +71,29 @@ def check_headers(source_files: DataFrame) -> DataFrame:
     return _with_header(source_files, list(HEADER_PHRASES)).withColumns(findings).drop("content", "header", "wanted")
 
 
-def read_records(source_files: DataFrame, kind: str) -> DataFrame:
-    """The records of all accepted files of a kind, as its standard columns of untrimmed text.
+def _is_large() -> Column:
+    return F.octet_length("content") > LARGE_FILE_BYTES
 
-    ``record_number`` counts from 1 after the header. Empty and absent fields are null and surplus
-    ones are ignored. The task that reads a large file only cuts it into records; other tasks share the
-    rest of the work. Small files are not shuffled unless they would leave cores idle.
-    """
+
+def unusual_files(source_files: DataFrame) -> DataFrame:
+    """The price files, the large files and the rejected ones: all but the bulk of plain order files."""
+    is_unusual = (F.col("kind") == "prices") | _is_large() | ~_is_accepted()
+    return _with_header(source_files, list(HEADER_PHRASES)).where(is_unusual).select(source_files.columns)
+
+
+def _records(source_files: DataFrame, kind: str) -> DataFrame:
+    """The records of the accepted files of a kind, with the ``places`` of the standard columns in them."""
     places = F.transform("wanted", lambda column: F.array_position("header", column).cast("int"))
     accepted = _with_header(source_files, [kind]).where(_is_accepted()).withColumn("places", places)
+    numbered = F.posexplode(split_records(F.col("content"))).alias("record_number", "record")
+    return accepted.select("file_id", "restaurant_id", "places", numbered).where(F.col("record_number") > 0)
 
-    def records_of(files: DataFrame) -> DataFrame:
-        numbered = F.posexplode(split_records(F.col("content"))).alias("record_number", "record")
-        return files.select("file_id", "restaurant_id", "places", numbered).where(F.col("record_number") > 0)
 
-    def shared_records_of(files: DataFrame) -> DataFrame:
-        return records_of(files).repartition(shuffle_partitions(files), "file_id", "record_number")
+def _shared_out(records: DataFrame) -> DataFrame:
+    return records.repartition(shuffle_partitions(records), "file_id", "record_number")
 
-    if leaves_cores_idle(source_files):
-        records = shared_records_of(accepted)
-    else:
-        is_large = F.octet_length("content") > LARGE_FILE_BYTES
-        records = records_of(accepted.where(~is_large)).union(shared_records_of(accepted.where(is_large)))
 
+def _standard_columns(records: DataFrame, kind: str) -> DataFrame:
     values = [
         field_value(F.try_element_at("fields", F.col("places")[index])).alias(name)
         for index, name in enumerate(HEADER_PHRASES[kind])
@@ -102,12 +102,25 @@ def read_records(source_files: DataFrame, kind: str) -> DataFrame:
     return split.select("file_id", F.col("record_number").cast("long"), "restaurant_id", *values)
 
 
-def read_order_lines(source_files: DataFrame) -> DataFrame:
-    """The raw lines of all order files."""
-    return read_records(source_files, "orders")
+def read_order_lines(source_files: DataFrame, unusual: DataFrame | None = None) -> DataFrame:
+    """The records of all accepted order files, as the standard columns of untrimmed text.
+
+    ``record_number`` counts from 1 after the header. Empty and absent fields are null and surplus ones
+    are ignored.
+
+    The task that reads a large file only cuts it into records; other tasks share the rest of the work.
+    Small files are not shuffled unless they would leave cores idle. A stored copy of
+    :func:`unusual_files` saves the second scan that finding the large files takes.
+    """
+    if leaves_cores_idle(source_files):
+        records = _shared_out(_records(source_files, "orders"))
+    else:
+        large = (source_files if unusual is None else unusual).where(_is_large())
+        records = _records(source_files.where(~_is_large()), "orders").union(_shared_out(_records(large, "orders")))
+    return _standard_columns(records, "orders")
 
 
 def read_price_lists(source_files: DataFrame) -> DataFrame:
-    """The rows of all price files, in the layout of the stored ``price_lists``."""
-    prices = read_records(source_files, "prices")
+    """The records of all accepted price files, in the layout of the stored ``price_lists``."""
+    prices = _standard_columns(_shared_out(_records(source_files, "prices")), "prices")
     return prices.select("restaurant_id", "item_name", F.col("lookup_product_price").alias("product_price"))

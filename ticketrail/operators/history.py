@@ -48,6 +48,14 @@ def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     return history.where(~touched).unionByName(kept).unionByName(changes.select(history.columns))
 
 
+def with_merge_action(merged: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add to every row of a merged history what ``changes`` did to it."""
+    touched = in_range_of(changes, "event_id")
+    labelled = merged.where(touched).join(changes.select("event_id", "merge_action"), "event_id", "left")
+    everything = labelled.unionByName(merged.where(~touched), allowMissingColumns=True)
+    return everything.fillna({"merge_action": "unchanged"})
+
+
 def reconcile(history: DataFrame, events: DataFrame) -> DataFrame:
     """Per restaurant and day, the ids that history and feed share, hold differently or hold alone."""
     overlaps = in_range_of(events, "event_id")

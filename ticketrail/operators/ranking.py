@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ticketrail.errors import require_positive
@@ -56,13 +56,18 @@ def latest_lines(lines: DataFrame, limit: int, keys: Sequence[str] = ()) -> Data
     return latest.withColumn("position", F.row_number().over(oldest_first).cast("long"))
 
 
+def id_span(lines: DataFrame) -> Row:
+    """The lowest and the highest ``event_id``, and the number of ids."""
+    return lines.agg(F.min("event_id"), F.max("event_id"), F.count("event_id")).first()
+
+
 def _end_of_history(lines: DataFrame, limit: int, latest: bool) -> DataFrame:
     """A range of ids at one end of the table that holds at least ``limit`` lines, or the whole table.
 
     Finding it reads the id column alone. The range then reaches the scan as a filter, which skips
     nearly all files of a history that is stored in id order.
     """
-    lowest, highest, total = lines.agg(F.min("event_id"), F.max("event_id"), F.count("event_id")).first()
+    lowest, highest, total = id_span(lines)
     if total <= limit:
         return lines
     reach = 4 * limit * (1 + (highest - lowest) // total)

@@ -10,7 +10,7 @@ from ticketrail import schemas
 from ticketrail.errors import require_positive
 from ticketrail.functions.numbers import floor_divide
 from ticketrail.operators.ordering import with_position
-from ticketrail.operators.ranking import descending, latest_lines
+from ticketrail.operators.ranking import descending, id_span, latest_lines
 from ticketrail.operators.reports import line_totals, summed_totals
 
 # Defaults of the speed layer: lines that count as recent, lines per window, and the number of lines
@@ -37,8 +37,15 @@ def window_of(position: Column, size: int, first: int = 1) -> Column:
 
 
 def cut_into_windows(lines: DataFrame, size: int = WINDOW_SIZE, keys: Sequence[str] = ()) -> DataFrame:
-    """All of each group's lines with their ``position`` in id order and their ``window_number``."""
+    """All of each group's lines with their ``position`` in id order and their ``window_number``.
+
+    A history fresh from preparation has no gaps in its ids. They then give the position without a sort.
+    """
     number = window_of(F.col("position"), size)
+    if not keys:
+        lowest, highest, total = id_span(lines)
+        if total and highest - lowest + 1 == total:
+            return lines.withColumn("position", F.col("event_id") - lowest + 1).withColumn("window_number", number)
     return with_position(lines, ["event_id"], keys).withColumn("window_number", number)
 
 
