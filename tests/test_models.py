@@ -76,8 +76,8 @@ def test_the_forecast_follows_steady_growth(spark):
     assert predicted == pytest.approx(list(range(170, 177)), rel=0.03)
 
 
-def test_a_feast_day_does_not_raise_the_forecast(spark):
-    days = [day for day in range(35) for _ in range(200 if day == 14 else 1 + day % 7)]
+def test_a_feast_day_and_a_stray_old_line_do_not_move_the_forecast(spark):
+    days = [-700] + [day for day in range(35) for _ in range(200 if day == 14 else 1 + day % 7)]
     ahead = demand.forecast(frame(spark, [line(0, event_time=NOON + timedelta(days=day)) for day in days]), days=9)
     predicted = [count for _, count in tuples_of(ahead, "order_date", "predicted_count")]
     assert predicted == pytest.approx([1, 2, 3, 4, 5, 6, 7, 1, 2])

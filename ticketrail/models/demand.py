@@ -51,17 +51,21 @@ def forecast(lines: DataFrame, days: int = WEEK) -> DataFrame:
 
 
 def _calendar(past: DataFrame, first: Column, last: Column) -> DataFrame:
-    """One row per day to learn from: the chain's lines, and whether the day was ``ordinary``."""
+    """One row per day to learn from: the chain's lines, and whether the day was ``ordinary``.
+
+    A whole week without a line is a gap in the records. Its days are not ordinary and do not shape what is.
+    """
     offsets = F.explode(F.when(first <= last, F.sequence(F.lit(0), F.datediff(last, first)))).alias("offset")
     dates = past.sparkSession.range(1, numPartitions=1).select(offsets)
     chain = past.groupBy("order_date").agg(F.sum("lines").alias("chain_lines"))
-    weekday = Window.partitionBy("weekday")
+    weekday, week = Window.partitionBy("weekday"), Window.partitionBy(F.floor(F.datediff(last, "order_date") / WEEK))
     return (
         dates.select(F.date_add(first, "offset").alias("order_date"))
         .join(chain, "order_date", "left")
         .fillna({"chain_lines": 0})
         .withColumn("weekday", F.weekday("order_date"))
-        .withColumn("deviation", F.abs(F.col("chain_lines") - F.median("chain_lines").over(weekday)))
+        .withColumn("recorded", F.when(F.sum("chain_lines").over(week) > 0, F.col("chain_lines")))
+        .withColumn("deviation", F.abs(F.col("recorded") - F.median("recorded").over(weekday)))
         .withColumn("ordinary", F.col("deviation") <= _EXCEPTIONAL_DEVIATIONS * F.median("deviation").over(weekday))
     )
 
@@ -81,7 +85,7 @@ def _weekday_means(past: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     station = Window.partitionBy(*STATION)
     level = F.try_divide(F.sum("total").over(station), F.sum(F.col("rhythm") * F.col("days")).over(station))
-    mean = F.col("total") / F.col("days")
+    mean = F.try_divide("total", "days")
     return (
         past.select(STATION)
         .distinct()
@@ -107,13 +111,14 @@ def _trust_in_own_mean(means: DataFrame) -> Column:
     real differences in proportion to its square.
     """
     own, pooled = F.col("own"), F.col("pooled")
-    unexplained = (own - pooled) * (own - pooled) - F.col("variance") / F.col("days")
+    unexplained = (own - pooled) * (own - pooled) - F.try_divide("variance", "days")
     dispersion, individuality = means.agg(
         F.try_divide(F.sum("variance"), F.sum(pooled)),
         F.try_divide(F.sum(unexplained), F.sum(pooled * pooled)),
     ).first()
     real = pooled * max(individuality or 0.0, 0.0)
-    return F.greatest(F.try_divide(real, real + (dispersion or 0.0) / F.col("days")), F.lit(_MIN_TRUST))
+    noise = F.try_divide(F.lit(dispersion or 0.0), "days")
+    return F.greatest(F.try_divide(real, real + noise), F.lit(_MIN_TRUST))
 
 
 def _growth(calendar: DataFrame, date: Column) -> Column:

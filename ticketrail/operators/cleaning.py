@@ -1,5 +1,7 @@
 """Typing raw order lines, and counting what is lost on the way."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +24,15 @@ def with_order_time(raw_lines: DataFrame) -> DataFrame:
     return raw_lines.withColumn("event_time", once_per_row(parse_order_time(F.col("order_date_raw"))))
 
 
+@cache
+def _numbers() -> dict[str, Column]:
+    readers = {"quantity": count_or_zero, "product_price": price_or_zero, "total_products": count_or_zero}
+    return {name: read(F.col(name)) for name, read in readers.items()}
+
+
 def with_numbers(raw_lines: DataFrame) -> DataFrame:
     """The quantity, price and claimed line count as numbers, with 0 for whatever cannot be read."""
-    readers = {"quantity": count_or_zero, "product_price": price_or_zero, "total_products": count_or_zero}
-    return raw_lines.withColumns({name: read(F.col(name)) for name, read in readers.items()})
+    return raw_lines.withColumns(_numbers())
 
 
 def type_lines(raw_lines: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 This is Apriori with count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules",
 1996). The orders stay where they are. For each set size, every task counts the candidate sets in its
 own orders, and only the counts are shuffled. FP-growth would instead gather all orders with a given
-dish in one task's memory, and the best-selling dish is in a third of them.
+dish in one task's memory, and the best-selling dish may be in a third of them.
 """
 
 import math

@@ -67,6 +67,7 @@ def peak_load(lines: DataFrame, span_seconds: int = 15 * MINUTE) -> DataFrame:
 
     Lines raise the load when they arrive and lower it one span later, so the load is a running sum.
     It is taken in blocks of time; lines whose span reaches into the next block arrive there as well.
+    Lines of one moment are added up first, so a block is bounded by the clock and not by its lines.
     """
     require_positive(span_seconds=span_seconds)
     moments = lines.groupBy(*STATION, "event_time").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))

@@ -119,6 +119,10 @@ class UpsertTable(AppendTable):
         stored = self._load(folders) if where is None else self._load(folders).where(where)
         return (self._current(stored) if len(folders) > 1 else stored).select(self.schema.names)
 
+    def versions(self, before: int | None = None) -> DataFrame:
+        """The stored rows, replaced ones included. Unlike :meth:`read`, this needs no shuffle."""
+        return super().read(before).select(self.schema.names)
+
     def _current(self, stored: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in stored.columns if name not in self.keys])
         newest = stored.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("newest"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import BooleanType
 from ticketrail.errors import require_positive
 from ticketrail.functions.clock import MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import in_range_of
 from ticketrail.operators.ranking import first_rows
 from ticketrail.operators.station_load import STATION
@@ -59,7 +60,8 @@ class OverloadAlerts(FeedJob):
     def store(self, batch: DataFrame, number: int) -> None:
         by_moment = batch.groupBy(*_GROUP, "event_time")
         fresh = self.moments.write(by_moment.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")), number)
-        earlier = self.moments.read(before=number).where(in_range_of(fresh, "period"))
+        nearby = self.moments.read(before=number).where(in_range_of(fresh, "period"))
+        earlier = look_up(nearby, fresh.select(_GROUP).distinct(), _GROUP, "left_semi")
         moments = fresh.withColumn("new_lines", F.col("lines")).unionByName(earlier.withColumn("new_lines", F.lit(0)))
 
         totals = moments.groupBy(_GROUP).agg(
@@ -68,7 +70,8 @@ class OverloadAlerts(FeedJob):
             F.sum("new_lines").alias("new_lines"),
         )
         changed = totals.where((F.col("order_count") >= self.threshold) & (F.col("new_lines") > 0))
-        alerts = changed.join(self._reached_at(moments), _GROUP).withColumns(
+        reached_at = self._reached_at(look_up(moments, changed, _GROUP, "left_semi"))
+        alerts = changed.join(reached_at, _GROUP).withColumns(
             {
                 "window_start": from_clock_seconds(F.col("period")),
                 "is_new": F.col("order_count") - F.col("new_lines") < self.threshold,

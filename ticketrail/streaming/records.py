@@ -68,8 +68,9 @@ class UniqueEvents(StreamJob):
         with cached(decoded.withColumn("payload", F.when(~is_event(), F.col("payload")))) as records:
             self.quarantine.write(records.where(~is_event()), number)
             arrived = records.where(is_event()).select(*EVENT_COLUMNS, "sequence_number")
-            stored = self.events.read(before=number, where=in_range_of(arrived, "event_id"))
-            stored = stored.select("event_id", "sequence_number").toDF("stored_id", "stored_from")
+            nearby = self.events.versions(before=number).where(in_range_of(arrived, "event_id"))
+            copies = nearby.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
+            stored = copies.select("event_id", "sequence_number").toDF("stored_id", "stored_from")
             beaten = (F.col("stored_id") == F.col("event_id")) & (F.col("stored_from") <= F.col("sequence_number"))
             self.events.write(first_copies(arrived, "sequence_number").join(stored, beaten, "left_anti"), number)
 
