@@ -21,6 +21,12 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system's scheme and an absolute path."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or a folder at ``location``."""
     system, path = _resolve(spark, location)

@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +11,7 @@ from ticketrail.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 KEEP_SCRATCH_SETTING = "spark.ticketrail.keepScratch"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -18,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.split("[")[0] != "local":
             raise InvalidInputError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="ticketrail-")
+        folder = files.make_unique_folder(spark, tempfile.gettempdir(), "ticketrail", not _keeps_scratch(spark))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -26,8 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that lasts until the application ends, or for good if the session asks."""
-    keep = spark.conf.get(KEEP_SCRATCH_SETTING, "false").lower() == "true"
-    return files.make_unique_folder(spark, shared_folder(spark), f"ticketrail-{label}", remove_at_exit=not keep)
+    return files.make_unique_folder(spark, shared_folder(spark), f"ticketrail-{label}", not _keeps_scratch(spark))
+
+
+def _keeps_scratch(spark: SparkSession) -> bool:
+    return spark.conf.get(KEEP_SCRATCH_SETTING, "false").lower() == "true"
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -43,3 +49,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     # Renaming gives the columns identities of their own; otherwise a join with their source can fail to resolve.
     return rows.toDF(*rows.columns).checkpoint()
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a job's shuffle files when the job ends, and not only at a later garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES_SETTING)
+    spark.conf.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES_SETTING, before)
