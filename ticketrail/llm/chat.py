@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketrail.errors import InvalidInputError, require_columns, require_positive
 from ticketrail.llm.template_compiler import Template
-from ticketrail.llm.words import utf8
+from ticketrail.llm.words import use_small_batches, utf8
 from ticketrail.operators.joins import look_up
 from ticketrail.sources.scratch import stage
 
@@ -93,6 +93,7 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, turns_per_pa
     """
     require_columns(("the conversations", turns, ["conv_id", "turn", "role", "text"]))
     require_positive(turns_per_part=turns_per_part)
+    use_small_batches(turns)
     turn = F.col("turn").cast("long")
     rows = turns.select(F.col("conv_id").cast("long"), turn, utf8("role").alias("role"), utf8("text").alias("text"))
     rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part}"))

@@ -26,6 +26,7 @@ from ticketrail.llm.words import (
     portions,
     span_hashes,
     split_words,
+    use_small_batches,
     utf8,
     word_grams,
 )
@@ -68,6 +69,7 @@ def benchmark_overlaps(
     require_positive(min_match=min_match)
     if not 0 < min_coverage <= 1:
         raise InvalidInputError(f"min_coverage must be above 0 and at most 1, not {min_coverage}")
+    use_small_batches(docs)
     texts = docs.select(*[key.alias(name) for name, key in _identity().items()], utf8("text").alias("text"))
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("item_text")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "item_text"))

@@ -15,7 +15,7 @@ from ticketrail.llm.crf import Chain, ChainModel, fit_chains
 from ticketrail.llm.html_blocks import NEIGHBOUR_KINDS, Page
 from ticketrail.llm.page_layouts import ARTICLE_MARK, Layout
 from ticketrail.llm.rows import bounded_sample
-from ticketrail.llm.words import per_text, utf8
+from ticketrail.llm.words import per_text, use_small_batches, utf8
 from ticketrail.sources.scratch import stage
 
 SAMPLE_PAGES = 300
@@ -43,6 +43,7 @@ def train_extractor(
     """
     require_columns(("the pages", pages, ["html"]))
     require_positive(sample_pages=sample_pages, sample_bytes=sample_bytes)
+    use_small_batches(pages)
     known = F.lit(None).cast("string") if main_text is None else F.make_valid_utf8(main_text)
     rows = pages.select(utf8("html").alias("html"), known.alias("known")).where(F.length("html") > 0)
     # Drawing from distinct hashes keeps a page with very many copies from filling the sample.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ticketrail.errors import InvalidInputError, require_columns
 from ticketrail.llm.arrays import owners, runs
-from ticketrail.llm.words import characters, lower_case, per_text, portions, utf8
+from ticketrail.llm.words import characters, lower_case, per_text, portions, use_small_batches, utf8
 from ticketrail.operators.joins import look_up
 from ticketrail.sources.scratch import stage
 
@@ -60,6 +60,7 @@ def train_language_filters(docs: DataFrame, min_frequency: float = 2e-6, min_rat
     corpus is, and the second keeps out what is only quoted from other languages.
     """
     require_columns(("the corpus", docs, ["text", "lang"]))
+    use_small_batches(docs)
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", utf8("text").alias("text"))
     counts = labelled.mapInArrow(_count_grams, "lang string, gram int, count long").groupBy("lang", "gram")
     counts = stage(counts.agg(F.sum("count").alias("count")), "language-grams")

@@ -24,7 +24,16 @@ from ticketrail.errors import InvalidInputError, require_columns, require_positi
 from ticketrail.llm.arrays import groups, list_array, lowest_connected, offsets, owners, runs, tallied
 from ticketrail.llm.darts import band_keys, dart_signatures, weight_units
 from ticketrail.llm.rows import ROW, packed, unpacked
-from ticketrail.llm.words import characters, lower_case, per_text, portions, split_words, utf8, word_grams
+from ticketrail.llm.words import (
+    characters,
+    lower_case,
+    per_text,
+    portions,
+    split_words,
+    use_small_batches,
+    utf8,
+    word_grams,
+)
 from ticketrail.operators.components import connected_components
 from ticketrail.operators.joins import look_up
 from ticketrail.sources.scratch import stage
@@ -58,6 +67,7 @@ def near_duplicate_classes(
     require_positive(shingle_words=shingle_words, bands=bands, band_rows=band_rows)
     if not 0 < threshold <= 1:
         raise InvalidInputError(f"threshold must be above 0 and at most 1, not {threshold}")
+    use_small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8("text").alias("text"))
     buckets = per_text(partial(_buckets, shingle_words, bands, band_rows), "array<long>")("text")
     digest = F.when(F.col("node").isNotNull(), F.unhex(F.md5("text")))

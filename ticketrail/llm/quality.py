@@ -18,7 +18,7 @@ from ticketrail.errors import require_columns, require_positive
 from ticketrail.llm.arrays import list_array, mixed, owners, runs
 from ticketrail.llm.rows import bounded_sample
 from ticketrail.llm.svm import Indicators, NaiveBayesSvm, fit_calibrated
-from ticketrail.llm.words import characters, per_text, split_words, utf8, word_grams
+from ticketrail.llm.words import characters, per_text, split_words, use_small_batches, utf8, word_grams
 from ticketrail.operators.joins import look_up
 from ticketrail.sources.scratch import stage
 
@@ -46,6 +46,7 @@ def train_quality_model(
     """
     require_columns(("the corpus", docs, ["doc_id", "text"]), ("the labels", labels, ["doc_id", "quality"]))
     require_positive(sample_rows=sample_rows, sample_bytes=sample_bytes)
+    use_small_batches(docs)
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
     texts = docs.select("doc_id", F.xxhash64("text").alias("variant"), utf8("text").alias("text"))

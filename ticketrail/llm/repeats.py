@@ -25,21 +25,21 @@ from ticketrail.llm.arrays import groups, list_array, offsets, ranges, runs
 from ticketrail.llm.difference_cover import SuffixSorter
 from ticketrail.llm.fragments import MARK, Fragmenter, joined, marks_for, merged
 from ticketrail.llm.rows import ROW, packed, unpacked, with_text
-from ticketrail.llm.words import utf8
+from ticketrail.llm.words import use_small_batches, utf8
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.sources.scratch import releasing_shuffles, stage
 
 MIN_BYTES = 50
-BUCKET_FRAGMENTS = 2**19
+BUCKET_FRAGMENTS = 400_000
 
 # A batch is cut into at most this many blocks, so that they stay large enough to compress. A corpus with
 # more buckets reaches them over several shuffles.
 FAN_OUT = 4096
 MAX_HEAVY_ANCHORS = 2**20
 
-_BATCH_BYTES = 2**25
-_SORTED_BYTES = 2**22
+_BATCH_BYTES = 2**24
+_SORTED_BYTES = 2**21
 _BUCKETS_PER_TASK = 8
 _SAMPLED_PER_BUCKET = 256
 _DOCS_PER_BATCH = 4096
@@ -84,6 +84,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_fragments: int) -> DataF
     require_positive(bucket_fragments=bucket_fragments)
     if not 16 <= min_bytes <= 1024:
         raise InvalidInputError(f"min_bytes must be from 16 to 1024, not {min_bytes}")
+    use_small_batches(docs)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     text_bytes, ids_repeat = docs.agg(F.sum(F.octet_length("text")), F.count("*") > F.count_distinct(doc)).first()
     # Texts under one id are told apart by a hash, which would otherwise only make every fragment larger.
@@ -170,10 +171,25 @@ def _deal_texts(fragmenter: Fragmenter, buckets: int, stride: int, batches: Iter
 
 
 def _deal_further(fragmenter: Fragmenter, buckets: int, stride: int, batches: Iterable[pa.RecordBatch]):
-    for batch in batches:
-        yield _as_parcels(_passing_marks(batch))
-        for fragments in _gathered(fragmenter.unpack(block.as_py()) for block in batch["block"].drop_null()):
-            yield from _parcels(fragmenter, buckets, stride, fragments)
+    for bucket, contents in _opened(fragmenter, batches):
+        if bucket is None:
+            yield from map(_as_parcels, contents)
+        else:
+            for fragments in _gathered(contents):
+                yield from _parcels(fragmenter, buckets, stride, fragments)
+
+
+def _opened(fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int | None, Iterator]]:
+    """Each bucket of a task with the fragments of its blocks, after no bucket with the marks passing through."""
+
+    def contents():
+        for batch in batches:
+            if batch["bucket"].null_count:
+                yield None, batch.select(MARK.names).filter(batch["bucket"].is_null())
+            for bucket, block in zip(batch["bucket"].drop_null().to_pylist(), batch["block"].drop_null()):
+                yield bucket, fragmenter.unpack(block.as_py())
+
+    return ((bucket, map(itemgetter(1), own)) for bucket, own in groupby(contents(), itemgetter(0)))
 
 
 def _parcels(fragmenter: Fragmenter, buckets: int, stride: int, fragments: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -193,28 +209,17 @@ def _mark_batch(marks: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: marks[name] for name in MARK.names})
 
 
-def _passing_marks(parcels: pa.RecordBatch) -> pa.RecordBatch:
-    return parcels.select(MARK.names).filter(parcels["bucket"].is_null())
-
-
 def _as_parcels(marks: pa.RecordBatch) -> pa.RecordBatch:
     no_blocks = {"bucket": pa.nulls(len(marks), pa.int64()), "block": pa.nulls(len(marks), pa.binary())}
     return pa.record_batch(no_blocks | dict(zip(MARK.names, marks.columns)))
 
 
 def _sort_buckets(fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def contents():
-        for batch in batches:
-            if batch["bucket"].null_count:
-                yield None, _passing_marks(batch)
-            yield from zip(batch["bucket"].drop_null().to_pylist(), batch["block"].drop_null())
-
-    for bucket, parcels in groupby(contents(), itemgetter(0)):
+    for bucket, contents in _opened(fragmenter, batches):
         if bucket is None:
-            yield from (marks for _, marks in parcels)
+            yield from contents
             continue
-        fragments = fragmenter.with_partners(joined([fragmenter.unpack(block.as_py()) for _, block in parcels]))
-        fragments, marks = fragmenter.combine(fragments)
+        fragments, marks = fragmenter.combine(fragmenter.with_partners(joined(list(contents))))
         yield _mark_batch(marks)
         fragments = fragmenter.with_partners(fragments)
         parts = (fragmenter.routes(fragments) >> 40) % (fragments.nbytes // _SORTED_BYTES + 1)

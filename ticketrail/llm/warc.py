@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketrail.errors import InvalidInputError, require_columns, require_positive
 from ticketrail.llm.warc_records import decode_record, encode_record
-from ticketrail.llm.words import utf8
+from ticketrail.llm.words import use_small_batches, utf8
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.sources import files
@@ -85,6 +85,7 @@ def write_archive(
         raise InvalidInputError(f"there already is an archive in {folder}")
     files.make_folder(spark, files.join(folder, "records"))
 
+    use_small_batches(pages)
     page_id = F.col("page_id").cast("long")
     rows = pages.select(page_id, F.make_valid_utf8("url").alias("url"), utf8("html").alias("payload"))
     rows = rows.withColumns({"payload_digest": F.sha1("payload"), "payload_bytes": F.length("payload")})

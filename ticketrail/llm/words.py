@@ -9,13 +9,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.llm.arrays import GOLDEN, mixed, offsets, ranges
 
 PORTION_BYTES = 2**18
 _BYTES_PER_ROW = 1024
+_BATCH_BYTES = 2**22
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Rule = Callable[[str], int]
 
@@ -36,6 +38,15 @@ class Words(NamedTuple):
     ends: np.ndarray
 
 
+def use_small_batches(rows: DataFrame) -> None:
+    """Bound the bytes in a batch sent to Python, unless the session has a bound of its own.
+
+    Spark's default lets a batch of documents reach tens of megabytes, held twice outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def utf8(text: Column | str) -> Column:
     """A text as the bytes that tasks receive; null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")
