@@ -49,16 +49,22 @@ def spark():
     return session
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables of some tens of thousands of rows."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Realistic tables of ten times that size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

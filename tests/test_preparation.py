@@ -65,7 +65,7 @@ def test_a_file_too_large_for_one_task_is_cut_between_records(spark, tmp_path):
         pieces = read_exports(spark, str(tmp_path), max_whole_bytes=1_000)
         columns = ["restaurant_id", "original_order_id", "order_date_raw", "item_name"]
         lines = tuples_of(exports.read_order_lines(pieces), *columns)
-        assert pieces.select("file_id").distinct().count() == 5
+        assert (pieces.count(), pieces.select("file_id").distinct().count()) == (5, 2)
     assert lines == sorted(("a+b bar", *record) for record in records) + [("small", "1", None, "Tea")]
 
 

@@ -11,6 +11,17 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _NEXT_RECORD = rf"(?:\A\uFEFF)?+(?:\r?\n)*+({_FIELD}(?:,{_FIELD})*+)"
+_OPEN_AT_END = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+
+
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted field. A quote opens one only at a field's start."""
+    return line.contains('"') & line.rlike(_OPEN_AT_END)
+
+
+def has_lone_quote(line: Column) -> Column:
+    """Whether a line has a quote that is not doubled, without which it can neither open nor close a field."""
+    return F.replace(line, F.lit('""')).contains('"')
 
 
 def first_record(content: Column) -> Column:

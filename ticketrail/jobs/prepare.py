@@ -13,12 +13,13 @@ from ticketrail.operators.preparation import enrich_lines, number_lines
 from ticketrail.operators.reports import dataset_profile
 from ticketrail.sources import files, zones
 from ticketrail.sources.scratch import stage
-from ticketrail.sources.tables import write_csv
+from ticketrail.sources.tables import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
 REJECTED_FILES = "reports/rejected_files"
 DROPPED_LINES = "reports/dropped_lines"
+LOADED_FILES = "reports/loaded_files"
 
 _SOURCE_RECORD = ["file_id", "record_number"]
 # The source record only separates lines that are equal in all else, so that they can be sliced apart.
@@ -28,12 +29,14 @@ _FILES_IN_ERROR_MESSAGE = 20
 
 @dataclass(frozen=True)
 class Preparation:
-    """The stored history, what was left out of it, and its size and time range."""
+    """The stored history, what was left out of it, its size and time range, and what each file gave."""
 
     orders: DataFrame
     rejected_files: int
     dropped_lines: int
     profile: Row
+    files: DataFrame
+    lines_without_value: int
 
 
 def report_rejected_files(source_files: DataFrame, root: str, strict: bool = False) -> int:
@@ -58,13 +61,16 @@ def report_rejected_files(source_files: DataFrame, root: str, strict: bool = Fal
     return counts.get["files"]
 
 
-def report_dropped_lines(typed_lines: DataFrame, root: str) -> int:
-    """List per restaurant the lines that have no readable date and return their total."""
+def report_loaded_files(report: DataFrame, root: str) -> tuple[DataFrame, int]:
+    """Store the rows per file, and per restaurant the lines without a readable date; return both, the second summed."""
+    write_csv(report, files.join(root, LOADED_FILES))
+    report = read_csv(report.sparkSession, files.join(root, LOADED_FILES), report.schema, keep_empty_text=True)
+    dropped = report.groupBy("restaurant_id").agg(F.sum("dropped_rows").alias("dropped_lines"))
+    dropped, counts = observed(dropped.where("dropped_lines > 0"), lines=F.sum("dropped_lines"))
     location = files.join(root, DROPPED_LINES)
-    report, counts = observed(cleaning.count_undated(typed_lines), lines=F.sum("dropped_lines"))
-    write_csv(report, location)
+    write_csv(dropped, location)
     log.info("%d lines dropped for an invalid date, listed per restaurant in %s", counts.get["lines"], location)
-    return counts.get["lines"]
+    return report, counts.get["lines"]
 
 
 def prepare_orders(
@@ -82,16 +88,19 @@ def prepare_orders(
 
     listed = pricing.highest_prices if one_price_per_item else pricing.distinct_prices
     typed = cleaning.type_lines(exports.read_order_lines(source_files, unusual))
+    enriched = enrich_lines(typed, listed(exports.read_price_lists(unusual)))
+    enriched, counts = observed(enriched, without_value=F.count_if(F.col("order_item_value").isNull()))
     # Numbering and the report both read the lines again; storing them means that the CSV is parsed once.
-    lines = stage(enrich_lines(typed, listed(exports.read_price_lists(unusual))), "enriched-lines")
-    records = lines.select(*_SOURCE_RECORD, "restaurant_id", "event_time").distinct()
-    dropped_lines, _ = run_together(
+    lines = stage(enriched, "enriched-lines")
+    if without_value := counts.get["without_value"]:
+        log.warning("%d lines have a value too large to store, and are left without one", without_value)
+    (report, dropped_lines), _ = run_together(
         spark,
-        lambda: report_dropped_lines(records, root),
+        lambda: report_loaded_files(exports.file_report(source_files, unusual, lines), root),
         lambda: zones.PREPARED_ORDERS.write(number_lines(cleaning.drop_undated(lines), _TIES), root),
     )
 
     orders = zones.PREPARED_ORDERS.read(spark, root)
     profile = dataset_profile(orders).first()
     log.info("prepared %d lines of %d orders with %d distinct items, from %s to %s", *profile)
-    return Preparation(orders, rejected_files, dropped_lines, profile)
+    return Preparation(orders, rejected_files, dropped_lines, profile, report, without_value)

@@ -68,7 +68,13 @@ def check_headers(source_files: DataFrame) -> DataFrame:
         "ambiguous_columns": F.array_join(F.filter("wanted", lambda column: _times_named(column) > 1), ","),
         "accepted": _is_accepted(),
     }
-    return _with_header(source_files, list(HEADER_PHRASES)).withColumns(findings).drop("content", "header", "wanted")
+    first_pieces = source_files.where(_records_before(source_files) == 0).drop("records_before")
+    return _with_header(first_pieces, list(HEADER_PHRASES)).withColumns(findings).drop("content", "header", "wanted")
+
+
+def _records_before(source_files: DataFrame) -> Column:
+    """Where a row's records begin in its file, which is not at the start for the later pieces of a large one."""
+    return F.col("records_before") if "records_before" in source_files.columns else F.lit(0)
 
 
 def _is_large() -> Column:
@@ -85,8 +91,9 @@ def _records(source_files: DataFrame, kind: str) -> DataFrame:
     """The records of the accepted files of a kind, with the ``places`` of the standard columns in them."""
     places = F.transform("wanted", lambda column: F.array_position("header", column).cast("int"))
     accepted = _with_header(source_files, [kind]).where(_is_accepted()).withColumn("places", places)
-    numbered = F.posexplode(split_records(F.col("content"))).alias("record_number", "record")
-    return accepted.select("file_id", "restaurant_id", "places", numbered).where(F.col("record_number") > 0)
+    numbered = accepted.select("*", F.posexplode(split_records(F.col("content"))).alias("place", "record"))
+    record_number = (F.col("place") + _records_before(source_files)).alias("record_number")
+    return numbered.where(F.col("place") > 0).select("file_id", "restaurant_id", "places", record_number, "record")
 
 
 def _shared_out(records: DataFrame) -> DataFrame:
@@ -124,3 +131,23 @@ def read_price_lists(source_files: DataFrame) -> DataFrame:
     """The records of all accepted price files, in the layout of the stored ``price_lists``."""
     prices = _standard_columns(_shared_out(_records(source_files, "prices")), "prices")
     return prices.select("restaurant_id", "item_name", F.col("lookup_product_price").alias("product_price"))
+
+
+def file_report(source_files: DataFrame, unusual: DataFrame, lines: DataFrame) -> DataFrame:
+    """What became of every file, given its :func:`unusual_files` and the typed and priced ``lines`` of all."""
+    time = F.col("event_time")
+    records = lines.groupBy("file_id", "record_number", time).agg(F.count(time).alias("rows"))
+    records = records.unionByName(_records(unusual, "prices").select("file_id"), allowMissingColumns=True)
+    loaded = records.groupBy("file_id").agg(
+        F.count("*").alias("loaded_rows"),
+        F.count_if(F.col("rows") == 0).alias("dropped_rows"),
+        F.sum("rows").alias("prepared_rows"),
+        F.min(time).alias("first_event_time"),
+        F.max(time).alias("last_event_time"),
+    )
+    rejected = check_headers(unusual).where(~F.col("accepted")).select("file_id", F.lit("rejected").alias("status"))
+    is_known = F.col("kind").isin(*HEADER_PHRASES)
+    status = F.when(is_known, F.coalesce("status", F.lit("loaded"))).otherwise("unknown_kind")
+    listed = source_files.where(_records_before(source_files) == 0).drop("content", "records_before")
+    report = listed.join(rejected, "file_id", "left").withColumn("status", status).join(loaded, "file_id", "left")
+    return report.fillna(0, ["loaded_rows", "dropped_rows", "prepared_rows"])

@@ -108,7 +108,7 @@ def audit(history: DataFrame) -> DataFrame:
     """For each rule that preparation keeps, the number of rows that break it and the first of them."""
     calendar = calendar_fields(F.col("event_time"))
     row_checks = {
-        "line_value": F.col("order_item_value") != F.col("quantity") * F.col("product_price"),
+        "line_value": ~F.col("order_item_value").eqNullSafe(F.col("quantity") * F.col("product_price")),
         "calendar": F.struct(*calendar) != F.struct(*[value.alias(name) for name, value in calendar.items()]),
         "order_key": F.coalesce(F.col("order_id") != order_key(), F.lit(True)),
         "station": F.col("kitchen_station") != F.col("routed_to"),

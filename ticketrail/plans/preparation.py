@@ -15,6 +15,11 @@ def prepare_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_orders(load(spark, data_dir, "source_files"), scratch_folder(spark, "prepare")).orders
 
 
+def load_manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What preparation made of every listed file: its status, and the rows it loaded, dropped and gave."""
+    return prepare.prepare_orders(load(spark, data_dir, "source_files"), scratch_folder(spark, "manifest")).files
+
+
 def check_file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each raw file, the standard columns that its header misses or names more than once."""
     return exports.check_headers(load(spark, data_dir, "source_files"))

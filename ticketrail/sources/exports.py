@@ -1,86 +1,146 @@
-"""The CSV files that restaurants send, as a table with one row per file."""
+"""The CSV files that restaurants send, as a table in the layout of ``source_files``.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A file above ``MAX_WHOLE_FILE_BYTES``, or a compressed one, becomes many rows with the same ``file_id``. Each has a
+copy of the header and the number of ``records_before`` it, so its records are those of the file read whole.
+"""
+
+import logging
+import re
+from collections import Counter
+from urllib.parse import unquote
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketrail import schemas
+from ticketrail.errors import InvalidInputError, MissingInputError
 from ticketrail.functions.csv_text import first_record
 from ticketrail.operators.joins import look_up
 from ticketrail.sources import files
+from ticketrail.sources.csv_files import joined_lines, with_record_numbers
 from ticketrail.sources.scratch import stage
-from ticketrail.sources.tables import read_table
-from ticketrail.sources.text_files import SPLIT, read_lines
+from ticketrail.sources.tables import MAX_WHOLE_FILE_BYTES, read_table
+from ticketrail.sources.text_files import read_lines
+
+log = logging.getLogger(__name__)
 
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
 RECORDS_PER_PIECE = 1_000
+MANIFEST = schemas.struct(path=schemas.TEXT, restaurant_id=schemas.TEXT, kind=schemas.TEXT)
+OTHER_KIND = "other"
 
-_CSV_FILES = "*.csv"
-_EXPORT_NAME = r"(?i)([^/]+?)[-_/](?:products?[-_])?(order|price)s?(?:[-_.][^/]*)?\.csv\z"
+_COMPRESSED = r"\.(?:gz|bz2)"
+_CSV_ENDING = re.compile(rf"(?i:\.csv)(?:{_COMPRESSED})?\Z")
+_LAST_KIND_WORD = re.compile(r"(?is)(.*[-_. ])?(order|price)s?(?:[-_. ].*)?")
+_EMPTY_AUTHORITY = r"(?<=:)//(?=/)"
+
+Label = tuple[str, str | None, str]
 
 
 def read_exports(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
-    """Raw exports in the layout of ``source_files``, from CSV files or from such a Parquet table.
+    """Every file below a folder, labelled by :func:`label_of`, or a Parquet table of ``source_files``.
 
-    A file's path gives its restaurant and kind: ``north-1-orders.csv``, ``north_1/orders-june.csv``
-    and ``north-1-products-price.csv`` all belong to ``north_1``. A CSV file that is named otherwise
-    fails the job rather than be left out unnoticed. A file above ``max_whole_bytes`` is read by many
-    tasks and becomes many rows, each with a copy of the header.
+    No file is left out unnoticed: a CSV file whose path is unclear fails the job, and any other file gets the
+    kind ``other``, under which the report of loaded files lists it.
     """
     what = "the folder of raw exports"
     files.require_input(spark, location, what)
-    found = spark.read.format("binaryFile").load(location, recursiveFileLookup=True, pathGlobFilter=_CSV_FILES)
-    largest = found.agg(F.max("length")).first()[0]
-    if largest is None:
+    paths = [re.sub(_EMPTY_AUTHORITY, "", unquote(path)) for path in _scan(spark, [location]).inputFiles()]
+    exports = [path for path in paths if _CSV_ENDING.search(path)]
+    if not exports:
         return read_table(spark, location, schemas.SOURCE_FILES, what)
 
-    contents = found.where(F.col("length") <= max_whole_bytes).select(
-        F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"), F.lit(0).alias("piece")
-    )
-    if largest > max_whole_bytes:
-        contents = contents.unionByName(_in_pieces(read_lines(spark, location, _CSV_FILES, max_whole_bytes)))
-
-    path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
-    unnamed = F.raise_error(F.concat(F.lit("cannot tell the restaurant and kind of "), path))
-    named = F.when(path.rlike(_EXPORT_NAME), path).otherwise(unnamed)
-    return contents.select(
-        F.xxhash64("path", "piece").alias("file_id"),
-        F.translate(F.regexp_extract(named, _EXPORT_NAME, 1), "-", "_").alias("restaurant_id"),
-        F.concat(F.lower(F.regexp_extract(named, _EXPORT_NAME, 2)), F.lit("s")).alias("kind"),
-        F.make_valid_utf8("content").alias("content"),
-        path.alias("path"),
-    )
+    root = files.qualified(spark, location if files.is_folder(spark, location) else files.join(location, ".."))
+    labels = {path: label_of(path[len(root) :].lstrip("/")) for path in exports}
+    _refuse(InvalidInputError, "cannot tell the restaurant and kind of", [path for path in exports if not labels[path]])
+    if others := len(paths) - len(exports):
+        log.warning("%d files below %s are not CSV and are not read", others, location)
+    listed = [(path, *labels.get(path, (None, OTHER_KIND))) for path in paths]
+    return _contents(spark, [location], listed, max_whole_bytes, only=_CSV_ENDING.pattern)
 
 
-def _in_pieces(lines: DataFrame) -> DataFrame:
-    """The lines of large files as small CSV texts, cut only between records.
+def read_manifest(spark: SparkSession, location: str, max_whole_bytes: int = MAX_WHOLE_FILE_BYTES) -> DataFrame:
+    """The files that a table of ``path``, ``restaurant_id`` and ``kind`` lists, under those labels.
 
-    A line break ends a record if an even number of quotes precede it in the file. Each split counts its own
-    quotes, which tells the next whether it begins inside a quoted field. This needs well-formed quoting.
+    Relative paths start from the folder that holds the manifest. Files that are missing or listed twice are
+    refused by name, and so are those that Spark hides because their names begin with a dot or an underscore.
     """
-    quotes = F.regexp_count("line", F.lit('"'))
-    earlier_splits = Window.partitionBy("path").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    in_split = Window.partitionBy(*SPLIT).orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("parity", (F.sum(quotes).over(in_split) - quotes) % 2)
-
-    # Records start at the lines whose parity within the split cancels that of the splits before.
-    splits = (
-        lines.groupBy(SPLIT)
-        .agg(F.sum(quotes).alias("quotes"), F.count("*").alias("lines"), F.sum("parity").alias("odd_lines"))
-        .withColumn("starting_parity", F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)) % 2)
-    )
-    records = F.when(F.col("starting_parity") == 1, F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines"))
-    splits = splits.withColumn("records_before", F.coalesce(F.sum(records).over(earlier_splits), F.lit(0)))
-
-    record = F.col("records_before") + F.count_if(F.col("parity") == F.col("starting_parity")).over(in_split)
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "row", "line")))
-    pieces = (
-        lines.join(splits, SPLIT)
-        .withColumn("piece", F.floor(record / RECORDS_PER_PIECE))
-        .groupBy("path", "piece")
-        .agg(F.concat(F.array_join(in_order["line"], "\n"), F.lit("\n")).alias("content"))
+    entries = read_table(spark, location, MANIFEST, "the manifest").collect()
+    _refuse(InvalidInputError, "the manifest has empty fields in", [str(tuple(row)) for row in entries if not all(row)])
+    folder = files.join(location, "..")
+    paths = [row.path if re.match(r"/|\w+:/", row.path) else files.join(folder, row.path) for row in entries]
+    paths = [files.qualified(spark, path) for path in paths]
+    _refuse(InvalidInputError, "the manifest repeats", [path for path, times in Counter(paths).items() if times > 1])
+    _refuse(MissingInputError, "listed files are missing:", [path for path in paths if not files.is_file(spark, path)])
+    _refuse(InvalidInputError, "cannot read the hidden", [path for path in paths if re.search("/[._][^/]*$", path)])
+    if not paths:
+        raise InvalidInputError(f"the manifest lists no files: {location}")
+    listed = [(path, row.restaurant_id, row.kind) for path, row in zip(paths, entries)]
+    return _contents(spark, [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], listed, max_whole_bytes)
+
+
+def label_of(relative_path: str) -> tuple[str, str] | None:
+    """The restaurant and the kind that a path below the source folder names, unless it leaves a doubt.
+
+    The kind is the last word of the file name that is ``order(s)`` or ``price(s)``. The folders and what comes
+    before that word must name one restaurant, dates aside: ``north-1-orders.csv``, ``north_1/2024/orders-june.csv``
+    and ``north-1-products-price.csv`` all belong to ``north_1``.
+    """
+    *folders, name = _CSV_ENDING.sub("", relative_path).split("/")
+    if not (found := _LAST_KIND_WORD.fullmatch(name)):
+        return None
+    start, kind = re.sub(r"(?i)(?:(?:^|[-_. ])products?)?[-_. ]\Z", "", found[1] or ""), f"{found[2].lower()}s"
+    names = {part.replace("-", "_") for part in [*folders, start] if part}
+    names = {part for part in names if not re.fullmatch(r"[\d_.]+", part)} or names
+    # An order file would pass for a price list, so nothing later could catch that mistake.
+    may_hold_orders = kind == "prices" and re.search(r"(?i)(?<![a-z])orders?(?![a-z])", relative_path)
+    return (names.pop(), kind) if len(names) == 1 and not may_hold_orders else None
+
+
+def _refuse(error: type[Exception], problem: str, paths: list[str]) -> None:
+    if paths:
+        raise error(f"{problem} {', '.join(paths)}")
+
+
+def _scan(spark: SparkSession, locations: list[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load(locations, recursiveFileLookup=True)
+
+
+def _plain(path: str) -> Column:
+    return F.regexp_replace(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), _EMPTY_AUTHORITY, "")
+
+
+def _contents(
+    spark: SparkSession, locations: list[str], listed: list[Label], max_whole_bytes: int, only: str = ""
+) -> DataFrame:
+    """The listed files with their content, which is empty for those whose path does not match ``only``."""
+    columns = [pa.array(column, pa.string()) for column in zip(*listed)]
+    labels = spark.createDataFrame(pa.table(columns, MANIFEST.names))
+    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    is_cut = (size > max_whole_bytes) | path.rlike(f"{_COMPRESSED}$")
+    found = _scan(spark, locations).where(path.rlike(only))
+    found = found.withColumns({"path": _plain("_metadata.file_path"), "records_before": F.lit(0).cast("long")})
+    contents = found.where(~is_cut).select("path", F.col("content").cast("string"), "records_before")
+    if not found.where(is_cut).isEmpty():
+        contents = contents.unionByName(_in_pieces(read_lines(spark, locations, path.rlike(only) & is_cut)))
+    without_content = labels.join(contents.select("path"), "path", "left_anti")
+    return contents.join(labels, "path").unionByName(without_content, allowMissingColumns=True).select(
+        F.xxhash64("path").alias("file_id"),
+        "restaurant_id",
+        "kind",
+        F.make_valid_utf8(F.coalesce("content", F.lit(""))).alias("content"),
+        "path",
+        F.coalesce("records_before", F.lit(0)).alias("records_before"),
     )
-    pieces = stage(pieces, "export-pieces")
-    is_first = F.col("piece") == 0
+
+
+def _in_pieces(lines: DataFrame) -> DataFrame:
+    """The lines of large files as small CSV texts, cut only between records."""
+    before = F.floor(F.greatest(F.col("record_number") - 1, F.lit(0)) / RECORDS_PER_PIECE) * RECORDS_PER_PIECE
+    pieces = with_record_numbers(lines).groupBy("path", before.alias("records_before"))
+    pieces = pieces.agg(F.concat(joined_lines(), F.lit("\n")).alias("content"))
+    pieces = stage(pieces.withColumn("path", _plain("path")), "export-pieces")
+    is_first = F.col("records_before") == 0
     headers = pieces.where(is_first).select("path", first_record(F.col("content")).alias("header"))
     headed = F.when(is_first, F.col("content")).otherwise(F.concat("header", F.lit("\n"), "content"))
-    return look_up(pieces, headers, ["path"]).select("path", headed.alias("content"), "piece")
+    return look_up(pieces, stage(headers, "headers"), ["path"]).withColumn("content", headed).drop("header")

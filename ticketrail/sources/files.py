@@ -39,6 +39,17 @@ def is_folder(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isDirectory()
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether ``location`` is an existing file."""
+    return exists(spark, location) and not is_folder(spark, location)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents."""
     system, path = _resolve(spark, location)

@@ -7,8 +7,15 @@ from pyspark.sql.types import StructField, StructType
 
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError, require_columns
+from ticketrail.functions.csv_text import field_value, split_fields
 from ticketrail.functions.json_text import DATE_FORMAT, TIME_FORMAT
 from ticketrail.sources import files
+from ticketrail.sources.csv_files import joined_lines, with_record_numbers
+from ticketrail.sources.scratch import stage
+from ticketrail.sources.text_files import read_lines
+
+# A larger CSV file is shared among many tasks.
+MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 # CSV as in RFC 4180: quotes are doubled, backslashes are plain text and white space is data.
 _CSV = {"header": "true", "escape": '"', "timestampNTZFormat": TIME_FORMAT, "dateFormat": DATE_FORMAT}
@@ -41,7 +48,8 @@ def read_table(
     if location.endswith(".csv") or files.count_matching(spark, location, "*.csv"):
         header = spark.read.options(**_CSV_READ).csv(location).columns
         typed = [schema[name] if name in schema.names else StructField(name, schemas.TEXT) for name in header]
-        stored = read_csv(spark, location, StructType(typed), keep_empty_text)
+        read = _read_large_csv if _has_large_file(spark, location) else read_csv
+        stored = read(spark, location, StructType(typed), keep_empty_text)
     else:
         stored = spark.read.parquet(location)
     if not allow_absent_columns:
@@ -55,6 +63,23 @@ def read_csv(spark: SparkSession, location: str, schema: StructType, keep_empty_
     return spark.read.options(**options).schema(schema).csv(location)
 
 
+def _has_large_file(spark: SparkSession, location: str) -> bool:
+    if files.total_bytes(spark, location) <= MAX_WHOLE_FILE_BYTES:
+        return False
+    return not spark.read.format("binaryFile").load(location).where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty()
+
+
+def _read_large_csv(spark: SparkSession, location: str, schema: StructType, keep_empty_text: bool) -> DataFrame:
+    """The rows of :func:`read_csv`, which needs one task for a whole file because fields may hold line breaks."""
+    records = with_record_numbers(read_lines(spark, location)).groupBy("path", "record_number")
+    records = records.agg(F.regexp_replace(joined_lines(), r"\r\z", "").alias("record"))
+    has_header = F.transform(split_fields(F.col("record")), field_value) == F.lit(schema.names)
+    is_data = F.when(F.col("record_number") > 0, True).when(has_header, False)
+    records = records.where(is_data.otherwise(F.raise_error(F.concat(F.lit("another header in "), "path"))))
+    options = {**_CSV, "mode": "FAILFAST", **(_CSV_KEEP_EMPTY_TEXT if keep_empty_text else {})}
+    return stage(records.select(F.from_csv("record", schema.toDDL(), options).alias("row")).select("row.*"), "csv")
+
+
 def read_table_stream(
     spark: SparkSession,
     location: str,
@@ -87,6 +112,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A table of one row, such as a note of progress."""
+    return spark.range(0, 1, numPartitions=1).select([F.lit(value).alias(name) for name, value in values.items()])
+
+
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier version of a table.
 
@@ -108,6 +138,12 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_days(rows: DataFrame, folder: str, keep_other_days: bool) -> None:
+    """Replace a Parquet table that has a folder per ``order_date``, or only the days that ``rows`` have."""
+    mode = "dynamic" if keep_other_days else "static"
+    replacing(rows, folder).option("partitionOverwriteMode", mode).partitionBy("order_date").parquet(folder)
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Replace a folder of headed UTF-8 CSV files. Sorted rows stay sorted, in file name order."""
     replacing(rows, folder).options(**_CSV_WRITE).csv(folder)

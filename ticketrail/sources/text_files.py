@@ -1,6 +1,6 @@
 """Text files read by many tasks, with the order of their lines kept."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
@@ -9,13 +9,13 @@ ROW_BITS = 33
 SPLIT = ["path", "offset"]
 
 
-def read_lines(spark: SparkSession, location: str, name_pattern: str = "*", over_bytes: int = -1) -> DataFrame:
-    """Each ``line``, up to an LF, of the matching files below ``location`` that are larger than ``over_bytes``.
+def read_lines(spark: SparkSession, location: str | list[str], chosen: Column | None = None) -> DataFrame:
+    """Each ``line``, up to an LF, of the files below ``location``, or of those ``chosen`` by their ``_metadata``.
 
     ``path`` and ``offset`` name the split of the file that a line starts in, and ``row`` rises within it.
     """
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return text.where(F.col("_metadata.file_size") > over_bytes).select(
+    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+    return (text if chosen is None else text.where(chosen)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("row"),
