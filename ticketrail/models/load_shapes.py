@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.errors import require_positive
+from ticketrail.models import convergence
 from ticketrail.sources.scratch import checkpoint
 
 HOURS = 24
 
-_MAX_ITERATIONS = 300
 _SETTLED_SHIFT = 1e-5
 
 
@@ -40,8 +40,9 @@ def cluster_restaurants(lines: DataFrame, clusters: int = 4, seed: int = 1) -> D
     members = profiles.withColumn("cluster", F.lit(0))
     if wanted > 1:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=wanted, seed=seed, maxIter=_MAX_ITERATIONS, tol=_SETTLED_SHIFT, predictionCol="cluster")
-        model = k_means.fit(points)
+        k_means = KMeans(k=wanted, seed=seed, tol=_SETTLED_SHIFT, predictionCol="cluster")
+        model = k_means.setMaxIter(convergence.MAX_ITERATIONS).fit(points)
+        convergence.report_if_unsettled("the clustering of restaurants", model.summary.numIter)
         members = model.transform(points).drop("features")
         for extra in range(sum(size > 0 for size in model.summary.clusterSizes), wanted):
             members = split_off_furthest(members, wanted + extra)

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketrail.models import convergence
 from ticketrail.operators.history import unseen_events
 from ticketrail.operators.windows import OVERLOAD_THRESHOLD, WINDOW_SIZE, cut_into_windows
 from ticketrail.sources.scratch import checkpoint, stage
@@ -89,7 +90,9 @@ class RiskModel:
             # Nothing to tell apart: fall back on the smoothed rate of overloads.
             return cls(math.log((outcomes.get(1.0, 0) + 0.5) / (outcomes.get(0.0, 0) + 1)), {})
         examples = cases.withColumn("features", array_to_vector(F.array(*_SIGNS)))
-        fitted = LogisticRegression(weightCol="windows", regParam=1e-5, maxIter=25).fit(examples)
+        regression = LogisticRegression(weightCol="windows", regParam=1e-5, tol=1e-4)
+        fitted = regression.setMaxIter(convergence.MAX_ITERATIONS).fit(examples)
+        convergence.report_if_unsettled("the overload risk model", fitted.summary.totalIterations)
         return cls(fitted.intercept, dict(zip(_SIGNS, fitted.coefficients.toArray().tolist())))
 
     def risk(self) -> Column:

@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.reuse import let
+from ticketrail.models import convergence
 from ticketrail.operators.ranking import descending
 from ticketrail.operators.stations import DEFAULT_STATION, WORD
 from ticketrail.sources.scratch import checkpoint
 
-# Bounds the model, which every task receives, whatever the number of names.
-MAX_TERMS = 2**18
+# Terms are hashed into this many features, which bounds the model without leaving any term out.
+TERM_BUCKETS = 2**18
 
 HOLD_OUT_EVERY = 5
 
@@ -28,7 +29,7 @@ def recorded_stations(lines: DataFrame) -> DataFrame:
 
 
 def _terms(name: Column) -> Column:
-    """The words of a name, and the start and the end of each, one of which survives a typo.
+    """The buckets of a name's words, and of the start and the end of each, one of which survives a typo.
 
     An empty term is always added, so that there is a vocabulary even if no name has a letter.
     """
@@ -36,7 +37,8 @@ def _terms(name: Column) -> Column:
     def with_word_parts(words: Column) -> Column:
         starts = F.transform(words, lambda word: F.concat(F.substring(word, 1, 4), F.lit("-")))
         ends = F.transform(words, lambda word: F.concat(F.lit("-"), F.substring(word, -4, 4)))
-        return F.concat(words, starts, ends, F.lit([""]))
+        terms = F.concat(words, starts, ends, F.lit([""]))
+        return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), F.lit(TERM_BUCKETS)).cast("string"))
 
     return let(F.regexp_extract_all(F.lower(name), F.lit(WORD), 0), with_word_parts)
 
@@ -59,13 +61,17 @@ class StationClassifier:
         if len(labeller.labels) < 2:
             return cls(labeller.labels or [DEFAULT_STATION])
         steps = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_TERMS, binary=True),
-            LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30),
+            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERM_BUCKETS, binary=True),
+            LogisticRegression(
+                family="multinomial", regParam=1e-4, standardization=False, tol=1e-3, maxIter=convergence.MAX_ITERATIONS
+            ),
         ]
         # Names that differ only in case, spacing or punctuation are one example.
         distinct = names.select(_terms(F.col("item_name")).alias("terms"), "recorded_station").distinct()
         examples = checkpoint(labeller.transform(distinct))
-        return cls(labeller.labels, Pipeline(stages=steps).fit(examples))
+        model = Pipeline(stages=steps).fit(examples)
+        convergence.report_if_unsettled("the station classifier", model.stages[-1].summary.totalIterations)
+        return cls(labeller.labels, model)
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add the ``predicted_station`` for each row's ``item_name``."""
