@@ -32,7 +32,30 @@ def frequent_items(contents: DataFrame, min_orders: int) -> DataFrame:
 
 
 def item_pairs(lines: DataFrame, min_orders: int = 5, max_basket: int = MAX_BASKET) -> DataFrame:
-    """The pairs of items that at least ``min_orders`` orders hold together, with their lift.
+    """The pairs of items that at least ``min_orders`` orders hold together, with their lift."""
+    require_positive(min_orders=min_orders, max_basket=max_basket)
+    contents = order_contents(lines)
+    sizes = order_sizes(contents)
+    a, b = F.least("low_item", "high_item"), F.greatest("low_item", "high_item")
+    return frequent_pairs(contents, frequent_items(contents, min_orders), sizes, min_orders, max_basket).select(
+        a["item_name"].alias("item_a"),
+        b["item_name"].alias("item_b"),
+        "pair_orders",
+        a["orders"].alias("orders_a"),
+        b["orders"].alias("orders_b"),
+        (F.col("pair_orders") * float(sizes.count()) / (a["orders"].cast("double") * b["orders"])).alias("lift"),
+    )
+
+
+def order_sizes(contents: DataFrame) -> DataFrame:
+    """Each order's number of distinct items."""
+    return stage(contents.groupBy(ORDER).agg(F.count("*").alias("size")), "order-sizes")
+
+
+def frequent_pairs(
+    contents: DataFrame, items: DataFrame, sizes: DataFrame, min_orders: int, max_basket: int
+) -> DataFrame:
+    """The numbers ``low`` and ``high`` of the items that ``min_orders`` or more ``pair_orders`` hold together.
 
     The counts are exact for orders of any size, but three things keep a huge order from being paired up
     in one place or at all:
@@ -42,15 +65,9 @@ def item_pairs(lines: DataFrame, min_orders: int = 5, max_basket: int = MAX_BASK
       so they only add to pairs found elsewhere, through one bit per order on each item.
     - Any other order with more than ``max_basket`` items is cut into pieces that go to different tasks.
     """
-    require_positive(min_orders=min_orders, max_basket=max_basket)
-    contents = order_contents(lines)
-    items = frequent_items(contents, min_orders)
     held = look_up(contents, items, ["item_name"], "inner").select(*ORDER, "item")
-    sizes = stage(contents.groupBy(ORDER).agg(F.count("*").alias("size")), "order-sizes")
     is_large = F.col("size") > max_basket
-    all_orders, any_large = sizes.agg(F.count("*"), F.bool_or(is_large)).first()
-
-    if any_large:
+    if not sizes.where(is_large).isEmpty():
         large = stage(sizes.where(is_large), "large-orders")
         in_large = checkpoint(look_up(held, large, ORDER, "inner"))
         aside = first_rows(large, [descending("size"), *ORDER], _MASK_BITS).where(F.col("position") < min_orders)
@@ -69,17 +86,9 @@ def item_pairs(lines: DataFrame, min_orders: int = 5, max_basket: int = MAX_BASK
         .agg(F.count("*").alias("meetings"))
     )
     described = items.select("item", F.struct("item_name", "orders", "mask"))
-    a, b = F.least("low_item", "high_item"), F.greatest("low_item", "high_item")
     pairs = counts.join(described.toDF("low", "low_item"), "low").join(described.toDF("high", "high_item"), "high")
     pair_orders = F.col("meetings") + F.bit_count(F.col("low_item.mask").bitwiseAND(F.col("high_item.mask")))
-    return pairs.where(pair_orders >= min_orders).select(
-        a["item_name"].alias("item_a"),
-        b["item_name"].alias("item_b"),
-        pair_orders.alias("pair_orders"),
-        a["orders"].alias("orders_a"),
-        b["orders"].alias("orders_b"),
-        (pair_orders * float(all_orders) / (a["orders"].cast("double") * b["orders"])).alias("lift"),
-    )
+    return pairs.withColumn("pair_orders", pair_orders).where(pair_orders >= min_orders)
 
 
 def _baskets(held: DataFrame, *piece: Column) -> DataFrame:

@@ -1,59 +1,48 @@
 """Combinations of dishes, of any size, that are often ordered together.
 
-This is Apriori with count distribution (Agrawal and Shafer, "Parallel Mining of Association Rules",
-1996). The orders stay where they are. For each set size, every task counts the candidate sets in its
-own orders, and only the counts are shuffled. FP-growth would instead gather all orders with a given
-dish in one task's memory, and the best-selling dish may be in a third of them.
+Sets grow one item at a time, as in Apriori, but only sets that occur are ever counted. Each order keeps a row for
+every frequent set that it holds, with the items that could extend it. A join with the frequent sets of one size
+narrows those rows for the next, so there is no table of candidates and nothing passes through one process.
+FP-growth would gather all orders with a given dish in one task, and the best seller may be in a third of them.
 """
 
 import math
-from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import require_positive
-from ticketrail.operators.baskets import frequent_items, order_contents
+from ticketrail.operators.baskets import MAX_BASKET, frequent_items, frequent_pairs, order_contents, order_sizes
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.sales import ORDER
-from ticketrail.sources.scratch import checkpoint
-
-MAX_CANDIDATES = 1_000_000
-
-_WORDS_PER_STEP = 2**16
+from ticketrail.sources.scratch import stage
 
 
 def frequent_item_sets(
-    lines: DataFrame, min_support: float = 0.002, min_orders: int = 10, max_candidates: int = MAX_CANDIDATES
+    lines: DataFrame, min_support: float = 0.002, min_orders: int = 10, max_candidates: int = MAX_BASKET**2
 ) -> DataFrame:
     """The sets of two or more items that at least ``min_support`` of all orders, and ``min_orders``, hold.
 
     Baskets keep frequent items only, of which there are at most the mean order size divided by
-    ``min_support``, so no order can make one large. Tasks receive about ``max_candidates`` candidates at
-    most; any more are counted in further passes.
+    ``min_support``, so no order can make one large. An order with more than about ``max_candidates`` pairs
+    is paired up in pieces, by several tasks.
     """
     require_positive(min_orders=min_orders, max_candidates=max_candidates)
     contents = order_contents(lines)
-    all_orders = contents.select(ORDER).distinct().count()
+    sizes = order_sizes(contents)
+    all_orders = sizes.count()
     needed = max(min_orders, math.ceil(Fraction(str(min_support)) * all_orders))
     items = frequent_items(contents, needed)
-    held = look_up(contents, items, ["item_name"], "inner")
-    baskets = held.groupBy(ORDER).agg(F.collect_list("item").alias("items"))
-    baskets = checkpoint(baskets.select("items").where(F.size("items") > 1))
-
-    frequent = items.select(F.array("item").alias("items"), F.col("orders").alias("set_orders"))
-    found = frequent.limit(0)
-    while True:
-        portions = _in_portions(_candidates(frequent), max_candidates)
-        counted = [_count_in_baskets(portion, baskets, needed) for portion in portions]
-        if not counted:
-            break
-        frequent = reduce(DataFrame.union, counted)
+    pairs = frequent_pairs(contents, items, sizes, needed, math.isqrt(max_candidates))
+    found = frequent = stage(pairs.select(F.array("high", "low"), "pair_orders").toDF("items", "set_orders"), "sets")
+
+    baskets = look_up(contents, items, ["item_name"], "inner").groupBy(ORDER).agg(F.collect_list("item").alias("rest"))
+    held = _extended(baskets.select(F.array().cast("array<long>").alias("items"), "rest"))
+    while not frequent.isEmpty():
+        held = stage(_extended(_with_frequent_rest(held, frequent)), "held-sets")
+        counts = held.withColumn("added", F.explode("rest")).groupBy(F.array_append("items", F.col("added"))).count()
+        frequent = stage(counts.toDF("items", "set_orders").where(F.col("set_orders") >= needed), "sets")
         found = found.union(frequent)
 
     members = found.withColumn("item", F.explode("items")).join(items, "item")
@@ -62,57 +51,16 @@ def frequent_item_sets(
     return named.select("item_names", F.size("items").alias("set_size"), "set_orders", support.alias("support"))
 
 
-def _candidates(frequent: DataFrame) -> DataFrame:
-    """The unions of two frequent sets that differ in their last item. No other larger set can be frequent.
-
-    A set lists its rarest item first, which keeps the number of sets with a common beginning small.
-    """
-    last = F.element_at("items", -1)
-    siblings = Window.partitionBy(F.slice("items", F.lit(1), F.size("items") - 1)).orderBy(last)
-    earlier_siblings = siblings.rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        frequent.withColumn("additions", F.collect_list(last).over(earlier_siblings))
-        .withColumn("added", F.explode("additions"))
-        .select(F.array_append("items", F.col("added")).alias("items"))
-    )
-
-
-def _in_portions(candidates: DataFrame, max_candidates: int) -> Iterator[np.ndarray]:
-    """The candidates as matrices with a row of item numbers each, small enough to broadcast."""
-    portions = math.ceil(candidates.count() / max_candidates)
-    for portion in range(portions):
-        sets = candidates.where(F.pmod(F.xxhash64("items"), F.lit(portions)) == portion).toArrow()["items"]
-        if len(sets):
-            yield pc.list_flatten(sets).to_numpy().reshape(len(sets), -1)
-
-
-def _count_in_baskets(candidates: np.ndarray, baskets: DataFrame, needed: int) -> DataFrame:
-    """The candidates that at least ``needed`` baskets hold, with that number.
-
-    A task gives every item one bit per basket. The baskets that hold a set are the AND of its items'
-    bits, so the cost does not depend on how large a basket is.
-    """
-    shared = baskets.sparkSession.sparkContext.broadcast(candidates)
+def _with_frequent_rest(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Keep of each row's ``rest`` the items that extend its set to a frequent one."""
+    beginning = F.slice("items", F.lit(1), F.size("items") - 1).alias("items")
+    extensions = frequent.groupBy(beginning).agg(F.collect_list(F.element_at("items", -1)).alias("extensions"))
+    narrowed = look_up(held.where(F.size("rest") > 1), extensions, ["items"], "inner")
+    return narrowed.select("items", F.array_intersect("rest", "extensions").alias("rest"))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, members = np.unique(shared.value, return_inverse=True)
-        totals = np.zeros(len(members), np.int64)
-        for batch in batches:
-            # Items that are in no candidate share a spare last row.
-            rows = pc.index_in(pc.list_flatten(batch["items"]), pa.array(items)).fill_null(len(items)).to_numpy()
-            words, places = np.divmod(pc.list_parent_indices(batch["items"]).to_numpy().astype(np.uint64), 64)
-            bits = np.zeros((len(items) + 1, batch.num_rows // 64 + 1), np.uint64)
-            np.bitwise_or.at(bits, (rows, words), np.uint64(1) << places)
-            step = max(1, _WORDS_PER_STEP // bits.shape[1])
-            for start in range(0, len(members), step):
-                holders = reduce(np.bitwise_and, (bits[column] for column in members[start : start + step].T))
-                totals[start : start + step] += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
-        seen = shared.value[totals > 0]
-        sets = pa.ListArray.from_arrays(np.arange(len(seen) + 1, dtype=np.int32) * seen.shape[1], seen.ravel())
-        yield pa.record_batch({"items": sets, "set_orders": totals[totals > 0]})
 
-    partial_counts = baskets.mapInArrow(count, "items array<bigint>, set_orders bigint")
-    counts = partial_counts.groupBy("items").agg(F.sum("set_orders").alias("set_orders"))
-    frequent = checkpoint(counts.where(F.col("set_orders") >= needed))
-    shared.unpersist()
-    return frequent
+def _extended(held: DataFrame) -> DataFrame:
+    """Each set with one more of its ``rest``. Only commoner items remain, which keeps a best seller's rest short."""
+    placed = held.withColumn("rest", F.sort_array("rest")).select("*", F.posexplode("rest").alias("place", "added"))
+    rest = F.slice("rest", F.lit(1), F.col("place")).alias("rest")
+    return placed.where(F.col("place") > 0).select(F.array_append("items", F.col("added")).alias("items"), rest)
