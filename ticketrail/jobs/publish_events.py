@@ -6,20 +6,28 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketrail.errors import InvalidInputError
 from ticketrail.jobs.support import observed
 from ticketrail.jobs.transfers import Transfer
 from ticketrail.operators import events
+from ticketrail.operators.ordering import with_position
+from ticketrail.operators.partitioning import in_range_of, range_ends
 from ticketrail.operators.ranking import earliest_lines
-from ticketrail.schemas import PUBLISHED_MESSAGES, STREAM_RECORDS
+from ticketrail.schemas import LONG, PUBLISHED_MESSAGES, STREAM_RECORDS, struct
 from ticketrail.sources import files
-from ticketrail.sources.scratch import checkpoint
-from ticketrail.sources.tables import conform, read_table, read_table_stream, write_lines
+from ticketrail.sources.batches import AppendTable
+from ticketrail.sources.scratch import checkpoint, scratch_folder, stage
+from ticketrail.sources.tables import conform, read_table, read_table_stream, single_row, write_lines
 
 MESSAGES = "messages"
 JSONL_COPY = "events_jsonl"
 PREVIEW = "first_events_jsonl"
+SENT_RANGES = "sent_ranges"
+
+STEP_EVENTS = 10_000_000
 
 _PUBLISHED = "the published events"
+_ANOTHER_HISTORY = "differ from those published; send a renumbered or corrected history to a new output"
 
 
 @dataclass(frozen=True)
@@ -37,17 +45,32 @@ class FolderSink:
         """The folder of the runs."""
         return files.join(self.root, MESSAGES)
 
-    def send(self, messages: DataFrame) -> int:
-        """Add the messages that no earlier run, finished or not, has published, and return their number."""
-        spark = messages.sparkSession
-        runs = files.count_matching(spark, self.location, "run=*")
-        if runs:
-            published = spark.read.schema(PUBLISHED_MESSAGES).parquet(self.location)
-            messages = messages.join(published, "event_id", "left_anti").orderBy("partition_key", "key_position")
-        counted, counts = observed(messages, sent=F.count("*"))
+    def send(self, lines: DataFrame) -> int:
+        """Add the events that no earlier run, finished or not, has published, and return their number.
+
+        A history in which a published id has other values, or another place in its key, is refused whole.
+        """
+        runs = files.count_matching(lines.sparkSession, self.location, "run=*")
+        counted, counts = observed(self._unsent(lines) if runs else events.keyed_messages(lines), sent=F.count("*"))
         counted.write.parquet(files.join(self.location, f"run={runs}"))
         return counts.get["sent"]
 
+    def _unsent(self, lines: DataFrame) -> DataFrame:
+        """Only ids and digests are numbered and compared; whole events move only if they are to be sent."""
+        digests = lines.select("event_id", "restaurant_id", F.xxhash64(events.event_payload()).alias("digest"))
+        numbered = with_position(stage(digests, "digests"), ["event_id"], ["restaurant_id"], "key_position")
+        published = lines.sparkSession.read.schema(PUBLISHED_MESSAGES).parquet(self.location)
+        sent = F.struct("key_position", F.xxhash64("payload").alias("digest")).alias("sent")
+        compared = numbered.join(published.select("event_id", sent), "event_id", "left")
+        unmatched = compared.where("NOT sent <=> struct(key_position, digest)")
+        unmatched = stage(unmatched.select("event_id", "key_position", "sent"), "unsent")
+        changed, first = unmatched.where("sent IS NOT NULL").agg(F.count("*"), F.min("event_id")).first()
+        if changed:
+            raise InvalidInputError(f"{changed} events from id {first} on {_ANOTHER_HISTORY}")
+        unsent = lines.where(in_range_of(unmatched, "event_id")).join(unmatched, "event_id")
+        messages = unsent.select("event_id", "restaurant_id", "key_position", events.event_payload())
+        return messages.toDF(*PUBLISHED_MESSAGES.names).orderBy("partition_key", "key_position")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages as published."""
         return read_table(spark, self.location, PUBLISHED_MESSAGES, _PUBLISHED)
@@ -75,21 +98,38 @@ def _as_records(messages: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ConnectorSink:
-    """Any Spark data source that takes ``key`` and ``value`` columns, such as ``kafka``."""
+    """Any Spark data source that takes ``key`` and ``value`` columns, such as ``kafka``.
+
+    A broker keeps a key's order only among the messages of one producer. So the history goes out in consecutive
+    ranges of about ``step_events`` ids, one after another, and a task holds a restaurant's part of one range.
+    Finished ranges are recorded below ``root``: a rerun repeats only the one that was interrupted.
+    """
 
     source_format: str
     options: Mapping[str, str] = field(default_factory=dict)
-
-    def send(self, messages: DataFrame) -> int:
-        """Append the messages and return their number.
-
-        A broker keeps a key's order only if one producer sends them all, so unlike :class:`FolderSink`
-        this cannot split a large restaurant.
-        """
-        in_order = messages.repartition("partition_key").sortWithinPartitions("partition_key", "key_position")
-        counted, counts = observed(in_order.select("partition_key", "payload").toDF("key", "value"), sent=F.count("*"))
-        counted.write.format(self.source_format).options(**self.options).mode("append").save()
-        return counts.get["sent"]
+    root: str | None = None
+    step_events: int = STEP_EVENTS
+
+    def send(self, lines: DataFrame) -> int:
+        """Append the events beyond the recorded ranges, which must be unchanged, and return their number."""
+        spark, event_id, digest = lines.sparkSession, F.col("event_id"), F.bit_xor(F.xxhash64("payload"))
+        folder = files.join(self.root or scratch_folder(spark, "connector"), SENT_RANGES)
+        ranges = AppendTable(spark, folder, struct(last_id=LONG, events=LONG, digest=LONG))
+        messages = lines.select(event_id, "restaurant_id", events.event_payload())
+        last_id, *recorded = ranges.read().agg(F.max("last_id"), F.sum("events"), F.bit_xor("digest")).first()
+        earlier = messages.where(event_id <= last_id).agg(F.count("*"), digest)
+        if last_id is not None and list(earlier.first()) != recorded:
+            raise InvalidInputError(f"the events up to id {last_id} {_ANOTHER_HISTORY}")
+
+        unsent, total = messages if last_id is None else messages.where(event_id > last_id), 0
+        for end in range_ends(unsent, "event_id", self.step_events):
+            step = unsent.where(event_id <= end).repartition("restaurant_id").sortWithinPartitions(event_id)
+            step, counts = observed(step, events=F.count("*"), digest=digest)
+            writer = step.select("restaurant_id", "payload").toDF("key", "value").write
+            writer.format(self.source_format).options(**self.options).mode("append").save()
+            ranges.append(single_row(spark, last_id=end, **counts.get))
+            unsent, total = messages.where(event_id > end), total + counts.get["events"]
+        return total
 
 
 def publish_events(
@@ -100,7 +140,7 @@ def publish_events(
     ``jsonl_root`` also gets a copy as JSON lines in id order, and the first ``echo`` events are printed.
     """
     transfer = Transfer("publish")
-    transfer.add(sink.send(events.keyed_messages(lines)))
+    transfer.add(sink.send(events.as_events(lines)))
     if jsonl_root:
         in_id_order = events.as_events(lines).orderBy("event_id")
         write_lines(in_id_order.select(events.event_payload()), files.join(jsonl_root, JSONL_COPY))

@@ -1,5 +1,7 @@
 """Shaping scans: reading only the files that matter, and keeping all cores busy with few files."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,3 +34,13 @@ def in_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
     """
     lowest, highest = rows.agg(F.min(column), F.max(column)).first()
     return F.lit(False) if lowest is None else F.col(column).between(lowest - margin, highest + margin)
+
+
+def range_ends(rows: DataFrame, column: str, max_rows: int) -> list[int]:
+    """The ascending last values of consecutive ranges of an integer column, of about ``max_rows`` rows at most."""
+    count, highest = rows.agg(F.count(column), F.max(column)).first()
+    steps = math.ceil(count / max_rows)
+    if steps <= 1:
+        return [highest] * steps
+    shares = [step / steps for step in range(1, steps)]
+    return sorted({*rows.agg(F.percentile_approx(column, shares, 10 * steps)).first()[0], highest})

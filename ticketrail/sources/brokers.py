@@ -18,6 +18,11 @@ def read_broker_stream(spark: SparkSession, source_format: str, options: Mapping
     return as_stream_records(reader.load())
 
 
+def read_broker(spark: SparkSession, source_format: str, options: Mapping[str, str]) -> DataFrame:
+    """What the topic holds now, as a table. No consumer's position moves."""
+    return as_stream_records(spark.read.format(source_format).options(**options).load())
+
+
 def as_stream_records(messages: DataFrame) -> DataFrame:
     """Rows with the columns of Spark's Kafka source as ``stream_records``, timed in the session's zone."""
     records = messages.select(
