@@ -1,6 +1,7 @@
 """Events as JSON, checked against Python's own parser. The broken payloads are made up for these tests."""
 
 import json
+import os
 import re
 from collections import Counter
 from datetime import date, datetime
@@ -228,6 +229,33 @@ def test_a_connector_gets_keys_and_values_and_its_failure_fails_the_job(spark, r
         publish_events(lines, ConnectorSink("no_such_connector"))
 
 
+def test_a_renumbered_or_corrected_history_is_refused(spark, tmp_path):
+    first, second = line(1, item_name="A"), line(2, item_name="B")
+    renumbered = [line(1, item_name="earlier"), first | {"event_id": 2}, second | {"event_id": 3}]
+    connector = ConnectorSink("json", {"path": str(tmp_path / "topic")}, str(tmp_path / "progress"))
+    for sink in (FolderSink(str(tmp_path)), connector):
+        assert publish_events(frame(spark, [first, second]), sink).records == 2
+        for history in (renumbered, [first, second | {"quantity": 9}]):
+            with pytest.raises(ValueError, match="differ from those published"):
+                publish_events(frame(spark, history), sink)
+        assert publish_events(frame(spark, [first, second, line(3)]), sink).records == 1
+
+
+def test_a_connector_gets_a_large_restaurant_in_consecutive_steps(spark, root):
+    lines = frame(spark, [line(event_id) for event_id in range(60, 0, -1)])
+    assert publish_events(lines, ConnectorSink("json", {"path": root}, step_events=20)).records == 60
+    parts = [part.read_text().splitlines() for part in sorted(Path(root).glob("part-*"), key=os.path.getmtime)]
+    assert max(map(len, parts)) <= 25
+    assert [json.loads(json.loads(text)["value"])["event_id"] for part in parts for text in part] == [*range(1, 61)]
+
+
+@pytest.mark.parametrize("absent", ["event_id", "restaurant_id", "event_time"])
+def test_compact_events_without_a_column(spark, root, absent):
+    frame(spark, [line(1)]).drop(absent).write.parquet(f"{root}/order_items.parquet")
+    payload = json.loads(transport.compact_event_json(spark, root).first().payload)
+    assert [name for name, value in payload.items() if value is None] == [absent]
+
+
 def test_absent_columns_get_stand_ins_in_events_and_null_in_compact_ones(spark):
     lines = frame(spark, [line(1, item_name=None)]).select("event_id", "item_name")
     full = json.loads(events.keyed_messages(lines).first().payload)

@@ -9,11 +9,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import NOON, assert_matches_sql, input_rows, line, text_lines, tuples_of, write_table
+from tests.helpers import NOON, assert_matches_sql, frame, input_rows, line, text_lines, tuples_of, write_table
+from ticketrail import schemas
 from ticketrail.errors import InvalidInputError
 from ticketrail.plans import live_sql, transport, transport_sql
 from ticketrail.plans.output import with_plain_totals
+from ticketrail.sources import batches, files
 from ticketrail.sources.archive import read_archive
+from ticketrail.sources.buckets import Buckets
 from ticketrail.sources.catalog import TABLES, load
 from ticketrail.sources.tables import read_table_stream
 from ticketrail.streaming.alerts import OverloadAlerts
@@ -146,6 +149,56 @@ def test_count_windows_start_at_the_first_id_and_are_stored_while_partial(spark,
         CountWindows(spark, root, size=4).start(stream)
 
 
+def test_a_full_window_keeps_no_events_and_differing_copies_count_once(spark, tmp_path, root):
+    batches = [line(1, quantity=2), line(1, quantity=9), line(3)], [line(2), line(3, quantity=0)], [line(2, quantity=9)]
+    job = CountWindows(spark, root, size=2)
+    windows = job.catch_up(Landing(spark, tmp_path).land(*batches))
+    assert tuples_of(windows, "window_number", "order_count", "total_quantity") == [(1, 2, 3), (2, 1, 1)]
+    assert dict(job.contents.read().select("window_number", "events.event_id").collect()) == {1: None, 2: [3]}
+
+
+def test_a_view_that_is_being_read_outlasts_the_next_batch(spark, tmp_path, root):
+    job, landing = LiveServingView(spark, root, frame(spark, [line(1)])), Landing(spark, tmp_path)
+    being_read = job.catch_up(landing.land([line(2)]))
+    assert tuples_of(job.catch_up(landing.land([line(3)])), "recent_order_count") == [(2,)]
+    assert tuples_of(being_read, "recent_order_count") == [(1,)]
+
+
+def test_a_batch_opens_only_its_own_buckets_however_many_are_stored(spark, root, monkeypatch):
+    table = batches.AppendTable(spark, root, schemas.struct(pane=schemas.LONG), Buckets("pane", 10))
+    for number in range(300):
+        write_table(Path(root, f"batch={number}", "part-0.parquet"), [{"pane": -1 - number}], table.schema)
+        Path(root, "_buckets", str(4095 - number // 10), "0", f"batch={number}").mkdir(parents=True)
+    listed, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *where: listed.append(found := matching(*where)) or found)
+    monkeypatch.setattr(batches, "MAX_MARKS", 3)
+    for step in range(8):
+        fresh = table.write(spark.range(step, step + 11, 10, 1).toDF("pane"), 300 + step)
+        earlier = table.around(fresh if step % 4 == 3 else fresh.where("pane < 10"), before=300 + step, margin=step)
+        wanted = [*range(step), *[pane for pane in range(10, 10 + step) if step % 4 == 3 or pane <= 2 * step]]
+        assert tuples_of(earlier) == [(pane,) for pane in wanted]
+        assert len(earlier.inputFiles()) <= 4
+    assert max(map(len, listed)) <= 4
+
+
+def test_an_order_that_claims_no_size_is_of_unknown_status(spark, tmp_path, root):
+    orders = OrderCompletion(spark, root).catch_up(Landing(spark, tmp_path).land([line(1, total_products=None)]))
+    assert tuples_of(orders, "order_status") == [("unknown",)]
+
+
+def test_a_stored_table_is_replayed_in_sequence_order_across_a_stop(spark, awkward_dir, tmp_path, root):
+    rows, landing = input_rows(awkward_dir, "stream_records"), Landing(spark, tmp_path, "stream_records")
+    landing.land(rows[1::2], rows[::2])
+    records, stopping = spark.read.parquet(str(landing.folder)), LateEvents(spark, root)
+    stopping.store = lambda batch, number: LateEvents.store(stopping, batch, number) or 1 / (1 - number)
+    with pytest.raises(ZeroDivisionError):
+        stopping.replay(records, batch_records=len(rows) // 4)
+    late = LateEvents(spark, root).replay(records, batch_records=len(rows) // 2)
+    assert_matches_sql(late, awkward_dir, transport_sql.STREAM_LATE_EVENTS)
+    with pytest.raises(InvalidInputError, match="no longer those"):
+        LateEvents(spark, root).replay(records.limit(5))
+
+
 def test_limited_lateness_drops_late_events_and_forgets_old_ids(spark, tmp_path, root):
     job = TimeWindows(spark, root, duration_seconds=90, slide_seconds=60, lateness_seconds=600)
     batches = [at(1, 0.25), at(2, 60.75)], [at(2, 60.75)], [at(3, 0), at(4, 55.5)]

@@ -70,6 +70,17 @@ def is_event() -> Column:
     return F.col("status") == "event"
 
 
+def with_zero_amounts(events: DataFrame) -> DataFrame:
+    """Decoded events with 0 for a quantity or a value that their message lacked."""
+    amounts = [schemas.ORDER_EVENTS[name] for name in ("quantity", "order_item_value")]
+    return events.withColumns({field.name: F.coalesce(field.name, F.lit(0).cast(field.dataType)) for field in amounts})
+
+
+def typed_events(records: DataFrame) -> DataFrame:
+    """The events among raw stream records, in the layout of the typed feed."""
+    return with_zero_amounts(decode_events(records).where(is_event()).select(EVENT_COLUMNS))
+
+
 def first_copies(events: DataFrame, order: str) -> DataFrame:
     """Each event once, taken whole from its copy with the lowest ``order``, with the number of ``copies``."""
     values = F.struct(*[name for name in events.columns if name != "event_id"])

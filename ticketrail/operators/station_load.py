@@ -102,12 +102,13 @@ def peak_load(lines: DataFrame, span_seconds: int = 15 * MINUTE) -> DataFrame:
     )
 
 
-def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
+def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE, not_before: str = "arrival") -> DataFrame:
     """Add ``arrival`` in clock seconds, ``wait_seconds`` and ``work_seconds``; a station does one line at a time.
 
     "Start when the line has arrived and the one before is done" looks sequential, but unrolls to: the
     work before the line, plus the largest lead that any arrival so far had over the work before it.
-    A running sum and a running maximum can both be taken in slices.
+    A running sum and a running maximum can both be taken in slices. The column ``not_before``, in clock
+    seconds, can hold a line back beyond its arrival.
     """
     queued = lines.withColumns(
         {
@@ -118,7 +119,7 @@ def line_waits(lines: DataFrame, seconds_per_unit: int = MINUTE) -> DataFrame:
     slices = Slices(queued, STATION, ["arrival", "event_id"])
     so_far = slices.within.rowsBetween(Window.unboundedPreceding, 0)
     in_slice = slices.rows.withColumn("_work_before", F.sum("work_seconds").over(so_far) - F.col("work_seconds"))
-    in_slice = in_slice.withColumn("_lead", F.col("arrival") - F.col("_work_before"))
+    in_slice = in_slice.withColumn("_lead", F.greatest("arrival", not_before) - F.col("_work_before"))
 
     parts = (
         in_slice.groupBy(SLICE, *STATION)

@@ -6,8 +6,11 @@ from ticketrail.plans.output import with_plain_totals
 from ticketrail.sources.catalog import load, load_stream
 from ticketrail.sources.scratch import scratch_folder
 from ticketrail.streaming.alerts import OverloadAlerts
+from ticketrail.streaming.corrections import WindowCorrections
 from ticketrail.streaming.job import StreamJob
+from ticketrail.streaming.layers import LiveLayers
 from ticketrail.streaming.lines import PreparedLines
+from ticketrail.streaming.queues import OrderQueues
 from ticketrail.streaming.sessions import RushSessions
 from ticketrail.streaming.totals import KitchenWorkload, LoadAgainstHistory, OrderCompletion, PopularItems
 from ticketrail.streaming.windows import CountWindows, LiveServingView, TimeWindows
@@ -38,6 +41,22 @@ def stream_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(LiveServingView, spark, data_dir, history=load(spark, data_dir, "order_items"))
 
 
+def stream_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's totals, alerts and status, kept live from nothing but the raw stream."""
+    return _caught_up(LiveLayers, spark, data_dir)
+
+
+def stream_window_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clock minute as it stood when it closed, ten minutes after its end, and what came too late for it."""
+    job = WindowCorrections(spark, scratch_folder(spark, "corrections"))
+    return with_plain_totals(job.replay(load(spark, data_dir, "stream_records")))
+
+
+def stream_order_queues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and the work that each station still has ahead of it, by quarter of an hour."""
+    return _caught_up(OrderQueues, spark, data_dir)
+
+
 def stream_kitchen_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running totals of lines, units and value for every restaurant's stations."""
     return _caught_up(KitchenWorkload, spark, data_dir)

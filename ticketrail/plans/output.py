@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MONEY_TOTALS = ["total_value", "historical_order_value", "recent_order_value"]
+MONEY_TOTALS = ["total_value", "historical_order_value", "recent_order_value", "late_value"]
 
 
 def with_plain_totals(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,13 @@ from ticketrail.functions.json_text import readable_text
 from ticketrail.jobs import archive, publish_events, transfers
 from ticketrail.operators import events
 from ticketrail.operators.partitioning import spread
+from ticketrail.schemas import ORDER_ITEMS
 from ticketrail.sources import files
 from ticketrail.sources.catalog import BATCH_BYTES, load, load_stream
 from ticketrail.sources.scratch import scratch_folder, stage
+from ticketrail.sources.tables import empty_table
 from ticketrail.streaming.archiver import Archiver
-from ticketrail.streaming.records import IngestCounters, LateEvents, UniqueEvents
+from ticketrail.streaming.records import IngestCounters, LateEvents, SourceInspection, UniqueEvents
 
 
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +30,8 @@ def export_first_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_event_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the history as a nine-field JSON event."""
-    lines = spread(load(spark, data_dir, "order_items", allow_absent_columns=True), "event_id")
+    lines = load(spark, data_dir, "order_items", allow_absent_columns=True)
+    lines = spread(lines.unionByName(empty_table(spark, ORDER_ITEMS), allowMissingColumns=True), "event_id")
     return lines.select("event_id", "restaurant_id", events.compact_payload(lines))
 
 
@@ -44,6 +47,12 @@ def peek_stream_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.peek_shards(load(spark, data_dir, "stream_records"))
 
 
+def inspect_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which keys fill each shard, how hard they burst and their newest message, without consuming anything."""
+    records = load_stream(spark, data_dir, "stream_records")
+    return SourceInspection(spark, scratch_folder(spark, "inspection")).catch_up(records)
+
+
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw archive holds for every record after the stream has been consumed."""
     return Archiver(spark, scratch_folder(spark, "archive")).catch_up(load_stream(spark, data_dir, "stream_records"))
@@ -91,6 +100,4 @@ def stream_unique_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that arrive more than ten minutes behind the newest one of their shard."""
-    # The files of a stored table need not follow the sequence numbers, so they form a single batch.
-    records = load_stream(spark, data_dir, "stream_records", batch_bytes=None)
-    return LateEvents(spark, scratch_folder(spark, "late-events")).catch_up(records)
+    return LateEvents(spark, scratch_folder(spark, "late-events")).replay(load(spark, data_dir, "stream_records"))

@@ -5,18 +5,20 @@ that folder, and readers take only the folders that Spark has marked as complete
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ticketrail import schemas
 from ticketrail.sources import files
+from ticketrail.sources.buckets import MAX_MARKS, Buckets
 from ticketrail.sources.tables import conform, empty_table, replacing
 
 _BATCH = "batch="
 _SNAPSHOT = "_snapshots/until="
+_MERGED = "merged"
 _VERSION = "written_in_batch"
 
 
@@ -30,12 +32,13 @@ def batch_folder(folder: str, number: int) -> str:
 
 
 class AppendTable:
-    """A table whose rows are those of all its batches."""
+    """A table whose rows are those of all its batches. With ``buckets``, part of it can be read at a bounded cost."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, buckets: Buckets | None = None):
         self.spark = spark
         self.folder = folder
         self.schema = schema
+        self.buckets = buckets
         self._stored_schema = schema
 
     def batch_numbers(self) -> list[int]:
@@ -47,8 +50,12 @@ class AppendTable:
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as one batch, in place of any earlier attempt, and return them as stored."""
-        folder = batch_folder(self.folder, batch)
-        replacing(conform(rows, self._stored_schema), folder).parquet(folder)
+        folder, rows, written = batch_folder(self.folder, batch), conform(rows, self._stored_schema), Observation()
+        if self.buckets:
+            rows = rows.observe(written, F.collect_set(self.buckets.number()).alias("buckets"))
+        replacing(rows, folder).parquet(folder)
+        for bucket in written.get["buckets"] if self.buckets else []:
+            files.make_folder(self.spark, batch_folder(self._generation(bucket), batch))
         return self._load([folder]).select(self.schema.names)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -61,9 +68,48 @@ class AppendTable:
 
     def last_batch(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch alone, for tables in which each batch is a full state."""
-        earlier = [number for number in self.batch_numbers() if before is None or number < before]
+        earlier = self.batch_numbers() if before is None else range(before)
         return self._load([batch_folder(self.folder, number) for number in earlier[-1:]])
 
+    def around(self, rows: DataFrame, before: int, margin: int = 0) -> DataFrame:
+        """The rows from before a batch that lie within ``margin`` of ``rows``, among others of their buckets."""
+        buckets, is_in_range = self.buckets.around(rows, margin) if before else ([], F.lit(False))
+        return self.in_buckets(buckets, before).where(is_in_range)
+
+    def in_buckets(self, buckets: Iterable[int], before: int) -> DataFrame:
+        """The rows that some buckets had before a batch. Only the table's writer may ask, as this also merges."""
+        merged, marked = [], {}
+        for bucket in buckets:
+            generation = self._generation(bucket)
+            own = [rows for rows in [files.join(generation, _MERGED)] if files.exists(self.spark, rows)]
+            marks = _numbers(self.spark, generation, _BATCH)
+            if len(batches := [number for number in marks if number < before]) >= MAX_MARKS:
+                generation = self._generation(bucket, ahead=1)
+                for unmerged in marks[len(batches) :]:
+                    files.make_folder(self.spark, batch_folder(generation, unmerged))
+                rows = self._assembled(own, {bucket: batches}).orderBy(self.buckets.column)
+                own, batches = [files.join(generation, _MERGED)], []
+                replacing(rows, own[0]).parquet(own[0])
+            merged += own
+            marked |= {bucket: batches} if batches else {}
+        return self._assembled(merged, marked).select(self.schema.names)
+
+    def _generation(self, bucket: int, ahead: int = 0) -> str:
+        """The folder of a bucket's marks: the last one whose merged rows are complete. The first has no such rows."""
+        folder = files.join(self.folder, "_buckets", str(bucket))
+        merges = files.count_matching(self.spark, folder, files.join("*", _MERGED, files.SUCCESS_MARKER))
+        return files.join(folder, str(merges + ahead))
+
+    def _assembled(self, merged: list[str], marked: dict[int, list[int]]) -> DataFrame:
+        """Merged rows, and from each marked batch the rows of the buckets that have not merged it yet."""
+        if not marked:
+            return self._current(self._load(merged))
+        folders = {batch_folder(self.folder, number) for batches in marked.values() for number in batches}
+        firsts = F.create_map(*[F.lit(value) for bucket, batches in marked.items() for value in (bucket, batches[0])])
+        recent = self.spark.read.schema(self._stored_schema).option("basePath", self.folder).parquet(*folders)
+        recent = recent.where(F.col("batch") >= firsts[self.buckets.number()]).select(self._stored_schema.names)
+        return self._current(self._load(merged).union(recent))
+
     def compact(self) -> None:
         """Rewrite the older batches as one snapshot, which readers then take in their place.
 
@@ -105,24 +151,22 @@ class UpsertTable(AppendTable):
     Writing costs as much as the change, however large the table has become.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
-        super().__init__(spark, folder, schema)
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: Buckets | None = None
+    ):
+        super().__init__(spark, folder, schema, buckets)
         self.keys = list(keys)
         self._stored_schema = schemas.combined(schema, schemas.struct(**{_VERSION: schemas.LONG}))
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         return super().write(rows.withColumn(_VERSION, F.lit(batch)), batch)
 
-    def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The current rows. ``where`` prunes files, and must stay true for a key once it was."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those from before a given batch."""
         folders = self._folders(before)
-        stored = self._load(folders) if where is None else self._load(folders).where(where)
+        stored = self._load(folders)
         return (self._current(stored) if len(folders) > 1 else stored).select(self.schema.names)
 
-    def versions(self, before: int | None = None) -> DataFrame:
-        """The stored rows, replaced ones included. Unlike :meth:`read`, this needs no shuffle."""
-        return super().read(before).select(self.schema.names)
-
     def _current(self, stored: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in stored.columns if name not in self.keys])
         newest = stored.groupBy(self.keys).agg(F.max_by(values, _VERSION).alias("newest"))

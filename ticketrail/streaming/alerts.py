@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ticketrail.errors import require_positive
-from ticketrail.functions.clock import MINUTE, clock_seconds, from_clock_seconds
+from ticketrail.functions.clock import DAY, MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.operators.joins import look_up
-from ticketrail.operators.partitioning import in_range_of
 from ticketrail.operators.ranking import first_rows
 from ticketrail.operators.station_load import STATION
 from ticketrail.operators.windows import OVERLOAD_THRESHOLD
 from ticketrail.schemas import LONG, TEXT, TIME, combined, struct
+from ticketrail.sources.buckets import Buckets
 from ticketrail.streaming.feed import FeedJob
 
 _GROUP = ["period", *STATION]
@@ -46,7 +46,7 @@ class OverloadAlerts(FeedJob):
         super().__init__(spark, root, lateness_seconds)
         require_positive(period_seconds=period_seconds, threshold=threshold)
         self.period_seconds, self.threshold = period_seconds, threshold
-        self.moments = self.append_table("moments", _MOMENTS)
+        self.moments = self.append_table("moments", _MOMENTS, Buckets("period", DAY))
         self.alerts = self.upsert_table("alerts", combined(_ALERT, struct(is_new=BooleanType())), _ALERT_KEY)
         self.raised = self.append_table("raised", _ALERT)
 
@@ -60,7 +60,7 @@ class OverloadAlerts(FeedJob):
     def store(self, batch: DataFrame, number: int) -> None:
         by_moment = batch.groupBy(*_GROUP, "event_time")
         fresh = self.moments.write(by_moment.agg(F.count("*").alias("lines"), F.sum("quantity").alias("units")), number)
-        nearby = self.moments.read(before=number).where(in_range_of(fresh, "period"))
+        nearby = self.moments.around(fresh, before=number)
         earlier = look_up(nearby, fresh.select(_GROUP).distinct(), _GROUP, "left_semi")
         moments = fresh.withColumn("new_lines", F.col("lines")).unionByName(earlier.withColumn("new_lines", F.lit(0)))
 

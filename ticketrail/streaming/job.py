@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from ticketrail.errors import InvalidInputError
 from ticketrail.sources import files
 from ticketrail.sources.batches import AppendTable, UpsertTable
+from ticketrail.sources.buckets import Buckets
 
 # State grows with the feed, so it belongs on disk rather than on the heap. A session's own choice wins.
 STATE_SETTINGS = {
@@ -56,7 +57,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job. It ends when it has caught up, unless ``every`` gives an interval."""
-        self._claim_root()
+        self.claim_root("stream")
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
@@ -76,22 +77,29 @@ class StreamJob(ABC):
         for table in self._tables:
             table.compact()
 
-    def append_table(self, name: str, schema: StructType) -> AppendTable:
+    def append_table(self, name: str, schema: StructType, buckets: Buckets | None = None) -> AppendTable:
         """Declare a table of this job to which batches add rows."""
-        table = AppendTable(self.spark, files.join(self.root, name), schema)
+        table = AppendTable(self.spark, files.join(self.root, name), schema, buckets)
         self._tables.append(table)
         return table
 
-    def upsert_table(self, name: str, schema: StructType, keys: Sequence[str]) -> UpsertTable:
+    def state_table(self, name: str, schema: StructType) -> AppendTable:
+        """Declare a small table of this job that every batch writes anew."""
+        return AppendTable(self.spark, files.join(self.root, name), schema)
+
+    def upsert_table(
+        self, name: str, schema: StructType, keys: Sequence[str], buckets: Buckets | None = None
+    ) -> UpsertTable:
         """Declare a table of this job in which batches replace rows by key."""
-        table = UpsertTable(self.spark, files.join(self.root, name), schema, keys)
+        table = UpsertTable(self.spark, files.join(self.root, name), schema, keys, buckets)
         self._tables.append(table)
         return table
 
-    def _claim_root(self) -> None:
-        """Mark the root as this job's, or refuse one that another job or other settings have filled."""
+    def claim_root(self, mode: str) -> None:
+        """Mark the root as this job's, or refuse one that another job, mode or other settings have filled."""
         folder = files.join(self.root, "settings")
-        claim = ",".join([type(self).__name__, *[f"{name}={value}" for name, value in self.fixed_settings().items()]])
+        settings = [f"{name}={value}" for name, value in self.fixed_settings().items()]
+        claim = ",".join([type(self).__name__, *settings, mode])
         for marker in files.matching(self.spark, folder, "*"):
             if (owner := marker.rsplit("/", 1)[1]) != claim:
                 raise InvalidInputError(f"{self.root} holds the state of {owner}, not of {claim}")

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from ticketrail.errors import InvalidInputError
-from ticketrail.functions.clock import HOUR, MINUTE, floor_time, seconds_between
-from ticketrail.functions.json_text import is_json
+from ticketrail.functions.clock import HOUR, MINUTE, clock_seconds, floor_time, seconds_between
+from ticketrail.functions.json_text import is_json, readable_text
 from ticketrail.operators.events import EVENT_COLUMNS, decode_events, first_copies, is_event
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.ordering import with_earlier_max
-from ticketrail.operators.partitioning import in_range_of, spread
-from ticketrail.schemas import LONG, ORDER_EVENTS, STREAM_RECORDS, TEXT, TIME, combined, struct, without
-from ticketrail.sources import files
-from ticketrail.sources.batches import AppendTable
+from ticketrail.operators.partitioning import spread
+from ticketrail.schemas import LONG, ORDER_EVENTS, STREAM_RECORDS, TEXT, TIME, combined, only, struct, without
+from ticketrail.sources.buckets import IDS_PER_BUCKET, Buckets
 from ticketrail.streaming.job import StreamJob, cached
+from ticketrail.streaming.sequenced import SequencedJob
 
 
 class IngestCounters(StreamJob):
@@ -49,6 +50,43 @@ class IngestCounters(StreamJob):
         return self.counters.read()
 
 
+class SourceInspection(StreamJob):
+    """The keys that fill each shard: their records, their busiest second and their newest message.
+
+    It reads under a checkpoint of its own, so no other consumer's position moves.
+    """
+
+    source_table = "stream_records"
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        key = only(STREAM_RECORDS, "shard_id", "partition_key")
+        self._key = key.names
+        self.seconds = self.append_table("seconds", combined(key, struct(second=LONG, count=LONG)))
+        self.ends = self.append_table("ends", combined(key, struct(first=LONG, last=LONG, text=TEXT)))
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        second, sequence = clock_seconds(F.col("arrival_time")).alias("second"), F.col("sequence_number")
+        self.seconds.write(batch.groupBy(*self._key, second).count(), number)
+        text = readable_text(F.max_by("payload", sequence)).alias("text")
+        ends = batch.groupBy(self._key).agg(F.min(sequence).alias("first"), F.max(sequence).alias("last"), text)
+        self.ends.write(ends, number)
+
+    def result(self) -> DataFrame:
+        seconds = self.seconds.read().groupBy(*self._key, "second").agg(F.sum("count").alias("count"))
+        keys = seconds.groupBy(self._key).agg(F.sum("count").alias("record_count"), F.max("count").alias("peak"))
+        keys = look_up(keys, keys.groupBy("shard_id").agg(F.sum("record_count").alias("in_shard")), ["shard_id"])
+        share = (F.col("record_count") / F.col("in_shard")).alias("shard_share")
+        keys = keys.select(*self._key, "record_count", share, F.col("peak").alias("peak_per_second"))
+        ends = self.ends.read().groupBy(self._key)
+        ends = ends.agg(
+            F.min("first").alias("first_sequence_number"),
+            F.max("last").alias("last_sequence_number"),
+            F.max_by("text", "last").alias("last_payload_text"),
+        )
+        return look_up(keys, ends, self._key)
+
+
 class UniqueEvents(StreamJob):
     """A typed table with each event once, from its record with the lowest sequence number.
 
@@ -60,39 +98,41 @@ class UniqueEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.events = self.upsert_table("events", combined(ORDER_EVENTS, struct(sequence_number=LONG)), ["event_id"])
+        schema = combined(ORDER_EVENTS, struct(sequence_number=LONG))
+        self.events = self.upsert_table("events", schema, ["event_id"], Buckets("event_id", IDS_PER_BUCKET))
         self.quarantine = self.append_table("quarantine", combined(STREAM_RECORDS, struct(status=TEXT)))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        self.store_events(batch, number)
+
+    def store_events(self, batch: DataFrame, number: int) -> DataFrame:
+        """Store a batch's records, and return the events that are new or replace a later copy."""
         decoded = decode_events(spread(batch, "sequence_number"))
         with cached(decoded.withColumn("payload", F.when(~is_event(), F.col("payload")))) as records:
             self.quarantine.write(records.where(~is_event()), number)
             arrived = records.where(is_event()).select(*EVENT_COLUMNS, "sequence_number")
-            nearby = self.events.versions(before=number).where(in_range_of(arrived, "event_id"))
-            copies = nearby.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
-            stored = copies.select("event_id", "sequence_number").toDF("stored_id", "stored_from")
+            nearby = self.events.around(arrived, before=number)
+            stored = nearby.select("event_id", "sequence_number").toDF("stored_id", "stored_from")
             beaten = (F.col("stored_id") == F.col("event_id")) & (F.col("stored_from") <= F.col("sequence_number"))
-            self.events.write(first_copies(arrived, "sequence_number").join(stored, beaten, "left_anti"), number)
+            return self.events.write(first_copies(arrived, "sequence_number").join(stored, beaten, "left_anti"), number)
 
     def result(self) -> DataFrame:
         return self.events.read()
 
 
-class LateEvents(StreamJob):
+class LateEvents(SequencedJob):
     """The events that come more than ``allowed_seconds`` behind the newest earlier one of their shard.
 
     A stream has few shards, so a shard is not given to one task: its running maximum is taken in slices.
     All that passes from batch to batch is one row per shard, with its last record and newest time.
     """
 
-    source_table = "stream_records"
-
     def __init__(self, spark: SparkSession, root: str, allowed_seconds: int = 10 * MINUTE):
         super().__init__(spark, root)
         self.allowed_seconds = allowed_seconds
         record = struct(sequence_number=LONG, shard_id=TEXT, event_id=LONG, event_time=TIME)
         self.late = self.append_table("late_events", combined(record, struct(newest_seen=TIME, seconds_behind=LONG)))
-        self.progress = AppendTable(spark, files.join(root, "shard_progress"), without(record, "event_id"))
+        self.progress = self.state_table("shard_progress", without(record, "event_id"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         progress = self.progress.last_batch(before=number)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from ticketrail import schemas
 from ticketrail.errors import require_positive
-from ticketrail.functions.clock import MINUTE, clock_seconds, duration, from_clock_seconds
+from ticketrail.functions.clock import DAY, MINUTE, clock_seconds, duration
 from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.reports import line_totals, summed_totals
 from ticketrail.schemas import LONG, TEXT, TIME, combined, struct
+from ticketrail.sources.buckets import Buckets
 from ticketrail.streaming.feed import FeedJob
 from ticketrail.streaming.job import cached
 
@@ -25,7 +26,7 @@ class RushSessions(FeedJob):
     Spark's ``session_window`` cannot update a stored session, and sorts a restaurant in one task. Here
     events are first totalled per order in clock slots as long as the gap. No gap fits inside a slot, so
     sessions are runs of slots, and a restaurant has only so many slots in a day however busy it is.
-    A batch rebuilds just the sessions that its events reach.
+    A batch rebuilds just the sessions that its events reach; to be found, they are stored under each of their days.
     """
 
     def __init__(
@@ -34,8 +35,9 @@ class RushSessions(FeedJob):
         super().__init__(spark, root, lateness_seconds)
         require_positive(gap_seconds=gap_seconds)
         self.gap_seconds = gap_seconds
-        self.slots = self.append_table("slots", _SLOTS)
-        self.sessions = self.upsert_table("sessions", _SESSIONS, _SESSION_KEY)
+        self.slots = self.append_table("slots", _SLOTS, Buckets("slot", DAY))
+        by_day = combined(struct(day=LONG), _SESSIONS)
+        self.sessions = self.upsert_table("sessions", by_day, ["day", *_SESSION_KEY], Buckets("day", DAY))
 
     def fixed_settings(self) -> dict[str, object]:
         return {"gap": self.gap_seconds}
@@ -49,13 +51,14 @@ class RushSessions(FeedJob):
         slots = batch.groupBy("slot", "restaurant_id", "order_id").agg(*_span(), *line_totals())
         fresh = self.slots.write(slots, number)
         if number == 0:
-            self.sessions.write(self._sessions_of(fresh), number)
+            self.sessions.write(_on_each_day(self._sessions_of(fresh)), number)
             return
         with cached(self._reached_by(fresh, number)) as reached:
-            self.sessions.write(self._revised(reached, fresh, number), number)
+            self.sessions.write(_on_each_day(self._revised(reached, fresh, number)), number)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().where(F.col("order_count") > 0)
+        sessions = self.sessions.read().where(F.col("day") == _day("session_start")).drop("day")
+        return sessions.where(F.col("order_count") > 0)
 
     def _slot(self, time: Column) -> Column:
         return floor_to_multiple(clock_seconds(time), self.gap_seconds)
@@ -78,19 +81,27 @@ class RushSessions(FeedJob):
 
     def _reached_by(self, fresh: DataFrame, number: int) -> DataFrame:
         """The stored sessions that lie within a gap of the time that a restaurant's new events cover."""
-        gap = duration(self.gap_seconds)
-        earliest = from_clock_seconds(F.lit(fresh.agg(F.min("slot")).first()[0]))
-        return _overlapping(self.sessions.read(before=number, where=F.col("session_end") >= earliest - gap), fresh, gap)
+        reach = fresh.agg(F.min("slot") - self.gap_seconds, F.max("slot") + 2 * self.gap_seconds).first()
+        stored = self.sessions.in_buckets(self.sessions.buckets.between(*reach), before=number)
+        return _overlapping(stored.drop("day").distinct(), fresh, duration(self.gap_seconds))
 
     def _revised(self, reached: DataFrame, fresh: DataFrame, number: int) -> DataFrame:
         """The sessions that new events start or change, and with 0 lines those that they swallow."""
-        first_slot = reached.agg(self._slot(F.min("session_start"))).first()[0]
-        stored_slots = self.slots.read(before=number).where(F.col("slot") >= F.lit(first_slot))
+        reach = reached.agg(self._slot(F.min("session_start")), self._slot(F.max("session_end"))).first()
+        stored_slots = self.slots.in_buckets(self.slots.buckets.between(*reach), before=number)
         rebuilt = self._sessions_of(fresh.unionByName(_overlapping(stored_slots, reached, duration(0))))
         swallowed = reached.join(rebuilt, _SESSION_KEY, "left_anti").withColumn("order_count", F.lit(0))
         return rebuilt.unionByName(swallowed)
 
 
+def _day(time: str) -> Column:
+    return floor_to_multiple(clock_seconds(F.col(time)), DAY)
+
+
+def _on_each_day(sessions: DataFrame) -> DataFrame:
+    return sessions.withColumn("day", F.explode(F.sequence(_day("session_start"), _day("session_end"), F.lit(DAY))))
+
+
 def _span() -> list[Column]:
     return [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
 

@@ -68,7 +68,7 @@ class OrderCompletion(FeedJob):
         )
         received, expected = F.col("received_lines"), F.col("expected_lines")
         status = (
-            F.when(expected <= 0, "unknown")
+            F.when(expected.isNull() | (expected <= 0), "unknown")
             .when(received < expected, "short")
             .when(received > expected, "over")
             .otherwise("complete")

@@ -5,14 +5,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError, require_positive
-from ticketrail.functions.clock import MINUTE, clock_seconds, from_clock_seconds
+from ticketrail.functions.clock import DAY, MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
+from ticketrail.functions.reuse import once_per_row
 from ticketrail.operators import serving
 from ticketrail.operators.joins import look_up
-from ticketrail.operators.partitioning import in_range_of
 from ticketrail.operators.reports import kitchen_workload
 from ticketrail.operators.windows import (
     OVERLOAD_THRESHOLD,
@@ -26,22 +27,22 @@ from ticketrail.operators.windows import (
     window_of,
 )
 from ticketrail.schemas import LONG, TIME, combined, struct
-from ticketrail.sources import files, zones
-from ticketrail.sources.batches import AppendTable
+from ticketrail.sources import zones
+from ticketrail.sources.buckets import IDS_PER_BUCKET, Buckets
 from ticketrail.sources.scratch import checkpoint
 from ticketrail.streaming.feed import FeedJob
-from ticketrail.streaming.job import StreamJob
+from ticketrail.streaming.job import StreamJob, cached
+
+WINDOW = ["window_number"]
 
 
 class CountWindows(StreamJob):
     """Windows of ``size`` consecutive event ids, kept up to date as their events arrive in any order.
 
-    The state of a window is the set of its events. That set absorbs copies, also ahead of the shuffle,
-    and never has more than ``size`` members.
+    A window keeps its events only while it lacks some. Once it is full it can never change, and a mark
+    without events is all that stays. An id counts once, from the batch that first delivers it.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -53,29 +54,70 @@ class CountWindows(StreamJob):
         super().__init__(spark, root)
         require_positive(window_size=size)
         self.size, self.first_id, self.threshold = size, first_id, threshold
-        self.windows = self.upsert_table("windows", schemas.SPEED_VIEW, ["window_number"])
+        self.windows = self.upsert_table("windows", schemas.SPEED_VIEW, WINDOW)
+        contents = struct(window_number=LONG, events=ArrayType(schemas.only(schemas.ORDER_EVENTS, *WINDOW_INPUT)))
+        self.contents = self.upsert_table("contents", contents, WINDOW, Buckets(*WINDOW, IDS_PER_BUCKET // size + 1))
 
     def fixed_settings(self) -> dict[str, object]:
         return {"size": self.size, "first_id": self.first_id, "threshold": self.threshold}
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        number = window_of(F.col("event_id"), self.size, self.first_id).alias("window_number")
-        return stream.groupBy(number).agg(F.collect_set(F.struct(*WINDOW_INPUT)).alias("events"))
-
     def store(self, batch: DataFrame, number: int) -> None:
-        self._store_windows(batch, number)
+        self.store_windows(batch, number)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
-    def _store_windows(self, batch: DataFrame, number: int) -> DataFrame:
-        window = ["window_number"]
-        tallies = tally(batch.select(*window, F.inline("events")), window)
-        return self.windows.write(summarise(tallies, window, self.threshold), number)
+    def store_windows(self, batch: DataFrame, number: int) -> DataFrame:
+        """Add a batch's events to their windows, and return the windows that were not full before."""
+        window = window_of(F.col("event_id"), self.size, self.first_id).alias("window_number")
+        # The set absorbs exact copies ahead of the shuffle.
+        event = F.struct(*self.contents.schema["events"].dataType.elementType.names)
+        with cached(batch.groupBy(window).agg(F.sort_array(F.collect_set(event)).alias("arrived"))) as arrived:
+            stored = self.contents.around(arrived, before=number).withColumn("is_full", F.col("events").isNull())
+            windows = arrived.join(stored, WINDOW, "left").where("is_full IS NOT TRUE")
+            windows = windows.withColumn("events", F.coalesce(F.concat("events", "arrived"), "arrived"))
+            windows = windows.withColumn("ids", once_per_row(F.col("events.event_id")))
+            firsts = F.filter("events", lambda own, place: F.array_position("ids", own["event_id"]) == place + 1)
+            windows = windows.select(*WINDOW, once_per_row(firsts).alias("events"))
+            unless_full = F.when(F.size("events") < self.size, F.col("events"))
+            self.contents.write(windows.withColumn("events", unless_full), number)
+            tallies = tally(windows.select(*WINDOW, F.inline("events")), WINDOW)
+            return self.windows.write(summarise(tallies, WINDOW, self.threshold), number)
+
+
+class LiveView:
+    """A job's serving view. Every batch writes a version of its own, so a reader always finds a whole one."""
+
+    def __init__(self, job: StreamJob, columns: StructType, recent_windows: int, busy: float, overloaded: float):
+        require_positive(recent_windows=recent_windows)
+        serving.require_status_shares(busy, overloaded)
+        self.recent_windows, self.busy, self.overloaded = recent_windows, busy, overloaded
+        self.recent = job.state_table("recent_windows", schemas.SPEED_VIEW)
+        self.versions = job.state_table("serving_views", columns)
+
+    def keep_recent(self, changed: DataFrame, number: int) -> DataFrame:
+        """Store the latest windows, which are among those that just changed and the latest of the batch before."""
+        changed = self._latest(changed)
+        unchanged = self.recent.last_batch(before=number).join(changed, WINDOW, "left_anti")
+        return self.recent.write(self._latest(changed.unionByName(unchanged)), number)
+
+    def merged(self, workload: DataFrame, recent: DataFrame) -> DataFrame:
+        """The view of these station totals and windows."""
+        return serving.serving_view(workload, recent, self.busy, self.overloaded)
+
+    def write(self, view: DataFrame, number: int) -> DataFrame:
+        """Store a batch's version, busiest station first."""
+        return self.versions.write(serving.busiest_first(view), number)
+
+    def _latest(self, windows: DataFrame) -> DataFrame:
+        return windows.orderBy(F.desc("window_number")).limit(self.recent_windows)
 
 
 class LiveServingView(CountWindows):
-    """The serving view, replaced after every batch from the history and the latest count windows."""
+    """The serving view, replaced after every batch from the history and the latest count windows.
+
+    While the job runs, read ``result()``. The CSV copy in the serving zone is for use between runs.
+    """
 
     def __init__(
         self,
@@ -88,10 +130,8 @@ class LiveServingView(CountWindows):
         overloaded: float = serving.OVERLOADED_SHARE,
     ):
         super().__init__(spark, root, size)
-        require_positive(recent_windows=recent_windows)
-        serving.require_status_shares(busy, overloaded)
-        self.history, self.recent_windows, self.busy, self.overloaded = history, recent_windows, busy, overloaded
-        self.recent = AppendTable(spark, files.join(root, "recent_windows"), schemas.SPEED_VIEW)
+        self.history = history
+        self.view = LiveView(self, schemas.SERVING_VIEW, recent_windows, busy, overloaded)
 
     @cached_property
     def workload(self) -> DataFrame:
@@ -99,25 +139,16 @@ class LiveServingView(CountWindows):
         return checkpoint(kitchen_workload(self.history))
 
     def fixed_settings(self) -> dict[str, object]:
-        return {**super().fixed_settings(), "recent_windows": self.recent_windows}
+        return {**super().fixed_settings(), "recent_windows": self.view.recent_windows}
 
     def store(self, batch: DataFrame, number: int) -> None:
-        # The latest windows are among those that just changed and the latest of the batch before.
-        changed = self._latest(self._store_windows(batch, number))
-        unchanged = self.recent.last_batch(before=number).join(changed, "window_number", "left_anti")
-        recent = self.recent.write(self._latest(changed.unionByName(unchanged)), number)
-        zones.SERVING_VIEW.write(self._view(recent), self.root)
+        recent = self.view.keep_recent(self.store_windows(batch, number), number)
+        zones.SERVING_VIEW.write(self.view.write(self.view.merged(self.workload, recent), number), self.root)
 
     def result(self) -> DataFrame:
-        if files.is_complete(self.spark, zones.SERVING_VIEW.location(self.root)):
-            return zones.SERVING_VIEW.read(self.spark, self.root)
-        return self._view(self.recent.last_batch())
-
-    def _latest(self, windows: DataFrame) -> DataFrame:
-        return windows.orderBy(F.desc("window_number")).limit(self.recent_windows)
-
-    def _view(self, recent: DataFrame) -> DataFrame:
-        return serving.busiest_first(serving.serving_view(self.workload, recent, self.busy, self.overloaded))
+        if finished := self.view.versions.batch_numbers():
+            return self.view.versions.last_batch(before=finished[-1] + 1)
+        return serving.busiest_first(self.view.merged(self.workload, self.view.recent.last_batch()))
 
 
 class TimeWindows(FeedJob):
@@ -144,7 +175,7 @@ class TimeWindows(FeedJob):
         require_positive(duration_seconds=self.duration, slide_seconds=self.slide)
         if self.slide > self.duration:
             raise InvalidInputError("windows that slide by more than their duration would leave events out")
-        self.tallies = self.append_table("tallies", combined(struct(pane=LONG), TALLIES))
+        self.tallies = self.append_table("tallies", combined(struct(pane=LONG), TALLIES), Buckets("pane", DAY))
         schema = combined(struct(window_start=TIME, window_end=TIME), schemas.WINDOW_SUMMARY)
         self.windows = self.upsert_table("windows", schema, ["window_start"])
 
@@ -157,7 +188,7 @@ class TimeWindows(FeedJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         fresh = self.tallies.write(tally(batch, ["pane"]), number)
-        nearby = self.tallies.read(before=number).where(in_range_of(fresh, "pane", margin=self.duration))
+        nearby = self.tallies.around(fresh, before=number, margin=self.duration)
         touched = self._in_windows(fresh.select("pane").distinct()).select("start").distinct()
         tallies = self._in_windows(fresh).unionByName(look_up(self._in_windows(nearby), touched, ["start"], "inner"))
 
