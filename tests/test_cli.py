@@ -99,6 +99,23 @@ def test_from_published_events_to_the_live_view(history, tmp_path, root, capsys)
     assert served(root) == SERVED
 
 
+def test_live_jobs_read_the_published_folder_directly(history, tmp_path, root, capsys):
+    assert run("publish", source=history, output=tmp_path) == 0
+    assert run("stream", "serving-view", source=tmp_path, history=history, output=root) == 0
+    assert served(root) == SERVED
+    assert run("stream", "window-corrections", source=tmp_path, output=tmp_path / "minutes") == 0
+    assert run("inspect", source=tmp_path) == 0
+    printed = capsys.readouterr().out
+    assert "2015-09-01 14:42:00|  true|" in printed and printed.count('{"event_id"') == 2
+
+
+def test_a_peek_through_a_connector(spark, root, capsys):
+    columns = ["binary('k') AS key", "binary('hello') AS value", "0 AS partition", "id AS offset", "now() AS timestamp"]
+    spark.range(5).selectExpr(*columns).write.parquet(f"{root}/topic")
+    assert run("peek", connector="parquet", option=f"path={root}/topic", max_records=2) == 0
+    assert capsys.readouterr().out.count("hello") == 2
+
+
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
     ("command", "tables", "written"),
@@ -130,10 +147,10 @@ def test_a_correctable_problem_is_one_line_and_status_1(spark, root, capsys):
     assert capsys.readouterr().err == f"error: the folder of raw exports was not found: {root}/nowhere\n"
 
 
-def test_a_file_of_unknown_origin_is_not_skipped_silently(spark, tmp_path, root):
+def test_a_file_of_unknown_origin_is_not_skipped_silently(spark, tmp_path, root, capsys):
     (tmp_path / "june.csv").write_text("Item Name,Price\n")
-    with pytest.raises(Exception, match="cannot tell the restaurant and kind of .*june.csv"):
-        run("prepare", source=tmp_path, output=root)
+    assert run("prepare", source=tmp_path, output=root) == 1
+    assert f"cannot tell the restaurant and kind of file:{tmp_path}/june.csv" in capsys.readouterr().err
 
 
 def test_the_readme_names_every_query_and_command():

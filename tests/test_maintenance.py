@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.helpers import NOON, assert_matches_sql, csv_rows, frame, input_rows, line, tuples_of
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError, MissingInputError
-from ticketrail.jobs import maintenance
+from ticketrail.jobs import daily_workload, maintenance
 from ticketrail.plans.maintenance_sql import APPEND_NEW_ORDERS
 from ticketrail.sources import zones
 from ticketrail.sources.catalog import load
@@ -42,7 +42,8 @@ def test_appending_again_adds_nothing_and_an_unfinished_delivery_is_redone(spark
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, tmp_path, root):
     events = load(spark, awkward_dir, "order_events")
     maintenance.upsert_events(load(spark, awkward_dir, "order_items"), events, root)
-    once = spark.read.parquet(zones.PREPARED_ORDERS.location(root))
+    assert set(spark.read.parquet(zones.PREPARED_ORDERS.location(root)).schema) == set(schemas.ORDER_ITEMS)
+    once = zones.PREPARED_ORDERS.read(spark, root)
     twice = maintenance.upsert_events(once, events, str(tmp_path / "twice"))
     assert once.schema == schemas.ORDER_ITEMS
     assert tuples_of(twice) == tuples_of(once.withColumn("merge_action", F.lit("unchanged")))
@@ -57,10 +58,10 @@ def test_merging_the_same_prices_again_changes_nothing(spark, awkward_dir, tmp_p
 
 
 def test_a_refresh_rewrites_only_days_with_new_events_and_repairs_a_lost_one(spark, root):
-    history, table = frame(spark, [on_day(1, 0), on_day(2, 1)]), Path(root, maintenance.DAILY_WORKLOAD)
+    history, table = frame(spark, [on_day(1, 0), on_day(2, 1)]), Path(root, daily_workload.DAILY_WORKLOAD)
 
     def refresh(*events):
-        workload = maintenance.refresh_daily_workload(history, frame(spark, events, schemas.ORDER_EVENTS), root)
+        workload = daily_workload.refresh_daily_workload(history, frame(spark, events, schemas.ORDER_EVENTS), root)
         return tuples_of(workload, F.dayofmonth("order_date"), "order_count", "total_quantity", "new_lines")
 
     def days_of(parts):
@@ -81,6 +82,38 @@ def test_a_refresh_rewrites_only_days_with_new_events_and_repairs_a_lost_one(spa
     assert refresh(on_day(5, 2)) == [*complete[:2], (9, 2, 2, 2)]
 
 
+def test_upserts_replace_only_their_days_survive_a_stop_and_reach_the_workload(spark, root, monkeypatch):
+    zones.PREPARED_ORDERS.write(frame(spark, [on_day(1, 0), on_day(2, 1), on_day(3, 2)]), root)
+    lake, write_days = Path(zones.PREPARED_ORDERS.location(root)), maintenance.write_days
+
+    def feed(*events):
+        return frame(spark, events, schemas.ORDER_EVENTS)
+
+    def refresh(*events):
+        workload = daily_workload.refresh_daily_workload(zones.PREPARED_ORDERS.read(spark, root), feed(*events), root)
+        return tuples_of(workload, F.dayofmonth("order_date"), "order_count", "total_quantity")
+
+    def lose_a_day(*_, **__):
+        for part in lake.glob("*-09/part-*"):
+            part.unlink()
+        raise OSError("stop staged by the test")
+
+    assert refresh(on_day(4, 3)) == [(7, 1, 1), (8, 1, 1), (9, 1, 1), (10, 1, 1)]
+    maintenance.upsert_in_place(feed(on_day(5, 2)), root)
+    assert refresh(on_day(5, 2)) == [(7, 1, 1), (8, 1, 1), (9, 2, 2), (10, 1, 1)]
+
+    untouched = set(Path(root).rglob("*-07/part-*"))
+    moved = feed(on_day(2, 2, quantity=5), on_day(4, 4, quantity=7))
+    monkeypatch.setattr(maintenance, "write_days", lose_a_day)
+    with pytest.raises(OSError, match="staged"):
+        maintenance.upsert_in_place(moved, root)
+    monkeypatch.setattr(maintenance, "write_days", write_days)
+    merged = maintenance.upsert_in_place(moved, root)
+    assert tuples_of(merged, "event_id", F.dayofmonth("order_date")) == [(1, 7), (2, 9), (3, 9), (4, 11), (5, 9)]
+    assert refresh() == [(7, 1, 1), (9, 3, 7), (11, 1, 7)]
+    assert set(Path(root).rglob("*-07/part-*")) == untouched and len(untouched) == 2
+
+
 def test_exported_csv_suits_a_standard_reader(spark, awkward_dir, root):
     maintenance.export_history_csv(load(spark, awkward_dir, "order_items"), root)
     header, *records = csv_rows(Path(root, maintenance.HISTORY_CSV))

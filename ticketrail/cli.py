@@ -11,13 +11,17 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketrail.commands import COMMANDS, Options, open_stream, open_table
+from ticketrail.commands import COMMANDS, Options, open_records, open_stream, open_table
 from ticketrail.errors import TicketrailError
 from ticketrail.session import build_session
 from ticketrail.streaming.alerts import OverloadAlerts
+from ticketrail.streaming.corrections import WindowCorrections
 from ticketrail.streaming.job import StreamJob
+from ticketrail.streaming.layers import LiveLayers
 from ticketrail.streaming.lines import PreparedLines
+from ticketrail.streaming.queues import OrderQueues
 from ticketrail.streaming.records import IngestCounters, LateEvents, UniqueEvents
+from ticketrail.streaming.sequenced import SequencedJob
 from ticketrail.streaming.sessions import RushSessions
 from ticketrail.streaming.totals import KitchenWorkload, LoadAgainstHistory, OrderCompletion, PopularItems
 from ticketrail.streaming.windows import CountWindows, LiveServingView, TimeWindows
@@ -31,11 +35,14 @@ STREAM_JOBS = {
     "load-against-history": LoadAgainstHistory,
     "rush-sessions": RushSessions,
     "order-completion": OrderCompletion,
+    "order-queues": OrderQueues,
     "popular-items": PopularItems,
     "prepare-lines": PreparedLines,
     "ingest-counters": IngestCounters,
     "unique-events": UniqueEvents,
     "late-events": LateEvents,
+    "all-layers": LiveLayers,
+    "window-corrections": WindowCorrections,
 }
 
 # The static tables that streaming jobs take, by the name of their parameter.
@@ -45,6 +52,7 @@ _FLAG_HELP = {
     "source": "where to read",
     "output": "the root folder to write below",
     "history": "the prepared history",
+    "manifest": "a table of path, restaurant_id and kind that lists the files to read",
     "prices": "the stored price lists",
     "strict": "stop if an order file has missing or ambiguous columns",
     "one_price_per_item": "use only the highest listed price, so that conflicting lists repeat no lines",
@@ -80,6 +88,8 @@ def _run_stream(
     job = job_type(spark, output, **settings)
     if compact:
         return job.compact()
+    if isinstance(job, SequencedJob) and not (connector or every):
+        return job.replay(open_records(spark, source))
     job.start(open_stream(spark, job.source_table, source, connector, option), every).awaitTermination()
     return job.result()
 

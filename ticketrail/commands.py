@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketrail.errors import InvalidInputError
 from ticketrail.jobs import archive as archive_jobs
-from ticketrail.jobs import layers, maintenance, transfers
+from ticketrail.jobs import daily_workload, layers, maintenance, transfers
 from ticketrail.jobs import publish_zones as zone_jobs
 from ticketrail.jobs.prepare import prepare_orders
 from ticketrail.jobs.publish_events import ConnectorSink, FolderSink, export_first_events, publish_events
@@ -18,12 +18,13 @@ from ticketrail.operators.ranking import earliest_lines
 from ticketrail.plans.directory import QUERIES
 from ticketrail.sources import files, zones
 from ticketrail.sources.archive import read_archive
-from ticketrail.sources.brokers import read_broker_stream
+from ticketrail.sources.brokers import read_broker, read_broker_stream
 from ticketrail.sources.catalog import BATCH_BYTES, TABLES
-from ticketrail.sources.exports import read_exports
-from ticketrail.sources.scratch import checkpoint
+from ticketrail.sources.exports import read_exports, read_manifest
+from ticketrail.sources.scratch import checkpoint, scratch_folder
 from ticketrail.sources.tables import read_table, read_table_stream, write_parquet
 from ticketrail.streaming.archiver import Archiver
+from ticketrail.streaming.records import SourceInspection
 
 Options = dict[str, str]
 
@@ -36,23 +37,53 @@ def open_table(spark: SparkSession, location: str, table: str = "order_items") -
 def open_stream(
     spark: SparkSession, table: str, source: str | None, connector: str | None, option: Options | None
 ) -> DataFrame:
-    """The stream that a job reads: a broker, the folder of ``publish``, or a folder in which files land."""
-    if bool(source) == bool(connector):
-        raise InvalidInputError("give either a source folder or a connector")
+    """The stream that a job reads: a broker, the folder of ``publish``, or a folder in which files land.
+
+    The first two deliver raw records, which are decoded for a job on typed events.
+    """
+    _require_one(source=source, connector=connector)
+    if connector:
+        records = read_broker_stream(spark, connector, option or {})
+    elif files.is_folder(spark, FolderSink(source).location):
+        records = FolderSink(source).subscribe(spark, BATCH_BYTES)
+    else:
+        return read_table_stream(spark, source, TABLES[table], f"table {table}", BATCH_BYTES)
+    if table not in ("stream_records", "order_events"):
+        raise InvalidInputError(f"this job reads {table}, not published events")
+    return records if table == "stream_records" else events.typed_events(records)
+
+
+def open_records(
+    spark: SparkSession, source: str | None, connector: str | None = None, option: Options | None = None
+) -> DataFrame:
+    """The raw records that a broker, the folder of ``publish`` or a stored table holds now."""
+    _require_one(source=source, connector=connector)
     if connector:
-        if table != "stream_records":
-            raise InvalidInputError(f"this job reads {table}; a connector delivers raw stream records")
-        return read_broker_stream(spark, connector, option or {})
-    if table == "stream_records" and files.is_folder(spark, FolderSink(source).location):
-        return FolderSink(source).subscribe(spark, BATCH_BYTES)
-    return read_table_stream(spark, source, TABLES[table], f"table {table}", BATCH_BYTES)
+        return read_broker(spark, connector, option or {})
+    sink = FolderSink(source)
+    return sink.records(spark) if files.is_folder(spark, sink.location) else open_table(spark, source, "stream_records")
+
+
+def _open_exports(spark: SparkSession, source: str | None, manifest: str | None) -> DataFrame:
+    _require_one(source=source, manifest=manifest)
+    return read_manifest(spark, manifest) if manifest else read_exports(spark, source)
+
+
+def _require_one(**alternatives: str | None) -> None:
+    if sum(map(bool, alternatives.values())) != 1:
+        raise InvalidInputError(f"give either a {' or a '.join(alternatives)}")
 
 
 def prepare(
-    spark: SparkSession, source: str, output: str, strict: bool = False, one_price_per_item: bool = False
+    spark: SparkSession,
+    output: str,
+    source: str | None = None,
+    manifest: str | None = None,
+    strict: bool = False,
+    one_price_per_item: bool = False,
 ) -> DataFrame:
-    """Turn a folder of raw order and price CSV files into the prepared history."""
-    orders = prepare_orders(read_exports(spark, source), output, strict, one_price_per_item).orders
+    """Turn the raw order and price CSV files of a folder or a manifest into the prepared history."""
+    orders = prepare_orders(_open_exports(spark, source, manifest), output, strict, one_price_per_item).orders
     return reports.value_frequencies(orders)
 
 
@@ -87,10 +118,15 @@ def serve(
 
 
 def run_all(
-    spark: SparkSession, source: str, output: str, strict: bool = False, one_price_per_item: bool = False
+    spark: SparkSession,
+    output: str,
+    source: str | None = None,
+    manifest: str | None = None,
+    strict: bool = False,
+    one_price_per_item: bool = False,
 ) -> DataFrame:
     """Run prepare, batch, speed and serve in one go."""
-    return layers.run_all_layers(read_exports(spark, source), output, strict, one_price_per_item)
+    return layers.run_all_layers(_open_exports(spark, source, manifest), output, strict, one_price_per_item)
 
 
 def publish_zones(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -112,7 +148,7 @@ def publish(
     lines = read_table(spark, source, TABLES["order_items"], "table order_items", allow_absent_columns=True)
     if limit is not None:
         lines = checkpoint(earliest_lines(events.as_events(lines), limit))
-    sink = ConnectorSink(connector, option or {}) if connector else FolderSink(output)
+    sink = ConnectorSink(connector, option or {}, output) if connector else FolderSink(output)
     transfers.record_transfer(spark, publish_events(lines, sink, output if jsonl else None, echo), output)
 
 
@@ -139,12 +175,24 @@ def archive(
         transfers.record_transfer(spark, archiver.transfer, output)
 
 
-def peek(spark: SparkSession, source: str, max_records: int = events.PEEK_RECORDS) -> DataFrame:
+def peek(
+    spark: SparkSession,
+    source: str | None = None,
+    connector: str | None = None,
+    option: Options | None = None,
+    max_records: int = events.PEEK_RECORDS,
+) -> DataFrame:
     """Show the oldest records of every shard without consuming them."""
-    sink = FolderSink(source)
-    published = files.is_folder(spark, sink.location)
-    records = sink.records(spark) if published else open_table(spark, source, "stream_records")
-    return events.peek_shards(records, max_records)
+    return events.peek_shards(open_records(spark, source, connector, option), max_records)
+
+
+def inspect(
+    spark: SparkSession, source: str | None = None, connector: str | None = None, option: Options | None = None
+) -> DataFrame:
+    """Show which keys fill each shard, how hard they burst and their newest message, without consuming anything."""
+    job = SourceInspection(spark, scratch_folder(spark, "inspection"))
+    keys = job.catch_up(open_stream(spark, job.source_table, source, connector, option))
+    return keys.orderBy("record_count", ascending=False)
 
 
 def rates(spark: SparkSession, source: str) -> DataFrame:
@@ -169,14 +217,19 @@ def append(spark: SparkSession, source: str, prices: str, output: str, history:
     maintenance.append_new_orders(raw_lines, price_lists, table)
 
 
-def upsert(spark: SparkSession, source: str, history: str, output: str) -> None:
-    """Write the history with a feed's new events inserted and its corrections applied."""
-    maintenance.upsert_events(open_table(spark, history), open_table(spark, source, "order_events"), output)
+def upsert(spark: SparkSession, source: str, output: str, history: str | None = None) -> None:
+    """Insert a feed's new events and apply its corrections, in the output's own history or in a copy of another."""
+    feed, own = open_table(spark, source, "order_events"), zones.PREPARED_ORDERS.location(output)
+    if history and files.qualified(spark, history) != files.qualified(spark, own):
+        maintenance.upsert_events(open_table(spark, history), feed, output)
+    else:
+        maintenance.upsert_in_place(feed, output)
 
 
 def refresh_workload(spark: SparkSession, source: str, history: str, output: str) -> None:
     """Bring the stored daily workload up to date with a feed's events."""
-    maintenance.refresh_daily_workload(open_table(spark, history), open_table(spark, source, "order_events"), output)
+    feed = open_table(spark, source, "order_events")
+    daily_workload.refresh_daily_workload(open_table(spark, history), feed, output)
 
 
 def merge_prices(spark: SparkSession, source: str, prices: str, output: str) -> None:
@@ -216,6 +269,7 @@ COMMANDS = [
     preview,
     archive,
     peek,
+    inspect,
     rates,
     compact_archive,
     serve_archive,

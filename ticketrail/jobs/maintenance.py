@@ -5,35 +5,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from ticketrail import schemas
 from ticketrail.jobs.support import observed
 from ticketrail.operators import cleaning, history, pricing, stations
 from ticketrail.operators.joins import look_up
-from ticketrail.operators.partitioning import shuffle_partitions, spread
+from ticketrail.operators.partitioning import in_range_of, spread
 from ticketrail.operators.preparation import enrich_lines, number_lines
-from ticketrail.operators.reports import line_totals
 from ticketrail.sources import files, zones
-from ticketrail.sources.batches import AppendTable
+from ticketrail.sources.batches import AppendTable, batch_folder
 from ticketrail.sources.scratch import stage
-from ticketrail.sources.tables import conform, read_csv, replacing, write_csv, write_parquet
+from ticketrail.sources.tables import conform, empty_table, read_csv, write_csv, write_days, write_parquet
 
 log = logging.getLogger(__name__)
 
 GROWING_HISTORY = "processed/order_deliveries"
 HISTORY_CSV = "processed/combined_orders_csv"
 MERGED_PRICES = "processed/merged_prices"
-DAILY_WORKLOAD = "batch-results/daily_workload"
-COUNTED_EVENTS = "batch-results/daily_workload_events"
-
-_STATION_DAY = ["order_date", "restaurant_id", "kitchen_station"]
-_DAILY_WORKLOAD = schemas.combined(
-    schemas.struct(order_date=DateType(), restaurant_id=schemas.TEXT),
-    schemas.KITCHEN_WORKLOAD,
-    schemas.struct(new_lines=schemas.LONG),
-)
-_COUNTED_EVENT = schemas.only(schemas.ORDER_EVENTS, "event_id", *_STATION_DAY, "quantity", "order_item_value")
+PENDING_DAYS = "processed/upserts"
 
 
 @dataclass(frozen=True)
@@ -83,52 +72,57 @@ def append_new_orders(raw_lines: DataFrame, price_lists: DataFrame, table: Appen
 
 
 def upsert_events(stored: DataFrame, events: DataFrame, root: str) -> DataFrame:
-    """Write the history with the feed merged in below ``root``, and return it with each ``merge_action``.
+    """Write a copy of the history with the feed merged in below ``root``, and return it with each ``merge_action``.
 
-    The source is never changed, so it stays whole if the job stops.
+    The source is never changed. The copy has a folder per day, ready for :func:`upsert_in_place`.
     """
     changes = stage(history.feed_changes(stored, events), "feed-changes")
-    zones.PREPARED_ORDERS.write(history.apply_changes(stored, changes), root)
+    merged = conform(history.apply_changes(stored, changes), schemas.ORDER_ITEMS)
+    write_days(merged, zones.PREPARED_ORDERS.location(root), keep_other_days=False)
     return history.with_merge_action(zones.PREPARED_ORDERS.read(stored.sparkSession, root), changes)
 
 
-def refresh_daily_workload(stored: DataFrame, events: DataFrame, root: str) -> DataFrame:
-    """Bring the daily workload below ``root`` up to date, building it from the history on first use.
+def upsert_in_place(events: DataFrame, root: str) -> DataFrame:
+    """Merge the feed into the history below ``root``, and return that with each ``merge_action``.
 
-    New events first go into a ledger, each id once. Then every day whose stored figures lag behind the
-    ledger is rebuilt from its own lines and replaced; no other day's files are touched. An event in the
-    ledger still counts once after it has been merged into the history.
+    Only the days that gain, lose or change a line are replaced, once the history has a folder per day. They are
+    stored whole beside it first, so if the job stops while replacing them, the next run finishes that.
     """
-    spark = stored.sparkSession
-    folder = files.join(root, DAILY_WORKLOAD)
-    ledger = AppendTable(spark, files.join(root, COUNTED_EVENTS), _COUNTED_EVENT)
-    history_lines = stored.select(*_COUNTED_EVENT.names, F.lit(False).alias("is_new"))
-
-    def read_workload() -> DataFrame:
-        return spark.read.schema(_DAILY_WORKLOAD).parquet(folder).select(_DAILY_WORKLOAD.names)
-
-    if not files.is_complete(spark, folder):
-        replacing(_daily_totals(history_lines), folder).partitionBy("order_date").parquet(folder)
-
-    counted_ids = stored.select("event_id").union(ledger.read().select("event_id"))
-    ledger.append(history.unseen_events(events.select(_COUNTED_EVENT.names), counted_ids))
-
-    in_ledger = ledger.read().groupBy("order_date").agg(F.count("*").alias("new_lines"))
-    in_table = read_workload().groupBy("order_date").agg(F.sum("new_lines").alias("new_lines"))
-    stale_days = [day.order_date for day in in_ledger.join(in_table, in_ledger.columns, "left_anti").collect()]
-    if stale_days:
-        is_stale = F.col("order_date").isin(stale_days)
-        fed = ledger.read().where(is_stale).withColumn("is_new", F.lit(True))
-        totals = _daily_totals(history.apply_changes(history_lines.where(is_stale), fed))
-        replacing(totals, folder).option("partitionOverwriteMode", "dynamic").partitionBy("order_date").parquet(folder)
-    log.info("daily workload: %d days refreshed", len(stale_days))
-    return read_workload()
-
-
-def _daily_totals(lines: DataFrame) -> DataFrame:
-    totals = lines.groupBy(_STATION_DAY).agg(*line_totals(), F.count_if("is_new").alias("new_lines"))
-    # Ranges give a small day one file and split a large one over several tasks.
-    return conform(totals, _DAILY_WORKLOAD).repartitionByRange(shuffle_partitions(lines), *_STATION_DAY)
+    spark = events.sparkSession
+    _apply_pending_days(spark, root)
+    stored = zones.PREPARED_ORDERS.read(spark, root)
+    changes = stage(history.feed_changes(stored, events), "feed-changes")
+    replaced = stored.where(in_range_of(changes, "event_id")).join(changes, "event_id", "left_semi")
+    days = [row[0] for row in changes.select("order_date").union(replaced.select("order_date")).distinct().collect()]
+    if days:
+        touched = stored.where(F.col("order_date").isin(days)) if _has_day_folders(spark, root) else stored
+        rows = conform(history.apply_changes(touched, changes), schemas.ORDER_ITEMS)
+        # A row without an id names each replaced day, since one may be left without lines.
+        named_days = replaced.select("order_date").distinct()
+        write_parquet(rows.unionByName(named_days, allowMissingColumns=True), _pending_days(spark, root))
+        _apply_pending_days(spark, root)
+    return history.with_merge_action(zones.PREPARED_ORDERS.read(spark, root), changes)
+
+
+def _has_day_folders(spark: SparkSession, root: str) -> bool:
+    location = zones.PREPARED_ORDERS.location(root)
+    return files.is_complete(spark, location) and files.count_matching(spark, location, "order_date=*") > 0
+
+
+def _pending_days(spark: SparkSession, root: str) -> str:
+    folder = files.join(root, PENDING_DAYS)
+    return batch_folder(folder, files.count_matching(spark, folder, "*.applied"))
+
+
+def _apply_pending_days(spark: SparkSession, root: str) -> None:
+    pending, location = _pending_days(spark, root), zones.PREPARED_ORDERS.location(root)
+    if not files.is_complete(spark, pending):
+        return
+    rows, nothing = spark.read.schema(schemas.ORDER_ITEMS).parquet(pending), empty_table(spark, schemas.ORDER_ITEMS)
+    write_days(rows.where(F.col("event_id").isNotNull()), location, keep_other_days=_has_day_folders(spark, root))
+    for day in rows.groupBy("order_date").agg(F.count("event_id").alias("lines")).where("lines = 0").collect():
+        write_parquet(nothing.drop("order_date"), files.join(location, f"order_date={day.order_date}"))
+    files.make_folder(spark, f"{pending}.applied")
 
 
 def merge_price_lists(stored_lists: DataFrame, received_lists: DataFrame, root: str) -> DataFrame:

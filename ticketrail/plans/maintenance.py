@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketrail.jobs import maintenance
+from ticketrail.jobs import daily_workload, maintenance
 from ticketrail.operators import exports, history
 from ticketrail.operators.partitioning import spread
 from ticketrail.plans.output import with_plain_totals
@@ -26,7 +26,7 @@ def upsert_events_into_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily workload after a refresh from the feed, in which replayed events do not count again."""
     stored, events = load(spark, data_dir, "order_items"), load(spark, data_dir, "order_events")
-    return with_plain_totals(maintenance.refresh_daily_workload(stored, events, scratch_folder(spark, "workload")))
+    return with_plain_totals(daily_workload.refresh_daily_workload(stored, events, scratch_folder(spark, "workload")))
 
 
 def merge_price_lists(spark: SparkSession, data_dir: str) -> DataFrame:

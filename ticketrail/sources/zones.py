@@ -35,7 +35,7 @@ class ZoneTable:
         files.require_input(spark, location, self.name)
         if self.is_report:
             return read_csv(spark, location, self.schema, keep_empty_text=True)
-        return spark.read.schema(self.schema).parquet(location)
+        return spark.read.schema(self.schema).parquet(location).select(self.schema.names)
 
 
 PREPARED_ORDERS = ZoneTable("processed", "combined_orders", schemas.ORDER_ITEMS, is_report=False)
