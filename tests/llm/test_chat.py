@@ -55,7 +55,8 @@ def test_constants_are_folded():
 
 def test_only_outermost_generation_blocks_make_spans():
     block = "{{% generation %}}{}{{% endgeneration %}}".format
-    assert Template("🙂" + block("a" + block("b")) + "c" + block("") + block("d")).render() == ("🙂abcd", [(1, 3), (4, 5)])
+    template = Template("🙂" + block("a" + block("b")) + "c" + block("") + block("d"))
+    assert template.render() == ("🙂abcd", [(1, 3), (4, 5)])
 
 
 @pytest.mark.parametrize(
@@ -84,8 +85,8 @@ def test_escaping_is_reversible(text):
 @pytest.mark.parametrize("turns_per_part", [3, 4096])
 def test_odd_and_long_conversations(spark, turns_per_part):
     rows = [(1, turn, ["user", "assistant"][turn % 2], f"</turn>\\{turn}") for turn in range(-5, 40)]
-    rows += [(1, None, "user", "last"), (2, 0, None, None), (2, 0, "assistant", ""), (3, None, "assistant", "🙂" * 10**6)]
-    rows += [(None, 7, "assistant", "same")] * 10 + [(4, 5000, "user", "late")]
+    rows += [(1, None, "user", "last"), (2, 0, None, None), (2, 0, "assistant", "")]
+    rows += [(None, 7, "assistant", "same")] * 10 + [(4, 5000, "user", "late"), (3, None, "assistant", "🙂" * 10**6)]
     turns = with_clashing_columns(table(spark, rows, TURNS))
     formatted = chat.format_conversations(turns, chat.tagged_format(), turns_per_part)
     assert max(len(chat.read_tagged(row.text)) for row in formatted.collect()) <= turns_per_part

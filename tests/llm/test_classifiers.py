@@ -37,12 +37,14 @@ def test_quality_of_held_out_documents(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        tested = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in tested]) > 0.9
 
 
 def test_quality_with_odd_rows(spark):
     good, bad = [prose(seed, 40) for seed in range(30)], [prose(seed, 40).replace(" ", "!! ") for seed in range(30, 60)]
-    labels = [(index, int(index < 30)) for index in range(60)] + [(0, 1), (1, 0), (None, 1), (2, None), (99, 1), (60, 7)]
+    labels = [(index, int(index < 30)) for index in range(60)]
+    labels += [(0, 1), (1, 0), (None, 1), (2, None), (99, 1), (60, 7)]
     unseen = [(60, None), (61, ""), (None, prose(70, 300_000)), (62, "BUY!! " * 300_000), (63, good[5]), (63, good[5])]
     docs = with_clashing_columns(table(spark, [*enumerate(good + bad), *unseen]))
     model = quality.train_quality_model(docs, table(spark, labels, LABELS))

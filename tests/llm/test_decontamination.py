@@ -62,7 +62,8 @@ def test_planted_items(spark, broadcast_bytes):
 
 
 def test_dropping_and_empty_tables(spark):
-    docs, benchmark = table(spark, [(1, prose(1, 20)), (1, "clean"), (2, None)]), table(spark, [(1, prose(1, 20))], ITEMS)
+    docs = table(spark, [(1, prose(1, 20)), (1, "clean"), (2, None)])
+    benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
     assert tuples_of(decontamination.drop_contaminated(docs, benchmark)) == [(1, "clean"), (2, None)]
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 3
     assert decontamination.drop_contaminated(docs.limit(0), benchmark).count() == 0

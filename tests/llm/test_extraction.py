@@ -50,7 +50,8 @@ PAGES = {
 def test_blocks_of_broken_markup():
     page = Page(
         "<title>t</title><script>a='</p>'</script><p>one <b>t</b>wo\n &lt;&#233;&nbsp;x<!-- no --><p>three<br>four"
-        "</span></div><svg><title>no</title></svg><style>p{}</style>" + "<div>" * 20_000 + "deep"
+        "</span></div><svg><title>no</title></svg><style>p{}</style>"
+        "<div><noscript><div>no</div>no</noscript><button>never closed</div>" + "<div>" * 20_000 + "deep"
     )
     assert [block.text for block in page.blocks] == ["one two <é x", "three", "four", "deep"]
     assert len(page.features()) == 4
@@ -88,7 +89,7 @@ def test_unseen_layouts(spark, sample_dir):
 
 
 def test_given_labels_decide(spark):
-    rows = [(f"<article><p>{prose(seed, 30)}</article><aside>note {seed}</aside>", f"note {seed}") for seed in range(20)]
+    rows = [(f"<article><p>{prose(seed, 30)}</article><aside>note {seed}", f"note {seed}") for seed in range(20)]
     pages = table(spark, rows * 2, "html string, wanted string")
     model = extraction.train_extractor(pages, "wanted", layouts=0)
     assert pages.where(extraction.extracted_text(model) != pages.wanted).count() == 0

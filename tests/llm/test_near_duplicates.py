@@ -21,7 +21,13 @@ def expected_classes(rows) -> dict:
         for shingle in bags[doc_id]:
             holders[shingle].append(doc_id)
     pairs = {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}
-    return components(bags, [(a, b) for a, b in pairs if (bags[a] & bags[b]).total() / (bags[a] | bags[b]).total() >= 0.8])
+    masses = {doc_id: bag.total() for doc_id, bag in bags.items()}
+
+    def similarity(one, other):
+        common = sum(min(bags[one][shingle], bags[other][shingle]) for shingle in bags[one].keys() & bags[other].keys())
+        return common / (masses[one] + masses[other] - common)
+
+    return components(bags, [pair for pair in pairs if similarity(*pair) >= 0.8])
 
 
 def classes_of(result) -> dict:
@@ -54,7 +60,7 @@ def test_the_threshold_and_odd_rows(spark):
     rows += [(6, None), (7, ""), (8, " "), (None, "A b"), (9, long_text), (10, edited(long_text, 1, 900)), (5, "a\nB")]
     rows += [(11, "la " * 50), (12, "la " * 500)]
     result = near_duplicates.near_duplicate_classes(table(spark, rows)).cache()
-    assert classes_of(result) == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6, 8: 8, None: None, 9: 9, 10: 9, 11: 11, 12: 12}
+    assert classes_of(result) == {doc_id: doc_id for doc_id, _ in rows} | {2: 1, 5: 4, 7: 6, 10: 9}
     assert result.count() == len(rows)
 
 

@@ -89,7 +89,7 @@ class Fragmenter:
         return joined([fragments[~is_heavy], singles])
 
     def combine(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The earliest of every set of equal fragments, and marks that stand for the others."""
+        """The earliest of every set of equal fragments, and a mark for each other place that has one."""
         first_byte = self._type.fields["size"][1]
         content = np.ascontiguousarray(_as_bytes(fragments)[:, first_byte:])
         column = pa.Array.from_buffers(pa.binary(content.shape[1]), len(content), [None, pa.py_buffer(content)])
@@ -104,7 +104,8 @@ class Fragmenter:
         distances = np.where(is_echo, np.diff(copies["start"], prepend=0), 0)
         marks = marks_for(copies["doc"], copies["variant"], copies["start"], self._suffix_counts(copies), distances)
         kept = np.delete(np.arange(len(fragments)), equal[is_later | is_echo])
-        return fragments.take(kept), marks[is_later | (distances > 0)]
+        places = runs(kinds[equal], copies["doc"], copies["variant"], copies["start"])[0]
+        return fragments.take(kept), marks.take(places[(is_later | is_echo)[places]])
 
     def with_partners(self, fragments: np.ndarray) -> np.ndarray:
         """Leave out fragments that certainly share no window with another.

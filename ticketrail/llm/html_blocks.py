@@ -89,7 +89,7 @@ class Page(HTMLParser):
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in _SILENT_TAGS:
+        if tag in _SILENT_TAGS or (self._silent and tag in _CONTAINER_TAGS):
             self._silent.append(tag)
         elif self._silent:
             return
@@ -106,14 +106,16 @@ class Page(HTMLParser):
             self._open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in _SILENT_TAGS and tag in self._silent:
+        if tag in self._silent:
             while self._silent.pop() != tag:
                 pass
-        elif self._silent:
+        elif self._silent and not (tag in _CONTAINER_TAGS and self._open.get(tag)):
             return
         elif tag == "a":
             self._in_link = False
         elif self._open.get(tag):
+            # A button or the like that was left open ends with its container.
+            self._silent.clear()
             self._end_block()
             while self._leave() != tag:
                 pass
