@@ -61,16 +61,21 @@ def report_rejected_files(source_files: DataFrame, root: str, strict: bool = Fal
     return counts.get["files"]
 
 
+def report_dropped_lines(dropped: DataFrame, root: str) -> int:
+    """Store each restaurant's number of ``dropped_lines``, which have no readable date, and return their total."""
+    location = files.join(root, DROPPED_LINES)
+    report, counts = observed(dropped, lines=F.sum("dropped_lines"))
+    write_csv(report, location)
+    log.info("%d lines dropped for an invalid date, listed per restaurant in %s", counts.get["lines"], location)
+    return counts.get["lines"]
+
+
 def report_loaded_files(report: DataFrame, root: str) -> tuple[DataFrame, int]:
-    """Store the rows per file, and per restaurant the lines without a readable date; return both, the second summed."""
+    """Store the rows per file and the dropped lines that they add up to; return the first and the second's total."""
     write_csv(report, files.join(root, LOADED_FILES))
     report = read_csv(report.sparkSession, files.join(root, LOADED_FILES), report.schema, keep_empty_text=True)
     dropped = report.groupBy("restaurant_id").agg(F.sum("dropped_rows").alias("dropped_lines"))
-    dropped, counts = observed(dropped.where("dropped_lines > 0"), lines=F.sum("dropped_lines"))
-    location = files.join(root, DROPPED_LINES)
-    write_csv(dropped, location)
-    log.info("%d lines dropped for an invalid date, listed per restaurant in %s", counts.get["lines"], location)
-    return report, counts.get["lines"]
+    return report, report_dropped_lines(dropped.where("dropped_lines > 0"), root)
 
 
 def prepare_orders(

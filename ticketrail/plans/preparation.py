@@ -40,7 +40,7 @@ def read_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines with typed times and numbers, order keys and calendar fields; undated lines are dropped."""
     typed = cleaning.type_lines(spread(load(spark, data_dir, "raw_order_lines"), "line_id"))
-    prepare.report_dropped_lines(typed, scratch_folder(spark, "clean-lines"))
+    prepare.report_dropped_lines(cleaning.count_undated(typed), scratch_folder(spark, "clean-lines"))
     return cleaning.drop_undated(typed)
 
 
