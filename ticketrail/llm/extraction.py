@@ -20,7 +20,7 @@ from ticketrail.sources.scratch import stage
 
 SAMPLE_PAGES = 300
 SAMPLE_BYTES = 2**25
-LAYOUTS = 1500
+LAYOUTS = 3000
 
 _LONGEST_WORD = 40
 _CHAIN_BLOCKS = 96

@@ -1,7 +1,8 @@
 """Augmenting training pages: a page's own words in other layouts, where it is known which blocks are the article.
 
 A crawl's self-describing pages come from few templates. These layouts add what they lack: regions that are marked
-by a tag, by a class name or not at all, tables, wrappers with misleading names, and boxes inside the article.
+by a tag, by a class name or not at all, tables, wrappers with misleading names, boxes inside the article, and
+articles of a few words.
 """
 
 from collections.abc import Sequence
@@ -32,6 +33,7 @@ class Layout:
         self._words = (escape(word.replace(ARTICLE_MARK, "").rstrip(".!?")) or "word" for word in cycle(words))
         self._tagged, self._named = random.choice([(1, 1), (1, 1), (0.6, 0.9), (0, 1), (0, 0.8), (0, 0), (1, 0)])
         self._clutter = random.choice([1, 1, 1, 1, 0.6, 0.3, 0])
+        self._terseness = random.choice([0, 0, 0.1, 0.3, 1])
 
     def html(self) -> str:
         headline = self._phrase(2, 12)
@@ -50,7 +52,7 @@ class Layout:
     def _article(self, headline: str) -> str:
         style = self._random.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br><br>"])
         parts = [style.format(self._paragraph() + ARTICLE_MARK)]
-        for _ in range(self._random.choice([0, 1, 2, 3, 5, 8, 12])):
+        for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 12])):
             parts.append(self._insert() if self._chance(0.25) else style.format(self._paragraph() + ARTICLE_MARK))
         if self._chance(0.15):
             parts = [f"<section>{''.join(parts[start : start + 3])}</section>" for start in range(0, len(parts), 3)]
@@ -138,6 +140,8 @@ class Layout:
         return frame.format(self._several(2, 6, lambda: item.format(self._link(fewest, most))))
 
     def _paragraph(self) -> str:
+        if self._chance(self._terseness):
+            return self._phrase(1, 5) + "." * self._chance(0.3)
         if self._chance(0.1):
             return self._phrase(1, 30)
         lead = f"{self._link(1, 4)} " * self._chance(0.15) + "Cookies " * self._chance(0.01)
