@@ -94,15 +94,17 @@ def prepare_orders(
     listed = pricing.highest_prices if one_price_per_item else pricing.distinct_prices
     typed = cleaning.type_lines(exports.read_order_lines(source_files, unusual))
     enriched = enrich_lines(typed, listed(exports.read_price_lists(unusual)))
-    enriched, counts = observed(enriched, without_value=F.count_if(F.col("order_item_value").isNull()))
+    lacks_value = F.col("order_item_value").isNull()
+    enriched, counts = observed(enriched, dated=F.count("event_time"), without_value=F.count_if(lacks_value))
     # Numbering and the report both read the lines again; storing them means that the CSV is parsed once.
     lines = stage(enriched, "enriched-lines")
     if without_value := counts.get["without_value"]:
         log.warning("%d lines have a value too large to store, and are left without one", without_value)
+    dated = cleaning.drop_undated(lines)
     (report, dropped_lines), _ = run_together(
         spark,
         lambda: report_loaded_files(exports.file_report(source_files, unusual, lines), root),
-        lambda: zones.PREPARED_ORDERS.write(number_lines(cleaning.drop_undated(lines), _TIES), root),
+        lambda: zones.PREPARED_ORDERS.write(number_lines(dated, _TIES, row_count=counts.get["dated"]), root),
     )
 
     orders = zones.PREPARED_ORDERS.read(spark, root)

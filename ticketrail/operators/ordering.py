@@ -38,13 +38,14 @@ class Slices:
     ``labelled`` holds the rows where they are, with their slice number; summaries aggregate it.
     ``rows`` holds them moved to one task per slice, for the window ``within``. The window ``across``
     runs over the summaries of a group's slices, and ``earlier`` over those before the current one.
+    A known ``row_count`` saves a pass over the rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None):
         self.keys = list(keys)
         columns = [F.col(column) if isinstance(column, str) else column for column in [*keys, *order]]
         sort_key = F.struct(*[column.alias(f"key{index}") for index, column in enumerate(columns)])
-        row_count = rows.count()
+        row_count = rows.count() if row_count is None else row_count
         slice_count = _slice_count(rows, row_count)
         self.labelled = _with_slice(rows, sort_key, _quantiles(rows, sort_key, row_count, slice_count))
         self.rows = self.labelled.repartitionById(slice_count, SLICE)
@@ -100,9 +101,11 @@ def _with_slice(rows: DataFrame, sort_key: Column, bounds: list[str]) -> DataFra
     return rows.drop(_KEY)
 
 
-def with_position(rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position") -> DataFrame:
+def with_position(
+    rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position", row_count: int | None = None
+) -> DataFrame:
     """Number each group's rows from 1 without gaps. The result is sorted by ``keys`` and ``order``."""
-    slices = Slices(rows, keys, order)
+    slices = Slices(rows, keys, order, row_count)
     numbered = slices.rows.withColumn(name, F.row_number().over(slices.within))
     sizes = slices.summarise(F.count("*").alias("_size"))
     numbered = slices.carry(numbered, sizes, "_before", F.sum("_size").over(slices.earlier))

@@ -16,11 +16,11 @@ def enrich_lines(typed_lines: DataFrame, prices: DataFrame) -> DataFrame:
     return assign_stations(backfill_prices(typed_lines, prices)).drop(LISTED, "backfilled")
 
 
-def number_lines(lines: DataFrame, ties: Sequence[str], after: int = 0) -> DataFrame:
+def number_lines(lines: DataFrame, ties: Sequence[str], after: int = 0, row_count: int | None = None) -> DataFrame:
     """Enriched lines as history rows, with consecutive ids that follow ``after``.
 
     Ids go by time, restaurant and order number. The lines of an order share all three, so the
     columns in ``ties`` decide among them.
     """
-    numbered = with_position(lines, ["event_time", "restaurant_id", "original_order_id", *ties])
+    numbered = with_position(lines, ["event_time", "restaurant_id", "original_order_id", *ties], row_count=row_count)
     return numbered.withColumn("event_id", F.col("position") + after).select(schemas.ORDER_ITEMS.names)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketrail.operators.ranking import descending, first_rows
-from ticketrail.operators.reports import TOP_ITEMS, line_totals
+from ticketrail.operators.reports import TOP_ITEMS, line_totals, summed_totals
 
 ORDER = ["restaurant_id", "order_id"]
 
@@ -31,8 +31,10 @@ def revenue_rollup(lines: DataFrame) -> DataFrame:
     )
     totals = (
         lines.withColumn("order_month", F.trunc("order_date", "month"))
+        .groupBy(*groups, "order_id")
+        .agg(*line_totals())
         .rollup(*groups)
-        .agg(level.alias("rollup_level"), F.count_distinct("order_id").alias("unique_orders"), *line_totals())
+        .agg(level.alias("rollup_level"), F.count_distinct("order_id").alias("unique_orders"), *summed_totals())
     )
     return totals.select(
         "rollup_level", *groups, "order_count", "unique_orders", "total_quantity", F.col("total_value").cast("double")
