@@ -9,7 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import NOON, assert_matches_sql, frame, input_rows, line, text_lines, tuples_of, write_table
+from tests.helpers import (
+    NOON,
+    assert_matches_sql,
+    frame,
+    input_rows,
+    line,
+    settings,
+    text_lines,
+    tuples_of,
+    write_table,
+)
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError
 from ticketrail.plans import live_sql, transport, transport_sql
@@ -81,7 +91,7 @@ def event_record(sequence_number: int, event_id: int, quantity: int = 1) -> dict
 
 @pytest.mark.concurrent
 @pytest.mark.parametrize(
-    ("job_type", "settings", "sql"),
+    ("job_type", "options", "sql"),
     [
         (CountWindows, {}, live_sql.STREAM_COUNT_WINDOWS),
         (TimeWindows, {}, live_sql.STREAM_TUMBLING_WINDOWS),
@@ -101,13 +111,13 @@ def event_record(sequence_number: int, event_id: int, quantity: int = 1) -> dict
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_batches_a_crash_and_compaction_change_nothing(
-    spark, awkward_dir, tiny_slices, tmp_path_factory, job_type, settings, sql
+    spark, awkward_dir, tiny_slices, tmp_path_factory, job_type, options, sql
 ):
     tmp_path = tmp_path_factory.mktemp("stream")
 
     def new_job():
-        tables = {name: load(spark, awkward_dir, value) for name, value in settings.items() if value in TABLES}
-        return job_type(spark, str(tmp_path / "job"), **(settings | tables))
+        tables = {name: load(spark, awkward_dir, value) for name, value in options.items() if value in TABLES}
+        return job_type(spark, str(tmp_path / "job"), **(options | tables))
 
     rows, landing = input_rows(awkward_dir, job_type.source_table), Landing(spark, tmp_path, job_type.source_table)
     new_job().catch_up(landing.land(rows[:60], rows[60:250]))
@@ -139,6 +149,16 @@ def test_the_archive_survives_a_crash_and_an_idle_run_writes_nothing(spark, awkw
     assert sorted(raw.rglob("*")) == before and archiver.transfer.records == 0
 
 
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_receipts_find_their_lines_across_files_and_splits(spark, tmp_path, root, compression):
+    contents = [(number // 2, "0" if number % 3 == 0 else str(7**number)) for number in range(300)]
+    rows = [record(number, content.encode()) for number, content in contents]
+    stream = Landing(spark, tmp_path, "stream_records").land(rows[:250][::-1], rows[250:])
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "20", "spark.sql.files.maxPartitionBytes": "1000"}):
+        archived = Archiver(spark, root, compression).catch_up(stream)
+        assert tuples_of(archived, "sequence_number", "content") == sorted(contents)
+
+
 def test_count_windows_start_at_the_first_id_and_are_stored_while_partial(spark, tmp_path, root):
     job, landing = CountWindows(spark, root, size=3, first_id=11, threshold=3), Landing(spark, tmp_path)
     columns = ["window_number", "order_count", "overload_alert"]

@@ -1,8 +1,12 @@
 """Text files read by many tasks, with the order of their lines kept."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketrail.sources.scratch import stage
+
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
 ROW_BITS = 33
 
@@ -21,3 +25,15 @@ def read_lines(spark: SparkSession, location: str | list[str], chosen: Column |
         F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1).alias("row"),
         F.col("value").alias("line"),
     )
+
+
+def with_line_numbers(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to rows of :func:`read_lines` a ``line_number`` from 0, which runs through the files with equal ``keys``.
+
+    The lines are counted per split and stay where they are. Files follow in the order in which Spark numbers them.
+    """
+    splits = lines.groupBy(*keys, *SPLIT).agg(F.min("row").alias("first_row"), F.count("*").alias("lines"))
+    so_far = Window.partitionBy(*keys).orderBy(F.length("path"), *SPLIT).rowsBetween(Window.unboundedPreceding, 0)
+    shift = F.sum("lines").over(so_far) - F.col("lines") - F.col("first_row")
+    numbered = lines.join(stage(splits.select(*SPLIT, shift.alias("shift")), "line-counts"), SPLIT)
+    return numbered.withColumn("line_number", F.col("row") + F.col("shift")).drop("shift")

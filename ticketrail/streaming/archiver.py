@@ -3,28 +3,30 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, BooleanType
+from pyspark.sql.types import BooleanType
 
 from ticketrail.jobs.support import observed
 from ticketrail.jobs.transfers import Transfer
 from ticketrail.operators.events import archived_content, with_archive_line
-from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import shuffle_partitions
 from ticketrail.schemas import LONG, TEXT, struct
 from ticketrail.sources import files
 from ticketrail.sources.archive import RAW_ZONE
 from ticketrail.sources.batches import batch_folder
 from ticketrail.sources.tables import empty_table, write_lines
+from ticketrail.sources.text_files import ROW_BITS, read_lines, with_line_numbers
 from ticketrail.streaming.job import StreamJob, cached
 
-_RECEIPT = struct(sequence_number=LONG, wrapped=BooleanType(), digest=BinaryType())
+_RECEIPT = struct(sequence_number=LONG, wrapped=BooleanType(), batch_number=LONG, part=LONG, line_number=LONG)
+# What a file's path says about the task that wrote it.
+_WRITER = {"batch_number": r"/batch=(\d+)/[^/]*$", "part": r"/part-(\d+)-[^/]*$"}
 
 
 class Archiver(StreamJob):
     """Every record's payload as one JSON line below ``raw/ingest_run=<stamp>``, in stream order.
 
     The lines hold the messages and nothing else. The table ``receipts`` says for each sequence number
-    which line it became, by the line's digest. ``transfer`` counts the current run.
+    which line of which file it became. ``transfer`` counts the current run.
     """
 
     source_table = "stream_records"
@@ -40,6 +42,9 @@ class Archiver(StreamJob):
         self.transfer = Transfer("consume")
         return super().start(stream, every)
 
+    def fixed_settings(self) -> dict[str, object]:
+        return {"receipts": "line_numbers"}
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("sequence_number", "payload")
 
@@ -47,10 +52,17 @@ class Archiver(StreamJob):
         if batch.isEmpty():
             return
         ranges = batch.repartitionByRange(shuffle_partitions(batch), "sequence_number")
-        with cached(with_archive_line(ranges.sortWithinPartitions("sequence_number")).drop("payload")) as lines:
+        # The order is total, so a task that is run again gives every line the same number.
+        ordered = with_archive_line(ranges.sortWithinPartitions("sequence_number", "payload")).drop("payload")
+        place = {
+            "batch_number": F.lit(number),
+            "part": F.spark_partition_id(),
+            "line_number": F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1),
+        }
+        with cached(ordered.withColumns(place)) as lines:
             write_lines(lines.select("line"), self._folder_of(number), self.compression)
             counted, counts = observed(lines, records=F.count("*"), failed=F.count_if("wrapped"))
-            self.receipts.write(counted.select("*", _digest()), number)
+            self.receipts.write(counted, number)
         self.transfer.add(**counts.get)
 
     def lines(self) -> DataFrame:
@@ -61,7 +73,13 @@ class Archiver(StreamJob):
         return self.spark.read.text(self.raw).where(F.col("batch") <= finished[-1]).select(F.col("value").alias("line"))
 
     def result(self) -> DataFrame:
-        archived = look_up(self.receipts.read(), self.lines().distinct().select("line", _digest()), ["digest"])
+        finished = self.receipts.batch_numbers()
+        if not finished:
+            return empty_table(self.spark, struct(sequence_number=LONG, wrapped=BooleanType(), content=TEXT))
+        writer = {name: _number_in("path", name) for name in _WRITER}
+        is_finished = _number_in("_metadata.file_path", "batch_number") <= finished[-1]
+        lines = with_line_numbers(read_lines(self.spark, self.raw, is_finished).withColumns(writer), list(writer))
+        archived = self.receipts.read(before=finished[-1] + 1).join(lines, [*writer, "line_number"], "left")
         return archived.select("sequence_number", "wrapped", archived_content().alias("content"))
 
     def _folder_of(self, number: int) -> str:
@@ -70,5 +88,5 @@ class Archiver(StreamJob):
         return begun[0] if begun else batch_folder(files.join(self.raw, f"ingest_run={self.transfer.run}"), number)
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2("line", 256)).alias("digest")
+def _number_in(path: str, name: str) -> Column:
+    return F.regexp_extract(path, _WRITER[name], 1).try_cast("long")
