@@ -2,10 +2,13 @@
 
 import html
 import re
+import time
 from itertools import product
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import input_rows
 from tests.llm.corpus import prose, table, with_clashing_columns
@@ -42,6 +45,7 @@ PAGES = {
     "tiny": ("<html><body><article><p>Hi &amp; bye</p></article></body></html>", "Hi & bye"),
     "long": (f"<nav>{LINKS}</nav><article>" + f"<p>{ONE}" * 20_000, "\n".join([ONE] * 20_000)),
     "no article": (f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><footer>{OTHER}</footer>", ""),
+    "odd section": (f"<nav>{LINKS}</nav><article><p>{ONE}</p><![odd]><p>{TWO}</p></article><a href='", f"{ONE}\n{TWO}"),
     "empty": ("", ""),
     "null": (None, ""),
 }
@@ -57,6 +61,50 @@ def test_blocks_of_broken_markup():
     assert len(page.features()) == 4
 
 
+# The markup of the next three tests is broken on purpose.
+BROKEN = {
+    "unknown section": ("<p>a<![foo]>b<![ x]><p>c", ["ab", "c"]),
+    "endless number": (f"<p class='&#{'7' * 5000};'>&#{'1' * 5000}; &#{'0' * 5000}65; &#xD800;", ["\ufffd A \ufffd"]),
+    "cut in a tag": ("<p>a</p><div cla", ["a"]),
+    "cut in a comment": ("<p>a<!-->b<!-- c <p>d", ["ab"]),
+    "cut in a script": ("<p>a<SCRIPT>b</scripts><p>c", ["a"]),
+    "signs that open nothing": ("<p>1 < 2 <3 & 4 > 3 <", ["1 < 2 <3 & 4 > 3 <"]),
+    "signs in attributes": ("<p title='a>b' lang=\"<p>\">c<p title=it's>d<p title=\"open>e", ["c", "d", "e"]),
+    "empty elements": ("<script src=a /><svg/><p>a<br/>b", ["a", "b"]),
+}
+
+
+@pytest.mark.parametrize("name", BROKEN)
+def test_broken_markup_has_defined_blocks(name):
+    markup, texts = BROKEN[name]
+    assert [block.text for block in Page(markup).blocks] == texts
+
+
+@pytest.mark.parametrize(
+    ("first", "second"),
+    [("<a ", ""), ("<!--", ""), ("<a b='", ""), ("</", ""), ("&#", ""), ("<svg>", "</b>"), ("<div>x", "</p>")],
+)
+def test_a_flood_of_unclosed_markup_does_not_stall(first, second):
+    started = time.process_time()
+    page = Page("<p>text</p>" + first * 100_000 + second * 100_000)
+    assert page.blocks[0].text == "text" and len(page.features()) == len(page.blocks)
+    assert time.process_time() - started < 10
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*"<>/!-[]?&#;='\" \0", "p", "a", "h1", "td", "div", "svg", "title", "style", "9"])))
+def test_any_string_is_a_page(parts):
+    page = Page("".join(parts))
+    assert len(page.features()) == len(page.neighbour_kinds()) == len(page.blocks)
+    assert all(block.text == " ".join(block.text.split()) != "" for block in page.blocks)
+
+
+def test_attributes_name_regions_and_any_heading_tag_ends_a_heading():
+    page = Page("<h1>a</h2><DIV CLASS = 'side&#98;ar' class=ad><A HREF=/x/>b</a></div><p hidden><a name=x>c")
+    described = [(block.element.depth, set(block.element.regions), block.link_chars) for block in page.blocks]
+    assert described == [(1, set(), 0), (1, {"sidebar"}, 1), (1, {"notice"}, 0)]
+
+
 def test_likelihood_gradient_and_decoding_against_enumeration():
     chains = [
         Chain([["a"], ["a", "b"], ["c"], ["b"]], [0, 1, 0, 1], [True, False, False, True]),

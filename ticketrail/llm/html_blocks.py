@@ -3,17 +3,20 @@
 import re
 from bisect import bisect
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from ticketrail.llm.html_tokens import END, START, attributes, tokens
+
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
     "form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAK_TAGS = frozenset({"br", "hr", "body", "html"})
 # Elements whose content is not shown as text.
 _SILENT_TAGS = frozenset(
-    "audio button canvas iframe noscript script select style svg template textarea title video".split()
+    "audio button canvas datalist iframe noembed noframes noscript script select style svg template textarea title "
+    "video".split()
 )
 # For a start tag, the open elements that it ends; every block also ends a paragraph.
 _IMPLIED_ENDS = {
@@ -47,6 +50,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|privacy policy|subscribe|newsletter|advertisement|sponsored")
 _STOCK_PHRASE_CHARS = 200
+# Every block is looked for in the title, and a longer one says nothing about which is the headline.
+_TITLE_CHARS = 4096
 _SENTENCE_ENDS = tuple('.!?…。"”»')
 _WORD_STEPS = [2, 4, 8, 16, 32, 64]
 _SHARE_STEPS = [0.01, 0.1, 0.25, 0.5, 0.75, 0.99]
@@ -75,39 +80,46 @@ class Block(NamedTuple):
     climb: int
 
 
-class Page(HTMLParser):
+class Page:
     """The ``blocks`` and ``elements`` of any HTML, however broken, with references decoded and spaces normalised."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.elements, self.blocks, self.title = [Element(None, "body", frozenset())], [], ""
         self._current, self._open = self.elements[0], Counter()
         self._pieces, self._link_chars, self._climb = [], 0, 0
-        self._in_link, self._silent = False, []
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        self._in_link, self._silent, self._open_silent = False, [], Counter()
+        for kind, value, attribute_text in tokens(html.removeprefix("\N{BYTE ORDER MARK}")):
+            if kind == START:
+                self._start_tag(value, attribute_text)
+            elif kind == END:
+                self._end_tag(value)
+            else:
+                self._add_text(value)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def _start_tag(self, tag: str, attribute_text: str) -> None:
         if tag in _SILENT_TAGS or (self._silent and tag in _CONTAINER_TAGS):
             self._silent.append(tag)
+            self._open_silent[tag] += 1
         elif self._silent:
             return
         elif tag == "a":
-            self._in_link = any(name == "href" for name, _ in attrs)
+            self._in_link = "href" in attributes(attribute_text)
         elif tag in _BREAK_TAGS:
             self._end_block()
         elif tag in _BLOCK_TAGS or "-" in tag:
             self._end_block()
             while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._leave()
-            self._current = Element(self._current, tag, _regions(tag, attrs))
+            self._current = Element(self._current, tag, _regions(tag, attribute_text))
             self.elements.append(self._current)
             self._open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if tag in self._silent:
-            while self._silent.pop() != tag:
+    def _end_tag(self, tag: str) -> None:
+        if tag in _HEADING_TAGS and self._current.tag in _HEADING_TAGS:
+            tag = self._current.tag
+        if self._open_silent.get(tag):
+            while self._leave_silent() != tag:
                 pass
         elif self._silent and not (tag in _CONTAINER_TAGS and self._open.get(tag)):
             return
@@ -115,19 +127,25 @@ class Page(HTMLParser):
             self._in_link = False
         elif self._open.get(tag):
             # A button or the like that was left open ends with its container.
-            self._silent.clear()
+            while self._silent:
+                self._leave_silent()
             self._end_block()
             while self._leave() != tag:
                 pass
         elif tag in _BREAK_TAGS or tag == "p":
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._silent:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) * self._in_link
-        elif self._silent == ["title"] and not self.title:
-            self.title = " ".join(data.split())
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) * self._in_link
+        elif self._silent == ["title"] and not self.title and len(text) <= _TITLE_CHARS:
+            self.title = " ".join(text.split())
+
+    def _leave_silent(self) -> str:
+        tag = self._silent.pop()
+        self._open_silent[tag] -= 1
+        return tag
 
     def _leave(self) -> str:
         left, self._current = self._current, self._current.parent
@@ -221,11 +239,11 @@ def _holders(element: Element) -> tuple[Element, ...]:
     return (element, element.container) if element.container and element.container.parent else (element,)
 
 
-def _regions(tag: str, attrs: list) -> frozenset:
+def _regions(tag: str, attribute_text: str) -> frozenset:
     words = tag.split("-")
-    for name, value in attrs:
-        if name in ("class", "id", "role", "itemprop") and value:
+    for name, value in attributes(attribute_text).items():
+        if name in ("class", "id", "role", "itemprop"):
             words += map(str.lower, _NAME_WORD.findall(value))
-        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value or "")):
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.append("notice")
     return frozenset([_REGION_OF[word] for word in words if word in _REGION_OF])
