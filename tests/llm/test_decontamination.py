@@ -1,6 +1,8 @@
 """Tiling against its definition, and planted test items against clean documents."""
 
 import re
+import time
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -8,8 +10,9 @@ from hypothesis import strategies as st
 
 from tests.helpers import input_rows, tuples_of
 from tests.llm.corpus import prose, table, with_clashing_columns
-from ticketrail.llm import decontamination, queries
+from ticketrail.llm import decontamination, queries, tiling
 from ticketrail.llm.tiling import greedy_tiles
+from ticketrail.llm.words import span_hashes
 
 ITEMS = "item_id long, text string"
 
@@ -30,6 +33,26 @@ def test_tiles_are_the_greedy_ones(pattern, text, min_length):
     assert greedy_tiles(pattern, text, min_length) == plain_tiles(pattern, text, min_length)
 
 
+@given(st.lists(st.integers(0, 2), max_size=30), st.lists(st.integers(0, 2), max_size=50), st.integers(1, 4))
+def test_colliding_hashes_change_no_tile(pattern, text, min_length):
+    with patch.object(tiling, "span_hashes", lambda *spans: span_hashes(*spans) % 7):
+        assert greedy_tiles(pattern, text, min_length) == plain_tiles(pattern, text, min_length)
+
+
+@pytest.mark.parametrize(
+    ("pattern", "text", "tiles"),
+    [
+        ([7, 8, *[1] * 200, 9], [1] * 500_000, [(2, 0, 200)]),
+        ([1, 2] * 99, [1, 2, 1, 2, 1, 2, 9] * 50_000, [(6 * step, 7 * step, 6) for step in range(33)]),
+    ],
+    ids=["one token", "a period"],
+)
+def test_repetitive_texts_do_not_stall_tiling(pattern, text, tiles):
+    started = time.process_time()
+    assert greedy_tiles(pattern, text, 5) == tiles
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
 def test_planted_items(spark, broadcast_bytes):
     words, stock = prose("item", 40).split(), "which of the following is most true"

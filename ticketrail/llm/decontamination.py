@@ -202,7 +202,7 @@ def _overlap(item: np.ndarray, doc: np.ndarray, min_coverage: float, min_match:
     places = np.unique(np.flatnonzero(np.isin(doc_seeds, item_seeds))[:, None] + np.arange(min_match))
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
     stretches, places = np.insert(doc[places], gaps, 0), np.insert(places, gaps, -1)
-    tiles = greedy_tiles(item.tolist(), stretches.tolist(), min_match)
+    tiles = greedy_tiles(item, stretches, min_match)
     if (coverage := sum(tile.length for tile in tiles) / len(item)) < min_coverage:
         return None
     return {"coverage": coverage, "tiles": [(at, int(places[place]), length) for at, place, length in sorted(tiles)]}

@@ -1,13 +1,12 @@
 """Greedy string tiling with running Karp-Rabin matching, after Wise (1993)."""
 
-import heapq
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
-_MODULUS = 2**61 - 1
-_BASE = 1_000_003
+import numpy as np
+
+from ticketrail.llm.words import span_hashes
 
 
 class Tile(NamedTuple):
@@ -18,60 +17,66 @@ class Tile(NamedTuple):
     length: int
 
 
+class _Side:
+    """The tokens of the pattern or of the text, and which of them are ``marked`` as part of a tile."""
+
+    def __init__(self, tokens: Sequence[int]):
+        self.tokens = np.asarray(tokens, np.uint64)
+        self.marked = np.zeros(len(tokens), bool)
+
+    def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the Karp-Rabin hash of every window of unmarked tokens."""
+        marks = np.concatenate([[0], np.cumsum(self.marked)])
+        starts = np.flatnonzero(marks[length:] == marks[:-length])
+        return starts, span_hashes(self.tokens, starts, starts + length)
+
+    def is_free(self, start: int, length: int) -> bool:
+        """No tile so far is shorter than the window, so one that overlaps it covers one of its ends."""
+        return not (self.marked[start] or self.marked[start + length - 1])
+
+
 def greedy_tiles(pattern: Sequence[int], text: Sequence[int], min_length: int) -> list[Tile]:
     """Mark the longest common run of unmarked tokens, again and again, until none of ``min_length`` is left.
 
     Of equally long runs the first in the pattern wins, and then the first in the text. No token is in two tiles,
-    and their order is free, so reordered passages are covered. Each scan looks for runs of at least a search
-    length by rolling hashes, and that length is halved from scan to scan.
+    and their order is free, so reordered passages are covered.
+
+    A scan compares the hashes of all windows of one length, and bisection finds the longest length at which any
+    agree. Matches are never listed, so two runs of one repeated token cost their sum and not their product.
     """
-    pattern_marks, text_marks = [False] * len(pattern), [False] * len(text)
-    tiles, search, unmarked = [], len(pattern), len(pattern)
-    while min(search, unmarked) >= min_length:
-        queue = sorted(_maximal_matches(pattern, pattern_marks, text, text_marks, search))
-        while queue and unmarked >= search:
-            negated, at, place = heapq.heappop(queue)
-            hidden = [pattern_marks[at + step] or text_marks[place + step] for step in range(-negated)]
-            if not any(hidden):
-                tiles.append(Tile(at, place, len(hidden)))
-                pattern_marks[at : at + len(hidden)] = text_marks[place : place + len(hidden)] = [True] * len(hidden)
-                unmarked -= len(hidden)
-                continue
-            for is_hidden, run in groupby(range(len(hidden)), hidden.__getitem__):
-                if not is_hidden and len(steps := list(run)) >= search:
-                    heapq.heappush(queue, (-len(steps), at + steps[0], place + steps[0]))
-        search = max(search // 2, min_length) if search > min_length else 0
+    longest = min(len(pattern), len(text))
+    sides, tiles = (_Side(pattern), _Side(text)), []
+    while length := _longest_shared(*sides, range(longest, min_length - 1, -1)):
+        tiles += _mark_tiles(*sides, length)
+        longest = min(length - 1, np.count_nonzero(~sides[0].marked))
     return tiles
 
 
-def _maximal_matches(pattern, pattern_marks, text, text_marks, search: int) -> Iterator[tuple[int, int, int]]:
-    """The negated length and both starts of every unmarked common run of ``search`` tokens or more."""
-
-    def agree(at: int, place: int) -> bool:
-        is_inside = 0 <= at < len(pattern) and 0 <= place < len(text)
-        return is_inside and pattern[at] == text[place] and not pattern_marks[at] and not text_marks[place]
-
-    starts = defaultdict(list)
-    for at, value in _rolling_hashes(pattern, pattern_marks, search):
-        starts[value].append(at)
-    for place, value in _rolling_hashes(text, text_marks, search):
-        for at in starts.get(value, ()):
-            if not agree(at - 1, place - 1):
-                length = 0
-                while agree(at + length, place + length):
-                    length += 1
-                if length >= search:
-                    yield -length, at, place
-
-
-def _rolling_hashes(tokens: Sequence[int], marks: Sequence[bool], length: int) -> Iterator[tuple[int, int]]:
-    """The start and the hash of every window of unmarked tokens, each computed from the one before."""
-    leaving, value, run = pow(_BASE, length, _MODULUS), 0, 0
-    for place, (token, is_marked) in enumerate(zip(tokens, marks)):
-        if is_marked:
-            value = run = 0
+def _longest_shared(pattern: _Side, text: _Side, descending: range) -> int:
+    """The first of the lengths at which two unmarked windows have the same hash, or 0."""
+
+    def is_shared(length: int) -> bool:
+        return bool(np.isin(pattern.windows(length)[1], text.windows(length)[1]).any())
+
+    # Most leaks are whole, so the full length is tried before bisecting.
+    found = 0 if not descending or is_shared(descending[0]) else bisect_left(descending, True, 1, key=is_shared)
+    return descending[found] if found < len(descending) else 0
+
+
+def _mark_tiles(pattern: _Side, text: _Side, length: int) -> Iterator[Tile]:
+    """Give each free window of the pattern the first free window of the text that has the same tokens."""
+    (starts, wanted), (places, hashes) = pattern.windows(length), text.windows(length)
+    order = np.argsort(hashes, kind="stable")
+    firsts, ends = (np.searchsorted(hashes, wanted, side, order) for side in ("left", "right"))
+    places, cursors = places[order], {}
+    for at, first, end in np.column_stack([starts, firsts, ends])[firsts < ends].tolist():
+        if not pattern.is_free(at, length):
             continue
-        run += 1
-        value = (value * _BASE + token - (tokens[place - length] * leaving if run > length else 0)) % _MODULUS
-        if run >= length:
-            yield place - length + 1, value
+        while cursors.setdefault(first, first) < end and not text.is_free(places[cursors[first]], length):
+            cursors[first] += 1
+        window = pattern.tokens[at : at + length]
+        for place in places[cursors[first] : end]:
+            if text.is_free(place, length) and np.array_equal(window, text.tokens[place : place + length]):
+                pattern.marked[at : at + length] = text.marked[place : place + length] = True
+                yield Tile(at, int(place), length)
+                break
