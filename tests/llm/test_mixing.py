@@ -4,6 +4,7 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import settings, tuples_of
 from tests.llm.corpus import DOCUMENTS, prose, table, with_clashing_columns
@@ -57,6 +58,23 @@ def test_a_very_long_text_is_cut_and_no_documents_give_nothing(spark):
     assert mixing.mix_sources(docs.limit(0), mixing.cyclic_weights(docs.limit(0))).count() == 0
 
 
+def test_a_budget_that_ends_among_very_many_equal_rows_is_met_by_many_tasks(spark):
+    source = F.when(F.col("id") % 2 == 0, "a").alias("source")
+    docs = spark.range(0, 40_000, numPartitions=8).select(F.lit(1).alias("doc_id"), F.lit("x y z").alias("text"), source)
+    weights = table(spark, [("a", 10_001.0), (None, 109_999.0)], "source string, weight double")
+    rows = mixing.allot_words(with_clashing_columns(docs), weights)
+    rows = rows.select("source", "taken", F.spark_partition_id().alias("task")).collect()
+    wanted = {("a", 3): 3333, ("a", 2): 1, ("a", 0): 16_666, (None, 6): 16_666, (None, 4): 1, (None, 3): 3333}
+    assert Counter(row[:2] for row in rows) == wanted
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 5
+
+
+def test_the_texts_are_not_shuffled(spark, sample_dir):
+    docs = queries.load(spark, sample_dir, "documents")
+    plan = mixing.mix_sources(docs, mixing.cyclic_weights(docs))._jdf.queryExecution().executedPlan().toString()
+    assert " Exchange " not in plan
+
+
 def test_the_query_on_the_sample(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir).cache()
     rows = result.join(queries.load(spark, sample_dir, "documents"), "doc_id").collect()

@@ -3,7 +3,8 @@
 Every document gets a random key from a hash of its id and text. A source gives whole epochs while its budget
 lasts, and then its documents in key order, up to the very word at which the budget ends. The keys are uniform,
 so equal ranges of them sort a source of any size evenly without sampling: a running sum over the ranges' totals
-and one inside each range give every document the words before it.
+and one inside each range give every key the words before it. Only keys and sizes are sorted. The documents stay
+where they are, and are compared with the one key at which their source is cut.
 """
 
 from collections.abc import Sequence
@@ -45,7 +46,8 @@ def allot_words(
     ``max_epochs`` times its source, and the excess is shared again. Each source gives its target, rounded to a word.
 
     Null is a source like any other, and one without a positive weight gives nothing. Null and blank texts have
-    size 0. Repeated rows and ids all count. The result depends on neither partitioning nor the order of rows.
+    size 0. Repeated rows and ids all count. The result depends on neither partitioning nor the order of rows,
+    except that rows equal in id, text and source may change places.
     """
     rows = _allotted(docs, weights, total_share, max_epochs, seed)
     return unpacked(rows, size="size", source_size="source_size", target="target", taken="taken")
@@ -71,22 +73,47 @@ def _allotted(docs: DataFrame, weights: DataFrame, total_share: float, max_epoch
     if total_share < 0 or max_epochs < 1:
         raise InvalidInputError("total_share must not be negative, and max_epochs must be at least 1")
     key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    key_range = F.shiftright(key, 62 - shuffle_partitions(docs).bit_length())
+    rows = packed(docs, source=F.col("source"), key=key, size=word_count("text"))
+    cuts = _cuts(rows, weights, total_share, max_epochs)
+    rows = _with_copy_numbers(look_up(rows, cuts, ["source"]), cuts)
+
+    size, key, cut = F.col("size"), F.col("key"), F.col("cut")
+    at_cut = F.greatest(F.least(F.col("left") - (F.col("copy") - 1) * size, size), F.lit(0))
+    last_epoch = F.when(key < cut, size).when(key == cut, at_cut).otherwise(0)
+    return rows.withColumn("taken", F.col("whole_epochs") * size + last_epoch)
+
+
+def _cuts(rows: DataFrame, weights: DataFrame, total_share: float, max_epochs: int) -> DataFrame:
+    """Per source its ``whole_epochs``, the key at which the next is ``cut``, and the words ``left`` for that key."""
+    keys = stage(rows.groupBy("source", "key").agg(F.sum("size").alias("words"), F.count("*").alias("copies")), "keys")
+    key_range = F.shiftright("key", 62 - shuffle_partitions(rows).bit_length())
     # As one struct, a null source joins like any other and the join's shuffle also serves the window.
-    stretch = F.struct(F.col("source").alias("source"), key_range.alias("range"))
-    rows = packed(docs, stretch=stretch, key=key, size=word_count("text"))
+    keys = keys.withColumn("stretch", F.struct("source", key_range.alias("range"))).drop("source")
+    totals = stage(keys.groupBy("stretch").agg(F.sum("words").alias("total")).select("*", "stretch.*"), "key-ranges")
 
-    totals = stage(rows.groupBy("stretch").agg(F.sum("size").alias("words")).select("*", "stretch.*"), "key-ranges")
-    sources = totals.groupBy("source").agg(F.sum("words").alias("source_size"))
+    sources = totals.groupBy("source").agg(F.sum("total").alias("source_size"))
     sources = look_up(sources, weights.groupBy("source").agg(F.sum("weight").alias("weight")), ["source"])
-    totals = totals.withColumn("before", _sum_before("words", Window.partitionBy("source").orderBy("range")))
-    totals = look_up(totals, _with_targets(stage(sources, "source-sizes"), total_share, max_epochs), ["source"])
-    rows = rows.join(stage(totals.select("stretch", "before", "source_size", "target"), "budgets"), "stretch")
-
     budget, epoch = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    left = budget % epoch - F.col("before") - _sum_before("size", Window.partitionBy("stretch").orderBy("key"))
-    whole_epochs = F.call_function("div", budget, epoch)
-    return rows.withColumn("taken", whole_epochs * F.col("size") + F.greatest(F.least(left, "size"), F.lit(0)))
+    sources = _with_targets(stage(sources, "source-sizes"), total_share, max_epochs).drop("weight")
+    sources = sources.withColumns({"whole_epochs": F.call_function("div", budget, epoch), "rest": budget % epoch})
+
+    totals = totals.withColumn("before", _sum_before("total", Window.partitionBy("source").orderBy("range")))
+    keys = keys.join(look_up(totals, sources, ["source"]), "stretch")
+    left = F.col("rest") - F.col("before") - _sum_before("words", Window.partitionBy("stretch").orderBy("key"))
+    cuts = keys.withColumn("left", left).where(F.col("left").between(0, F.col("words") - 1))
+    cuts = cuts.select("source", F.col("key").alias("cut"), "left", "copies")
+    return stage(look_up(sources.drop("rest"), cuts, ["source"]), "cuts")
+
+
+def _with_copy_numbers(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Number as ``copy`` the equal rows among which a budget ends, over many tasks. All other rows are copy 1."""
+    unnumbered, is_shared = rows.withColumn("copy", F.lit(1)), F.col("copies") > 1
+    if cuts.where(is_shared).isEmpty():
+        return unnumbered
+    is_tied = (is_shared & (F.col("key") == F.col("cut"))).eqNullSafe(True)
+    # Nothing but its place tells a row from its copies. Stored, that place is the same for every retry.
+    tied = stage(rows.where(is_tied).withColumn("place", F.monotonically_increasing_id()), "tied-rows")
+    return unnumbered.where(~is_tied).unionByName(with_position(tied, ["place"], ["source"], "copy").drop("place"))
 
 
 def _sum_before(column: str, order: WindowSpec) -> Column:
