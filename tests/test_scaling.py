@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.helpers import line, settings, write_table
@@ -43,6 +44,32 @@ def test_rows_stay_in_the_jvm_and_are_never_all_paired_or_gathered(spark, sample
         assert re.search(r"Aggregate\(keys?=\[_slice#\d+\]", gathered)
 
 
+@pytest.fixture
+def stored_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every table that is written or checkpointed during a test."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(method, rows_of):
+        def record(owner, *args, **options):
+            plans.append(rows_of(owner)._jdf.queryExecution().executedPlan().toString())
+            return method(owner, *args, **options)
+
+        return record
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda rows: rows))
+    return plans
+
+
+@pytest.mark.parametrize(
+    "query", [preparation.prepare_orders, sales.frequent_item_sets, sales.item_name_groups, transport.archive_stream]
+)
+def test_stored_steps_pair_no_tables_and_send_no_single_rows_to_python(spark, sample_dir, stored_plans, query):
+    query(spark, sample_dir)
+    assert stored_plans
+    assert [plan for plan in stored_plans if re.search("BatchEvalPython|CartesianProduct|NestedLoopJoin", plan)] == []
+
+
 def test_the_speed_layer_pushes_an_id_range_into_the_scan(spark, sample_dir):
     plan = executed_plan(layers.speed_run_summary(spark, sample_dir))
     assert re.search(r"PushedFilters: .*GreaterThan\(event_id,\d+\)", plan)
