@@ -84,6 +84,13 @@ def test_planted_items(spark, broadcast_bytes):
     assert list(map(tuple, overlap.first().tiles)) == [(0, 33, 10), (10, 11, 10), (20, 22, 10), (30, 0, 10)]
 
 
+def test_a_document_that_quotes_the_whole_benchmark(spark):
+    items = [(item_id, prose(item_id, 30)) for item_id in range(3000)]
+    docs = table(spark, [(1, "\n".join(text for _, text in items))])
+    found = decontamination.benchmark_overlaps(docs, table(spark, items, ITEMS)).collect()
+    assert {row.item_id: row.tiles for row in found} == {item_id: [(0, 30 * item_id, 30)] for item_id, _ in items}
+
+
 def test_dropping_and_empty_tables(spark):
     docs = table(spark, [(1, prose(1, 20)), (1, "clean"), (2, None)])
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)

@@ -45,7 +45,7 @@ PAGES = {
     "tiny": ("<html><body><article><p>Hi &amp; bye</p></article></body></html>", "Hi & bye"),
     "long": (f"<nav>{LINKS}</nav><article>" + f"<p>{ONE}" * 20_000, "\n".join([ONE] * 20_000)),
     "no article": (f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><footer>{OTHER}</footer>", ""),
-    "odd section": (f"<nav>{LINKS}</nav><article><p>{ONE}</p><![odd]><p>{TWO}</p></article><a href='", f"{ONE}\n{TWO}"),
+    "odd section": (f"<nav>{LINKS}</nav><article><p>{ONE}</p><![odd]><p>{TWO}</article><a href='", f"{ONE}\n{TWO}"),
     "empty": ("", ""),
     "null": (None, ""),
 }

@@ -60,7 +60,7 @@ def test_a_very_long_text_is_cut_and_no_documents_give_nothing(spark):
 
 def test_a_budget_that_ends_among_very_many_equal_rows_is_met_by_many_tasks(spark):
     source = F.when(F.col("id") % 2 == 0, "a").alias("source")
-    docs = spark.range(0, 40_000, numPartitions=8).select(F.lit(1).alias("doc_id"), F.lit("x y z").alias("text"), source)
+    docs = spark.range(0, 40_000, numPartitions=8).select(source).selectExpr("1 AS doc_id", "'x y z' AS text", "source")
     weights = table(spark, [("a", 10_001.0), (None, 109_999.0)], "source string, weight double")
     rows = mixing.allot_words(with_clashing_columns(docs), weights)
     rows = rows.select("source", "taken", F.spark_partition_id().alias("task")).collect()

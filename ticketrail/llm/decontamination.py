@@ -7,6 +7,8 @@ item's tokens that the document covers. No pair that could reach the threshold i
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -170,17 +172,44 @@ class _SeedTable:
         return zip(docs[starts].tolist(), self._items[hits[starts]].tolist())
 
 
+class _Document:
+    """A document with its seeds sorted, so that one which quotes a whole benchmark is not scanned for every item."""
+
+    def __init__(self, tokens: np.ndarray, min_match: int):
+        self._tokens, self._min_match = tokens, min_match
+        seeds = self._seeds_of(tokens)
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def overlap(self, item: np.ndarray, min_coverage: float) -> dict | None:
+        """Tile the stretches that hold a seed of the item, with a token of neither between them."""
+        seeds = np.unique(self._seeds_of(item))
+        firsts, ends = (np.searchsorted(self._seeds, seeds, side) for side in ("left", "right"))
+        places = np.unique(self._starts[ranges(firsts, ends - firsts)][:, None] + np.arange(self._min_match))
+        gaps = np.flatnonzero(np.diff(places) > 1) + 1
+        stretches, places = np.insert(self._tokens[places], gaps, 0), np.insert(places, gaps, -1)
+        tiles = sorted(greedy_tiles(item, stretches, self._min_match))
+        if (coverage := sum(tile.length for tile in tiles) / len(item)) < min_coverage:
+            return None
+        return {"coverage": coverage, "tiles": [(at, int(places[place]), length) for at, place, length in tiles]}
+
+    def _seeds_of(self, tokens: np.ndarray) -> np.ndarray:
+        starts = np.arange(len(tokens) - self._min_match + 1)
+        return span_hashes(tokens, starts, starts + self._min_match)
+
+
 def _match_in_place(seeds: pa.Table, items: pa.Table, min_coverage: float, min_match: int, batches):
     table = _SeedTable(seeds, items)
     for batch in batches:
         for rows, texts in portions(batch["text"]):
             tokens, overlaps = _tokens(texts), []
             bounds = offsets(tokens.counts)
-            for doc, item in table.pairs(*word_grams(tokens, min_match)):
-                pattern, text = _tokens_of(items["item_text"][item]), tokens.hashes[bounds[doc] : bounds[doc + 1]]
-                if overlap := _overlap(pattern, text, min_coverage, min_match):
-                    names = {name: batch[name][rows.start + doc].as_py() for name in _DOCUMENT}
-                    overlaps.append({**names, "item_id": items["item_id"][item].as_py(), **overlap})
+            for doc, pairs in groupby(table.pairs(*word_grams(tokens, min_match)), itemgetter(0)):
+                document = _Document(tokens.hashes[bounds[doc] : bounds[doc + 1]], min_match)
+                names = {name: batch[name][rows.start + doc].as_py() for name in _DOCUMENT}
+                for _, item in pairs:
+                    if overlap := document.overlap(_tokens_of(items["item_text"][item]), min_coverage):
+                        overlaps.append({**names, "item_id": items["item_id"][item].as_py(), **overlap})
             if overlaps:
                 yield pa.RecordBatch.from_pylist(overlaps, _OVERLAPS)
 
@@ -188,21 +217,6 @@ def _match_in_place(seeds: pa.Table, items: pa.Table, min_coverage: float, min_m
 def _match_pairs(min_coverage: float, min_match: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = zip(map(_tokens_of, batch["item_text"]), map(_tokens_of, batch["text"]))
-        overlaps = (_overlap(pattern, text, min_coverage, min_match) for pattern, text in texts)
+        overlaps = (_Document(text, min_match).overlap(item, min_coverage) for item, text in texts)
         names = batch.select([*_DOCUMENT, "item_id"]).to_pylist()
         yield pa.RecordBatch.from_pylist([own | overlap for own, overlap in zip(names, overlaps) if overlap], _OVERLAPS)
-
-
-def _overlap(item: np.ndarray, doc: np.ndarray, min_coverage: float, min_match: int) -> dict | None:
-    """Tile the stretches of the document that hold a seed of the item, with a token of neither between them."""
-    item_seeds, doc_seeds = (
-        span_hashes(tokens, np.arange(len(tokens) - min_match + 1), np.arange(min_match, len(tokens) + 1))
-        for tokens in (item, doc)
-    )
-    places = np.unique(np.flatnonzero(np.isin(doc_seeds, item_seeds))[:, None] + np.arange(min_match))
-    gaps = np.flatnonzero(np.diff(places) > 1) + 1
-    stretches, places = np.insert(doc[places], gaps, 0), np.insert(places, gaps, -1)
-    tiles = greedy_tiles(item, stretches, min_match)
-    if (coverage := sum(tile.length for tile in tiles) / len(item)) < min_coverage:
-        return None
-    return {"coverage": coverage, "tiles": [(at, int(places[place]), length) for at, place, length in sorted(tiles)]}
