@@ -23,18 +23,20 @@ def first_arrivals(events: DataFrame, columns: Sequence[str], lateness_seconds:
 
     def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, firsts = np.unique(batch["event_id"].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+            # Next to a null, NumPy would read the ids as floats, in which large neighbours are equal.
+            codes = batch["event_id"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+            yield batch.take(np.unique(codes, return_index=True)[1])
 
     timed = events.withColumn(INSTANT, F.timestamp_seconds(clock_seconds(F.col("event_time"))))
-    identity = ["event_id"] if lateness_seconds is None else ["event_id", INSTANT]
-    needed = timed.select(*dict.fromkeys([*identity, *columns]))
+    remembered = ["event_id"] if lateness_seconds is None else ["event_id", INSTANT]
+    needed = timed.select(*dict.fromkeys([*remembered, *columns]))
     # Streaming deduplication has no map-side step of its own, so an event that a faulty sender repeats
     # without end would flood the one task that holds its id.
     thinned = needed.mapInArrow(drop_nearby_copies, needed.schema)
-    if lateness_seconds is not None:
-        thinned = thinned.withWatermark(INSTANT, f"{lateness_seconds} seconds")
-    return thinned.dropDuplicates(identity).select(*columns)
+    if lateness_seconds is None:
+        return thinned.dropDuplicates(["event_id"]).select(*columns)
+    recent = thinned.withWatermark(INSTANT, f"{lateness_seconds} seconds")
+    return recent.dropDuplicatesWithinWatermark(["event_id"]).select(*columns)
 
 
 class FeedJob(StreamJob):
