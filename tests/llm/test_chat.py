@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -94,6 +95,28 @@ def test_odd_and_long_conversations(spark, turns_per_part):
     assert {row[0]: row[1:5] for row in digests} == expected_digests(rows) and len(digests) == 5
 
 
+def test_only_the_number_of_turns_decides_where_a_conversation_is_cut(spark):
+    numbers = {1: [3, 4], 2: [-(2**63), 0, 2**63 - 1, None], 3: [*range(0, 9000, 1000), None]}
+    rows = [(conv_id, turn, "user", str(turn)) for conv_id, own in numbers.items() for turn in own]
+    formatted = chat.format_conversations(table(spark, rows, TURNS), chat.tagged_format(), turns_per_part=4)
+    found = formatted.orderBy("conv_id", "part").collect()
+    assert [(row.conv_id, row.opens, row.closes, len(chat.read_tagged(row.text))) for row in found] == [
+        (1, True, True, 2),
+        (2, True, True, 4),
+        (3, True, False, 4),
+        (3, False, False, 4),
+        (3, False, True, 2),
+    ]
+    assert [text for row in found for _, text in chat.read_tagged(row.text)] == [text for *_, text in rows]
+
+
+def test_long_texts_leave_a_task_in_small_batches():
+    turn = {"part": 0, "last_part": 0, "role": b"user", "text": b"x" * 2**20}
+    turns = pa.RecordBatch.from_pylist([turn | {"conv_id": conv_id} for conv_id in range(30)])
+    batches = list(chat._format(chat.tagged_format().template, 10, [turns]))
+    assert sum(map(len, batches)) == 30 and max(batch.nbytes for batch in batches) < 2**23
+
+
 def test_no_conversations(spark):
     assert queries.audit_chat_format(table(spark, [], TURNS)).count() == 0
 

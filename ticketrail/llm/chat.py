@@ -15,6 +15,7 @@ from ticketrail.errors import InvalidInputError, require_columns, require_positi
 from ticketrail.llm.template_compiler import Template
 from ticketrail.llm.words import use_small_batches, utf8
 from ticketrail.operators.joins import look_up
+from ticketrail.operators.ordering import with_position
 from ticketrail.sources.scratch import stage
 
 TURNS_PER_PART = 4096
@@ -44,6 +45,7 @@ _FORMATTED = pa.schema(
     }
 )
 _ROWS_PER_BATCH = 256
+_CHARS_PER_BATCH = 2**22
 
 
 class ChatFormat:
@@ -87,37 +89,54 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, turns_per_pa
     The template gets ``messages``, each with ``role`` and ``content``. They are ordered by turn, null last, then
     by role and text, in which null is empty. Repeated rows are repeated turns; a null id is one conversation.
 
-    A conversation is normally one row. One that is too long for a task is cut by turn number into ``part``s, and
-    into ``piece``s if too many rows share those numbers. ``opens`` and ``closes`` tell the template, and the
-    reader, whether a row is its conversation's first and last.
+    A conversation of up to ``turns_per_part`` turns is one row, however they are numbered. A longer one is cut into
+    ``part``s of that many turn numbers, and into ``piece``s if more rows share those numbers. ``opens`` and
+    ``closes`` tell the template, and the reader, whether a row is its conversation's first and last.
     """
     require_columns(("the conversations", turns, ["conv_id", "turn", "role", "text"]))
     require_positive(turns_per_part=turns_per_part)
     use_small_batches(turns)
     turn = F.col("turn").cast("long")
     rows = turns.select(F.col("conv_id").cast("long"), turn, utf8("role").alias("role"), utf8("text").alias("text"))
-    rows = rows.withColumn("part", F.expr(f"turn div {turns_per_part}"))
-    ends = rows.groupBy("conv_id").agg(F.min("part").alias("first_part"), F.max("part").alias("last_part"))
-    long_ones = stage(ends.where("first_part != 0 OR last_part != 0"), "long-conversations")
-    rows = look_up(rows, long_ones, ["conv_id"]).fillna(0, ["first_part", "last_part"])
-    rows = rows.withColumn("part", F.coalesce("part", "last_part")).repartition("conv_id", "part")
+    rows = _with_parts(rows, turns_per_part).repartition("conv_id", "part")
     ordered = rows.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
     return ordered.mapInArrow(partial(_format, chat_format.template, turns_per_part), from_arrow_schema(_FORMATTED))
 
 
+def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part`` and its conversation's ``last_part``. Only long conversations' numbers are ranked."""
+    uncut = rows.withColumns(dict.fromkeys(["part", "last_part"], F.lit(0).cast("long")))
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = stage(sizes.where(F.col("count") > turns_per_part).select("conv_id"), "long-conversations")
+    if long_ones.isEmpty():
+        return uncut
+    cut = look_up(rows, long_ones, ["conv_id"], "semi")
+    numbers = stage(cut.select("conv_id", "turn").distinct(), "turn-numbers")
+    ranked = with_position(numbers, [F.col("turn").isNull(), "turn"], ["conv_id"])
+    parts = stage(ranked.selectExpr("conv_id", "turn", f"(position - 1) div {turns_per_part} AS part"), "parts")
+    parts = look_up(parts, parts.groupBy("conv_id").agg(F.max("part").alias("last_part")), ["conv_id"])
+    return look_up(uncut, long_ones, ["conv_id"], "anti").unionByName(look_up(cut, parts, ["conv_id", "turn"]))
+
+
 def _format(template: Template, max_turns: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = _pieces(template, max_turns, (row for batch in batches for row in batch.to_pylist()))
-    while rows := list(islice(pieces, _ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(rows, _FORMATTED)
+    held, chars = [], 0
+    for piece in _pieces(template, max_turns, (row for batch in batches for row in batch.to_pylist())):
+        held.append(piece)
+        chars += len(piece["text"])
+        if len(held) == _ROWS_PER_BATCH or chars >= _CHARS_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(held, _FORMATTED)
+            held, chars = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, _FORMATTED)
 
 
 def _pieces(template: Template, max_turns: int, rows: Iterable[dict]) -> Iterator[dict]:
-    for (conv_id, part, first, last), own in groupby(rows, itemgetter("conv_id", "part", "first_part", "last_part")):
+    for (conv_id, part, last), own in groupby(rows, itemgetter("conv_id", "part", "last_part")):
         remaining = map(_message, own)
         piece, messages = 0, list(islice(remaining, max_turns))
         while messages:
             following = list(islice(remaining, max_turns))
-            place = {"opens": part == first and piece == 0, "closes": part == last and not following}
+            place = {"opens": part == piece == 0, "closes": part == last and not following}
             text, spans = template.render(messages=messages, **place)
             yield {"conv_id": conv_id, "part": part, "piece": piece, **place, "text": text, "loss_spans": spans}
             piece, messages = piece + 1, following
