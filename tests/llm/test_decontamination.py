@@ -2,8 +2,10 @@
 
 import re
 import time
+from functools import partial
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -84,19 +86,31 @@ def test_planted_items(spark, broadcast_bytes):
     assert list(map(tuple, overlap.first().tiles)) == [(0, 33, 10), (10, 11, 10), (20, 22, 10), (30, 0, 10)]
 
 
-def test_a_document_that_quotes_the_whole_benchmark(spark):
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_a_document_that_quotes_the_whole_benchmark(spark, broadcast_bytes):
     items = [(item_id, prose(item_id, 30)) for item_id in range(3000)]
     docs = table(spark, [(1, "\n".join(text for _, text in items))])
-    found = decontamination.benchmark_overlaps(docs, table(spark, items, ITEMS)).collect()
+    benchmark = table(spark, items, ITEMS)
+    found = decontamination.benchmark_overlaps(docs, benchmark, broadcast_bytes=broadcast_bytes).collect()
     assert {row.item_id: row.tiles for row in found} == {item_id: [(0, 30 * item_id, 30)] for item_id, _ in items}
 
 
-def test_dropping_and_empty_tables(spark):
+def test_the_seed_filter_passes_all_of_a_benchmark_and_little_else(spark):
+    own, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 20_000))
+    seeds, counts = table(spark, zip(own.tolist()), "seed long"), np.array([5_000, 0, 15_000])
+    for known in (decontamination._SeedFilter.of_array(own), decontamination._SeedFilter.of_table(seeds)):
+        assert all(map(np.array_equal, known.passing(own, counts), (own, counts)))
+        assert len(known.passing(others, counts)[0]) < 100
+
+
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, -1])
+def test_dropping_and_empty_tables(spark, broadcast_bytes):
+    drop = partial(decontamination.drop_contaminated, broadcast_bytes=broadcast_bytes)
     docs = table(spark, [(1, prose(1, 20)), (1, "clean"), (2, None)])
     benchmark = table(spark, [(1, prose(1, 20))], ITEMS)
-    assert tuples_of(decontamination.drop_contaminated(docs, benchmark)) == [(1, "clean"), (2, None)]
-    assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == 3
-    assert decontamination.drop_contaminated(docs.limit(0), benchmark).count() == 0
+    assert tuples_of(drop(docs, benchmark)) == [(1, "clean"), (2, None)]
+    assert drop(docs, benchmark.limit(0)).count() == 3
+    assert drop(docs.limit(0), benchmark).count() == 0
 
 
 def test_the_query_on_the_sample(spark, sample_dir):

@@ -12,12 +12,12 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketrail.errors import InvalidInputError, require_columns, require_positive
-from ticketrail.llm.arrays import list_array, offsets, ranges, runs
+from ticketrail.llm.arrays import list_array, offsets, owners, ranges, runs
 from ticketrail.llm.rows import packed, unpacked
 from ticketrail.llm.tiling import greedy_tiles
 from ticketrail.llm.words import (
@@ -42,7 +42,8 @@ MIN_COVERAGE = 0.5
 BROADCAST_BYTES = 2**24
 
 _BYTES_PER_ITEM = 32
-_FILTER_BITS = 22
+_SLOTS_PER_SEED = 256
+_MAX_SLOT_BITS = 28
 _DOCUMENT = ["doc_id", "text_hash"]
 _OVERLAPS = pa.schema(
     {
@@ -79,7 +80,7 @@ def benchmark_overlaps(
     if (items.agg(F.sum(F.length("item_text") + _BYTES_PER_ITEM)).first()[0] or 0) <= broadcast_bytes:
         rows, match = texts, partial(_match_in_place, seeds.toArrow().sort_by("seed"), items.toArrow().sort_by("item"))
     else:
-        rows, match = _joined_on_seeds(texts.distinct(), items, seeds, min_match), _match_pairs
+        rows, match = _joined_on_seeds(texts, items, stage(seeds, "seeds"), min_match), _match_joined
     return rows.mapInArrow(partial(match, min_coverage, min_match), from_arrow_schema(_OVERLAPS)).distinct()
 
 
@@ -117,12 +118,48 @@ def _tokens_of(text: pa.Scalar) -> np.ndarray:
     return _tokens([text.as_py().decode(errors="replace")]).hashes
 
 
-def _seeds(min_match: int):
+class _SeedFilter:
+    """A bitmap of at most 32 MB that knows every seed of a benchmark, and turns most others away."""
+
+    def __init__(self, seed_count: int):
+        self._shift = 64 - min((max(seed_count, 1) * _SLOTS_PER_SEED).bit_length(), _MAX_SLOT_BITS)
+        self._words = np.zeros(2 ** (58 - self._shift), np.int64)
+
+    @classmethod
+    def of_array(cls, seeds: np.ndarray) -> "_SeedFilter":
+        known = cls(len(seeds))
+        slots = seeds >> known._shift
+        np.bitwise_or.at(known._words, slots >> 6, 1 << (slots & 63))
+        return known
+
+    @classmethod
+    def of_table(cls, seeds: DataFrame) -> "_SeedFilter":
+        """Set the bits in tasks, and fetch only the bitmap's non-zero words."""
+        known = cls(seeds.count())
+        slot = F.shiftright("seed", known._shift)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+        places, words = seeds.groupBy(F.shiftright(slot, 6)).agg(F.bit_or(bit)).toArrow().columns
+        known._words[places.to_numpy()] = words.to_numpy()
+        return known
+
+    def passing(self, seeds: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the texts' seeds that the benchmark may have, and how many each text has left."""
+        slots = seeds >> self._shift
+        places = np.flatnonzero(self._words[slots >> 6] >> (slots & 63) & 1)
+        return seeds[places], np.diff(np.searchsorted(places, offsets(counts)))
+
+
+def _seed_lists(tokens: Words, min_match: int) -> tuple[np.ndarray, np.ndarray]:
+    hashes, counts = word_grams(tokens, min_match)
+    return hashes.view(np.int64), counts
+
+
+def _seeds(text: str, min_match: int, known: _SeedFilter | None = None) -> Column:
     def seeds(texts: list[str]) -> pa.Array:
-        hashes, counts = word_grams(_tokens(texts), min_match)
-        return list_array(hashes.view(np.int64), counts)
+        found = _seed_lists(_tokens(texts), min_match)
+        return list_array(*(known.passing(*found) if known else found))
 
-    return per_text(seeds, "array<long>")
+    return per_text(seeds, "array<long>")(text)
 
 
 def _telling_seeds(items: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
@@ -131,7 +168,7 @@ def _telling_seeds(items: DataFrame, min_coverage: float, min_match: int) -> Dat
     A seed accounts for at most ``min_match`` tokens. All but one of the needed seeds may be taken for granted, and
     that allowance is spent on those that most items share, such as a stock question, which would flood the join.
     """
-    seeds = items.select("item", _seeds(min_match)("item_text").alias("seeds"))
+    seeds = items.select("item", _seeds("item_text", min_match).alias("seeds"))
     needed = F.ceil((F.size("seeds") + min_match - 1) * min_coverage / min_match - 1e-9)
     seeds = seeds.withColumn("needed", needed).select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     seeds = look_up(seeds, seeds.groupBy("seed").agg(F.count("*").alias("uses")), ["seed"])
@@ -143,10 +180,16 @@ def _telling_seeds(items: DataFrame, min_coverage: float, min_match: int) -> Dat
 
 
 def _joined_on_seeds(texts: DataFrame, items: DataFrame, seeds: DataFrame, min_match: int) -> DataFrame:
-    own_seeds = texts.select(*_DOCUMENT, F.explode(F.array_distinct(_seeds(min_match)("text"))).alias("seed"))
+    """Each document that shares enough seeds with any item, followed by those items. Clean texts never move."""
+    likely = F.array_distinct(_seeds("text", min_match, _SeedFilter.of_table(seeds)))
+    own_seeds = stage(texts.select(*_DOCUMENT, likely.alias("seeds")), "likely-seeds")
+    own_seeds = own_seeds.select(*_DOCUMENT, F.explode("seeds").alias("seed"))
     shared = look_up(own_seeds, seeds, ["seed"], "inner").groupBy(*_DOCUMENT, "item", "needed").count()
-    pairs = look_up(shared.where(F.col("count") >= F.col("needed")), texts, _DOCUMENT, "inner")
-    return look_up(pairs, items, ["item"], "inner").select(*_DOCUMENT, "text", "item_id", "item_text")
+    pairs = stage(shared.where(F.col("count") >= F.col("needed")).select(*_DOCUMENT, "item"), "seeded-pairs")
+    suspects = look_up(texts, pairs.select(*_DOCUMENT), _DOCUMENT, "semi").distinct()
+    quoted = look_up(pairs, items, ["item"], "inner").drop("item")
+    rows = suspects.unionByName(quoted, allowMissingColumns=True).repartition(*_DOCUMENT)
+    return rows.sortWithinPartitions(*_DOCUMENT, F.col("text").isNull())
 
 
 class _SeedTable:
@@ -155,14 +198,12 @@ class _SeedTable:
     def __init__(self, seeds: pa.Table, items: pa.Table):
         self._seeds, self._needed = seeds["seed"].to_numpy(), seeds["needed"].to_numpy()
         self._items = np.searchsorted(items["item"].to_numpy(), seeds["item"].to_numpy())
-        self._may_hold = np.zeros(2**_FILTER_BITS, bool)
-        self._may_hold[self._seeds >> 64 - _FILTER_BITS] = True
+        self._known = _SeedFilter.of_array(self._seeds)
 
     def pairs(self, seeds: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
         """The numbers of the texts and items that share enough seeds."""
-        places = np.flatnonzero(self._may_hold[seeds.view(np.int64) >> 64 - _FILTER_BITS])
-        docs = np.searchsorted(offsets(counts), places, "right") - 1
-        docs, seeds = np.unique(np.stack([docs, seeds[places].view(np.int64)]), axis=1)
+        seeds, counts = self._known.passing(seeds, counts)
+        docs, seeds = np.unique(np.stack([owners(counts), seeds]), axis=1)
         firsts = np.searchsorted(self._seeds, seeds)
         sizes = np.searchsorted(self._seeds, seeds, "right") - firsts
         docs, hits = np.repeat(docs, sizes), ranges(firsts, sizes)
@@ -204,7 +245,7 @@ def _match_in_place(seeds: pa.Table, items: pa.Table, min_coverage: float, min_m
         for rows, texts in portions(batch["text"]):
             tokens, overlaps = _tokens(texts), []
             bounds = offsets(tokens.counts)
-            for doc, pairs in groupby(table.pairs(*word_grams(tokens, min_match)), itemgetter(0)):
+            for doc, pairs in groupby(table.pairs(*_seed_lists(tokens, min_match)), itemgetter(0)):
                 document = _Document(tokens.hashes[bounds[doc] : bounds[doc + 1]], min_match)
                 names = {name: batch[name][rows.start + doc].as_py() for name in _DOCUMENT}
                 for _, item in pairs:
@@ -214,9 +255,13 @@ def _match_in_place(seeds: pa.Table, items: pa.Table, min_coverage: float, min_m
                 yield pa.RecordBatch.from_pylist(overlaps, _OVERLAPS)
 
 
-def _match_pairs(min_coverage: float, min_match: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _match_joined(min_coverage: float, min_match: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    document = None
     for batch in batches:
-        texts = zip(map(_tokens_of, batch["item_text"]), map(_tokens_of, batch["text"]))
-        overlaps = (_Document(text, min_match).overlap(item, min_coverage) for item, text in texts)
-        names = batch.select([*_DOCUMENT, "item_id"]).to_pylist()
-        yield pa.RecordBatch.from_pylist([own | overlap for own, overlap in zip(names, overlaps) if overlap], _OVERLAPS)
+        overlaps, pairs = [], batch.select([*_DOCUMENT, "item_id"]).to_pylist()
+        for names, text, item in zip(pairs, batch["text"], batch["item_text"]):
+            if text.is_valid:
+                document = _Document(_tokens_of(text), min_match)
+            elif overlap := document.overlap(_tokens_of(item), min_coverage):
+                overlaps.append(names | overlap)
+        yield pa.RecordBatch.from_pylist(overlaps, _OVERLAPS)
