@@ -5,6 +5,7 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +14,7 @@ from tests.helpers import input_rows, rows_of, tuples_of
 from tests.llm.corpus import CLASHING_NAMES, edited, prose, table, with_clashing_columns
 from ticketrail.llm import queries, repeats
 from ticketrail.llm.difference_cover import COVER, PERIOD, SuffixSorter
+from ticketrail.llm.fragments import Fragmenter
 
 
 def expected_spans(rows, length=50) -> list[list[tuple[int, int]]]:
@@ -59,6 +61,14 @@ def test_buckets_make_up_the_suffix_array(unit, copies, step):
     assert np.concatenate(list(buckets)).tolist() == sorted(range(0, len(text), step), key=lambda start: text[start:])
 
 
+def test_any_blocks_unpack_to_their_own_fragments():
+    fragmenter, ids = Fragmenter(50), np.array([2**63 - 1, -(2**63), 7, 0])
+    fragments = next(fragmenter.cut(ids, ids[::-1], pa.array([prose(seed, 50).encode() for seed in range(4)])))
+    blocks = fragmenter.pack(fragments, np.array([1, 20, len(fragments) - 21]))
+    assert fragmenter.unpack(blocks).tobytes() == fragments.tobytes()
+    assert fragmenter.unpack([blocks[2], blocks[0]]).tobytes() == fragments[21:].tobytes() + fragments[:1].tobytes()
+
+
 def test_awkward_texts(spark):
     assert_right_spans(spark, awkward_rows())
 

@@ -9,7 +9,7 @@ in an earlier document; otherwise, that they equal the windows that many bytes e
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ ANCHOR_BYTES = 12
 MARK = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("count", "<i4"), ("distance", "<i4")])
 
 _PLACE = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("start", "<i4"), ("anchor", "<i2"), ("size", "<i2")])
-_BLOCK_HEADER = "<II"
+_BLOCK_HEADER = "<III"
 _SLICE_BYTES = 2**16
 _POSITION_MASK = np.uint64(2**17 - 1)
 
@@ -136,23 +136,27 @@ class Fragmenter:
         owner, shift = owners(counts), ranges(0, counts)
         return owner, shift, offsets(fragments["size"])[owner] + shift
 
-    def pack(self, fragments: np.ndarray) -> bytes:
-        """Fragments as one compressed block. Places are stored byte plane by byte plane, ids as differences."""
+    def pack(self, fragments: np.ndarray, counts: np.ndarray) -> list[bytes]:
+        """A compressed block for every ``counts[i]`` fragments in a row, with ids stored as differences.
+
+        All blocks are prepared at once, because a large corpus has many buckets and so very small blocks.
+        """
+        firsts, steps = offsets(counts)[:-1], np.diff(fragments["doc"], prepend=0)
+        steps[firsts] = fragments["doc"][firsts]
         places = np.array(_as_bytes(fragments)[:, : _PLACE.itemsize])
-        places.view(_PLACE)["doc"][:, 0] = np.diff(fragments["doc"], prepend=0)
-        planes = pa.compress(places.T.tobytes(), "zstd", asbytes=True)
-        text = pa.compress(self.text(fragments), "zstd", asbytes=True)
-        return b"".join([struct.pack(_BLOCK_HEADER, len(fragments), len(planes)), planes, text])
-
-    def unpack(self, block: bytes) -> np.ndarray:
-        """The fragments of a block."""
-        count, planes_size = struct.unpack_from(_BLOCK_HEADER, block)
-        body = memoryview(block)[struct.calcsize(_BLOCK_HEADER) :]
-        fragments = np.zeros(count, self._type)
-        planes = _decompressed(body[:planes_size], count * _PLACE.itemsize)
-        _as_bytes(fragments)[:, : _PLACE.itemsize] = planes.reshape(-1, count).T
-        fragments["doc"] = np.cumsum(fragments["doc"])
-        fragments["text"][self._used(fragments["size"])] = _decompressed(body[planes_size:], fragments["size"].sum())
+        places.view(_PLACE)["doc"][:, 0] = steps
+        texts = np.split(self.text(fragments), offsets(fragments["size"])[firsts[1:]])
+        return list(map(_block, np.split(places, firsts[1:]), texts))
+
+    def unpack(self, blocks: Iterable[bytes]) -> np.ndarray:
+        """The fragments of one or more blocks, end to end."""
+        places, texts = zip(*map(_contents, blocks))
+        counts = np.array([len(own) for own in places])
+        fragments = np.zeros(counts.sum(), self._type)
+        _as_bytes(fragments)[:, : _PLACE.itemsize] = np.concatenate(places)
+        sums = offsets(fragments["doc"])
+        fragments["doc"] = sums[1:] - np.repeat(sums[offsets(counts)[:-1]], counts)
+        fragments["text"][self._used(fragments["size"])] = np.concatenate(texts)
         return fragments
 
     def _anchors(self, data: np.ndarray, count: int) -> np.ndarray:
@@ -223,5 +227,19 @@ def _as_bytes(records: np.ndarray) -> np.ndarray:
     return records.view(np.uint8).reshape(len(records), records.itemsize)
 
 
+def _block(places: np.ndarray, text: np.ndarray) -> bytes:
+    """Places are stored byte plane by byte plane, in which they compress far better."""
+    planes = pa.compress(places.T.tobytes(), "zstd", asbytes=True)
+    header = struct.pack(_BLOCK_HEADER, len(places), len(planes), len(text))
+    return header + planes + pa.compress(text, "zstd", asbytes=True)
+
+
+def _contents(block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    count, planes_size, text_size = struct.unpack_from(_BLOCK_HEADER, block)
+    body = memoryview(block)[struct.calcsize(_BLOCK_HEADER) :]
+    planes = _decompressed(body[:planes_size], count * _PLACE.itemsize)
+    return planes.reshape(-1, count).T, _decompressed(body[planes_size:], text_size)
+
+
 def _decompressed(data: memoryview, size: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, int(size), "zstd"), np.uint8)
+    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), np.uint8)

@@ -186,8 +186,9 @@ def _opened(fragmenter: Fragmenter, batches: Iterable[pa.RecordBatch]) -> Iterat
         for batch in batches:
             if batch["bucket"].null_count:
                 yield None, batch.select(MARK.names).filter(batch["bucket"].is_null())
-            for bucket, block in zip(batch["bucket"].drop_null().to_pylist(), batch["block"].drop_null()):
-                yield bucket, fragmenter.unpack(block.as_py())
+            buckets, blocks = batch["bucket"].drop_null().to_numpy(), batch["block"].drop_null()
+            for first, count in zip(*runs(buckets)):
+                yield int(buckets[first]), fragmenter.unpack(blocks.slice(first, count).to_pylist())
 
     return ((bucket, map(itemgetter(1), own)) for bucket, own in groupby(contents(), itemgetter(0)))
 
@@ -198,8 +199,8 @@ def _parcels(fragmenter: Fragmenter, buckets: int, stride: int, fragments: np.nd
     yield _as_parcels(_mark_batch(marks))
     targets = (fragmenter.routes(fragments) % buckets // stride).astype(np.int64)
     order = np.argsort(targets, kind="stable")
-    firsts = runs(targets[order])[0]
-    blocks = [fragmenter.pack(fragments.take(chosen)) for chosen in np.split(order, firsts[1:])]
+    firsts, counts = runs(targets[order])
+    blocks = fragmenter.pack(fragments.take(order), counts)
     no_marks = {name: pa.nulls(len(blocks), pa.from_numpy_dtype(MARK[name])) for name in MARK.names}
     yield pa.record_batch({"bucket": targets[order[firsts]], "block": pa.array(blocks, pa.binary()), **no_marks})
 
