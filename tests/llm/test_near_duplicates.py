@@ -1,5 +1,6 @@
 """Dart signatures against weighted Jaccard similarity, and classes against a comparison of all pairs."""
 
+import hashlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -64,6 +65,14 @@ def test_the_threshold_and_odd_rows(spark):
     assert result.count() == len(rows)
 
 
+def test_texts_crafted_to_share_a_digest_are_no_copies(spark):
+    # A published pair of printable strings with the same MD5.
+    texts = [f"TEXTCOLLBYfGiJUETHQ4h{letter}cKSMd5zYpgqf1YRDhkmxHkhPWptrkoyz28wnI9V0aHeAuaKnak" for letter in "AE"]
+    assert len({hashlib.md5(text.encode()).digest() for text in texts}) == 1
+    docs = table(spark, [*enumerate(texts), *((None, text) for text in texts)])
+    assert near_duplicates.drop_near_duplicates(docs).count() == 4
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 100)
     docs = with_clashing_columns(table(spark, [(2, text), (2, text), (3, edited(text, 1, 1)), (None, "x"), (4, None)]))

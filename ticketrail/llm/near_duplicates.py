@@ -70,7 +70,7 @@ def near_duplicate_classes(
     use_small_batches(docs)
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), utf8("text").alias("text"))
     buckets = per_text(partial(_buckets, shingle_words, bands, band_rows), "array<long>")("text")
-    digest = F.when(F.col("node").isNotNull(), F.unhex(F.md5("text")))
+    digest = F.when(F.col("node").isNotNull(), F.unhex(F.sha2("text", 256)))
     sketches = stage(texts.select("node", digest.alias("digest"), buckets.alias("buckets")), "sketches")
     by_text = sketches.where(F.col("digest").isNotNull()).groupBy("digest")
 
@@ -96,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """
     doc_id = F.col("doc_id").cast("long")
     kept = near_duplicate_classes(docs, **settings).where("kept").select(doc_id.cast("string").alias("key"), "kept")
-    rows = packed(docs, has_id=doc_id.isNotNull(), key=F.coalesce(doc_id.cast("string"), F.md5(utf8("text"))))
+    rows = packed(docs, has_id=doc_id.isNotNull(), key=F.coalesce(doc_id.cast("string"), F.sha2(utf8("text"), 256)))
     # Spark keeps a group's first row ahead of the shuffle too, so a repeated row cannot crowd one task.
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.col(ROW)["text"]))
     rows = rows.withColumn("place", place).where("place = 1")
