@@ -33,7 +33,7 @@ TAGGED_TURNS = r"""
 {%- endfor -%}
 """
 
-_FORMATTED = pa.schema(
+FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
@@ -100,7 +100,7 @@ def format_conversations(turns: DataFrame, chat_format: ChatFormat, turns_per_pa
     rows = turns.select(F.col("conv_id").cast("long"), turn, utf8("role").alias("role"), utf8("text").alias("text"))
     rows = _with_parts(rows, turns_per_part).repartition("conv_id", "part")
     ordered = rows.sortWithinPartitions("conv_id", "part", F.asc_nulls_last("turn"), "role", "text")
-    return ordered.mapInArrow(partial(_format, chat_format.template, turns_per_part), from_arrow_schema(_FORMATTED))
+    return ordered.mapInArrow(partial(_format, chat_format.template, turns_per_part), from_arrow_schema(FORMATTED))
 
 
 def _with_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
@@ -124,10 +124,10 @@ def _format(template: Template, max_turns: int, batches: Iterable[pa.RecordBatch
         held.append(piece)
         chars += len(piece["text"])
         if len(held) == _ROWS_PER_BATCH or chars >= _CHARS_PER_BATCH:
-            yield pa.RecordBatch.from_pylist(held, _FORMATTED)
+            yield pa.RecordBatch.from_pylist(held, FORMATTED)
             held, chars = [], 0
     if held:
-        yield pa.RecordBatch.from_pylist(held, _FORMATTED)
+        yield pa.RecordBatch.from_pylist(held, FORMATTED)
 
 
 def _pieces(template: Template, max_turns: int, rows: Iterable[dict]) -> Iterator[dict]:

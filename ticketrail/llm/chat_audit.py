@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from ticketrail.llm.chat import ChatFormat, read_tagged
+from ticketrail.llm.chat import FORMATTED, ChatFormat, read_tagged
+from ticketrail.sources.scratch import stage
 
 _DIGESTS = pa.schema(
     {
@@ -22,6 +23,7 @@ _DIGESTS = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_DIGESTS_OR_PIECES = pa.unify_schemas([_DIGESTS, FORMATTED])
 _ROWS_PER_BATCH = 4096
 
 
@@ -31,10 +33,17 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     A turn is digested as its role and its text, each followed by a line break. A digest is sequential, so the
     rows of a conversation that was cut stream through one task; whole ones are read where they are.
     """
-    is_whole = F.col("opens") & F.col("closes")
-    cut = formatted.where(~is_whole).repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    whole, cut = (rows.mapInArrow(_digests, from_arrow_schema(_DIGESTS)) for rows in (formatted.where(is_whole), cut))
-    return whole.union(cut)
+    read = stage(formatted.mapInArrow(_digest_whole_ones, from_arrow_schema(_DIGESTS_OR_PIECES)), "digests")
+    cut = read.where(F.col("text").isNotNull()).repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
+    whole = read.where(F.col("text").isNull()).select(_DIGESTS.names)
+    return whole.union(cut.mapInArrow(_digests, from_arrow_schema(_DIGESTS)))
+
+
+def _digest_whole_ones(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pieces pass through unchanged, so that the input is computed only once."""
+    for batch in batches:
+        rows = [_digest(row["conv_id"], [row]) if row["opens"] and row["closes"] else row for row in batch.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rows, _DIGESTS_OR_PIECES)
 
 
 def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
