@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from tests.helpers import input_rows, tuples_of
 from tests.llm.corpus import components, table, with_clashing_columns
@@ -42,6 +43,19 @@ def test_recall_of_pairs_around_the_threshold(spark):
     assert 0.95 * sum(links.values()) <= sum(found.values()) < 3000
 
 
+def test_recall_of_wide_vectors_in_a_table_many_times_the_sample(spark):
+    random = np.random.default_rng(4)
+    vectors = np.repeat(random.normal(size=(6000, 384)), 2, axis=0) + random.normal(size=(12_000, 384)) * 0.265
+    vectors = vectors.astype(np.float32)
+    rows = pa.table({"vec_id": np.arange(12_000), "embedding": list(vectors), "label": np.zeros(12_000, np.int32)})
+    points = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    links = np.concatenate([(block @ points.T >= 0.93).sum(axis=1) - 1 for block in np.split(points, 12)])
+    found = embedding_components(spark.createDataFrame(rows), sample_rows=1200).toArrow().sort_by("vec_id")
+    found = found["n_links"].to_numpy()
+    assert links.sum() > 8000 and (found <= links).all()
+    assert found.sum() / links.sum() >= 0.95
+
+
 def test_a_crowded_cell_is_tiled_without_counting_twice(spark, monkeypatch):
     monkeypatch.setattr(embedding_duplicates, "BLOCK_VECTORS", 64)
     random = np.random.default_rng(3)
@@ -71,6 +85,11 @@ def test_no_vectors_and_vectors_of_one_component(spark):
     assert dict(result.select("vec_id", "component_id").collect()) == {1: 1, 2: 1, 3: 3}
 
 
+def test_a_single_distinct_vector_leaves_none_to_hold_out(spark):
+    result = embedding_components(table(spark, [(1, [1.0, 2.0], 0), (2, [1.0, 2.0], 0)], EMBEDDINGS))
+    assert sorted(tuples_of(result)) == [(1, 1, 1, True), (2, 1, 1, False)]
+
+
 def test_the_query_on_the_sample(spark, large_sample_dir):
     links, lowest = brute_force([tuple(row.values()) for row in input_rows(large_sample_dir, "embeddings")])
     found = queries.near_duplicate_embeddings(spark, large_sample_dir).collect()

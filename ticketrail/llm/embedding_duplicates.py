@@ -95,7 +95,11 @@ def _normalised(vectors: np.ndarray) -> np.ndarray:
 
 
 def _tuned_index(vectors: DataFrame, threshold: float, recall: float, cell_vectors: int, sample_rows: int):
-    """The index, and the number of cells to visit: enough both for real neighbours and for the hardest possible."""
+    """The index, and the number of cells to visit: enough both for real neighbours and for the hardest possible.
+
+    The test queries, at most half of the sample, are kept out of the fit. A fitted vector has pulled its centroids
+    towards itself, so it finds its neighbours in fewer cells than the rest of the table does.
+    """
     vectors = vectors.select("node", F.xxhash64("label", F.size("embedding")).alias("space"), "embedding")
     largest = vectors.groupBy("space").count().agg(F.max("count")).first()[0]
     if largest is None:
@@ -106,13 +110,16 @@ def _tuned_index(vectors: DataFrame, threshold: float, recall: float, cell_vecto
     sample = sample if len(sample) else vectors.orderBy("node").limit(1).toArrow()
     points = _unit_vectors(sample["embedding"], pc.mode(pc.list_value_length(sample["embedding"]))[0]["mode"].as_py())
     random = np.random.default_rng(0)
-    index = MultiIndex.fit(points, centroids, random)
-    measured = _measured_depth(vectors, sample.slice(0, _TEST_QUERIES), index, threshold, recall)
-    return index, max(measured, _depth_at_threshold(points, index, threshold, recall, random))
+    held_out = min(_TEST_QUERIES, len(points) // 2)
+    index = MultiIndex.fit(points[held_out:], centroids, random)
+    if index.cell_count == 1:
+        return index, 1
+    measured = _measured_depth(vectors, sample.slice(0, held_out), index, threshold, recall)
+    return index, max(measured, _depth_at_threshold(points[:held_out], index, threshold, recall, random))
 
 
 def _depth_at_threshold(points: np.ndarray, index: MultiIndex, threshold: float, recall: float, random) -> int:
-    """The depth at which sampled vectors and neighbours placed exactly at the threshold find one another."""
+    """The depth at which test queries and neighbours placed exactly at the threshold find one another."""
     ones = points[random.integers(len(points), size=_TEST_QUERIES)]
     noise = random.normal(size=ones.shape)
     aside = _normalised(noise - (noise * ones).sum(axis=1, keepdims=True) * ones)
