@@ -95,6 +95,34 @@ def test_a_document_that_quotes_the_whole_benchmark(spark, broadcast_bytes):
     assert {row.item_id: row.tiles for row in found} == {item_id: [(0, 30 * item_id, 30)] for item_id, _ in items}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [decontamination.BROADCAST_BYTES, 0])
+def test_items_in_scripts_without_spaces(spark, broadcast_bytes):
+    # The questions and the documents are made up for the test.
+    items = ["世界上最高的山是哪一座，它有多高？", "にほんでいちばんたかいタワーはどれですか", "แมวของเราชอบปลาอะไร", "用SQL求前10名"]
+    docs = [(number, f"abc{item}def") for number, item in enumerate(items)]
+    docs += [(4, "请问世界上最高的山是什么"), (5, "世界上最高的楼在哪里"), (6, "世界上最高\n的山是哪一座 它有多高")]
+    benchmark = table(spark, enumerate(items), ITEMS)
+    found = decontamination.benchmark_overlaps(table(spark, docs), benchmark, broadcast_bytes=broadcast_bytes).collect()
+    assert {row.doc_id: (row.item_id, row.coverage, row.tiles) for row in found} == {
+        0: (0, 1.0, [(0, 1, 15)]),
+        1: (1, 1.0, [(0, 1, 20)]),
+        2: (2, 1.0, [(0, 1, 19)]),
+        3: (3, 1.0, [(0, 1, 6)]),
+        4: (0, 8 / 15, [(0, 2, 8)]),
+        6: (0, 1.0, [(0, 0, 15)]),
+    }
+
+
+def test_items_without_a_seed_are_reported(spark, recwarn):
+    short = [(1, None), (2, "?!"), (3, prose(3, 4)), (4, "一二三四")]
+    docs, benchmark = table(spark, [(1, "clean")]), table(spark, [*short, (5, prose(5, 5)), (6, "一二三四五")], ITEMS)
+    with pytest.warns(UserWarning, match="fewer than 5 tokens.*: 4 of 6"):
+        decontamination.benchmark_overlaps(docs, benchmark)
+    assert tuples_of(decontamination.unmatchable_items(benchmark)) == short
+    decontamination.benchmark_overlaps(docs, benchmark.where("item_id > 2"), min_match=4)
+    assert not [warning for warning in recwarn if "fewer than" in str(warning.message)]
+
+
 def test_the_seed_filter_passes_all_of_a_benchmark_and_little_else(spark):
     own, others = np.random.default_rng(1).integers(-(2**63), 2**63, (2, 20_000))
     seeds, counts = table(spark, zip(own.tolist()), "seed long"), np.array([5_000, 0, 15_000])

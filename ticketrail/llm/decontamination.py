@@ -1,10 +1,13 @@
 """Finding documents that hold a benchmark's test items, even cut up, reordered or lightly edited.
 
-Tokens are runs of letters and digits in lower case, and a seed is ``min_match`` of them in a row. Documents and
-items are joined on their seeds. Where enough seeds are shared, greedy string tiling measures the share of the
-item's tokens that the document covers. No pair that could reach the threshold is left out.
+Tokens are runs of letters and digits in lower case, or single ones in a script without spaces, and a seed is
+``min_match`` tokens in a row. Documents and items are joined on their seeds. Where enough seeds are shared, greedy
+string tiling measures the share of the item's tokens that the document covers. No pair that could reach the
+threshold is left out.
 """
 
+import re
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -27,7 +30,6 @@ from ticketrail.llm.words import (
     per_text,
     portions,
     span_hashes,
-    split_words,
     use_small_batches,
     utf8,
     word_grams,
@@ -55,6 +57,20 @@ _OVERLAPS = pa.schema(
     }
 )
 
+# A bit above every character's code, set for those that are a token of their own.
+_ALONE = 2**31
+_WITHOUT_SPACES = re.compile(
+    "["
+    r"\u3005-\u303c\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"  # Han
+    r"\u3040-\u30ff\u31f0-\u31ff\uff66-\uff9f\U0001aff0-\U0001b16f"  # Kana
+    r"\u3100-\u312f\u31a0-\u31bf\ua000-\ua48f"  # Bopomofo, Yi
+    r"\U00017000-\U00018d7f\U0001b170-\U0001b2ff"  # Tangut, Khitan, Nushu
+    r"\u0e00-\u109f\u1780-\u17ff\ua9e0-\ua9ff\uaa60-\uaa7f"  # Thai, Lao, Tibetan, Myanmar, Khmer
+    r"\u1950-\u19df\u1a20-\u1aaf\uaa80-\uaadf"  # Tai scripts
+    r"\u1a00-\u1a1f\u1b00-\u1b7f\u1bc0-\u1bff\ua980-\ua9df"  # Buginese, Balinese, Batak, Javanese
+    "]"
+)
+
 
 def benchmark_overlaps(
     docs: DataFrame,
@@ -65,8 +81,9 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` with a ``coverage`` of ``min_coverage`` or more, and its ``tiles`` in tokens.
 
-    Null is an empty text, and items and documents of fewer than ``min_match`` tokens match nothing. Repeated rows
-    count once. ``text_hash`` tells apart documents that share an id or have none.
+    Null is an empty text, and items and documents of fewer than ``min_match`` tokens match nothing. A document that
+    quotes such an item whole is therefore clean; a warning counts those items, and ``unmatchable_items`` lists them.
+    Repeated rows count once. ``text_hash`` tells apart documents that share an id or have none.
     """
     require_columns(("the corpus", docs, ["doc_id", "text"]), ("the benchmark", benchmark, ["item_id", "text"]))
     require_positive(min_match=min_match)
@@ -77,7 +94,15 @@ def benchmark_overlaps(
     items = benchmark.select(F.col("item_id").cast("long"), utf8("text").alias("item_text")).distinct()
     items = items.withColumn("item", F.xxhash64("item_id", "item_text"))
     seeds = _telling_seeds(items, min_coverage, min_match)
-    if (items.agg(F.sum(F.length("item_text") + _BYTES_PER_ITEM)).first()[0] or 0) <= broadcast_bytes:
+    sizes = items.select(F.length("item_text").alias("size"), _has_no_seed("item_text", min_match).alias("is_short"))
+    size, short, count = sizes.agg(F.sum(F.col("size") + _BYTES_PER_ITEM), F.count_if("is_short"), F.count("*")).first()
+    if short:
+        warnings.warn(
+            f"benchmark items of fewer than {min_match} tokens cannot be found in any document: {short} of {count}; "
+            "unmatchable_items lists them",
+            stacklevel=2,
+        )
+    if (size or 0) <= broadcast_bytes:
         rows, match = texts, partial(_match_in_place, seeds.toArrow().sort_by("seed"), items.toArrow().sort_by("item"))
     else:
         rows, match = _joined_on_seeds(texts, items, stage(seeds, "seeds"), min_match), _match_joined
@@ -106,12 +131,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> Data
     return unpacked(look_up(packed(docs, **_identity()), found, _DOCUMENT, "anti"))
 
 
+def unmatchable_items(benchmark: DataFrame, min_match: int = MIN_MATCH) -> DataFrame:
+    """The rows of fewer than ``min_match`` tokens, unchanged, which no document is searched for. Null has no tokens."""
+    require_columns(("the benchmark", benchmark, ["text"]))
+    require_positive(min_match=min_match)
+    return benchmark.where(_has_no_seed(utf8("text"), min_match))
+
+
 def _identity() -> dict:
     return {"doc_id": F.col("doc_id").cast("long"), "text_hash": F.xxhash64("text")}
 
 
+def _code(character: str) -> int:
+    if not character.isalnum():
+        return 0
+    return lower_case(character) | (_ALONE if _WITHOUT_SPACES.match(character) else 0)
+
+
 def _tokens(texts: Sequence[str]) -> Words:
-    return split_words(characters(texts, lambda character: lower_case(character) if character.isalnum() else 0))
+    codes, bounds = characters(texts, _code)
+    inside, alone = codes != 0, codes >= _ALONE
+    is_edge = (inside[1:] != inside[:-1]) | alone[1:] | alone[:-1]
+    starts, ends = np.flatnonzero(is_edge & inside[1:]) + 1, np.flatnonzero(is_edge & inside[:-1]) + 1
+    return Words(span_hashes(codes, starts, ends), np.diff(np.searchsorted(starts, bounds)), starts, ends)
 
 
 def _tokens_of(text: pa.Scalar) -> np.ndarray:
@@ -154,7 +196,7 @@ def _seed_lists(tokens: Words, min_match: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes.view(np.int64), counts
 
 
-def _seeds(text: str, min_match: int, known: _SeedFilter | None = None) -> Column:
+def _seeds(text: Column | str, min_match: int, known: _SeedFilter | None = None) -> Column:
     def seeds(texts: list[str]) -> pa.Array:
         found = _seed_lists(_tokens(texts), min_match)
         return list_array(*(known.passing(*found) if known else found))
@@ -162,6 +204,10 @@ def _seeds(text: str, min_match: int, known: _SeedFilter | None = None) -> Colum
     return per_text(seeds, "array<long>")(text)
 
 
+def _has_no_seed(text: Column | str, min_match: int) -> Column:
+    return F.size(_seeds(text, min_match)) == 0
+
+
 def _telling_seeds(items: DataFrame, min_coverage: float, min_match: int) -> DataFrame:
     """The items' seeds, one row per place, with the number ``needed`` in a document that covers enough.
 
