@@ -1,16 +1,27 @@
-"""Shaping scans: reading only the files that matter, and keeping all cores busy with few files."""
+"""Shaping scans and shuffles: reading only the files that matter, keeping all cores busy and each task small."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A task needs some hundreds of megabytes to group this many rows, if most of them are a group of their own.
+MAX_GROUPED_ROWS = 500_000
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session wants after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouping_tasks(scan: DataFrame) -> int:
+    """The number of tasks that can put a scan's rows into small groups, each within a fixed amount of memory.
+
+    Left to itself, Spark merges partitions by their compressed size, a small fraction of what their groups need.
+    """
+    return max(scan.sparkSession.sparkContext.defaultParallelism, math.ceil(scan.count() / MAX_GROUPED_ROWS))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has fewer tasks than the cluster has cores."""
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

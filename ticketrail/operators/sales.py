@@ -1,17 +1,24 @@
 """What was sold: best sellers, revenue over time, whole orders and price changes.
 
-The window functions here run over daily aggregates, so a partition holds one row per calendar day
-however many lines a restaurant has.
+The window functions here run over aggregates, such as one row per calendar day, so a partition stays small
+however many lines a restaurant or an order has.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticketrail.operators.partitioning import grouping_tasks
 from ticketrail.operators.ranking import descending, first_rows
 from ticketrail.operators.reports import TOP_ITEMS, line_totals, summed_totals
 
 ORDER = ["restaurant_id", "order_id"]
 
+# Each level after the first groups by one more of the columns.
+_LEVELS = ["all", "restaurant", "month", "station"]
+_GROUPS = ["restaurant_id", "order_month", "kitchen_station"]
+# Lines whose ids differ only in this many low bits stay in one part of their order.
+_NEIGHBOUR_BITS = 12
+
 
 def top_items(lines: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
     """Each restaurant's items with the most units sold; ties go to the smaller name."""
@@ -22,23 +29,46 @@ def top_items(lines: DataFrame, limit: int = TOP_ITEMS) -> DataFrame:
 
 def revenue_rollup(lines: DataFrame) -> DataFrame:
     """Lines, orders, units and revenue by restaurant, month and station, with all subtotals."""
-    groups = ["restaurant_id", "order_month", "kitchen_station"]
-    level = (
-        F.when(F.grouping("kitchen_station") == 0, "station")
-        .when(F.grouping("order_month") == 0, "month")
-        .when(F.grouping("restaurant_id") == 0, "restaurant")
-        .otherwise("all")
-    )
+    lines = lines.withColumn("order_month", F.trunc("order_date", "month"))
+    depth = sum(1 - F.grouping(name) for name in _GROUPS)
+    unique_orders = F.get(F.array(*[F.sum(f"{level}_orders") for level in _LEVELS]), depth)
     totals = (
-        lines.withColumn("order_month", F.trunc("order_date", "month"))
-        .groupBy(*groups, "order_id")
+        lines.groupBy(_GROUPS)
         .agg(*line_totals())
-        .rollup(*groups)
-        .agg(level.alias("rollup_level"), F.count_distinct("order_id").alias("unique_orders"), *summed_totals())
+        .unionByName(_first_seen_orders(lines), allowMissingColumns=True)
+        .rollup(*_GROUPS)
+        .agg(
+            F.get(F.lit(_LEVELS), depth).alias("rollup_level"),
+            F.coalesce(unique_orders, F.lit(0)).alias("unique_orders"),
+            *summed_totals(),
+        )
     )
     return totals.select(
-        "rollup_level", *groups, "order_count", "unique_orders", "total_quantity", F.col("total_value").cast("double")
+        "rollup_level", *_GROUPS, "order_count", "unique_orders", "total_quantity", F.col("total_value").cast("double")
+    )
+
+
+def _first_seen_orders(lines: DataFrame) -> DataFrame:
+    """Counts per restaurant, month and station that add up to the exact distinct orders of each level.
+
+    Within a group of a level, an order counts only where it comes first. It is thinned out in parts before its rows
+    meet, so that no task gets all lines of a dominant order.
+    """
+    tasks = grouping_tasks(lines)
+    part = F.pmod(F.xxhash64(F.shiftright("event_id", _NEIGHBOUR_BITS)), F.lit(tasks))
+    places = (
+        lines.where(F.col("order_id").isNotNull())
+        .select("order_id", part.alias("part"), *_GROUPS)
+        .repartition(tasks, "order_id", "part")
+        .distinct()
+        .repartition(tasks, "order_id")
+        .withColumn("previous", F.lag(F.struct(*_GROUPS)).over(Window.partitionBy("order_id").orderBy(*_GROUPS)))
     )
+    is_first = [F.col("previous").isNull()]
+    for name in _GROUPS:
+        is_first.append(is_first[-1] | ~F.col("previous")[name].eqNullSafe(F.col(name)))
+    counts = [F.count_if(first).alias(f"{level}_orders") for level, first in zip(_LEVELS, is_first)]
+    return places.groupBy(_GROUPS).agg(*counts)
 
 
 def daily_revenue_trend(lines: DataFrame) -> DataFrame:
