@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -110,6 +111,21 @@ def test_routing_ignores_case_and_the_stations_of_held_out_names(spark):
         assert set(tuples_of(few, "predicted_station")) == {(fallback,)}
 
 
+def test_rare_terms_stay_off_the_driver_and_still_decide_the_station(spark, monkeypatch):
+    # The dishes are made up for this test. Only the dish tells the station, and each is rare.
+    dishes = {"".join(word): "ABC"[number % 3] for number, word in enumerate(product("bdgkaeiou", repeat=4))}
+    rows = [line(0, item_name=f"small {dish}", kitchen_station=station) for dish, station in dishes.items()]
+    monkeypatch.setattr(routing, "COMMON_TERMS", 10)
+
+    classifier = routing.StationClassifier.fit(routing.recorded_stations(frame(spark, rows)))
+    assert classifier.model.stages[-1].numFeatures == 10
+    expected = [(f"LARGE {dish.upper()}", station) for dish, station in dishes.items()] * 2
+    unseen = frame(spark, [line(0, item_name=name) for name in [None, *(name for name, _ in expected)]])
+    routed = [tuple(row) for row in classifier.predict(unseen.select("item_name")).collect()]
+    assert len(routed) == len(expected) + 1 and dict(routed)[None] in classifier.stations
+    assert (Counter(routed) & Counter(expected)).total() >= 0.99 * len(expected)
+
+
 @on_tables("awkward", "large_sample")
 def test_every_restaurant_is_nearest_to_its_own_centre(spark, folders, tables):
     data_dir = folders[tables]

@@ -4,12 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.functions.reuse import let
 from ticketrail.models import convergence
+from ticketrail.operators.joins import look_up
 from ticketrail.operators.ranking import descending
 from ticketrail.operators.stations import DEFAULT_STATION, WORD
 from ticketrail.sources.scratch import checkpoint
@@ -17,6 +19,13 @@ from ticketrail.sources.scratch import checkpoint
 # Terms are hashed into this many features, which bounds the model without leaving any term out.
 TERM_BUCKETS = 2**18
 
+# MLlib brings all its weights to the driver in every iteration. It fits those of this many terms, the most
+# frequent; the weights of all others are fitted and kept in a table.
+COMMON_TERMS = 2**14
+
+PENALTY = 1e-4
+TOLERANCE = 1e-3
+
 HOLD_OUT_EVERY = 5
 
 
@@ -43,12 +52,79 @@ def _terms(name: Column) -> Column:
     return let(F.regexp_extract_all(F.lower(name), F.lit(WORD), 0), with_word_parts)
 
 
+def _common_terms(examples: DataFrame) -> list[str]:
+    """The ``COMMON_TERMS`` terms that most examples have; ties go to the smaller term."""
+    counts = examples.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(descending("count"), "term").limit(COMMON_TERMS).collect()]
+
+
+def _scores(stations: int) -> Column:
+    """What the common terms say for each station, in a row that the model has transformed."""
+    return F.slice(vector_to_array("rawPrediction"), 1, stations)
+
+
+def _summed(column: str, stations: int) -> Column:
+    """The aggregate that adds up arrays with a number for each station."""
+    return F.array(*[F.sum(F.col(column)[station]) for station in range(stations)])
+
+
+def _plus(one: Column | str, other: Column | str) -> Column:
+    return F.zip_with(one, other, lambda left, right: left + right)
+
+
+def _fit_rare_terms(scored: DataFrame, stations: int, mean_loss: float) -> DataFrame:
+    """The ``weights`` of each rare ``term`` that minimise the same penalised loss, given those of the common terms.
+
+    ``mean_loss`` is what the common terms leave. The fit ends when a step gains less than ``TOLERANCE`` of it.
+    """
+    count = scored.count()
+    examples = scored.withColumns({"example": F.monotonically_increasing_id(), "scores": _scores(stations)})
+    uses = checkpoint(examples.select("example", "label", "scores", _each_rare_term()))
+    weights = uses.select("term").distinct().withColumn("weights", F.array_repeat(F.lit(0.0), stations))
+    for iteration in range(1, convergence.MAX_ITERATIONS + 1):
+        weights = checkpoint(_descend(uses, weights.select("term", "weights"), stations, PENALTY * count))
+        if (weights.agg(F.sum("gain")).first()[0] or 0) <= TOLERANCE * mean_loss * count:
+            break
+    convergence.report_if_unsettled("the fit of the station classifier's rare terms", iteration)
+    return weights.select("term", "weights")
+
+
+def _each_rare_term() -> Column:
+    return F.explode(F.array_distinct("rare_terms")).alias("term")
+
+
+def _descend(uses: DataFrame, weights: DataFrame, stations: int, penalty: float) -> DataFrame:
+    """The weights after one gradient step, and the ``gain`` by which each term lowers the loss at least.
+
+    An example's loss curves by at most half its number of moving terms. Steps scaled by that never overshoot.
+    """
+    examples = uses.join(weights, "term").groupBy("example", "label", "scores")
+    examples = examples.agg(F.collect_list("term").alias("rare_terms"), _summed("weights", stations).alias("weights"))
+    examples = examples.withColumn("scores", _plus("scores", "weights"))
+    examples = examples.withColumn("odds", F.transform("scores", lambda score: F.exp(score - F.array_max("scores"))))
+    examples = examples.withColumn("total", F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds))
+    errors = F.transform("odds", lambda odds, station: (F.col("label") == station).cast("int") - odds / F.col("total"))
+    terms = (
+        examples.withColumns({"errors": errors, "curvature": F.size("rare_terms") / 2})
+        .select("errors", "curvature", _each_rare_term())
+        .groupBy("term")
+        .agg(_summed("errors", stations).alias("errors"), (F.sum("curvature") + penalty).alias("curvature"))
+    )
+    steps = F.zip_with("errors", "weights", lambda error, weight: (error - penalty * weight) / F.col("curvature"))
+    gain = F.aggregate(steps, F.lit(0.0), lambda total, step: total + step * step) * F.col("curvature") / 2
+    return terms.join(weights, "term").select("term", _plus("weights", steps).alias("weights"), gain.alias("gain"))
+
+
 @dataclass(frozen=True)
 class StationClassifier:
-    """Multinomial logistic regression on the terms of a name; ``model`` is absent with nothing to choose."""
+    """Multinomial logistic regression on the terms of a name; ``model`` is absent with nothing to choose.
+
+    ``model`` has the weights of the common terms, and ``rare_weights`` those of the others, if there are any.
+    """
 
     stations: list[str]
     model: PipelineModel | None = None
+    rare_weights: DataFrame | None = None
 
     @classmethod
     def fit(cls, names: DataFrame) -> "StationClassifier":
@@ -60,27 +136,47 @@ class StationClassifier:
         ).fit(names)
         if len(labeller.labels) < 2:
             return cls(labeller.labels or [DEFAULT_STATION])
+        # Names that differ only in case, spacing or punctuation are one example.
+        distinct = names.select(_terms(F.col("item_name")).alias("terms"), "recorded_station").distinct()
+        examples = checkpoint(labeller.transform(distinct))
+        common = _common_terms(examples)
         steps = [
-            CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERM_BUCKETS, binary=True),
+            CountVectorizerModel.from_vocabulary(common, inputCol="terms", outputCol="features", binary=True),
+            StopWordsRemover(inputCol="terms", outputCol="rare_terms", stopWords=common, caseSensitive=True),
             LogisticRegression(
-                family="multinomial", regParam=1e-4, standardization=False, tol=1e-3, maxIter=convergence.MAX_ITERATIONS
+                family="multinomial",
+                regParam=PENALTY,
+                standardization=False,
+                tol=TOLERANCE,
+                maxIter=convergence.MAX_ITERATIONS,
             ),
         ]
-        # Names that differ only in case, spacing or punctuation are one example.
-        distinct = names.select(_terms(F.col("item_name")).alias("terms"), "recorded_station").distinct()
-        examples = checkpoint(labeller.transform(distinct))
         model = Pipeline(stages=steps).fit(examples)
-        convergence.report_if_unsettled("the station classifier", model.stages[-1].summary.totalIterations)
-        return cls(labeller.labels, model)
+        summary = model.stages[-1].summary
+        convergence.report_if_unsettled("the station classifier", summary.totalIterations)
+        if len(common) < COMMON_TERMS:
+            return cls(labeller.labels, model)
+        rare_weights = _fit_rare_terms(model.transform(examples), len(labeller.labels), summary.objectiveHistory[-1])
+        return cls(labeller.labels, model, rare_weights)
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add the ``predicted_station`` for each row's ``item_name``."""
         if self.model is None:
             return items.withColumn("predicted_station", F.lit(self.stations[0]))
         scored = self.model.transform(items.withColumn("terms", _terms(F.coalesce("item_name", F.lit("")))))
+        if self.rare_weights is not None:
+            scored = self._with_rare_terms(scored)
         station = F.get(F.lit(self.stations), F.col("prediction").cast("int"))
         return scored.select(*items.columns, station.alias("predicted_station"))
 
+    def _with_rare_terms(self, scored: DataFrame) -> DataFrame:
+        """Replace the ``prediction`` from a name's common terms by that from all its terms."""
+        stations = len(self.stations)
+        uses = scored.select("item_name", _each_rare_term()).distinct().join(self.rare_weights, "term")
+        added = uses.groupBy("item_name").agg(_summed("weights", stations).alias("rare_scores"))
+        best = let(_plus(_scores(stations), "rare_scores"), lambda sums: F.array_position(sums, F.array_max(sums)) - 1)
+        return look_up(scored, added, ["item_name"]).withColumn("prediction", F.coalesce(best, "prediction"))
+
 
 def evaluate_routing(lines: DataFrame) -> DataFrame:
     """Every name with its recorded and its predicted station, learned from the names not ``held_out``.
