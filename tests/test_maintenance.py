@@ -7,12 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import NOON, assert_matches_sql, csv_rows, frame, input_rows, line, tuples_of
+from tests.helpers import NOON, assert_matches_sql, csv_rows, frame, input_rows, line, settings, tuples_of
 from ticketrail import schemas
 from ticketrail.errors import InvalidInputError, MissingInputError
 from ticketrail.jobs import daily_workload, maintenance
-from ticketrail.plans.maintenance_sql import APPEND_NEW_ORDERS
-from ticketrail.sources import zones
+from ticketrail.plans.maintenance_sql import APPEND_NEW_ORDERS, FACT_CSV_ROUND_TRIP
+from ticketrail.sources import tables, zones
 from ticketrail.sources.catalog import load
 from ticketrail.sources.scratch import shared_folder
 from ticketrail.sources.tables import read_table, write_parquet
@@ -124,6 +124,17 @@ def test_exported_csv_suits_a_standard_reader(spark, awkward_dir, root):
     assert header == schemas.ORDER_ITEMS.names and sorted(records) == sorted(expected)
 
 
+def test_csv_from_one_task_is_read_back_by_many(spark, awkward_dir, root, monkeypatch):
+    history = load(spark, awkward_dir, "order_items").coalesce(1)
+    monkeypatch.setattr(tables, "MAX_CSV_FILE_ROWS", 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        exported = maintenance.export_history_csv(history, root)
+        assert max(tuples_of(exported.groupBy(F.spark_partition_id()).count(), "count")) == (100,)
+        assert_matches_sql(exported, awkward_dir, FACT_CSV_ROUND_TRIP)
+    _, *records = csv_rows(Path(root, maintenance.HISTORY_CSV))
+    assert [int(record[0]) for record in records] == [row["event_id"] for row in input_rows(awkward_dir, "order_items")]
+
+
 def test_no_write_replaces_its_own_input_or_other_peoples_files(spark, tmp_path, root):
     stored = write_parquet(spark.range(3), str(tmp_path / "a table"))
     with pytest.raises(InvalidInputError, match="own input"):

@@ -17,6 +17,9 @@ from ticketrail.sources.text_files import read_lines
 # A larger CSV file is shared among many tasks.
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
+# Spark's reader cannot split a CSV file whose fields may hold line breaks. This many order lines take about 35 MB.
+MAX_CSV_FILE_ROWS = 250_000
+
 # CSV as in RFC 4180: quotes are doubled, backslashes are plain text and white space is data.
 _CSV = {"header": "true", "escape": '"', "timestampNTZFormat": TIME_FORMAT, "dateFormat": DATE_FORMAT}
 _CSV_WRITE = {**_CSV, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -145,8 +148,13 @@ def write_days(rows: DataFrame, folder: str, keep_other_days: bool) -> None:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Replace a folder of headed UTF-8 CSV files. Sorted rows stay sorted, in file name order."""
-    replacing(rows, folder).options(**_CSV_WRITE).csv(folder)
+    """Replace a folder of headed UTF-8 CSV files. Sorted rows stay sorted, in file name order.
+
+    A new file begins after ``MAX_CSV_FILE_ROWS`` rows, or sooner if the session asks for that.
+    """
+    asked = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    file_rows = asked if 0 < asked < MAX_CSV_FILE_ROWS else MAX_CSV_FILE_ROWS
+    replacing(rows, folder).options(**_CSV_WRITE, maxRecordsPerFile=file_rows).csv(folder)
 
 
 def write_lines(lines: DataFrame, folder: str, compression: str | None = None) -> None:
