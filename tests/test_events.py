@@ -1,5 +1,6 @@
 """Events as JSON, checked against Python's own parser. The broken payloads are made up for these tests."""
 
+import gzip
 import json
 import os
 import re
@@ -33,7 +34,7 @@ from ticketrail.jobs.publish_events import (
     export_first_events,
     publish_events,
 )
-from ticketrail.operators import events
+from ticketrail.operators import events, partitioning
 from ticketrail.plans import transport
 from ticketrail.plans.transport_sql import EVENT_ROUND_TRIP
 from ticketrail.sources.brokers import as_stream_records
@@ -219,6 +220,18 @@ def test_stopping_the_publisher_half_way_loses_and_repeats_no_event(spark, awkwa
     assert_matches_sql(archived, awkward_dir, EVENT_ROUND_TRIP)
 
 
+def test_the_round_trip_stores_a_fraction_of_its_json_in_bounded_files(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(transport, "scratch_folder", lambda _, label: str(tmp_path / label))
+    monkeypatch.setattr(partitioning, "MAX_SORTED_ROWS", 1500)
+    assert_matches_sql(transport.event_round_trip(spark, sample_dir), sample_dir, EVENT_ROUND_TRIP)
+
+    parts = [gzip.decompress(part.read_bytes()) for part in sorted(Path(tmp_path, "archive", "raw").rglob("part-*"))]
+    archived = [json.loads(text) for part in parts for text in part.splitlines()]
+    assert archived == [event_document(row) for row in history_by_id(sample_dir)]
+    assert max(part.count(b"\n") for part in parts) < 2 * 1500
+    assert sum(part.stat().st_size for part in tmp_path.rglob("part-*")) < sum(map(len, parts)) / 4
+
+
 def test_a_connector_gets_keys_and_values_and_its_failure_fails_the_job(spark, root):
     lines = frame(spark, [line(2), line(1)])
     assert publish_events(lines, ConnectorSink("json", {"path": root})).records == 2

@@ -26,6 +26,9 @@ SENT_RANGES = "sent_ranges"
 
 STEP_EVENTS = 10_000_000
 
+# Parquet's own encodings do nothing for JSON payloads, so their size depends on the codec alone.
+MESSAGE_CODEC = "zstd"
+
 _PUBLISHED = "the published events"
 _ANOTHER_HISTORY = "differ from those published; send a renumbered or corrected history to a new output"
 
@@ -52,7 +55,7 @@ class FolderSink:
         """
         runs = files.count_matching(lines.sparkSession, self.location, "run=*")
         counted, counts = observed(self._unsent(lines) if runs else events.keyed_messages(lines), sent=F.count("*"))
-        counted.write.parquet(files.join(self.location, f"run={runs}"))
+        counted.write.parquet(files.join(self.location, f"run={runs}"), compression=MESSAGE_CODEC)
         return counts.get["sent"]
 
     def _unsent(self, lines: DataFrame) -> DataFrame:

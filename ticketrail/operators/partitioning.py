@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A task needs some hundreds of megabytes to group this many rows, if most of them are a group of their own.
 MAX_GROUPED_ROWS = 500_000
+# Sorting this many order lines or messages needs about as much.
+MAX_SORTED_ROWS = 1_000_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -22,6 +24,11 @@ def grouping_tasks(scan: DataFrame) -> int:
     return max(scan.sparkSession.sparkContext.defaultParallelism, math.ceil(scan.count() / MAX_GROUPED_ROWS))
 
 
+def sorting_tasks(rows: DataFrame, row_count: int) -> int:
+    """The number of tasks that the session wants, or more if that is too few to sort the rows in memory."""
+    return max(shuffle_partitions(rows), math.ceil(row_count / MAX_SORTED_ROWS))
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has fewer tasks than the cluster has cores."""
     return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism

@@ -16,6 +16,11 @@ from ticketrail.streaming.archiver import Archiver
 from ticketrail.streaming.records import IngestCounters, LateEvents, SourceInspection, UniqueEvents
 
 
+def _compressing_archiver(spark: SparkSession, root: str) -> Archiver:
+    """JSON lines repeat every field name, so as plain text they take many times the space of their source."""
+    return Archiver(spark, root, compression="gzip")
+
+
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history as published: one JSON message per line, keyed by restaurant and in order within a key."""
     sink = publish_events.FolderSink(scratch_folder(spark, "publish"))
@@ -55,14 +60,15 @@ def inspect_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the raw archive holds for every record after the stream has been consumed."""
-    return Archiver(spark, scratch_folder(spark, "archive")).catch_up(load_stream(spark, data_dir, "stream_records"))
+    records = load_stream(spark, data_dir, "stream_records")
+    return _compressing_archiver(spark, scratch_folder(spark, "archive")).catch_up(records)
 
 
 def event_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after it was published, consumed into the raw archive and decoded again."""
     sink = publish_events.FolderSink(scratch_folder(spark, "publish"))
     publish_events.publish_events(load(spark, data_dir, "order_items"), sink)
-    archiver = Archiver(spark, scratch_folder(spark, "archive"))
+    archiver = _compressing_archiver(spark, scratch_folder(spark, "archive"))
     archiver.start(sink.subscribe(spark, BATCH_BYTES)).awaitTermination()
     return events.decode_events(archiver.lines(), "line").select(events.EVENT_COLUMNS)
 
@@ -81,7 +87,7 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_ingest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measured time and rate of two runs: archiving the stream, and publishing its events again."""
     root = scratch_folder(spark, "rates")
-    archiver = Archiver(spark, files.join(root, "archive"))
+    archiver = _compressing_archiver(spark, files.join(root, "archive"))
     archiver.start(load_stream(spark, data_dir, "stream_records")).awaitTermination()
     transfers.record_transfer(spark, archiver.transfer, root)
 
