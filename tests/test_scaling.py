@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import line, settings, write_table
+from tests.helpers import assert_matches_sql, line, settings, write_table
 from ticketrail import schemas
+from ticketrail.operators import partitioning
 from ticketrail.operators.joins import look_up
+from ticketrail.operators.windows import WINDOW_SIZE, cut_into_windows
 from ticketrail.plans import kitchen, layers, maintenance, preparation, sales, transport
-from ticketrail.sources.catalog import load_stream
+from ticketrail.plans.layers_sql import HISTORY_COUNT_WINDOWS
+from ticketrail.sources.catalog import load, load_stream
 from ticketrail.streaming.totals import KitchenWorkload
 
 
@@ -80,6 +83,22 @@ def test_each_restaurants_latest_lines_are_chosen_before_the_shuffle(spark, samp
     assert re.search("WindowGroupLimit .* 500, Partial", plan) and plan.count("Exchange ") == 1
 
 
+def most_in_one_task(rows, amount) -> int:
+    return rows.groupBy(F.spark_partition_id()).agg(F.sum(amount).alias("amount")).agg(F.max("amount")).first()[0]
+
+
+def test_a_longer_history_is_numbered_and_tallied_by_more_tasks(spark, sample_dir, monkeypatch):
+    limit = 20 * WINDOW_SIZE
+    monkeypatch.setattr(partitioning, "MAX_GROUPED_ROWS", limit)
+    windows = layers.history_count_windows(spark, sample_dir)
+    assert most_in_one_task(windows, "order_count") < 2 * limit
+    assert_matches_sql(windows, sample_dir, HISTORY_COUNT_WINDOWS)
+
+    monkeypatch.setattr(partitioning, "MAX_SORTED_ROWS", 2 * limit)
+    with_gaps = load(spark, sample_dir, "order_items").withColumn("event_id", F.col("event_id") * 3)
+    assert most_in_one_task(cut_into_windows(with_gaps), F.lit(1)) < 3 * limit
+
+
 def test_a_lookup_between_two_aggregations_splits_its_dominant_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)

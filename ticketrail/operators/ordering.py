@@ -9,7 +9,6 @@ The rows are shuffled once. All orders are ascending with nulls first. The input
 once, so it should be a stored table or cheap to derive from one.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,12 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ticketrail.operators.joins import look_up
-from ticketrail.operators.partitioning import shuffle_partitions
+from ticketrail.operators.partitioning import sorting_tasks
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS = 2_000
-MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 65_536
 _DRAWS_PER_SLICE = 32
 _MIN_DRAWS = 4_096
@@ -70,8 +68,7 @@ class Slices:
 
 
 def _slice_count(rows: DataFrame, row_count: int) -> int:
-    wanted = max(shuffle_partitions(rows), math.ceil(row_count / MAX_SLICE_ROWS))
-    return max(1, min(wanted, row_count // MIN_SLICE_ROWS, MAX_SLICES))
+    return max(1, min(sorting_tasks(rows, row_count), row_count // MIN_SLICE_ROWS, MAX_SLICES))
 
 
 def _quantiles(rows: DataFrame, sort_key: Column, row_count: int, slice_count: int) -> list[str]:

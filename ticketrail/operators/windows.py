@@ -10,6 +10,7 @@ from ticketrail import schemas
 from ticketrail.errors import require_positive
 from ticketrail.functions.numbers import floor_divide
 from ticketrail.operators.ordering import with_position
+from ticketrail.operators.partitioning import grouping_tasks
 from ticketrail.operators.ranking import descending, id_span, latest_lines
 from ticketrail.operators.reports import line_totals, summed_totals
 
@@ -116,7 +117,7 @@ def history_windows(lines: DataFrame, size: int = WINDOW_SIZE, threshold: int =
     """The whole history in windows of ``size`` lines."""
     window = ["window_number"]
     # A window has at most ``size`` lines, so one shuffle by window safely serves both aggregations.
-    numbered = cut_into_windows(lines.select(WINDOW_INPUT), size).repartition(*window)
+    numbered = cut_into_windows(lines.select(WINDOW_INPUT), size).repartition(grouping_tasks(lines), *window)
     return summarise(tally(numbered, window), window, threshold)
 
 
