@@ -1,18 +1,21 @@
 """Properties of the plans that decide whether a job survives a large, skewed input."""
 
 import re
+import shutil
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, line, settings, write_table
+from tests.helpers import NOON, assert_matches_sql, line, settings, write_table
 from ticketrail import schemas
 from ticketrail.operators import partitioning
 from ticketrail.operators.joins import look_up
-from ticketrail.operators.windows import WINDOW_SIZE, cut_into_windows
-from ticketrail.plans import kitchen, layers, maintenance, preparation, sales, transport
+from ticketrail.operators.windows import WINDOW_SIZE, cut_into_windows, merge_tallies
+from ticketrail.plans import kitchen, layers, live, maintenance, preparation, sales, transport
 from ticketrail.plans.layers_sql import HISTORY_COUNT_WINDOWS
+from ticketrail.plans.live_sql import STREAM_SLIDING_WINDOWS
 from ticketrail.sources.catalog import load, load_stream
 from ticketrail.streaming.totals import KitchenWorkload
 
@@ -99,6 +102,30 @@ def test_a_longer_history_is_numbered_and_tallied_by_more_tasks(spark, sample_di
     assert most_in_one_task(cut_into_windows(with_gaps), F.lit(1)) < 3 * limit
 
 
+def test_tallies_are_shuffled_before_they_are_repeated_for_sliding_windows(spark, awkward_dir, stored_plans):
+    live.stream_sliding_windows(spark, awkward_dir)
+    after_repeating = re.split(r"Generate .*\[start#", stored_plans[-1])[0]
+    assert re.findall(r"Exchange hashpartitioning\((.*?)#\w+, \d+\)", after_repeating) == ["start"]
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 7], ids=["one_rush", "steady"])
+def test_sliding_windows_with_more_tallies_get_more_tasks(spark, empty_dir, tmp_path, monkeypatch, seconds_apart):
+    shutil.copytree(empty_dir, tmp_path, dirs_exist_ok=True)
+    times = [NOON + timedelta(seconds=number * seconds_apart) for number in range(2000)]
+    events = [line(number, event_time=time, item_name=f"Dish {number % 1500}") for number, time in enumerate(times)]
+    write_table(tmp_path / "order_events.parquet", events, schemas.ORDER_EVENTS)
+    limit, held = 600, []
+
+    def measure_and_merge(tallies, window):
+        held.append(most_in_one_task(tallies, F.lit(1)))
+        return merge_tallies(tallies, window)
+
+    monkeypatch.setattr("ticketrail.streaming.windows.merge_tallies", measure_and_merge)
+    monkeypatch.setattr("ticketrail.streaming.windows.MAX_WINDOW_TALLIES", limit)
+    assert_matches_sql(live.stream_sliding_windows(spark, str(tmp_path)), str(tmp_path), STREAM_SLIDING_WINDOWS)
+    assert max(held) < 5 * limit
+
+
 def test_a_lookup_between_two_aggregations_splits_its_dominant_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)

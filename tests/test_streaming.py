@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -219,6 +220,28 @@ def test_a_stored_table_is_replayed_in_sequence_order_across_a_stop(spark, awkwa
         LateEvents(spark, root).replay(records.limit(5))
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(("duration", "slide"), [(60, 5), (50, 15), (60, 60)])
+def test_a_batch_rewrites_only_its_own_time_windows_whatever_its_rows_lack(spark, tmp_path_factory, duration, slide):
+    def after(event_id, seconds, **values):
+        return line(event_id, event_time=NOON + timedelta(seconds=seconds), **values)
+
+    def starts(seconds):
+        return {NOON + timedelta(seconds=start) for start in range(-60, 300, slide) if 0 <= seconds - start < duration}
+
+    timeless, unnamed = line(9) | {"event_time": None}, after(3, 85, item_name=None, kitchen_station=None)
+    batches = [after(1, 0), after(2, 45), after(2, 45), timeless], [], [after(1, 0), unnamed, after(None, 200)]
+    tmp_path = tmp_path_factory.mktemp("windows")
+    job = TimeWindows(spark, str(tmp_path / "job"), duration, slide)
+    windows = job.catch_up(Landing(spark, tmp_path).land(*batches))
+
+    named = Counter(start for seconds in (0, 45, 200) for start in starts(seconds))
+    lines = named + Counter(starts(85))
+    expected = [(start, lines[start], named[start], named[start]) for start in sorted(lines)]
+    assert tuples_of(windows, "window_start", "order_count", "top_station_count", "top_item_count") == expected
+    assert [start for start, *_ in tuples_of(job.windows.last_batch())] == sorted(starts(85) | starts(200))
+
+
 def test_limited_lateness_drops_late_events_and_forgets_old_ids(spark, tmp_path, root):
     job = TimeWindows(spark, root, duration_seconds=90, slide_seconds=60, lateness_seconds=600)
     batches = [at(1, 0.25), at(2, 60.75)], [at(2, 60.75)], [at(3, 0), at(4, 55.5)]

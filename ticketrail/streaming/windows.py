stream_sliding_windows: expand tallies after the shuffle, in small tasks

Symptom: Task memory for sliding windows grew with the feed until the aggregation spilled to disk.
Evidence: On 854,297 events, six scan tasks repeated every pane tally for its 12 windows, hashed the copies (336 MB in one task) and shuffled 11.4 million rows; the next stage held 268 MB in one task.
Fix: Shuffle each tally to at most two stretches of windows and expand it there. The task count follows the number of tallies, and stretches are split by label so that one rush does not land in one task.
Effect: at 1 GB of input CPU 809 -> 614 s, shuffle 3.93 -> 1.80 GB, spill 1.25 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 705 -> 201 MB; at 6 GB of input CPU 2531 -> 1899 s, shuffle 16.36 -> 8.45 GB, spill 5.06 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 84 -> 12 s, peak JVM execution memory of a task 1225 -> 738 MB; with hot keys, at 1 GB of input CPU 722 -> 598 s, shuffle 3.68 -> 1.73 GB, spill 1.13 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 6 s, peak JVM execution memory of a task 705 -> 185 MB.

@@ -3,7 +3,7 @@
 import math
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,6 +12,7 @@ from ticketrail.errors import InvalidInputError, require_positive
 from ticketrail.functions.clock import DAY, MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.functions.reuse import once_per_row
+from ticketrail.jobs.support import observed
 from ticketrail.operators import serving
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.reports import kitchen_workload
@@ -35,6 +36,9 @@ from ticketrail.streaming.job import StreamJob, cached
 
 WINDOW = ["window_number"]
 
+# A task needs some tens of megabytes to add up and rank this many tallies of sliding windows.
+MAX_WINDOW_TALLIES = 100_000
+
 
 class CountWindows(StreamJob):
     """Windows of ``size`` consecutive event ids, kept up to date as their events arrive in any order.
@@ -157,6 +161,9 @@ class TimeWindows(FeedJob):
     Events are tallied once, in panes: the longest steps of time that no window boundary cuts. A batch
     appends its tallies and then rebuilds the windows that they fall in from the panes around them. So a
     window is stored as soon as it has an event, and a late event revises it.
+
+    Windows are rebuilt in stretches of as many as overlap. A tally is shuffled to two stretches at most,
+    and only there repeated for each of its windows.
     """
 
     def __init__(
@@ -175,6 +182,7 @@ class TimeWindows(FeedJob):
         require_positive(duration_seconds=self.duration, slide_seconds=self.slide)
         if self.slide > self.duration:
             raise InvalidInputError("windows that slide by more than their duration would leave events out")
+        self.overlap = math.ceil(self.duration / self.slide)
         self.tallies = self.append_table("tallies", combined(struct(pane=LONG), TALLIES), Buckets("pane", DAY))
         schema = combined(struct(window_start=TIME, window_end=TIME), schemas.WINDOW_SUMMARY)
         self.windows = self.upsert_table("windows", schema, ["window_start"])
@@ -187,21 +195,54 @@ class TimeWindows(FeedJob):
         return self.unique_events(stream, "event_time", *WINDOW_INPUT).withColumn("pane", pane)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        fresh = self.tallies.write(tally(batch, ["pane"]), number)
+        counted, sizes = observed(tally(batch, ["pane"]), **_tally_sizes())
+        fresh = self.tallies.write(counted, number)
         nearby = self.tallies.around(fresh, before=number, margin=self.duration)
-        touched = self._in_windows(fresh.select("pane").distinct()).select("start").distinct()
-        tallies = self._in_windows(fresh).unionByName(look_up(self._in_windows(nearby), touched, ["start"], "inner"))
+        touched = self._in_windows(self._in_stretches(fresh.select("pane").distinct()))
+        touched = touched.groupBy("stretch").agg(F.collect_set("start").alias("touched"))
+        earlier = look_up(self._in_stretches(nearby), touched, ["stretch"], "inner")
+        tallies, keys = self._in_stretches(fresh).unionByName(earlier, allowMissingColumns=True), ["start"]
+        if self.overlap > 1:
+            count, labels = earlier.agg(*_tally_sizes().values()).first() if number else (0, 0)
+            tallies = self._in_bounded_tasks(tallies, count + sizes.get["count"], labels + sizes.get["labels"])
+            keys = ["stretch", "share", "start"]
 
-        windows = summarise(merge_tallies(tallies, ["start"]), ["start"], self.threshold)
         start = F.col("start")
+        tallies = self._in_windows(tallies).where(F.col("touched").isNull() | F.array_contains("touched", start))
+        windows = summarise(merge_tallies(tallies, keys), ["start"], self.threshold)
         bounds = {"window_start": from_clock_seconds(start), "window_end": from_clock_seconds(start + self.duration)}
         self.windows.write(windows.withColumns(bounds), number)
 
     def result(self) -> DataFrame:
         return self.windows.read()
 
+    def _starts_around_pane(self) -> tuple[Column, Column]:
+        """The starts of the earliest and the latest window that cover a row's pane."""
+        pane = F.col("pane")
+        return floor_to_multiple(pane - self.duration, self.slide) + self.slide, floor_to_multiple(pane, self.slide)
+
+    def _in_stretches(self, panes: DataFrame) -> DataFrame:
+        """Each row once for every ``stretch``, named by its first start, that has a window over its pane."""
+        (earliest, latest), length = self._starts_around_pane(), self.overlap * self.slide
+        stretches = F.sequence(floor_to_multiple(earliest, length), latest, F.lit(length))
+        return panes.withColumn("stretch", F.explode(stretches))
+
     def _in_windows(self, panes: DataFrame) -> DataFrame:
-        """Each row once for the ``start`` of every window that covers its pane."""
-        earliest = floor_to_multiple(F.col("pane") - self.duration, self.slide) + self.slide
-        latest = floor_to_multiple(F.col("pane"), self.slide)
-        return panes.withColumn("start", F.explode(F.sequence(earliest, latest, F.lit(self.slide))))
+        """Each row once for the ``start`` of every window of its stretch that covers its pane."""
+        (earliest, latest), last = self._starts_around_pane(), F.col("stretch") + (self.overlap - 1) * self.slide
+        starts = F.sequence(F.greatest(earliest, "stretch"), F.least(latest, last), F.lit(self.slide))
+        return panes.withColumn("start", F.explode(starts))
+
+    def _in_bounded_tasks(self, tallies: DataFrame, count: int, labels: int) -> DataFrame:
+        """The stretches of ``count`` tallies, in as many tasks as their windows need.
+
+        One rush can hold all ``labels``, so a stretch is split by label into shares that each fit a task.
+        """
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(count * self.overlap / MAX_WINDOW_TALLIES))
+        shares = max(1, math.ceil(labels * self.overlap / MAX_WINDOW_TALLIES))
+        share = F.pmod(F.xxhash64("label"), F.lit(shares))
+        return tallies.withColumn("share", share).repartition(tasks, "stretch", "share")
+
+
+def _tally_sizes() -> dict[str, Column]:
+    return {"count": F.count("*"), "labels": F.approx_count_distinct("label")}
