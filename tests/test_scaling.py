@@ -5,11 +5,12 @@ import shutil
 from datetime import timedelta
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tests.helpers import NOON, assert_matches_sql, line, settings, write_table
 from ticketrail import schemas
+from ticketrail.jobs.publish_events import FolderSink, publish_events
 from ticketrail.operators import partitioning
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.windows import WINDOW_SIZE, cut_into_windows, merge_tallies
@@ -17,6 +18,7 @@ from ticketrail.plans import kitchen, layers, live, maintenance, preparation, sa
 from ticketrail.plans.layers_sql import HISTORY_COUNT_WINDOWS
 from ticketrail.plans.live_sql import STREAM_SLIDING_WINDOWS
 from ticketrail.sources.catalog import load, load_stream
+from ticketrail.streaming.archiver import Archiver
 from ticketrail.streaming.totals import KitchenWorkload
 
 
@@ -126,6 +128,38 @@ def test_sliding_windows_with_more_tallies_get_more_tasks(spark, empty_dir, tmp_
     assert max(held) < 5 * limit
 
 
+def counting_reads(rows):
+    """The same rows, and a counter of all that any pass has read of them."""
+    read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), read
+
+
+def test_a_long_history_is_counted_and_sampled_for_publishing_in_one_pass(spark, root):
+    size, restaurant = 210_000, "CASE WHEN id % 3 > 0 THEN string(id % 50) END AS restaurant_id"
+    lines = spark.range(size).selectExpr("nullif(id div 6, 7) AS event_id", restaurant)
+    (counted, read), sink = counting_reads(lines), FolderSink(root)
+    assert publish_events(counted, sink).records == size
+    assert read.value == 3 * size
+
+    position = F.row_number().over(Window.partitionBy("restaurant_id").orderBy("event_id"))
+    assert lines.withColumn("key_position", position).exceptAll(sink.read(spark).drop("payload")).isEmpty()
+    assert max(count for _, count in sink.read(spark).groupBy(F.input_file_name()).count().collect()) < size / 6
+
+
+def test_the_archiver_counts_a_batch_and_finds_even_ranges_in_one_pass(spark, root):
+    size, archiver = 4000, Archiver(spark, root)
+    records, read = counting_reads(spark.range(size).selectExpr("id * id AS sequence_number", "binary('1') AS payload"))
+    archiver.store(records, 0)
+    assert read.value == 2 * size and archiver.transfer.records == size
+    assert max(count for _, count in archiver.receipts.read().groupBy("part").count().collect()) < size / 6
+
+
 def test_a_lookup_between_two_aggregations_splits_its_dominant_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)

@@ -160,6 +160,20 @@ def test_receipts_find_their_lines_across_files_and_splits(spark, tmp_path, root
         assert tuples_of(archived, "sequence_number", "content") == sorted(contents)
 
 
+@pytest.mark.concurrent
+@pytest.mark.parametrize(
+    "numbers",
+    [[5], [None, None], [7] * 12, [None, -(2**63), -1, 3, 3, 2**53, 2**53 + 1, 2**63 - 2, 2**63 - 1, 2**63 - 1]],
+)
+def test_missing_repeated_and_extreme_sequence_numbers_are_archived_in_order(spark, tmp_path_factory, numbers):
+    tmp_path = tmp_path_factory.mktemp("archive")
+    contents = [(number, str(100 + place)) for place, number in enumerate(numbers)]
+    rows = [record(number, content.encode()) for number, content in reversed(contents)]
+    archived = Archiver(spark, str(tmp_path / "job")).catch_up(Landing(spark, tmp_path, "stream_records").land(rows))
+    assert tuples_of(archived, "sequence_number", "content") == contents
+    assert text_lines(tmp_path / "job" / "raw") == [content for _, content in contents]
+
+
 def test_count_windows_start_at_the_first_id_and_are_stored_while_partial(spark, tmp_path, root):
     job, landing = CountWindows(spark, root, size=3, first_id=11, threshold=3), Landing(spark, tmp_path)
     columns = ["window_number", "order_count", "overload_alert"]

@@ -7,7 +7,7 @@ from pyspark.sql.types import DecimalType, IntegralType, StructField
 from ticketrail import schemas
 from ticketrail.functions.json_text import is_json, json_fields, json_object, quick_parse, readable_text
 from ticketrail.functions.reuse import once_per_row
-from ticketrail.operators.ordering import with_position
+from ticketrail.operators.ordering import count_and_sample, with_position
 from ticketrail.operators.ranking import first_rows
 
 EVENT_COLUMNS = schemas.ORDER_EVENTS.names
@@ -46,7 +46,9 @@ def compact_payload(lines: DataFrame) -> Column:
 
 def keyed_messages(lines: DataFrame) -> DataFrame:
     """Lines as JSON messages keyed by restaurant, sorted by key and by their position within it."""
-    numbered = with_position(as_events(lines), ["event_id"], ["restaurant_id"], "key_position")
+    events = as_events(lines)
+    row_count, sample = count_and_sample(events.select("restaurant_id", "event_id"))
+    numbered = with_position(events, ["event_id"], ["restaurant_id"], "key_position", row_count, sample)
     return numbered.select("event_id", F.col("restaurant_id").alias("partition_key"), "key_position", event_payload())
 
 

@@ -11,19 +11,23 @@ once, so it should be a stored table or cheap to derive from one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from ticketrail.operators.joins import look_up
 from ticketrail.operators.partitioning import sorting_tasks
+from ticketrail.sources.scratch import stage
 
 SLICE = "_slice"
 
 MIN_SLICE_ROWS = 2_000
 MAX_SLICES = 65_536
+SAMPLE_SHARE = 0.02
 _DRAWS_PER_SLICE = 32
 _MIN_DRAWS = 4_096
+# Enough to cut a micro-batch of some billions of rows into ranges of a million.
+_PERCENTILES = 10_000
 _KEY = "_sort_key"
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -36,16 +40,23 @@ class Slices:
     ``labelled`` holds the rows where they are, with their slice number; summaries aggregate it.
     ``rows`` holds them moved to one task per slice, for the window ``within``. The window ``across``
     runs over the summaries of a group's slices, and ``earlier`` over those before the current one.
-    A known ``row_count`` saves a pass over the rows.
+    A known ``row_count`` saves a pass over the rows, and a ``sample`` from :func:`count_and_sample` another.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order, row_count: int | None = None):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Order,
+        row_count: int | None = None,
+        sample: DataFrame | None = None,
+    ):
         self.keys = list(keys)
         columns = [F.col(column) if isinstance(column, str) else column for column in [*keys, *order]]
         sort_key = F.struct(*[column.alias(f"key{index}") for index, column in enumerate(columns)])
         row_count = rows.count() if row_count is None else row_count
         slice_count = _slice_count(rows, row_count)
-        self.labelled = _with_slice(rows, sort_key, _quantiles(rows, sort_key, row_count, slice_count))
+        self.labelled = _with_slice(rows, sort_key, _quantiles(rows, sort_key, row_count, slice_count, sample))
         self.rows = self.labelled.repartitionById(slice_count, SLICE)
         self.within = Window.partitionBy(SLICE, *keys).orderBy(*order)
         self.across = Window.partitionBy(*keys).orderBy(SLICE)
@@ -67,11 +78,34 @@ class Slices:
         return look_up(rows, F.broadcast(carried.limit(0) if self._is_single else carried), shared)
 
 
+def count_and_sample(rows: DataFrame) -> tuple[int, DataFrame]:
+    """The number of rows and a stored ``SAMPLE_SHARE`` of them, from a single pass."""
+    seen = Observation()
+    sample = stage(rows.observe(seen, F.count("*").alias("rows")).sample(SAMPLE_SHARE, seed=0), "sample")
+    return seen.get["rows"], sample
+
+
+def count_and_cut(rows: DataFrame, column: str) -> tuple[int, DataFrame]:
+    """The number of rows, and the rows in ascending ranges of an integer column that one task each can sort.
+
+    The pass that counts also finds the bounds, for which ``repartitionByRange`` would read the rows again.
+    """
+    shares = [step / _PERCENTILES for step in range(1, _PERCENTILES + 1)]
+    estimate = F.percentile_approx(column, F.from_json(F.lit(str(shares)), "array<double>"), _PERCENTILES)
+    row_count, percentiles = rows.agg(F.count("*"), estimate.alias("percentiles")).first()
+    tasks = sorting_tasks(rows, row_count)
+    ends = {percentiles[cut * _PERCENTILES // tasks] for cut in range(1, tasks)} if percentiles else set()
+    bounds = [str(end + 1) for end in sorted(ends) if end < percentiles[-1]]
+    return row_count, _with_slice(rows, F.col(column), bounds).repartitionById(len(bounds) + 1, SLICE).drop(SLICE)
+
+
 def _slice_count(rows: DataFrame, row_count: int) -> int:
     return max(1, min(sorting_tasks(rows, row_count), row_count // MIN_SLICE_ROWS, MAX_SLICES))
 
 
-def _quantiles(rows: DataFrame, sort_key: Column, row_count: int, slice_count: int) -> list[str]:
+def _quantiles(
+    rows: DataFrame, sort_key: Column, row_count: int, slice_count: int, sample: DataFrame | None
+) -> list[str]:
     """Estimates of the sort keys at which the slices after the first begin, each as JSON.
 
     Their error only affects how even the slices are. They enter the plan as constants, so every pass
@@ -81,6 +115,8 @@ def _quantiles(rows: DataFrame, sort_key: Column, row_count: int, slice_count: i
     if slice_count == 1:
         return []
     share = min(1.0, max(_MIN_DRAWS, _DRAWS_PER_SLICE * slice_count) / row_count)
+    if sample is not None and share <= SAMPLE_SHARE:
+        rows, share = sample, share / SAMPLE_SHARE
     drawn = rows.sample(share, seed=1).agg(F.sort_array(F.collect_list(sort_key)).alias("keys"))
     places = F.transform(F.sequence(F.lit(1), F.lit(slice_count - 1)), lambda cut: cut / slice_count * F.size("keys"))
     bounds = F.transform(places, lambda place: F.to_json(F.get("keys", place.cast("int")), _EXACT_TIMES))
@@ -99,10 +135,15 @@ def _with_slice(rows: DataFrame, sort_key: Column, bounds: list[str]) -> DataFra
 
 
 def with_position(
-    rows: DataFrame, order: Order, keys: Sequence[str] = (), name: str = "position", row_count: int | None = None
+    rows: DataFrame,
+    order: Order,
+    keys: Sequence[str] = (),
+    name: str = "position",
+    row_count: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Number each group's rows from 1 without gaps. The result is sorted by ``keys`` and ``order``."""
-    slices = Slices(rows, keys, order, row_count)
+    slices = Slices(rows, keys, order, row_count, sample)
     numbered = slices.rows.withColumn(name, F.row_number().over(slices.within))
     sizes = slices.summarise(F.count("*").alias("_size"))
     numbered = slices.carry(numbered, sizes, "_before", F.sum("_size").over(slices.earlier))

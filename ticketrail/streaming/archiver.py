@@ -8,7 +8,7 @@ from pyspark.sql.types import BooleanType
 from ticketrail.jobs.support import observed
 from ticketrail.jobs.transfers import Transfer
 from ticketrail.operators.events import archived_content, with_archive_line
-from ticketrail.operators.partitioning import sorting_tasks
+from ticketrail.operators.ordering import count_and_cut
 from ticketrail.schemas import LONG, TEXT, struct
 from ticketrail.sources import files
 from ticketrail.sources.archive import RAW_ZONE
@@ -49,11 +49,10 @@ class Archiver(StreamJob):
         return stream.select("sequence_number", "payload")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        records = batch.count()
+        # Bounded ranges also bound the files, which readers cannot split if they are compressed.
+        records, ranges = count_and_cut(batch, "sequence_number")
         if not records:
             return
-        # Bounded ranges also bound the files, which readers cannot split if they are compressed.
-        ranges = batch.repartitionByRange(sorting_tasks(batch, records), "sequence_number")
         # The order is total, so a task that is run again gives every line the same number.
         ordered = with_archive_line(ranges.sortWithinPartitions("sequence_number", "payload")).drop("payload")
         place = {
