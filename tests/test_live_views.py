@@ -1,14 +1,16 @@
 """Live layers, queues, closing windows and the look at a source, against plain loops over the records."""
 
+import json
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
-from tests.helpers import assert_same_rows, input_rows, on_tables, rows_of
-from tests.test_streaming import Landing, crash_after_storing
+from tests.helpers import NOON, assert_same_rows, frame, input_rows, on_tables, rows_of, tuples_of
+from tests.test_streaming import Landing, crash_after_storing, record
 from ticketrail.plans import live, transport
 from ticketrail.plans.output import with_plain_totals
+from ticketrail.schemas import STREAM_RECORDS
 from ticketrail.streaming.corrections import WindowCorrections
 from ticketrail.streaming.layers import LiveLayers
 from ticketrail.streaming.queues import OrderQueues
@@ -116,3 +118,20 @@ def test_in_batches_and_across_a_crash(spark, sample_dir, tmp_path_factory, job_
     crash_after_storing(job_type(spark, root), landing.land(second))
     result = job_type(spark, root).catch_up(landing.land(third))
     assert_rows(with_plain_totals(result), CASES[job_type][1](spark, sample_dir))
+
+
+def test_a_replay_keeps_its_count_and_its_clock_through_odd_records(spark, root):
+    def event(sequence_number, event_id, minutes):
+        document = {"event_id": event_id, "event_time": str(NOON + timedelta(minutes=minutes))}
+        return record(sequence_number, json.dumps(document).encode())
+
+    # The broken payloads are made up for this test.
+    no_events = [record(1, b"{"), record(1, None), event(None, 9, 90)]
+    later = [event(2, 1, 0), event(3, 1, 11), record(4, b""), record(5, b"7"), event(6, 2, 0), event(6, 2, 0)]
+    job = WindowCorrections(spark, root)
+    assert job.replay(frame(spark, no_events, STREAM_RECORDS)).isEmpty()
+    windows = job.replay(frame(spark, no_events + later, STREAM_RECORDS), batch_records=2)
+    assert tuples_of(windows, "window_start", "closed", "order_count", "late_count") == [(NOON, True, 1, 1)]
+    assert tuples_of(job.closed_windows.read(), "window_start", "order_count") == [(NOON, 1)]
+    assert tuples_of(job.late_events.read(), "event_id") == [(2,)]
+    assert tuples_of(spark.read.parquet(f"{root}/replayed"), "reached", "records") == [(1, 2), (3, 4), (5, 6), (6, 8)]

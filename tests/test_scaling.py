@@ -19,6 +19,7 @@ from ticketrail.plans.layers_sql import HISTORY_COUNT_WINDOWS
 from ticketrail.plans.live_sql import STREAM_SLIDING_WINDOWS
 from ticketrail.sources.catalog import load, load_stream
 from ticketrail.streaming.archiver import Archiver
+from ticketrail.streaming.corrections import WindowCorrections
 from ticketrail.streaming.totals import KitchenWorkload
 
 
@@ -160,6 +161,13 @@ def test_the_archiver_counts_a_batch_and_finds_even_ranges_in_one_pass(spark, ro
     assert max(count for _, count in archiver.receipts.read().groupBy("part").count().collect()) < size / 6
 
 
+def test_a_replay_reads_its_records_once_to_plan_and_once_to_process_them(spark, awkward_dir, root):
+    records = load(spark, awkward_dir, "stream_records")
+    counted, read = counting_reads(records)
+    assert not WindowCorrections(spark, root).replay(counted).isEmpty()
+    assert read.value == 2 * records.count()
+
+
 def test_a_lookup_between_two_aggregations_splits_its_dominant_key(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     rows = spark.range(0, 300_000, numPartitions=8).withColumn("key", key)

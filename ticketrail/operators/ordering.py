@@ -160,9 +160,11 @@ def with_previous(rows: DataFrame, order: str, columns: Sequence[str], keys: Seq
     return paired.withColumn("previous", F.coalesce("previous", "_before")).drop(SLICE, "_before")
 
 
-def with_earlier_max(rows: DataFrame, order: Order, column: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
+def with_earlier_max(
+    rows: DataFrame, order: Order, column: str, name: str, keys: Sequence[str] = (), row_count: int | None = None
+) -> DataFrame:
     """Add ``name``, the largest ``column`` among the group's earlier rows; null for its first row."""
-    slices = Slices(rows, keys, order)
+    slices = Slices(rows, keys, order, row_count)
     running = slices.rows.withColumn(name, F.max(column).over(slices.within.rowsBetween(Window.unboundedPreceding, -1)))
     maxima = slices.summarise(F.max(column).alias("_max"))
     running = slices.carry(running, maxima, "_before", F.max("_max").over(slices.earlier))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 # A task needs some hundreds of megabytes to group this many rows, if most of them are a group of their own.
@@ -54,9 +54,17 @@ def in_range_of(rows: DataFrame, column: str, margin: int = 0) -> Column:
     return F.lit(False) if lowest is None else F.col(column).between(lowest - margin, highest + margin)
 
 
-def range_ends(rows: DataFrame, column: str, max_rows: int) -> list[int]:
-    """The ascending last values of consecutive ranges of an integer column, of about ``max_rows`` rows at most."""
-    count, highest = rows.agg(F.count(column), F.max(column)).first()
+def count_and_max(rows: DataFrame, column: str) -> Row:
+    """The number of a column's values, as ``total``, and the ``highest`` of them."""
+    return rows.agg(F.count(column).alias("total"), F.max(column).alias("highest")).first()
+
+
+def range_ends(rows: DataFrame, column: str, max_rows: int, known: Row | None = None) -> list[int]:
+    """The ascending last values of consecutive ranges of an integer column, of about ``max_rows`` rows at most.
+
+    A ``known`` result of :func:`count_and_max` saves a pass over the rows.
+    """
+    count, highest = known or count_and_max(rows, column)
     steps = math.ceil(count / max_rows)
     if steps <= 1:
         return [highest] * steps

@@ -10,7 +10,7 @@ from ticketrail.functions.clock import MINUTE, clock_seconds, from_clock_seconds
 from ticketrail.functions.numbers import floor_to_multiple
 from ticketrail.operators.events import EVENT_COLUMNS, decode_events, first_copies, is_event, with_zero_amounts
 from ticketrail.operators.ordering import with_earlier_max
-from ticketrail.operators.partitioning import spread
+from ticketrail.operators.partitioning import count_and_max, spread
 from ticketrail.operators.reports import line_totals, summed_totals
 from ticketrail.operators.windows import OVERLOAD_THRESHOLD
 from ticketrail.schemas import LONG, TEXT, TIME, combined, struct
@@ -56,12 +56,13 @@ class WindowCorrections(SequencedJob):
         return {"duration": self.duration, "allowed": self.allowed, "threshold": self.threshold}
 
     def store(self, batch: DataFrame, number: int) -> None:
-        clock = self.clock.last_batch(number)
+        newest_before = _latest(self.clock.last_batch(number))
         decoded = decode_events(spread(batch, "sequence_number")).where(is_event())
         second = clock_seconds(F.col("event_time")).alias("second")
         with cached(decoded.select(*EVENT_COLUMNS, "sequence_number", second)) as records:
-            newest = _latest(records.select("second").union(clock))
-            with cached(self._first_arrivals(records, _latest(clock), number)) as events:
+            count, newest_here = count_and_max(records, "second")
+            newest = max((time for time in (newest_before, newest_here) if time is not None), default=None)
+            with cached(self._first_arrivals(records, count, newest_before, number)) as events:
                 self.seen.write(events, number)
                 self.late_events.write(events.where("is_late"), number)
                 fresh = self.tallies.write(with_zero_amounts(events).groupBy(_TALLY_KEY).agg(*line_totals()), number)
@@ -78,8 +79,8 @@ class WindowCorrections(SequencedJob):
     def _is_closed(self, newest: Column | int | None) -> Column:
         return F.coalesce(F.col("start") + self.duration + self.allowed <= F.lit(newest), F.lit(False))
 
-    def _first_arrivals(self, records: DataFrame, newest_before: int | None, number: int) -> DataFrame:
-        compared = with_earlier_max(records, ["sequence_number"], "second", "newest_seen")
+    def _first_arrivals(self, records: DataFrame, count: int, newest_before: int | None, number: int) -> DataFrame:
+        compared = with_earlier_max(records, ["sequence_number"], "second", "newest_seen", row_count=count)
         seen = self.seen.around(records, before=number)
         events = first_copies(compared, "sequence_number").join(seen, "event_id", "left_anti")
         events = events.withColumn("start", floor_to_multiple(F.col("second"), self.duration))
@@ -105,5 +106,7 @@ class WindowCorrections(SequencedJob):
         )
 
 
-def _latest(rows: DataFrame) -> int | None:
-    return rows.agg(F.max("second")).first()[0]
+def _latest(clock: DataFrame) -> int | None:
+    """The time in a stored clock's only row; none before the first event."""
+    row = clock.first()
+    return row.second if row else None

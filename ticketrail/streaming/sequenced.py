@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketrail.errors import InvalidInputError
-from ticketrail.operators.partitioning import range_ends
+from ticketrail.operators.partitioning import count_and_max, range_ends
 from ticketrail.schemas import LONG, struct
 from ticketrail.sources.tables import single_row
 from ticketrail.streaming.job import StreamJob
@@ -25,10 +25,17 @@ class SequencedJob(StreamJob):
         if count and records.where(sequence <= reached).count() != count:
             raise InvalidInputError(f"the records up to {reached} are no longer those that {self.root} has processed")
         unread = records.where(sequence > reached) if count else records
-        ends = range_ends(unread, "sequence_number", batch_records)
-        for number, end in enumerate(ends, len(replayed.batch_numbers())):
+        for number, (end, so_far) in enumerate(_steps(unread, batch_records), len(replayed.batch_numbers())):
             self.store(unread.where(sequence <= end), number)
-            count += unread.where(sequence <= end).count()
-            replayed.write(single_row(self.spark, reached=end, records=count), number)
+            replayed.write(single_row(self.spark, reached=end, records=count + so_far), number)
             unread = records.where(sequence > end)
         return self.result()
+
+
+def _steps(records: DataFrame, batch_records: int) -> list[tuple[int, int]]:
+    """The last sequence number of each range, and the number of records up to it. The last range reaches all."""
+    whole = count_and_max(records, "sequence_number")
+    ends = range_ends(records, "sequence_number", batch_records, whole)
+    up_to = [F.count_if(F.col("sequence_number") <= end) for end in ends[:-1]]
+    earlier = records.agg(*up_to).first() if up_to else []
+    return list(zip(ends, [*earlier, whole.total]))
